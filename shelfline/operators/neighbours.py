@@ -1,0 +1,32 @@
+"""Nearest neighbours in sort order (Hernández and Stolfo, "The Merge/Purge Problem", 1995)."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfline.workspace import materialize
+
+
+def sorted_neighbours(rows: DataFrame) -> DataFrame:
+    """For distinct rows ``(key, is_target)``, add the target key just ``before`` and ``after``.
+
+    A window over the whole table would run in one task. This one runs per range of keys, and a
+    summary with one row per range carries neighbours across the ranges' borders.
+    """
+    ranged = materialize(rows.repartitionByRange("key").withColumn("range", F.spark_partition_id()))
+    target = F.when(F.col("is_target"), F.col("key"))
+
+    def passed(value, window):
+        return F.last(value, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    ends = ranged.groupBy("range").agg(F.min(target).alias("low"), F.max(target).alias("high"))
+    borders = ends.select(
+        "range",
+        passed("high", Window.orderBy("range")).alias("below"),
+        passed("low", Window.orderBy(F.desc("range"))).alias("above"),
+    )
+    within = Window.partitionBy("range")
+    return ranged.join(borders, "range").select(
+        *rows.columns,
+        F.coalesce(passed(target, within.orderBy("key")), "below").alias("before"),
+        F.coalesce(passed(target, within.orderBy(F.desc("key"))), "above").alias("after"),
+    )
