@@ -1,0 +1,53 @@
+"""Tidying publisher names, and finding a publisher for books that lack one."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfline.functions.isbn import isbn_block
+from shelfline.functions.text import is_filled, match_key, null_if_empty, or_unknown
+from shelfline.operators.skew import salted_join, with_group_totals
+from shelfline.schemas import UNKNOWN
+from shelfline.workspace import materialize
+
+
+def preferred_spellings(raw: DataFrame) -> DataFrame:
+    """Each spelling of a publisher, with the one that most books use for the same name."""
+    spellings = (
+        raw.where(is_filled("publisher"))
+        .groupBy("publisher")
+        .agg(F.count_distinct(null_if_empty("isbn")).alias("book_count"))
+        .select("publisher", match_key("publisher").alias("name_key"), "book_count")
+    )
+    named = with_group_totals(
+        spellings,
+        ["name_key"],
+        _publisher_with_most("book_count").alias("preferred_name"),
+        F.count("*").alias("variant_count"),
+    )
+    return named.where(is_filled("name_key")).select(
+        *spellings.columns, "preferred_name", "variant_count"
+    )
+
+
+def suggested_publishers(export: DataFrame) -> DataFrame:
+    """For each ISBN without a known publisher, the one that most ISBNs of its block have."""
+    books = export.where(is_filled("isbn"))
+    is_known = or_unknown("publisher") != UNKNOWN
+    votes = (
+        books.where(is_known)
+        .groupBy(isbn_block("isbn").alias("block"), "publisher")
+        .agg(F.count_distinct("isbn").alias("isbns"))
+    )
+    winners = votes.groupBy("block").agg(
+        _publisher_with_most("isbns").alias("suggested_publisher"),
+        F.max("isbns").alias("votes"),
+        F.sum("isbns").alias("block_votes"),
+    )
+    orphans = books.groupBy("isbn").agg(F.bool_or(is_known).alias("known")).where("NOT known")
+    orphans = materialize(orphans.select("isbn", isbn_block("isbn").alias("block")))
+    return salted_join(orphans, winners, ["block"], "left").drop("block").fillna(0)
+
+
+def _publisher_with_most(count: str) -> Column:
+    """The publisher with the greatest ``count`` in a group; the smallest name wins a tie."""
+    return F.min(F.struct(F.negative(count), "publisher"))["publisher"]
