@@ -78,7 +78,7 @@ def salted_join(
 
     # The partition number parts identical rows. Unlike a random salt, it is the same when
     # a lost task is computed again.
-    placed = left.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *_hashable(left)))
+    placed = left.withColumn("_salt", F.hash(*_hashable(left)).cast("long") + F.spark_partition_id())
     split = with_salts(placed).withColumn("_salt", F.pmod("_salt", "_salts"))
     copied = with_salts(right).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     return split.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -1,5 +1,6 @@
 """Keeping the curated tables current as snapshots land, instead of rebuilding them."""
 
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from shelfline.streaming.running import start
 
 def maintain_curated_books(
     snapshots: DataFrame,
-    lookup: DataFrame,
+    read_lookup: Callable[[], DataFrame],
     table: str,
     checkpoint: str,
     run_date: date | None = None,
@@ -28,7 +29,10 @@ def maintain_curated_books(
 
     A stored row competes with the arriving ones under the same ordering as in a rebuild. The
     winner does not depend on when rows arrive or how often, so late rows need no watermark and
-    replayed batches no bookkeeping. Without ``run_date``, years are judged by the day of arrival.
+    replayed batches no bookkeeping.
+
+    The lookup is read anew for each batch, so a stream that runs for days sees its new snapshots.
+    Without ``run_date``, publication years are judged by the day of arrival.
     """
     stored_books = UpdatableTable(snapshots.sparkSession, table, CURATED, DAY)
 
@@ -37,7 +41,7 @@ def maintain_curated_books(
 
         def revise(stored: DataFrame) -> DataFrame:
             contenders = empty_as_null(stored.select(CLEAN_BOOK.names)).unionByName(arriving)
-            books = with_origin(newest_per_key(contenders, "isbn"), latest_origins(lookup))
+            books = with_origin(newest_per_key(contenders, "isbn"), latest_origins(read_lookup()))
             return by_folder(widen_books(books), DAY)
 
         stored_books.update(revise)

@@ -3,6 +3,7 @@
 Trimming, typing, link resolution and validation of these strings happen in ``web.pages``.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,6 +15,9 @@ from shelfline.functions.text import WHITE_SPACE
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CODE_TAGS = frozenset(["script", "style"])
 
+# A numeric entity far outside Unicode. Python refuses to convert one with thousands of digits.
+OVERLONG_ENTITY = re.compile("&#[0-9]{100,};?")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -45,7 +49,7 @@ class Page(HTMLParser):
         self.fragments = [""]
         self.root = self._current = Element("", {}, None, 0, 0)
         self._open_tags = Counter()
-        self.feed(html)
+        self.feed(OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
 
     def select(self, selector: str, within: Element | None = None) -> Iterator[Element]:
