@@ -7,7 +7,7 @@ which keeps them linear on fields of any length.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.errors import fail_on_faults
@@ -23,16 +23,6 @@ FIELD = rf"(?:{QUOTED_FIELD})?+(?:[^,\r\n]++|\r(?!\n))*+"
 RECORD = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z){FIELD}(?:,{FIELD})*+"
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV files as one row per file, dated by the ``yyyy-MM-dd`` in its name."""
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.text(folder, wholetext=True).select(
-        name.alias("file_name"),
-        F.regexp_extract(name, "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date").alias(DAY),
-        F.col("value").alias("content"),
-    )
-
-
 def data_records(deliveries: DataFrame) -> DataFrame:
     """One row per data record: its ``record_number``, its ``fields`` and its file's ``header``."""
     after_header = F.slice("records", 2, F.size("records"))
@@ -88,7 +78,7 @@ def union_by_header(
 def check_headers(
     deliveries: DataFrame, declared: Sequence[str] = tuple(EXPORT_HEADERS)
 ) -> DataFrame:
-    """Each file's ``verdict`` (``ok``, ``reordered``, ``mismatch`` or ``empty``) and its reasons."""
+    """Each file's ``verdict`` (``ok``, ``reordered``, ``mismatch`` or ``empty``), and why."""
     expected = F.lit(list(declared))
     return _split(deliveries).select(
         "file_name",

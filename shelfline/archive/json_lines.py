@@ -70,7 +70,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def conform_lines(
     lines: DataFrame, quarantine: str | None, schema: StructType = PRODUCT
 ) -> DataFrame:
-    """Each object with the columns of ``schema``; other non-empty lines go to ``quarantine``.
+    """Each object's ``line_id`` and ``file_name``, followed by the columns of ``schema``.
+
+    Non-empty lines that are not objects go to the ``quarantine`` table.
 
     A key that a whole file lacks gets its type's placeholder, since that file's scraper did not
     know the field. A key that only some lines lack is null, as is a value of the wrong kind.
@@ -95,7 +97,7 @@ def conform_lines(
         .alias(column.name)
         for place, column in enumerate(schema)
     ]
-    return salted_join(objects, file_keys, ["file_name"]).select("line_id", *columns)
+    return salted_join(objects, file_keys, ["file_name"]).select("line_id", "file_name", *columns)
 
 
 def coerced_counts(lines: DataFrame) -> DataFrame:

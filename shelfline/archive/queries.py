@@ -5,8 +5,11 @@ What a query sets aside goes to the table at ``quarantine``, or else to the shar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.archive import deliveries, json_lines
+from shelfline.archive import deliveries, json_lines, landing
+from shelfline.session import run_together
+from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_WEB, rows_per_day
 from shelfline.sources.tables import load_table
+from shelfline.workspace import scratch_path
 
 
 def union_snapshots(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -31,7 +34,7 @@ def conform_web_lines(
     spark: SparkSession, data_dir: str, quarantine: str | None = None
 ) -> DataFrame:
     """The archived product lines in the 16-field product schema."""
-    return json_lines.conform_lines(_lines(spark, data_dir), quarantine)
+    return json_lines.conform_lines(_lines(spark, data_dir), quarantine).drop("file_name")
 
 
 def coerce_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,17 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_lines.field_types(_lines(spark, data_dir))
 
 
+def archive_landing(spark: SparkSession, data_dir: str, bronze: str | None = None) -> DataFrame:
+    """Land the archived files as dated bronze snapshots, and count each snapshot's rows."""
+    bronze = bronze or scratch_path(spark, "bronze")
+    run_together(
+        spark,
+        lambda: landing.land_deliveries(_deliveries(spark, data_dir), BOOKS_CSV, bronze),
+        lambda: landing.land_lines(_lines(spark, data_dir), bronze),
+    )
+    return rows_per_day({own.name: own.read(spark, bronze) for own in (BOOKS_CSV, BOOKS_WEB)})
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "archive_csv_files")
 

@@ -18,10 +18,11 @@ def latest_plausible_year(run_date: date) -> int:
     return run_date.year + 1
 
 
-def clean_rows(raw: DataFrame, run_date: date) -> DataFrame:
+def clean_rows(raw: DataFrame, run_date: date, covers: bool = True) -> DataFrame:
     """Dated export rows under short names, with a checked year and never without a publisher.
 
-    Empty strings become null. All other text is kept exactly.
+    Empty strings become null. All other text is kept exactly. Cover links break only the last
+    ties between rows, so a job that does not show them can go without ``covers`` and read less.
     """
     return raw.select(
         null_if_empty("isbn").alias("isbn"),
@@ -29,11 +30,11 @@ def clean_rows(raw: DataFrame, run_date: date) -> DataFrame:
         null_if_empty("book_author").alias("author"),
         clean_year("year_of_publication", latest_plausible_year(run_date)).alias("year"),
         or_unknown("publisher").alias("publisher"),
-        *(null_if_empty(name).alias(name) for name in IMAGE_COLUMNS),
+        *(null_if_empty(name).alias(name) for name in IMAGE_COLUMNS if covers),
         DAY,
     )
 
 
-def clean_books(raw: DataFrame, run_date: date) -> DataFrame:
+def clean_books(raw: DataFrame, run_date: date, covers: bool = True) -> DataFrame:
     """The newest cleaned row of each ISBN. Rows without an ISBN count as one book."""
-    return newest_per_key(clean_rows(raw, run_date), "isbn")
+    return newest_per_key(clean_rows(raw, run_date, covers), "isbn")

@@ -14,7 +14,7 @@ from shelfline.books.publishers import ORIGIN_COLUMNS, origin_rows
 from shelfline.functions.text import is_filled
 from shelfline.operators.conform import names_where
 from shelfline.operators.ranking import newest_per_key
-from shelfline.schemas import DAY, IMAGE_COLUMNS, UNKNOWN
+from shelfline.schemas import DAY, UNKNOWN
 
 
 def snapshot_changes(raw: DataFrame, run_date: date) -> DataFrame:
@@ -81,7 +81,7 @@ def with_origin_as_of(raw: DataFrame, lookup: DataFrame, run_date: date) -> Data
     This as-of join interleaves both sides in time and carries the last lookup row forward,
     which avoids pairing every day of a book with every day of its lookup.
     """
-    books = clean_rows(raw.where(is_filled("isbn")), run_date).drop(*IMAGE_COLUMNS)
+    books = clean_rows(raw.where(is_filled("isbn")), run_date, covers=False)
     origins = newest_per_key(origin_rows(lookup), "isbn", DAY).select(
         "isbn", DAY, F.struct(*ORIGIN_COLUMNS, F.col(DAY).alias("lookup_date")).alias("origin")
     )

@@ -80,7 +80,8 @@ compared AS (
     SELECT coalesce(a.isbn, b.isbn) AS isbn, coalesce(b.n, a.n + 1) AS n,
            CASE WHEN a.isbn IS NULL THEN 'added' WHEN b.isbn IS NULL THEN 'removed'
                 ELSE 'changed' END AS change_type,
-           list_filter([{_DIFFERING}], lambda c: c IS NOT NULL AND a.isbn = b.isbn) AS changed_columns
+           list_filter([{_DIFFERING}], lambda c: c IS NOT NULL AND a.isbn = b.isbn)
+               AS changed_columns
     FROM books a FULL JOIN books b ON a.isbn = b.isbn AND a.n + 1 = b.n)
 SELECT isbn, later.ingestion_date, earlier.ingestion_date AS previous_date, change_type,
        changed_columns

@@ -10,6 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
+from shelfline.archive.landing import land_flat_files
 from shelfline.plans.daily import Lake, run_daily, run_first
 from shelfline.plans.extract import Sources, extract
 from shelfline.plans.progress import RunLog
@@ -68,6 +69,11 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     extract(spark, _sources(spark, options), options.bronze, options.run_date)
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn flat files, one per source and day, into bronze snapshots."""
+    land_flat_files(spark, options.files, options.bronze)
+
+
 def _transform(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild both curated tables in silver from all of bronze."""
     transform(spark, options.bronze, options.silver, options.run_date)
@@ -89,7 +95,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from arriving files."""
-    target = {"table": options.table, "checkpoint": options.checkpoint, "interval": options.interval}
+    target = {name: getattr(options, name) for name in ("table", "checkpoint", "interval")}
     if options.name in CRAWL_STREAMS:
         job, schema = CRAWL_STREAMS[options.name]
         running = job(parquet_stream(spark, options.input, schema), **target)
@@ -145,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     source_options = (_export_options, _web_options, _bronze_option, _date_option)
     command(_seed, _export_options)
     command(_extract, *source_options)
+    command(_adopt, _files_option, _bronze_option)
     command(_transform, _bronze_option, _silver_option, _date_option)
     command(_publish, _silver_option, _store_options)
     command(_run, *source_options, _silver_option, _store_options, _run_options)
@@ -171,6 +178,10 @@ def _bronze_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--bronze", required=True, help="folder of the raw daily snapshots")
 
 
+def _files_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--files", required=True, help="holds books_csv, books_sql and books_web")
+
+
 def _silver_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--silver", required=True, help="folder of the curated tables")
 

@@ -1,12 +1,13 @@
 """CSV deliveries for readers that cannot use Parquet."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import safe_folder_name
+from shelfline.operators.conform import stack
 from shelfline.schemas import COUNT_COLUMNS, DAY
 from shelfline.session import run_together
 from shelfline.sources.csv_files import read_csv, write_csv
@@ -44,4 +45,4 @@ def export_curated(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
 
     spark = next(iter(tables.values())).sparkSession
     delivered = run_together(spark, *(partial(deliver, *table) for table in tables.items()))
-    return reduce(lambda a, b: a.unionByName(b), delivered)
+    return stack(dict(zip(tables, delivered)), "table").drop("table")

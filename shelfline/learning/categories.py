@@ -43,7 +43,8 @@ def _predict(products: DataFrame, train: DataFrame) -> DataFrame:
     if len(categories) < 2:
         return products.withColumn("predicted_category", best_guess)
 
-    examples = StringIndexerModel.from_labels(categories, "category", "label", "skip").transform(train)
+    numbering = StringIndexerModel.from_labels(categories, "category", "label", "skip")
+    examples = numbering.transform(train)
     counter = CountVectorizer(
         inputCol="words", outputCol="features", vocabSize=MODEL_WEIGHTS // len(categories)
     ).fit(examples)

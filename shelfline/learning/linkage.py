@@ -2,7 +2,7 @@
 
 Nobody has labelled the products, but the catalog labels itself: it holds many books under
 several spellings, and two look-alike titles by the same author are the same book. A model
-learns from those pairs which differences are harmless, and then judges the scraped titles.
+learns from those pairs which differences are harmless, and then scores the scraped titles.
 """
 
 from dataclasses import dataclass
@@ -30,7 +30,7 @@ HOLDOUT_ONE_IN = 5
 
 @dataclass(frozen=True)
 class TitleMatcher:
-    """A trained judge of title pairs, with the labelled pairs that it has not seen."""
+    """A trained scorer of title pairs, with the labelled pairs that it has not seen."""
 
     model: LogisticRegressionModel | None
     holdout: DataFrame
@@ -47,7 +47,7 @@ class TitleMatcher:
         return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("probability"))
 
     def holdout_quality(self) -> DataFrame:
-        """One row with the number of held-out ``pairs``, and ``precision`` and ``recall`` on them."""
+        """One row: the number of held-out ``pairs``, and ``precision`` and ``recall`` on them."""
         accepted = F.col("probability") >= ACCEPTED_PROBABILITY
         is_match = F.col("label") == 1
         right = F.count_if(accepted & is_match)

@@ -1,4 +1,4 @@
-"""Which products a model may learn from, and which are kept back to judge it."""
+"""Which products a model may learn from, and which are kept back to measure it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -36,7 +36,7 @@ def works(raw: DataFrame) -> DataFrame:
 
 
 def items(scraped: DataFrame) -> DataFrame:
-    """Group products that ever share an item code into items, each named by its smallest address."""
+    """Group products that ever share an item code into items, named by their smallest address."""
     sightings = (
         product_rows(scraped).fillna({"upc": ""}).groupBy(URL, "upc").agg(F.min(DAY).alias(DAY))
     )

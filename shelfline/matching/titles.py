@@ -39,7 +39,7 @@ def exact_matches(scraped: DataFrame, export: DataFrame) -> DataFrame:
 
 
 def similar_titles(scraped: DataFrame, books: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs of a ``web_key`` and a ``book_key`` whose trigram ``similarity`` reaches ``threshold``."""
+    """Each ``web_key`` and ``book_key`` whose trigram ``similarity`` reaches ``threshold``."""
     pairs = similar_texts(
         scraped.select("title").distinct().select(match_key("title")),
         books.select("book_title").distinct().select(match_key("book_title")),

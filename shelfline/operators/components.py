@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.skew import salted_join, with_group_totals
-from shelfline.workspace import materialize_iteration
+from shelfline.session import fixed_partitioning
+from shelfline.workspace import materialize, materialize_iteration
 
 
 def links_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
@@ -28,13 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The smallest node itself has no row, so callers join left and fall back on the node.
     """
     links = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    links = links.where("node != parent")
-    for iteration in count(1):
-        links = materialize_iteration(links.distinct(), iteration)
-        link_count, unsettled = _progress(links)
-        if not unsettled:
-            return links.withColumnRenamed("parent", "component")
-        links = _small_star(_large_star(links, link_count), link_count)
+    links = materialize(links.where("node != parent").distinct())
+    link_count = links.count()
+    with fixed_partitioning(links.sparkSession, link_count):
+        for iteration in count(1):
+            if _only_stars_are_left(links):
+                return links.withColumnRenamed("parent", "component")
+            folded = _small_star(_large_star(links, link_count), link_count)
+            links = materialize_iteration(folded.distinct(), iteration)
 
 
 def _large_star(links: DataFrame, link_count: int) -> DataFrame:
@@ -51,8 +53,8 @@ def _small_star(links: DataFrame, link_count: int) -> DataFrame:
     return moved.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 
-def _progress(links: DataFrame) -> tuple[int, int]:
-    """The number of links, and of nodes that still have two parents, or a parent and a child."""
+def _only_stars_are_left(links: DataFrame) -> bool:
+    """Whether no node has two parents any more, nor both a parent and a child."""
     ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (node, upward)")
     degrees = ends.groupBy("node").agg(F.sum("upward").alias("parents"), F.count("*").alias("ends"))
-    return tuple(degrees.selectExpr("sum(parents)", "count_if(parents > 0 AND ends > 1)").first())
+    return degrees.where("parents > 0 AND ends > 1").isEmpty()

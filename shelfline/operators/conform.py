@@ -1,6 +1,7 @@
-"""Bringing tables to a declared schema, and naming the columns in which rows differ."""
+"""Bringing tables to a common shape, and naming the columns in which rows differ."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ def empty_as_null(rows: DataFrame) -> DataFrame:
     )
 
 
+def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all ``tables``, matched by column name, with their table's name as ``label``."""
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the given order."""
     flagged = F.array([F.when(holds, name).otherwise("") for name, holds in conditions.items()])

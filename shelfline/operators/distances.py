@@ -47,7 +47,7 @@ def shortest_distances(
             reached.selectExpr("node", "depth", "false AS pending")
             .unionByName(found)
             .groupBy("node")
-            .agg(F.min("depth").alias("depth"), F.expr("min(depth) FILTER (WHERE NOT pending) done"))
+            .agg(F.min("depth").alias("depth"), F.expr("min(if(pending, NULL, depth)) AS done"))
             .selectExpr("node", "depth", "NOT (depth <=> done) AS pending")
         )
 

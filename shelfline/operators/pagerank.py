@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.session import fixed_partitioning
 from shelfline.workspace import materialize
 
 
@@ -12,27 +13,27 @@ def page_rank(nodes: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ``targets`` is the array of ids that a node links to. A node without any spreads its
     score over all nodes.
 
-    The links are partitioned once and stay where they are; only numbers move afterwards.
-    Shares are summed in the map tasks, so a node that all others link to is no hot key.
+    The links are partitioned once and stay where they are, so an iteration is one shuffle of
+    numbers. Those are summed in the map tasks, so a node that all others link to is no hot key.
     """
-    links = nodes.select("id", "targets").repartition("id").sortWithinPartitions("id").persist()
-    try:
-        even_share = 1 / max(links.count(), 1)
-        scored = links.withColumn("score", F.lit(even_share))
+    node_count, link_count = nodes.selectExpr("count(*)", "sum(1 + size(targets))").first()
+    if not node_count:
+        return nodes.select("id", F.lit(0.0).alias("score"))
+    with fixed_partitioning(nodes.sparkSession, link_count):
+        links = nodes.select("id", "targets").repartition("id").sortWithinPartitions("id")
+        links = materialize(links)
+        scored = links.withColumn("score", F.lit(1 / node_count))
         for _ in range(iterations):
-            shares = scored.where("size(targets) > 0").selectExpr(
-                "targets", "score / size(targets) AS share"
-            )
             received = materialize(
-                shares.select(F.explode("targets").alias("id"), "share")
+                scored.where("size(targets) > 0")
+                .selectExpr("targets", "score / size(targets) AS share")
+                .select(F.explode("targets").alias("id"), "share")
                 .groupBy("id")
                 .agg((F.sum("share") * damping).alias("received"))
             )
             # Whatever did not travel along a link is shared evenly.
             remainder = received.selectExpr("1 - coalesce(sum(received), 0)").scalar()
             scored = links.join(received, "id", "left").withColumn(
-                "score", F.zeroifnull("received") + remainder * even_share
+                "score", F.zeroifnull("received") + remainder / node_count
             )
         return materialize(scored.select("id", "score"))
-    finally:
-        links.unpersist()

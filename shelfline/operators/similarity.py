@@ -19,16 +19,16 @@ from shelfline.workspace import materialize
 
 HASHES_PER_BAND = 7
 MISS_RATE_AT_THRESHOLD = 0.001
-CROWDED_BUCKET = 32
+CROWDED_BUCKET = 500
 
-# Keeps a product such as 0.8 * 35, which doubles compute a hair too high, from rounding up.
+# Keeps the last digit of a double from deciding about a pair that is exactly at the threshold.
 TOLERANCE = 1e-9
 
 
 def jaccard(first: Column, second: Column) -> Column:
-    """The Jaccard similarity of two arrays taken as sets; null if both are empty."""
+    """The Jaccard similarity of two arrays of distinct values; null if both are empty."""
     shared = F.size(F.array_intersect(first, second))
-    return F.try_divide(shared, F.size(F.array_union(first, second)))
+    return F.try_divide(shared, F.size(first) + F.size(second) - shared)
 
 
 def similar_texts(
@@ -40,81 +40,87 @@ def similar_texts(
     texts are always paired. A pair exactly at the threshold is missed once in a thousand
     times, and a more similar one far less often.
     """
-    texts = (
-        left.toDF("text").withColumn("is_left", F.lit(True))
-        .unionByName(right.toDF("text").withColumn("is_left", F.lit(False)))
-        .distinct()
-        .where(F.length("text") >= 3)
-        .withColumn("grams", trigrams("text"))
+    texts = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
+    texts = texts.toDF("text", "is_left").distinct().where(F.length("text") >= 3)
+    hashed = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+    signed = materialize(texts.withColumn("signature", _signature(hashed, threshold)))
+    members = signed.selectExpr(
+        "text", "is_left", "signature.size", "signature.bits", "explode(signature.buckets) bucket"
     )
-    signed = materialize(
-        texts.select(
-            "text",
-            "is_left",
-            F.size("grams").alias("size"),
-            _band_buckets(F.transform("grams", lambda gram: F.xxhash64(gram)), threshold),
-        )
-    )
-    members = signed.select("text", "is_left", "size", F.explode("buckets").alias("bucket"))
-    members = _divide_crowded_buckets(members, threshold, crowded)
-
-    lefts = members.where("is_left").selectExpr("bucket", "text AS left", "size AS left_size")
-    rights = members.where("NOT is_left").selectExpr("bucket", "text AS right", "size")
-    sizes_allow = F.least("left_size", "size") >= F.greatest("left_size", "size") * (
-        threshold - TOLERANCE
+    candidates = materialize(
+        _plausible_pairs(_divide_crowded_buckets(members, threshold, crowded), threshold)
     )
-    candidates = lefts.join(rights, "bucket").where(sizes_allow).select("left", "right").distinct()
     scored = candidates.withColumn("similarity", jaccard(trigrams("left"), trigrams("right")))
-    return scored.where(F.col("similarity") >= threshold)
+    # Filtering inside an array scores each pair once; a pushed-down filter would do it again.
+    reaching = F.filter(F.array("similarity"), lambda similarity: similarity >= threshold)
+    return scored.withColumn("similarity", F.explode(reaching))
 
 
-def _band_buckets(hashed_grams: Column, threshold: float) -> Column:
-    """One bucket number per MinHash band, with as many bands as the miss rate requires."""
+def _signature(hashed_grams: Column, threshold: float) -> Column:
+    """A set's ``size``, its ``bits`` (the set folded into one word) and its bucket in each band."""
     band_hit = min(threshold**HASHES_PER_BAND, 1 - MISS_RATE_AT_THRESHOLD)
     bands = math.ceil(math.log(MISS_RATE_AT_THRESHOLD) / math.log1p(-band_hit))
     shape = (bands, HASHES_PER_BAND)
     multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(sets: pa.Array) -> pa.Array:
+    @F.arrow_udf("size int, bits long, buckets array<long>")
+    def sign(sets: pa.Array) -> pa.Array:
         grams = sets.flatten().to_numpy().view(np.uint64)
         offsets = sets.offsets.to_numpy()
         starts = offsets[:-1] - offsets[0]
-        numbers = [
+        bits = np.bitwise_or.reduceat(np.uint64(1) << (grams % 64), starts).view(np.int64)
+        per_band = [
             sum(np.minimum.reduceat(grams * multiplier, starts) for multiplier in band)
             for band in multipliers
         ]
-        flat = np.column_stack(numbers).view(np.int64).ravel()
-        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * bands, flat)
+        buckets = pa.ListArray.from_arrays(
+            np.arange(len(sets) + 1, dtype=np.int32) * bands,
+            np.column_stack(per_band).view(np.int64).ravel(),
+        )
+        columns = [sets.value_lengths(), pa.array(bits), buckets]
+        return pa.StructArray.from_arrays(columns, ["size", "bits", "buckets"])
 
-    return buckets(hashed_grams).alias("buckets")
+    return sign(hashed_grams)
 
 
-def _divide_crowded_buckets(members: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    """The members of buckets that hold both sides, with crowded buckets cut into smaller ones.
+def _plausible_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs that share a bucket and are not provably too different.
 
-    Both sides come from a stored result, so Spark can split a lopsided bucket at run time.
+    Two sets differ in at least as many trigrams as their sizes do, and as their bits do.
     """
-    smaller_side = F.expr("least(count_if(is_left), count_if(NOT is_left)) AS smaller_side")
-    shared = members.groupBy("bucket").agg(smaller_side).where("smaller_side > 0")
-    members = materialize(salted_join(members, shared, ["bucket"]))
-    is_crowded = F.col("smaller_side") > crowded
-    if members.where(is_crowded).isEmpty():
+    lefts = members.where("is_left").selectExpr(
+        "bucket", "text AS left", "size AS left_size", "bits AS left_bits"
+    )
+    rights = members.where("NOT is_left").selectExpr("bucket", "text AS right", "size", "bits")
+    at_least = F.expr("greatest(abs(left_size - size), bit_count(left_bits ^ bits))")
+    allowed = (F.col("left_size") + F.col("size")) * ((1 - threshold) / (1 + threshold) + TOLERANCE)
+    pairs = lefts.join(rights, "bucket").where(at_least <= allowed)
+    return pairs.select("left", "right").distinct()
+
+
+def _divide_crowded_buckets(members: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """``members``, with each bucket of more than ``crowded`` texts cut into smaller ones."""
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("texts"), (F.min("is_left") != F.max("is_left")).alias("has_both_sides")
+    )
+    crowds = materialize(sizes.where(F.col("texts") > crowded).drop("texts"))
+    if crowds.isEmpty():
         return members
-    divided = materialize(_by_rarest_trigrams(members.where(is_crowded), threshold))
-    return members.where(~is_crowded).select(divided.columns).unionByName(divided)
+    tagged = materialize(salted_join(members, crowds, ["bucket"], "left"))
+    divided = materialize(_by_rarest_trigrams(tagged.where("has_both_sides"), threshold))
+    return tagged.where("has_both_sides IS NULL").select(members.columns).unionByName(divided)
 
 
 def _by_rarest_trigrams(members: DataFrame, threshold: float) -> DataFrame:
-    """File each text under those of its trigrams that are rarest within its bucket.
+    """Within its buckets, file each text under its rarest trigrams.
 
     Similar texts differ in few trigrams, so they must share one of their rarest few.
     """
-    grams = members.withColumn("gram", F.explode(trigrams("text")))
-    counted = with_group_totals(grams, ["bucket", "gram"], F.count("*").alias("uses"))
-    ranked = counted.groupBy("bucket", "text", "is_left", "size").agg(
-        F.sort_array(F.collect_list(F.struct("uses", "gram"))).alias("ranked")
-    )
+    text = ["text", "is_left", "size", "bits"]
+    grams = members.select(text).distinct().withColumn("gram", F.explode(trigrams("text")))
+    counted = with_group_totals(grams, ["gram"], F.count("*").alias("uses"))
     needed = F.col("size") - F.ceil(F.col("size") * (threshold - TOLERANCE)).cast("int") + 1
-    rarest = ranked.withColumn("gram", F.explode(F.slice("ranked.gram", 1, needed)))
-    return rarest.select("text", "is_left", "size", F.xxhash64("bucket", "gram").alias("bucket"))
+    ranked = F.sort_array(F.collect_list(F.struct("uses", "gram")))["gram"]
+    rarest = counted.groupBy(text).agg(F.slice(ranked, 1, needed).alias("rarest"))
+    filed = members.join(rarest, text).withColumn("gram", F.explode("rarest"))
+    return filed.select(*text, F.xxhash64("bucket", "gram").alias("bucket"))

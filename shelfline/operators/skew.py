@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.workspace import materialize
@@ -42,11 +42,6 @@ def frequent_items(rows: DataFrame, value: Column, top: int) -> DataFrame:
     return merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {top}))", "total")
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """How many rows one key may have before a join splits it."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -60,14 +55,13 @@ def salted_join(
     the hot keys; only their rows are salted, and only their partners are copied. Spark's
     own skew handling cannot do this when a side has just been aggregated by the join key.
 
-    ``left`` is read twice, so it should be a scan or materialized. A caller that knows an
-    upper bound on its size passes ``left_rows``, which saves the pass for a small table.
+    ``left`` is read twice, so it should be a scan or materialized. The pass is skipped for a
+    table too small to have a hot key; ``left_rows`` is an upper bound on its size, if known.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched right rows")
     keys = list(on)
-    too_small = left_rows is not None and left_rows <= hot_key_rows(left.sparkSession)
-    salts = None if too_small else _salts_of_hot_keys(left, keys)
+    salts = _salts_of_hot_keys(left, keys, left_rows)
     if salts is None:
         return left.join(right, keys, how)
 
@@ -78,7 +72,8 @@ def salted_join(
 
     # The partition number parts identical rows. Unlike a random salt, it is the same when
     # a lost task is computed again.
-    placed = left.withColumn("_salt", F.hash(*_hashable(left)).cast("long") + F.spark_partition_id())
+    content = F.hash(*_hashable(left)).cast("long")
+    placed = left.withColumn("_salt", content + F.spark_partition_id())
     split = with_salts(placed).withColumn("_salt", F.pmod("_salt", "_salts"))
     copied = with_salts(right).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     return split.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
@@ -93,10 +88,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return salted_join(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def _salts_of_hot_keys(rows: DataFrame, keys: list[str], size: int | None) -> DataFrame | None:
     """The hash of each hot key with its number of pieces, or None if no key is hot."""
     spark = rows.sparkSession
-    limit = hot_key_rows(spark)
+    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    is_small = rows.offset(limit).isEmpty() if size is None else size <= limit
+    if is_small:
+        return None
     commonest = frequent_items(rows, F.xxhash64(*keys), SALTED_KEYS)
     hot = commonest.where(F.col("count") > limit).collect()
     if not hot:

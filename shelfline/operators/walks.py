@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.skew import salted_join
+from shelfline.session import fixed_partitioning
 from shelfline.workspace import materialize, materialize_iteration
 
 
@@ -20,11 +21,12 @@ def walk_to_end(steps: DataFrame) -> DataFrame:
     """
     steps = materialize(steps)
     size = steps.count()
-    jumps, looping_count = _jump_ahead(steps, size)
-    ended = jumps.where("ended").selectExpr("node", "visited", "last", "to AS beyond")
-    if not looping_count:
-        return ended
-    looping = _close_loops(steps, jumps.where("NOT ended"), size)
+    with fixed_partitioning(steps.sparkSession, size):
+        jumps, looping_count = _jump_ahead(steps, size)
+        ended = jumps.where("ended").selectExpr("node", "visited", "last", "to AS beyond")
+        if not looping_count:
+            return ended
+        looping = materialize(_close_loops(steps, jumps.where("NOT ended"), size))
     return ended.unionByName(looping, allowMissingColumns=True)
 
 

@@ -2,10 +2,8 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.curated.tables import CURATED_TABLES, read_curated
 from shelfline.plans.extract import Sources, extract
@@ -13,8 +11,7 @@ from shelfline.plans.progress import RunLog, Stages
 from shelfline.plans.publish import Store, publish
 from shelfline.plans.seed import seed_database
 from shelfline.plans.transform import transform
-from shelfline.schemas import DAY
-from shelfline.sources.snapshots import ALL_SOURCES
+from shelfline.sources.snapshots import ALL_SOURCES, rows_per_day
 
 
 @dataclass(frozen=True)
@@ -57,6 +54,4 @@ def stored_row_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """The rows per day of every bronze source and every published table."""
     datasets = {source.name: source.read(spark, lake.bronze) for source in ALL_SOURCES}
     datasets |= {table: read_curated(spark, lake.store.root, table) for table in CURATED_TABLES}
-    days = (rows.select(F.lit(name).alias("dataset"), DAY) for name, rows in datasets.items())
-    every_row = reduce(lambda a, b: a.union(b), days)
-    return every_row.groupBy("dataset", DAY).agg(F.count("*").alias("row_count"))
+    return rows_per_day(datasets)

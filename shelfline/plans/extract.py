@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfline import schemas
 from shelfline.books.publishers import join_publishers
 from shelfline.errors import FaultyInputError, fail_on_faults
-from shelfline.operators.conform import conform
+from shelfline.operators.conform import conform, stack
 from shelfline.products.current import URL
 from shelfline.session import run_together
 from shelfline.sources import files
@@ -102,7 +102,7 @@ def extract_web(
 
     With ``strict``, a fault fails the run before the snapshot is touched.
     """
-    scraped = scrape(sites, web, run_date)
+    scraped = scrape(sites, web)
     write_parquet(scraped.faults, f"{bronze}/{SCRAPE_FAULTS}/{schemas.DAY}={run_date.isoformat()}")
     if strict:
         fail_on_faults(scraped.faults, "Pages or cards could not be scraped")
@@ -111,14 +111,16 @@ def extract_web(
 
 def landed_keys(spark: SparkSession, bronze: str, run_date: date) -> DataFrame:
     """How many rows each source's snapshot of ``run_date`` holds per ISBN or product address."""
-    export, database, web = (
-        source.read(spark, bronze)
-        .where(F.col(schemas.DAY) == run_date)
-        .select(F.lit(source.name).alias("source"), F.col(key).alias("record_key"))
+    keys = {
+        source.name: source.read(spark, bronze).select(F.col(key).alias("record_key"), schemas.DAY)
         for source, key in ((BOOKS_CSV, "isbn"), (BOOKS_SQL, "isbn"), (BOOKS_WEB, URL))
+    }
+    return (
+        stack(keys, "source")
+        .where(F.col(schemas.DAY) == run_date)
+        .groupBy("source", "record_key")
+        .agg(F.count("*").alias("row_count"), F.lit(run_date).alias(schemas.DAY))
     )
-    keys = export.union(database).union(web).groupBy("source", "record_key")
-    return keys.agg(F.count("*").alias("row_count")).withColumn(schemas.DAY, F.lit(run_date))
 
 
 def _copy_table(

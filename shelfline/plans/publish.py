@@ -10,6 +10,8 @@ from shelfline.curated.tables import CURATED_TABLES, read_curated, write_curated
 from shelfline.schemas import DAY
 from shelfline.session import run_together
 from shelfline.sources import files
+from shelfline.sources.snapshots import rows_per_day
+from shelfline.sources.tables import is_complete
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,9 @@ def publish(spark: SparkSession, silver: str, store: Store) -> None:
     """
     if files.qualified(spark, silver) == files.qualified(spark, store.root):
         raise ValueError(f"Cannot publish {silver} onto itself")
-    files.require(spark, *(f"{silver}/{table}" for table in CURATED_TABLES))
+    unready = [table for table in CURATED_TABLES if not is_complete(spark, f"{silver}/{table}")]
+    if unready:
+        raise FileNotFoundError(f"Missing or half written in {silver}: {', '.join(unready)}")
     copies = (
         partial(write_curated, read_curated(spark, silver, table), store.root, table)
         for table in CURATED_TABLES
@@ -58,11 +62,8 @@ def publish(spark: SparkSession, silver: str, store: Store) -> None:
 
 def published_partitions(spark: SparkSession, store: Store) -> DataFrame:
     """Each date folder that holds rows in ``store``, with its number of rows."""
-    books, web = (
-        read_curated(spark, store.root, table).select(F.lit(table).alias("table_name"), DAY)
-        for table in CURATED_TABLES
-    )
+    tables = {table: read_curated(spark, store.root, table) for table in CURATED_TABLES}
+    counts = rows_per_day(tables).withColumnRenamed("dataset", "table_name")
     day_folder = F.concat(F.lit(f"{DAY}="), F.col(DAY).cast("string"))
     folder = F.concat_ws("/", F.lit(store.folder), "table_name", day_folder)
-    counts = books.union(web).groupBy("table_name", DAY).agg(F.count("*").alias("row_count"))
     return counts.select("table_name", DAY, folder.alias("folder"), "row_count")

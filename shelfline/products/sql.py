@@ -35,7 +35,8 @@ WHERE a.price_gbp <> b.price_gbp
 
 PRICE_STATE = f"""
 SELECT e.product_page_url, last_date, d.price_gbp AS current_price_gbp, lowest_price_gbp,
-       highest_price_gbp, d.price_gbp = lowest_price_gbp AND d.price_gbp < highest_price_gbp AS at_low
+       highest_price_gbp,
+       d.price_gbp = lowest_price_gbp AND d.price_gbp < highest_price_gbp AS at_low
 FROM (SELECT product_page_url, max(ingestion_date) AS last_date, min(price_gbp) AS lowest_price_gbp,
              max(price_gbp) AS highest_price_gbp
       FROM bronze_web WHERE {IS_PRICED} GROUP BY ALL) e

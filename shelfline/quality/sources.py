@@ -6,16 +6,16 @@ reduced in the map tasks and never joined row by row.
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.books.cleaning import clean_rows
+from shelfline.books.cleaning import clean_books
 from shelfline.books.publishers import latest_origins
 from shelfline.functions.text import is_filled
-from shelfline.operators.ranking import newest_per_key
-from shelfline.schemas import DAY, IMAGE_COLUMNS, UNKNOWN
+from shelfline.schemas import DAY, UNKNOWN
+from shelfline.sources.snapshots import rows_per_day
+from shelfline.workspace import materialize
 
 
 def publisher_key_audit(books: DataFrame, publishers: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def disagreements(export: DataFrame, database: DataFrame) -> DataFrame:
 
 def unknown_country_causes(raw: DataFrame, lookup: DataFrame, run_date: date) -> DataFrame:
     """Per publisher, its books by what the lookup says about their country."""
-    books = newest_per_key(clean_rows(raw, run_date).drop(*IMAGE_COLUMNS), "isbn")
+    books = clean_books(raw, run_date, covers=False)
     origins = latest_origins(lookup).withColumn("found", F.lit(True))
     country = F.col("publisher_country")
     return (
@@ -98,10 +98,7 @@ def unknown_country_causes(raw: DataFrame, lookup: DataFrame, run_date: date) ->
 
 def landing_calendar(sources: Mapping[str, DataFrame]) -> DataFrame:
     """For each named source and calendar day, the snapshot's size against the one before it."""
-    counted = (
-        rows.groupBy(F.lit(name).alias("source"), DAY).count() for name, rows in sources.items()
-    )
-    counts = reduce(lambda a, b: a.unionByName(b), counted)
+    counts = materialize(rows_per_day(sources).toDF("source", DAY, "count"))
     calendar = (
         counts.agg(F.sequence(F.min(DAY), F.max(DAY)).alias("days"))
         .select(F.explode("days").alias(DAY))

@@ -34,9 +34,11 @@ WITH codes AS (
     FROM bronze_books WHERE isbn <> ''),
 sums AS (
     SELECT *,
-        list_sum([(11 - i) * if(code[i] = 'X', 10, ascii(code[i]) - 48) FOR i IN range(1, 11)]) AS s10,
+        list_sum([(11 - i) * if(code[i] = 'X', 10, ascii(code[i]) - 48)
+                  FOR i IN range(1, 11)]) AS s10,
         list_sum([(3 - 2 * (i % 2)) * (ascii(code[i]) - 48) FOR i IN range(1, 14)]) AS s13,
-        list_sum([(3 - 2 * (i % 2)) * (ascii(('978' || code)[i]) - 48) FOR i IN range(1, 13)]) AS s12
+        list_sum([(3 - 2 * (i % 2)) * (ascii(('978' || code)[i]) - 48)
+                  FOR i IN range(1, 13)]) AS s12
     FROM codes),
 checked AS (
     SELECT *, CASE WHEN code = '0000000000' THEN 'placeholder'

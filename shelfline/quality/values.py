@@ -5,10 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType
 
 from shelfline.functions.numbers import is_finite
-from shelfline.operators.conform import names_where
+from shelfline.operators.conform import names_where, stack
 from shelfline.schemas import AMOUNT_COLUMNS, DAY, UNKNOWN
 
 HALF_PENNY = 0.005
@@ -35,12 +35,9 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is scanned once. Values are counted before columns are, so the shuffle is keyed
     by value and a column of constants shrinks to one row per task.
     """
-    counted = (
-        _value_counts(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()
-    )
     rows = F.col("rows")
     return (
-        reduce(lambda a, b: a.unionByName(b), counted)
+        stack({name: _value_counts(table) for name, table in tables.items()}, "table_name")
         .groupBy("table_name", "column_name")
         .agg(
             F.sum(rows).alias("row_count"),
@@ -51,24 +48,25 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _value_counts(rows: DataFrame) -> DataFrame:
+def _value_counts(table: DataFrame) -> DataFrame:
     """How often each column has each value, plus a zero count that keeps empty tables listed."""
-    cells = ", ".join(map(_cell, rows.schema))
+    texts = [column.name for column in table.schema if isinstance(column.dataType, StringType)]
+    numbers = [column.name for column in table.schema if isinstance(column.dataType, NumericType)]
+    # Adding zero makes -0.0 and 0.0 one value.
+    as_text = [
+        (F.col(name) + 0 if name in numbers else F.col(name)).cast("string").alias(name)
+        for name in table.columns
+    ]
+    name, value = F.col("column_name"), F.col("value")
+    is_placeholder = F.when(name.isin(texts), value.isin("", UNKNOWN)).when(
+        name.isin(numbers), value.try_cast("double") == 0
+    )
     counts = (
-        rows.selectExpr(f"stack({len(rows.schema)}, {cells}) AS (column_name, value, is_placeholder)")
-        .groupBy("column_name", "value", "is_placeholder")
-        .agg(F.count("*").alias("rows"))
+        table.select(as_text)
+        .unpivot([], table.columns, "column_name", "value")
+        .groupBy(name, value)
+        .agg(F.count("*").alias("rows"), is_placeholder.alias("is_placeholder"))
     )
-    names = rows.sparkSession.tvf.explode(F.lit(rows.columns))
+    names = table.sparkSession.tvf.explode(F.lit(table.columns))
     zeros = names.selectExpr("col AS column_name", "0L AS rows")
     return counts.unionByName(zeros, allowMissingColumns=True)
-
-
-def _cell(column: StructField) -> str:
-    value = f"`{column.name}`"
-    if isinstance(column.dataType, StringType):
-        return f"'{column.name}', {value}, {value} IN ('', '{UNKNOWN}')"
-    if isinstance(column.dataType, NumericType):
-        # Adding zero makes -0.0 and 0.0 one value.
-        return f"'{column.name}', string({value} + 0), {value} = 0"
-    return f"'{column.name}', string({value}), false"

@@ -49,7 +49,8 @@ def frequent_authors(raw: DataFrame, share: float = 0.005) -> DataFrame:
     The cut is made a tenth below ``share``, so that the sketch's error cannot hide one.
     """
     cut = 0.9 * share
-    authors = frequent_items(raw.where(is_filled("book_author")), F.col("book_author"), int(2 / cut))
+    authored = raw.where(is_filled("book_author"))
+    authors = frequent_items(authored, F.col("book_author"), top=int(2 / cut))
     return authors.where(F.col("count") >= F.col("total") * cut).toDF(
         "author", "approx_rows", "total_rows"
     )

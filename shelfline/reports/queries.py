@@ -4,11 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.books.cleaning import clean_rows
+from shelfline.books.cleaning import clean_books
 from shelfline.books.publishers import latest_origins, with_origin
-from shelfline.operators.ranking import newest_per_key
 from shelfline.reports import estimates, summaries
-from shelfline.schemas import IMAGE_COLUMNS
 from shelfline.sources.tables import DEFAULT_RUN_DATE, load_table
 
 
@@ -26,14 +24,14 @@ def books_by_origin_cube(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Books, authors and publishers for every combination of country, language and decade."""
-    return summaries.origin_cube(_books_without_covers(spark, data_dir, run_date))
+    return summaries.origin_cube(_enriched_books(spark, data_dir, run_date))
 
 
 def top_publishers_by_country(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Each country's ten largest publishers."""
-    return summaries.largest_publishers(_books_without_covers(spark, data_dir, run_date))
+    return summaries.largest_publishers(_enriched_books(spark, data_dir, run_date))
 
 
 def approx_distinct_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +56,6 @@ def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _books_without_covers(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    """The curated books. Cover links break only the last ties, so reports need not read them."""
-    rows = clean_rows(load_table(spark, data_dir, "bronze_books"), run_date).drop(*IMAGE_COLUMNS)
-    origins = latest_origins(load_table(spark, data_dir, "bronze_lookup"))
-    return with_origin(newest_per_key(rows, "isbn"), origins)
+def _enriched_books(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
+    books = clean_books(load_table(spark, data_dir, "bronze_books"), run_date, covers=False)
+    return with_origin(books, latest_origins(load_table(spark, data_dir, "bronze_lookup")))

@@ -1,7 +1,9 @@
 """Starting a Spark session and sharing it between independent jobs."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,12 +12,18 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 5_000_000
+
+_changing_settings = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,6 +35,40 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block, one thread at a time."""
+    with _changing_settings:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+@contextmanager
+def fixed_partitioning(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Plan the joins of a loop over about ``rows`` rows once, instead of adaptively.
+
+    An iteration then is a single job, and its checkpoint remembers how it is partitioned, which
+    saves the next one a shuffle. The loop has to look after its own hot keys.
+    """
+    worth_starting = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
+    settings = {
+        "spark.sql.shuffle.partitions": max(worth_starting, rows // MAX_ROWS_PER_TASK, 2),
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with changed_settings(spark, settings):
+        yield
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark jobs side by side, so that one fills the cores another leaves idle.
 

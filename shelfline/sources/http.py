@@ -83,8 +83,8 @@ class LiveServers:
             started = time.monotonic()
             try:
                 answer = session.get(url, timeout=TIMEOUT_MS / 1000)
-                content_type = answer.headers.get("Content-Type")
-                row.update(status=answer.status_code, content_type=content_type, body=answer.content)
+                row["content_type"] = answer.headers.get("Content-Type")
+                row.update(status=answer.status_code, body=answer.content)
             except (OSError, ValueError):
                 row.update(status=None)
             row["elapsed_ms"] = int((time.monotonic() - started) * 1000) + 1

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from shelfline import schemas
+from shelfline.operators.conform import stack
 from shelfline.schemas import DAY
 from shelfline.sources import csv_files, files
 
@@ -47,10 +48,7 @@ class Snapshots:
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder(bronze))
 
     def read(self, spark: SparkSession, bronze: str) -> DataFrame:
-        """All snapshots. A damaged record, or a CSV file with another header, fails the job.
-
-        This also reads a folder of flat files whose last field is ``ingestion_date``.
-        """
+        """All snapshots. A damaged record, or a CSV file with another header, fails the job."""
         files.require(spark, self.folder(bronze))
         return self._load(spark.read, bronze)
 
@@ -84,3 +82,9 @@ BOOKS_CSV = Snapshots("books_csv", "csv", schemas.dated(schemas.EXPORT), schemas
 BOOKS_SQL = Snapshots("books_sql", "csv", schemas.dated(schemas.LOOKUP))
 BOOKS_WEB = Snapshots("books_web", "json", schemas.PRODUCT)
 ALL_SOURCES = (BOOKS_CSV, BOOKS_SQL, BOOKS_WEB)
+
+
+def rows_per_day(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each named ``dataset`` on each day on which it has rows."""
+    days = stack({name: rows.select(DAY) for name, rows in datasets.items()}, "dataset")
+    return days.groupBy("dataset", DAY).count().withColumnRenamed("count", "row_count")

@@ -27,6 +27,7 @@ INPUT_TABLES = {
 }
 
 SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -54,7 +55,12 @@ def write_parquet(
     """Replace the table at ``path``, or only the partitions in which ``rows`` fall."""
     mode = "dynamic" if keep_other_partitions else "static"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.option(MARK_SUCCESS, True).partitionBy(*partition_by).parquet(path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was written to the end, or has a stream's commit log."""
+    return any(files.exists(spark, f"{path}/{name}") for name in ("_SUCCESS", "_spark_metadata"))
 
 
 def by_folder(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -20,7 +20,8 @@ def coverage_by_host(sites: DataFrame, pages: DataFrame) -> DataFrame:
         parsed.selectExpr("url", "status", "cards", "size(attributes.by_name) > 0 AS is_product")
     )
     listings = parsed.where("size(cards) > 0").join(listing_urls(sites), "url", "left_semi")
-    listed = explode_cards(listings).where("valid").selectExpr("detail_url AS url", "true AS listed")
+    cards = explode_cards(listings).where("valid")
+    listed = cards.selectExpr("detail_url AS url", "true AS listed")
     return (
         parsed.join(listed.distinct(), "url", "left")
         .groupBy(host_of("url").alias("host"))

@@ -43,11 +43,16 @@ def settle_attempts(responses: DataFrame) -> DataFrame:
 def fetch_pages(
     urls: DataFrame, source: ResponseSource, page_table: str | None, strict: bool = False
 ) -> DataFrame:
-    """Fetch each distinct ``url`` from ``source``, and store the pages along with the failures.
+    """Fetch each distinct ``url`` from ``source``, and :func:`store_pages`."""
+    return store_pages(source(urls.select("url").distinct()), page_table, strict)
+
+
+def store_pages(responses: DataFrame, page_table: str | None, strict: bool = False) -> DataFrame:
+    """Write the pages that ``responses`` amount to, along with the failures.
 
     With ``strict``, any failure fails the run. The table is written first, to show them all.
     """
-    pages = store(settle_attempts(source(urls.select("url").distinct())), page_table)
+    pages = store(settle_attempts(responses), page_table)
     if strict:
         fail_on_faults(pages.where(F.isnotnull("error")).drop("html"), "Fetching failed")
     return pages

@@ -1,111 +1,116 @@
 """The one step of scraping that needs Python: finding raw strings in a page's HTML.
 
 Trimming, typing, link resolution and validation of these strings happen in ``web.pages``.
+This step is most of the cost of every web job, so a page is cut up by a single regular
+expression, and attributes and entities are decoded only where somebody asks for them.
 """
 
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 from shelfline.functions.text import WHITE_SPACE
 
-# HTML elements that have no end tag, and those whose content is code and not text.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CODE_TAGS = frozenset(["script", "style"])
+# The HTML elements that have no end tag.
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
-# A numeric entity far outside Unicode. Python refuses to convert one with thousands of digits.
-OVERLONG_ENTITY = re.compile("&#[0-9]{100,};?")
+INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 
+# Groups: a tag's name, with its slash if it is an end tag, and its attributes. Both are None
+# for scripts, styles, comments and declarations. Whatever is cut off ends with the page.
+MARKUP = re.compile(
+    rf"""<(?:
+        (?i:script) (?=[\s>]) {INSIDE_TAG} (?<!/)> (?:[^<]++|<(?!/(?i:script)[\s/>]))*+
+      | (?i:style) (?=[\s>]) {INSIDE_TAG} (?<!/)> (?:[^<]++|<(?!/(?i:style)[\s/>]))*+
+      | (/?[a-zA-Z][^\s/>]*+) ({INSIDE_TAG}) >?
+      | !-- .*? (?:-->|\Z)
+      | [!?/] [^>]*+ >?
+    )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
 
-@dataclass(slots=True, eq=False)
-class Element:
-    """A tag, and where its content lies in the page's lists of elements and text fragments."""
+# Groups: an attribute's name, and its value in double quotes, single quotes or none.
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 
-    tag: str
-    attributes: dict[str, str]
-    parent: "Element | None"
-    first_element: int
-    first_fragment: int
-    end_element: int | None = None
-    end_fragment: int | None = None
+# A numeric entity far outside Unicode. Python refuses to convert one with thousands of digits.
+OVERLONG_ENTITY = re.compile("&#[0-9]{100,};?")
 
-    def matches(self, tag: str, *classes: str) -> bool:
-        """Whether this is a ``tag`` element that has all of ``classes``."""
-        return self.tag == tag and all(name in self.classes() for name in classes)
+WHOLE_PAGE = 0
 
-    def classes(self) -> list[str]:
-        """The element's CSS classes."""
-        return self.attributes.get("class", "").split()
 
+class Page:
+    """A page's elements, numbered from 1 in document order by their start tags.
 
-class Page(HTMLParser):
-    """A page's elements in document order. An unclosed one ends with its parent or the page."""
+    An unclosed element ends with its parent or the page, and a stray end tag is ignored.
+    """
 
     def __init__(self, html: str):
-        super().__init__()
-        self.elements: list[Element] = []
-        self.fragments = [""]
-        self.root = self._current = Element("", {}, None, 0, 0)
-        self._open_tags = Counter()
-        self.feed(OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
-        self.close()
-
-    def select(self, selector: str, within: Element | None = None) -> Iterator[Element]:
+        pieces = [None, "", *MARKUP.split(html)]
+        self._tags = [tag and tag.lower() for tag in pieces[::3]]
+        self._attributes, self._texts = pieces[1::3], pieces[2::3]
+        self.parents = [WHOLE_PAGE] * len(self._tags)
+        self._ends = [len(self._tags)] * len(self._tags)
+        self._by_tag = defaultdict(list)
+
+        current, open_tags = WHOLE_PAGE, defaultdict(list)
+        for place, tag in enumerate(self._tags):
+            if tag and tag[0] != "/":
+                self._by_tag[tag].append(place)
+                self.parents[place] = current
+                raw = self._attributes[place]
+                if tag in VOID_TAGS or (raw[-1:] == "/" and ATTRIBUTE.sub("", raw)[-1:] == "/"):
+                    self._ends[place] = place
+                else:
+                    open_tags[tag].append(current := place)
+            elif tag and (closing := open_tags[tag[1:]]):
+                outermost = closing[-1]
+                while current >= outermost:
+                    self._ends[open_tags[self._tags[current]].pop()] = place
+                    current = self.parents[current]
+
+    def select(self, selector: str, within: int = WHOLE_PAGE) -> Iterator[int]:
         """The elements that match a selector made of ``tag.class`` steps, such as ``li.next a``."""
-        *outer, own = (step.split(".") for step in selector.split())
-        scope = within or self.root
-        for element in self.elements[scope.first_element : scope.end_element]:
-            if element.tag == own[0] and element.matches(*own):
-                missing, ancestor = len(outer), element.parent
-                while missing and ancestor:
-                    missing -= ancestor.matches(*outer[missing - 1])
-                    ancestor = ancestor.parent
-                if not missing:
-                    yield element
-
-    def first(self, selector: str, within: Element | None = None) -> Element | None:
+        step, _, inner_steps = selector.partition(" ")
+        tag, *classes = step.split(".")
+        tagged, searched_to = self._by_tag[tag], WHOLE_PAGE
+        for index in range(bisect_right(tagged, within), bisect_right(tagged, self._ends[within])):
+            element = tagged[index]
+            if element < searched_to or (classes and set(classes) - set(self.classes(element))):
+                continue
+            if inner_steps:
+                yield from self.select(inner_steps, element)
+                searched_to = self._ends[element]
+            else:
+                yield element
+
+    def first(self, selector: str, within: int = WHOLE_PAGE) -> int | None:
         """The first match of ``selector``, if any."""
         return next(self.select(selector, within), None)
 
-    def text(self, element: Element | None, trim: str = "") -> str | None:
-        """An element's text fragments, each without outer ``trim`` characters, run together."""
-        if element is None:
-            return None
-        fragments = self.fragments[element.first_fragment : element.end_fragment]
-        return "".join(fragment.strip(trim) for fragment in fragments)
+    def with_id(self, name: str) -> int | None:
+        """The first element whose ``id`` is ``name``, if any."""
+        for element, raw in enumerate(self._attributes):
+            if raw and (name in raw or "&" in raw) and self.attributes(element).get("id") == name:
+                return element
+        return None
 
-    def handle_starttag(self, tag, attrs):
-        attributes = {name: value or "" for name, value in attrs}
-        element = Element(
-            tag, attributes, self._current, len(self.elements) + 1, len(self.fragments)
-        )
-        self.elements.append(element)
-        self.fragments.append("")
-        self._current = element
-        self._open_tags[tag] += 1
-        if tag in VOID_TAGS:
-            self.handle_endtag(tag)
+    def attributes(self, element: int) -> dict[str, str]:
+        """An element's attributes by lower-case name; one without a value is ``''``."""
+        found = ATTRIBUTE.findall(self._attributes[element])
+        return {name.lower(): _decoded("".join(value)) for name, *value in found}
 
-    def handle_endtag(self, tag):
-        still_open = max(self._open_tags[tag] - 1, 0)
-        while self._open_tags[tag] > still_open:
-            closing, self._current = self._current, self._current.parent
-            closing.end_element, closing.end_fragment = len(self.elements), len(self.fragments)
-            self._open_tags[closing.tag] -= 1
-        self.fragments.append("")
+    def classes(self, element: int) -> list[str]:
+        """An element's CSS classes."""
+        return self.attributes(element).get("class", "").split()
 
-    def handle_data(self, data):
-        if self._current.tag not in CODE_TAGS:
-            self.fragments[-1] += data
-
-    def handle_comment(self, data):
-        self.fragments.append("")
-
-    def parse_marked_section(self, i, report=1):
-        # The base class raises on an unknown `<![...`; browsers read it as a comment.
-        return self.parse_bogus_comment(i, report)
+    def text(self, element: int | None, trim: str = "") -> str | None:
+        """An element's text fragments, each without outer ``trim`` characters, run together."""
+        if element is None:
+            return None
+        fragments = self._texts[element : self._ends[element]]
+        return "".join([_decoded(fragment).strip(trim) for fragment in fragments])
 
 
 def cards(page: Page) -> list[tuple]:
@@ -113,12 +118,13 @@ def cards(page: Page) -> list[tuple]:
     found = []
     for card in page.select("article.product_pod"):
         link, rating = page.first("h3 a", card), page.first("p.star-rating", card)
+        linked = {"href": "", **page.attributes(link)} if link else {}
         found.append(
             (
-                link and link.attributes.get("title"),
-                link and link.attributes.get("href", ""),
+                linked.get("title"),
+                linked.get("href"),
                 page.text(page.first("p.price_color", card)),
-                rating and rating.classes(),
+                rating and page.classes(rating),
                 page.text(page.first("p.instock.availability", card)),
             )
         )
@@ -128,7 +134,7 @@ def cards(page: Page) -> list[tuple]:
 def attribute_table(page: Page) -> tuple[list[tuple[str, str]], bool]:
     """The name and last value of each attribute, and whether every row had both cells."""
     rows = [
-        tuple(page.text(page.first(cell, row), WHITE_SPACE) for cell in ("th", "td"))
+        [page.text(page.first(cell, row), WHITE_SPACE) for cell in ("th", "td")]
         for row in page.select("table.table.table-striped tr")
     ]
     whole = [row for row in rows if None not in row]
@@ -137,10 +143,12 @@ def attribute_table(page: Page) -> tuple[list[tuple[str, str]], bool]:
 
 def description(page: Page) -> str | None:
     """The first paragraph that follows the description heading as its sibling."""
-    elements = iter(page.elements)
-    heading = next((e for e in elements if e.attributes.get("id") == "product_description"), None)
-    paragraph = next((e for e in elements if e.tag == "p" and e.parent is heading.parent), None)
-    return page.text(paragraph, WHITE_SPACE)
+    heading = page.with_id("product_description")
+    if heading is None:
+        return None
+    parent = page.parents[heading]
+    siblings = (p for p in page.select("p", parent) if p > heading and page.parents[p] == parent)
+    return page.text(next(siblings, None), WHITE_SPACE)
 
 
 def crumbs(page: Page) -> list[str]:
@@ -150,10 +158,14 @@ def crumbs(page: Page) -> list[str]:
 
 def hrefs(page: Page) -> list[str | None]:
     """The ``href`` of every ``a`` element."""
-    return [link.attributes.get("href") for link in page.select("a")]
+    return [page.attributes(link).get("href") for link in page.select("a")]
 
 
 def next_href(page: Page) -> str | None:
     """Where the pager leads on."""
     link = page.first("li.next a")
-    return link and link.attributes.get("href")
+    return link and page.attributes(link).get("href")
+
+
+def _decoded(text: str) -> str:
+    return unescape(OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text

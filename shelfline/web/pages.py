@@ -121,12 +121,13 @@ def descriptions(pages: DataFrame) -> DataFrame:
 
 def product_details(pages: DataFrame) -> DataFrame:
     """Typed attributes, description and category together, for pages of any ``status``."""
-    parsed = parse_pages(pages.select("url", "status", "html"), "attributes", "description", "crumbs")
+    needed = pages.select("url", "status", "html")
+    parsed = parse_pages(needed, "attributes", "description", "crumbs")
     return _describe(_type_attributes(parsed))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Every link with its ``position`` on the page, its ``href`` and the absolute ``target_url``."""
+    """Every link with its ``position`` on the page, its ``href`` and its ``target_url``."""
     links = _parse_successful(pages, "hrefs").select(
         "url", F.posexplode("hrefs").alias("index", "href")
     )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.sources.http import recorded_responses
-from shelfline.sources.tables import DEFAULT_RUN_DATE, load_table, store
+from shelfline.sources.http import ResponseSource
+from shelfline.sources.tables import load_table, store
 from shelfline.web import crawl, fetch, pages
 from shelfline.web.scrape import listing_urls, scrape
 
@@ -14,11 +14,17 @@ def catalog_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_fetch(
-    spark: SparkSession, data_dir: str, table: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    strict: bool = False,
+    source: ResponseSource | None = None,
 ) -> DataFrame:
-    """Replay the recorded responses with timeout and retries, and write the page table."""
-    responses = load_table(spark, data_dir, "http_responses")
-    return fetch.fetch_pages(responses, recorded_responses(responses), table, strict)
+    """Write the page table from the recorded responses, or by asking ``source`` instead."""
+    recorded = load_table(spark, data_dir, "http_responses")
+    if source:
+        return fetch.fetch_pages(recorded, source, table, strict)
+    return fetch.store_pages(recorded, table, strict)
 
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +55,7 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_error_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write every page and card that would stop a strict scrape, with the reason."""
     web = fetch.stored_pages(_pages(spark, data_dir))
-    return store(scrape(_sites(spark, data_dir), web, DEFAULT_RUN_DATE).faults, table)
+    return store(scrape(_sites(spark, data_dir), web).faults, table)
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

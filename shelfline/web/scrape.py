@@ -1,7 +1,6 @@
 """Scraping as two joins: catalogs to their listing pages, and cards to their product pages."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,23 +50,19 @@ def listing_urls(sites: DataFrame) -> DataFrame:
     )
 
 
-def scrape(sites: DataFrame, web: PageSource, run_date: date) -> Scrape:
+def scrape(sites: DataFrame, web: PageSource) -> Scrape:
     """Scrape the catalogs of ``sites``.
 
     Each address is fetched and parsed once, although repeated listing addresses and cards
     still repeat their products. HTML is reduced to its fields before cards meet their pages.
     """
-    listings = listing_urls(sites).select("url")
+    listings = materialize(listing_urls(sites).select("url"))
     visits = materialize(_visit_product_pages(_visit_listings(listings.distinct(), web), web))
     products = visits.where(F.isnull("reason")).withColumn(
         "availability", F.coalesce("availability", "card_availability")
     )
     products = products.withColumns(
-        {
-            "availability_count": stock_count("availability"),
-            "product_page_url": F.col("detail_url"),
-            DAY: F.lit(run_date),
-        }
+        {"availability_count": stock_count("availability"), "product_page_url": F.col("detail_url")}
     )
     repeated = salted_join(listings.toDF("source_page"), products, ["source_page"])
     faults = visits.where(F.isnotnull("reason")).select(
@@ -79,7 +74,7 @@ def scrape(sites: DataFrame, web: PageSource, run_date: date) -> Scrape:
         .when(F.col("reason") == "detail_http_error", F.col("detail_status"))
         .alias("status"),
     )
-    return Scrape(repeated.select(PRODUCT.names), faults)
+    return Scrape(repeated.select([name for name in PRODUCT.names if name != DAY]), faults)
 
 
 def _visit_listings(urls: DataFrame, web: PageSource) -> DataFrame:
@@ -88,7 +83,11 @@ def _visit_listings(urls: DataFrame, web: PageSource) -> DataFrame:
     cards = explode_cards(pages, "status", outer=True).where(
         f"position IS NOT NULL OR status IS DISTINCT FROM {HTTP_OK}"
     )
-    renamed = {"status": "listing_status", "valid": "valid_card", "availability": "card_availability"}
+    renamed = {
+        "status": "listing_status",
+        "valid": "valid_card",
+        "availability": "card_availability",
+    }
     return materialize(cards.withColumnsRenamed(renamed))
 
 

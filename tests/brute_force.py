@@ -4,8 +4,9 @@ import csv
 import io
 import re
 import unicodedata
-from datetime import date, timedelta
+from datetime import timedelta
 from html.parser import HTMLParser
+from itertools import filterfalse
 from urllib.parse import urljoin
 from xml.etree import ElementTree
 
@@ -13,7 +14,7 @@ from shelfline.archive.deliveries import ARCHIVE_HEADERS
 from tests.support import table_rows
 
 
-class _Tree(HTMLParser):
+class Tree(HTMLParser):
     """HTML as an element tree in which text is a node, and a class an attribute ``is-NAME``."""
 
     def __init__(self, html: str | None):
@@ -36,7 +37,12 @@ class _Tree(HTMLParser):
     def handle_comment(self, data):
         self.text = None
 
+    def handle_decl(self, decl):
+        self.text = None
+
     def handle_data(self, data):
+        if self.path[-1].tag in ("script", "style"):
+            return
         if self.text is None:
             self.text = ElementTree.SubElement(self.path[-1], "text-node")
         self.text.text = (self.text.text or "") + data
@@ -80,7 +86,7 @@ class Web:
     def __init__(self, data_dir: str):
         self.sites = table_rows(data_dir, "catalog_sites")
         self.pages = {page["url"]: page for page in table_rows(data_dir, "web_pages")}
-        self.trees = {u: _Tree(p["html"]).root for u, p in self.pages.items() if p["status"] == 200}
+        self.trees = {u: Tree(p["html"]).root for u, p in self.pages.items() if p["status"] == 200}
 
     def status(self, url: str) -> int | None:
         return self.pages.get(url, {}).get("status")
@@ -92,6 +98,9 @@ class Web:
             node = card.find(path)
             return None if node is None else value(node)
 
+        def label(node):
+            return "".join(node.itertext()).strip()
+
         def rating(node):
             known = ("One", "Two", "Three", "Four", "Five")
             return next((c for c in node.get("class").split() if c in known), "Unknown")
@@ -100,9 +109,9 @@ class Web:
         for position, card in enumerate(self.trees[url].findall(".//article[@is-product_pod]"), 1):
             fields = (
                 read(card, ".//h3//a", lambda a: a.get("title") and a.get("title").strip()),
-                read(card, ".//p[@is-price_color]", lambda p: amount("".join(p.itertext()))),
+                read(card, ".//p[@is-price_color]", lambda p: amount(label(p))),
                 read(card, ".//p[@is-star-rating]", rating),
-                read(card, ".//p[@is-instock][@is-availability]", lambda p: "".join(p.itertext()).strip()),
+                read(card, ".//p[@is-instock][@is-availability]", label),
                 read(card, ".//h3//a", lambda a: resolved(url, a.get("href"))),
             )
             found.append((url, position, *fields, None not in fields))
@@ -120,11 +129,13 @@ class Web:
         """Item code, type, three amounts, reviews, stock label, stock count and validity."""
         known = self.attributes(url)
         reviews = known.get("Number of reviews", "0")
-        numbers = [amount(known.get(n, "0")) for n in ("Price (excl. tax)", "Price (incl. tax)", "Tax")]
-        numbers.append(within_64_bits(int(reviews)) if re.fullmatch("[+-]?[0-9]+", reviews) else None)
-        valid = None not in numbers and all(None not in cells for cells in self.attribute_cells(url))
+        labels = (known.get(n, "0") for n in ("Price (excl. tax)", "Price (incl. tax)", "Tax"))
+        count = within_64_bits(int(reviews)) if re.fullmatch("[+-]?[0-9]+", reviews) else None
+        numbers = [*map(amount, labels), count]
+        valid = all(None not in values for values in [numbers, *self.attribute_cells(url)])
         stock = known.get("Availability")
-        return known.get("UPC", ""), known.get("Product Type", ""), *numbers, stock, copies(stock), valid
+        names = known.get("UPC", ""), known.get("Product Type", "")
+        return *names, *numbers, stock, copies(stock), valid
 
     def description_and_category(self, url: str) -> tuple[str, str]:
         tree = self.trees[url]
@@ -136,7 +147,7 @@ class Web:
         return _tight_text(later[0]) if later else "", crumbs[-1] if crumbs else "Unknown"
 
     def links(self, url: str) -> list[tuple]:
-        hrefs = [link.get("href") for link in self.trees[url].iter("a")] if url in self.trees else []
+        hrefs = [a.get("href") for a in self.trees[url].iter("a")] if url in self.trees else []
         return [(url, place, href, resolved(url, href)) for place, href in enumerate(hrefs, 1)]
 
     def targets(self, url: str) -> set[str]:
@@ -155,18 +166,19 @@ class Web:
         if not valid:
             return "bad_card", None
         if target not in self.trees:
-            return "detail_http_error" if target in self.pages else "detail_missing", self.status(target)
+            reason = "detail_http_error" if target in self.pages else "detail_missing"
+            return reason, self.status(target)
         return None if self.typed_attributes(target)[-1] else ("bad_detail", None)
 
-    def products(self, day: date) -> list[tuple]:
+    def products(self) -> list[tuple]:
         cards = [c for url in self.listing_urls() if url in self.trees for c in self.cards(url)]
         found = []
-        for page, _, title, price, rating, label, target, _ in (c for c in cards if not self.card_fault(c)):
+        for page, _, title, price, rating, label, target, _ in filterfalse(self.card_fault, cards):
             *facts, stock, _, _ = self.typed_attributes(target)
             stock = label if stock is None else stock
             text, category = self.description_and_category(target)
             found.append(
-                (title, price, rating, stock, copies(stock), category, *facts, text, target, page, day)
+                (title, price, rating, stock, copies(stock), category, *facts, text, target, page)
             )
         return found
 

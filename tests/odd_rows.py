@@ -18,23 +18,23 @@ NAN, INFINITY = float("nan"), float("inf")
 MIDNIGHT = datetime(2026, 5, 6, tzinfo=timezone.utc)
 
 ISBNS = [
-    *(None, "", " ", "0000000000", "0-00-000000-0", "0306406152", "0-306-40615-2", "306406152"),
-    *("9780306406157", "9780306406158", "9770306406157", "080442957x", "080442957X", "0306406153"),
-    *("0306406160", "0306406179\n", "٠٣٠٦٤٠٦١٥٢", "007", "7", "9791090636071"),
+    None, "", " ", "0000000000", "0-00-000000-0", "0306406152", "0-306-40615-2", "306406152",
+    "9780306406157", "9780306406158", "9770306406157", "080442957x", "080442957X", "0306406153",
+    "0306406160", "0306406179\n", "٠٣٠٦٤٠٦١٥٢", "007", "7", "9791090636071",
 ]
 TITLES = [
-    *(None, "", "...", "Salt Road", "salt road!", "SALT  ROAD", "Salt Roads", " Salt Road II "),
-    *('The "Last", Tide', "back\\slash\\", "two\nlines", "cr\r\nlf\rend", "#hash", "N/A", "\\N"),
-    *("Café", "CafÃ©", "Â£5", "Ã", "霧灯書", "📘 blue", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "ab"),
+    None, "", "...", "Salt Road", "salt road!", "SALT  ROAD", "Salt Roads", " Salt Road II ",
+    'The "Last", Tide', "back\\slash\\", "two\nlines", "cr\r\nlf\rend", "#hash", "N/A", "\\N",
+    "Café", "CafÃ©", "Â£5", "Ã", "霧灯書", "📘 blue", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "ab",
 ]
 AUTHORS = [None, "", "Ada Quill", "ada quill", "Quill, Ada", "Bo Reed", "?", "Ψυχή"]
 YEARS = [
-    *(None, "", " ", "0", "-0", "-5", "1", "1999", " 1999 ", f"{NBSP}2001\t", "+2001", "2027"),
-    *("2028", "01987", "2000.0", "1e3", "2_000", "٢٠٠٠", "9" * 30, "0" * 30 + "7", "1999\nx"),
+    None, "", " ", "0", "-0", "-5", "1", "1999", " 1999 ", f"{NBSP}2001\t", "+2001", "2027",
+    "2028", "01987", "2000.0", "1e3", "2_000", "٢٠٠٠", "9" * 30, "0" * 30 + "7", "1999\nx",
 ]
 PUBLISHERS = [
-    *(None, "", "Unknown", "N/A", "NA", "007", "7", "...", "x .", "A/B", "A|?B", f"{NBSP}A_B."),
-    *("Pine Press", "Pine Press", "Pine Press", "pine press", "Pine  Press ", "Éditions", "50%=½"),
+    None, "", "Unknown", "N/A", "NA", "007", "7", "...", "x .", "A/B", "A|?B", f"{NBSP}A_B.",
+    "Pine Press", "Pine Press", "Pine Press", "pine press", "Pine  Press ", "Éditions", "50%=½",
 ]
 LINKS = [None, "", "http://covers.example/a.jpg", "http://covers.example/b.jpg"]
 COUNTRIES = [None, "", "Unknown", "FR", "NA", "GB"]
@@ -45,9 +45,9 @@ STOCK_LABELS = [None, "", "In stock", "In stock (3 available)", " In stock", "ou
 CATEGORIES = [None, "", "Unknown", "Crime", "Crime.", "A/B", "A|B", "007", "7", "x .", "é=%2F"]
 
 HREFS = [
-    *("item-{n}.html", "./item-{n}.html", "../shop/item-{n}.html", "/shop/item-{n}.html"),
-    *("../../../shop/item-{n}.html", "//a.example/shop/item-{n}.html", "item-{n}.html#top"),
-    *("https://b.example/shop/item-{n}.html", "?page={n}&amp;x=1", "", "#top", "mailto:a@b.example"),
+    "item-{n}.html", "./item-{n}.html", "../shop/item-{n}.html", "/shop/item-{n}.html",
+    "../../../shop/item-{n}.html", "//a.example/shop/item-{n}.html", "item-{n}.html#top",
+    "https://b.example/shop/item-{n}.html", "?page={n}&amp;x=1", "", "#top", "mailto:a@b.example",
 ]
 CARDS = [
     '<article class="product_pod"><h3><a href="{href}" title=" T &amp; {n}&nbsp;">t</a></h3>'
@@ -72,22 +72,22 @@ DETAILS = [
     '<a href="http://[broken/x">x</a><a name="end"></a><a href="https://c.example/unfetched">y</a>',
 ]
 ATTRIBUTE_ROWS = [
-    *("<tr><th>UPC</th><td>u{n}</td></tr>", "<tr><th>upc</th><td>low</td></tr>"),
-    *("<tr><th> UPC </th><td></td><td>second</td></tr>", "<tr><td>Book</td><th>Product Type</tr>"),
-    *("<tr><th>Tax</th><td>{price}</td></tr>", "<tr><th>Price (excl. tax)</th><td>£1,5</td></tr>"),
+    "<tr><th>UPC</th><td>u{n}</td></tr>", "<tr><th>upc</th><td>low</td></tr>",
+    "<tr><th> UPC </th><td></td><td>second</td></tr>", "<tr><td>Book</td><th>Product Type</tr>",
+    "<tr><th>Tax</th><td>{price}</td></tr>", "<tr><th>Price (excl. tax)</th><td>£1,5</td></tr>",
     "<tr><th>Price (incl. tax)</th><td>£<b>2</b>.50</td></tr>",
     "<tr><th>Number of reviews</th><td>{reviews}</td></tr>",
     "<tr><th>Availability</th><td>{stock}</td></tr>",
 ]
 JSON_VALUES = [
-    *("null", "true", "[1]", '{"title": "inner", "title": 2}', "3", "-0", "3.0", "-2.6", "1e3"),
-    *("9223372036854775807", "9223372036854775808", "-9223372036854775808.9", "1E400", "1e-400"),
-    *('""', '"3"', '" 7.9 "', '"\\t7"', '"5d"', '"1,200"', '"+.5e1"', '"0.99999999999999999999"'),
-    *('"2026-05-01"', '"2026-02-30"', '"2026-5-1"', '"0000-01-01"', '"a\\"b\\n"', '"0e999999999999"'),
+    "null", "true", "[1]", '{"title": "inner", "title": 2}', "3", "-0", "3.0", "-2.6", "1e3",
+    "9223372036854775807", "9223372036854775808", "-9223372036854775808.9", "1E400", "1e-400",
+    '""', '"3"', '" 7.9 "', '"\\t7"', '"5d"', '"1,200"', '"+.5e1"', '"0.99999999999999999999"',
+    '"2026-05-01"', '"2026-02-30"', '"2026-5-1"', '"0000-01-01"', '"a\\"b\\n"', '"0e999999999999"',
 ]
 BROKEN_LINES = [
-    *("", " ", "[]", "null", "7", "busy", '{"title": "cut', '{"title": "a"} x', "{}{}"),
-    *("{'title': 'a'}", '{"tax_gbp": NaN}', '{"num_reviews": 07}', '{"title": "a",}'),
+    "", " ", "[]", "null", "7", "busy", '{"title": "cut', '{"title": "a"} x', "{}{}",
+    "{'title': 'a'}", '{"tax_gbp": NaN}', '{"num_reviews": 07}', '{"title": "a",}',
 ]
 
 
@@ -116,7 +116,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "publisher_metadata": repeat_some([origin() for _ in range(15)]),
         "bronze_books": repeat_some(
             [_book(rng) | {"ingestion_date": pick(book_days)} for _ in range(70)]
-            + [book | {"ingestion_date": day} for book in steady for day in rng.sample(book_days, 3)]
+            + [book | {"ingestion_date": d} for book in steady for d in rng.sample(book_days, 3)]
         ),
         "bronze_lookup": repeat_some(
             [
@@ -175,7 +175,9 @@ def _pages(rng: random.Random) -> list[dict]:
             price=rng.choice(["£5.25", "Â£7", "12,50", "-5", ".5", "3.", "£5.25", "1.2.3", "N/A"]),
             rating=rng.choice(["Three", "three", "Five One", ""]),
             reviews=rng.choice(["7", "+7", "-1", "007", "7", "3.0", "9" * 20]),
-            stock=rng.choice(["", "In (2 Available)", "(1 available) (2 available)", "(3\tavailable)"]),
+            stock=rng.choice(
+                ["", "In (2 Available)", "(1 available) (2 available)", "(3\tavailable)"]
+            ),
         )
 
     def listing() -> str:
@@ -187,7 +189,8 @@ def _pages(rng: random.Random) -> list[dict]:
         rows = rng.sample(ATTRIBUTE_ROWS, 4) + ["<tr><th>Lonely</th></tr>"] * (rng.random() < 0.1)
         classes = rng.choice(["table table-striped", "table-striped x table", "table"])
         ending = rng.choice(["</table>", "", "<tr><th>Cut</th><td>off"])
-        return "".join(map(fill, [*rng.sample(DETAILS, 2), f'<table class="{classes}">', *rows, ending]))
+        parts = [*rng.sample(DETAILS, 2), f'<table class="{classes}">', *rows, ending]
+        return "".join(map(fill, parts))
 
     pages = {"no-scheme": "plain text"}
     for host in "ab":
@@ -206,13 +209,15 @@ def _pages(rng: random.Random) -> list[dict]:
 
 def _response(rng: random.Random, number: int) -> dict:
     content_types = [
-        *(None, "text/html", "text/html; charset=UTF-8", 'text/html;Charset="iso-8859-1"'),
-        *("text/html; charset=windows-1251; x=y", "text/html; charset=nonsense", "a/b; charset=hex"),
+        None, "text/html", "text/html; charset=UTF-8", 'text/html;Charset="iso-8859-1"',
+        "text/html; charset=windows-1251; x=y", "text/html; charset=nonsense", "a/b; charset=hex",
     ]
     bodies = [None, b"", "£é".encode(), b"\xa3\xe9", b"\xed\xa0\x80", b"a\xf0\x9f\x93", b"\xc0\xaf"]
     return {
         "response_id": number,
-        "url": rng.choice([f"https://h{number % 3}.example/{rng.randrange(20)}"] * 9 + ["no-scheme"]),
+        "url": rng.choice(
+            [f"https://h{number % 3}.example/{rng.randrange(20)}"] * 9 + ["no-scheme"]
+        ),
         "requested_at": MIDNIGHT + timedelta(minutes=rng.choice([-10, -0.001, 0, 9.999, 10, 25])),
         "elapsed_ms": rng.choice([0, 50, 50, 20_000, 20_001]),
         "status": rng.choice([None, 200, 200, 200, 304, 399, 400, 599, 600]),
@@ -247,7 +252,8 @@ def _delivery(rng: random.Random, number: int) -> dict:
 
 def _json_line(rng: random.Random, number: int) -> dict:
     file_number = rng.randrange(4)
-    keys = rng.choices([*PRODUCT.names[: 1 + 5 * file_number], "Title", "extra"], k=rng.randrange(14))
+    known = [*PRODUCT.names[: 1 + 5 * file_number], "Title", "extra"]
+    keys = rng.choices(known, k=rng.randrange(14))
     members = ", ".join(f'"{key}": {rng.choice(JSON_VALUES)}' for key in keys)
     text = rng.choice(BROKEN_LINES) if rng.random() < 0.15 else f" {{{members}}}\r"
-    return {"line_id": number, "file_name": f"web_{file_number}.jsonl", "line_text": text}
+    return {"line_id": number, "file_name": f"web_{may(file_number + 1)}.jsonl", "line_text": text}

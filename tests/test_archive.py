@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 
@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfline.archive import queries
-from shelfline.archive.deliveries import ARCHIVE_HEADERS, read_deliveries, union_by_header
+from shelfline.archive.deliveries import ARCHIVE_HEADERS, union_by_header
 from shelfline.books.queries import archive_backfill
 from shelfline.books.sql import CLEAN_BOOKS, newest_books
 from shelfline.errors import FaultyInputError
@@ -105,11 +105,12 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert_rows(books.select("isbn", "book_title"), [("1", title), ("2", '5" disk'), ("3", "last")])
 
 
-def test_a_folder_of_files_becomes_deliveries(spark, tmp_path):
-    (tmp_path / "old books+2026-05-02.csv").write_bytes(b"Publisher,ISBN\r\nPine,007\r\n")
-    books = union_by_header(read_deliveries(spark, str(tmp_path)), None)
-    expected = [("old books+2026-05-02.csv", "007", "Pine", may(2))]
-    assert_rows(books.select("file_name", "isbn", "publisher", "ingestion_date"), expected)
+def test_the_archive_lands_under_the_days_of_its_files(spark, data_dir):
+    expected = Counter(("books_csv", book[-1]) for book in archived_books(data_dir))
+    for line, _ in objects(data_dir):
+        [day] = re.findall(r"\d{4}-\d\d-\d\d", line["file_name"])
+        expected["books_web", date.fromisoformat(day)] += 1
+    assert_rows(queries.archive_landing(spark, data_dir), [(*k, n) for k, n in expected.items()])
 
 
 def test_backfill_lets_only_newer_archive_rows_win(spark, data_dir):
@@ -144,20 +145,24 @@ def test_lines_are_conformed_file_by_file(spark, data_dir, tmp_path):
     expected = [
         [line["line_id"]]
         + [
-            typed(value.get(c.name), c.dataType) if c.name in keys[line["file_name"]] else defaults[c.dataType]
+            typed(value.get(c.name), c.dataType)
+            if c.name in keys[line["file_name"]]
+            else defaults[c.dataType]
             for c in PRODUCT
         ]
         for line, value in objects(data_dir)
     ]
     quarantine = str(tmp_path / "quarantine")
     assert_rows(queries.conform_web_lines(spark, data_dir, quarantine), expected)
-    set_aside = [line for line, value in parsed_lines(data_dir) if value is None and line["line_text"]]
+    unparsed = (line for line, value in parsed_lines(data_dir) if value is None)
+    set_aside = [line for line in unparsed if line["line_text"]]
     assert_rows(spark.read.parquet(quarantine), [tuple(line.values()) for line in set_aside])
 
 
 def test_counts_are_coerced(spark, data_dir):
     def count(value):
-        if isinstance(value, str) and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", value):
+        decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+        if isinstance(value, str) and re.fullmatch(decimal, value):
             value = Decimal(value)
         return (within_64_bits(int(value)) or 0) if type(value) in (int, Decimal) else 0
 

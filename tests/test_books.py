@@ -14,14 +14,22 @@ def snapshots(spark, *rows: tuple):
 
 def test_the_newest_whole_row_wins_and_nulls_lose_ties(spark):
     rows = snapshots(
-        spark, (1, "a", "Old"), (2, "a", None), (1, "b", None), (1, "b", "Z"), (1, "", "Y"), (1, None, "X")
+        spark,
+        (1, "a", "Old"),
+        (2, "a", None),
+        (1, "b", None),
+        (1, "b", "Z"),
+        (1, "", "Y"),
+        (1, None, "X"),
     )
     cleaned = clean_books(rows, may(6)).select("isbn", "title", "publisher")
     assert_rows(cleaned, [("a", None, "Unknown"), ("b", "Z", "Unknown"), (None, "X", "Unknown")])
 
 
 def test_a_book_that_changes_vanishes_and_returns(spark):
-    rows = snapshots(spark, (1, "a", "A"), (3, "a", "A"), (4, "a", "B"), (5, None, "-"), (8, "a", "B"))
+    rows = snapshots(
+        spark, (1, "a", "A"), (3, "a", "A"), (4, "a", "B"), (5, None, "-"), (8, "a", "B")
+    )
     assert_rows(
         history.snapshot_changes(rows, may(8)).drop("isbn"),
         [

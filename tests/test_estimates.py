@@ -29,7 +29,7 @@ def test_price_quantiles(spark, data_dir):
         if 0 < (product["price_gbp"] or 0) < math.inf:
             prices[product["category"] or "Unknown"].append(product["price_gbp"])
     found = rows_of(queries.approx_price_quantiles(spark, data_dir))
-    assert Counter(row[:2] for row in found) == Counter((c, len(rows)) for c, rows in prices.items())
+    assert sorted(row[:2] for row in found) == sorted((c, len(rows)) for c, rows in prices.items())
     for category, count, *quantiles in found:
         assert quantiles == sorted(quantiles)
         for share, price in zip((0.25, 0.5, 0.75, 0.95), quantiles):
@@ -38,9 +38,10 @@ def test_price_quantiles(spark, data_dir):
 
 
 def test_frequent_authors(spark, data_dir):
-    rows = Counter(b["book_author"] for b in table_rows(data_dir, "bronze_books") if b["book_author"])
+    rows = Counter(filter(None, (b["book_author"] for b in table_rows(data_dir, "bronze_books"))))
     found = rows_of(queries.approx_frequent_authors(spark, data_dir))
-    assert {name for name in rows if rows[name] >= 0.005 * rows.total()} <= {row[0] for row in found}
+    frequent = {name for name in rows if rows[name] >= 0.005 * rows.total()}
+    assert frequent <= {row[0] for row in found}
     for author, estimate, total in found:
         assert total == rows.total()
         assert rows[author] >= 0.004 * total
@@ -66,7 +67,7 @@ def test_estimates_hold_once_the_sketches_overflow(spark):
     books = numbers.selectExpr(
         "string(id) AS isbn",
         "if(id % 3 = 0, 'Large', 'Larger') AS publisher",
-        "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 260 = 1 THEN 'out' ELSE string(id) END book_author",
+        "if(id % 200 = 0, 'in', if(id % 260 = 1, 'out', string(id))) AS book_author",
         "ingestion_date",
     )
     for _, true, estimate in rows_of(estimates.distinct_books(books)):

@@ -9,12 +9,13 @@ import pytest
 
 from shelfline.errors import FaultyInputError
 from shelfline.schemas import CATALOG_SITE, text_schema
-from shelfline.sources.http import LiveServers
+from shelfline.sources.http import LiveServers, recorded_responses
+from shelfline.sources.tables import load_table
 from shelfline.web import queries
 from shelfline.web.fetch import fetch_pages, fetched_pages
 from shelfline.web.scrape import scrape
 from tests.brute_force import Web
-from tests.support import assert_rows, frame, may, table_rows
+from tests.support import assert_rows, frame, table_rows
 
 
 def pretend_servers(answers: dict[str, list]) -> LiveServers:
@@ -61,13 +62,20 @@ def test_recorded_responses_settle_as_a_sequential_client_would(spark, data_dir)
         made = attempts[response["url"]]
         if len(made) < 3 and all(map(error_of, made)):
             made.append(response)
-    expected = [
-        (url, len(earlier) + 1, last["status"], error_of(last), None if error_of(last) else decoded(last))
-        for url, (*earlier, last) in attempts.items()
-    ]
+    expected = []
+    for url, made in attempts.items():
+        last, error = made[-1], error_of(made[-1])
+        expected.append((url, len(made), last["status"], error, None if error else decoded(last)))
     assert_rows(queries.page_fetch(spark, data_dir), expected)
 
 
+def test_a_recording_answers_only_the_addresses_asked_for(spark, odd_dir, hot_keys):
+    recorded = load_table(spark, odd_dir, "http_responses")
+    wanted = "url NOT LIKE '%h1%'"
+    pages = fetch_pages(recorded.where(wanted), recorded_responses(recorded), None)
+    assert_rows(pages, queries.page_fetch(spark, odd_dir).where(wanted))
+
+
 def test_live_requests_are_retried_until_they_succeed(spark, tmp_path):
     servers = pretend_servers(
         {"steady": [(200, "£5")], "flaky": [(503, ""), (200, "back")], "gone": [(404, "")]}
@@ -92,6 +100,6 @@ def test_strict_fetching_fails_but_keeps_the_evidence(spark, odd_dir, tmp_path):
 def test_a_live_scrape_finds_what_a_scrape_of_stored_pages_finds(spark, odd_dir):
     web = Web(odd_dir)
     servers = pretend_servers({u: [(p["status"], p["html"] or "")] for u, p in web.pages.items()})
-    scraped = scrape(frame(spark, CATALOG_SITE, web.sites), fetched_pages(servers), may(6))
-    assert web.products(may(6))
-    assert_rows(scraped.products, web.products(may(6)))
+    scraped = scrape(frame(spark, CATALOG_SITE, web.sites), fetched_pages(servers))
+    assert web.products()
+    assert_rows(scraped.products, web.products())

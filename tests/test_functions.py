@@ -80,9 +80,11 @@ CASES = {
     "truncated": (
         numbers.truncated_integer,
         {
-            **{" 7.9 ": 7, "-2.6": -2, "1e3": 1000, "5.": 5, "0.0012E+4": 12, "129e-1": 12, "-.9": 0},
-            **{f"{2**63 - 1}.9": 2**63 - 1, f"-{2**63}.9": -(2**63), "0e99": 0, "1e-" + "9" * 30: 0},
-            **dict.fromkeys([str(2**63), "1e19", "1e" + "9" * 30, "5d", "1,200", ".", "e5", "7\n", ""]),
+            **{" 7.9 ": 7, "-2.6": -2, "1e3": 1000, "5.": 5, "0.0012E+4": 12, "129e-1": 12},
+            **{f"{2**63 - 1}.9": 2**63 - 1, f"-{2**63}.9": -(2**63)},
+            **dict.fromkeys(["-.9", "0e99", "1e-" + "9" * 30], 0),
+            **dict.fromkeys([str(2**63), "1e19", "1e" + "9" * 30]),
+            **dict.fromkeys(["5d", "1,200", ".", "e5", "7\n", ""]),
         },
     ),
     "stock": (
@@ -108,7 +110,11 @@ CASES = {
     ),
     "isbn13": (
         isbn.to_isbn13,
-        {"0306406152": "9780306406157", "080442957X": "9780804429573", "9791090636071": "9791090636071"},
+        {
+            "0306406152": "9780306406157",
+            "080442957X": "9780804429573",
+            "9791090636071": "9791090636071",
+        },
     ),
     "host": (
         urls.host_of,

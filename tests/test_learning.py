@@ -37,7 +37,8 @@ def test_every_product_gets_a_category_seen_in_training(spark, data_dir):
         FROM ({CURRENT_PRODUCTS})"""
     assert_matches_sql(found.drop("predicted_category"), data_dir, statement)
     rows = found.collect()
-    assert {row.predicted_category for row in rows} <= {row.category for row in by_role(rows, "train")}
+    learned = {row.category for row in by_role(rows, "train")}
+    assert {row.predicted_category for row in rows} <= learned
 
 
 @pytest.mark.parametrize(("size", "gain"), [("sf0.01", 0.2), ("sf0.1", 0.5)])
@@ -68,7 +69,10 @@ def test_expected_prices_beat_guessing_the_median(spark, size):
 
 @pytest.mark.parametrize(
     ("model", "answer", "falsified"),
-    [(categories.predict_categories, "category", "Leak"), (prices.expected_prices, "price_gbp", 1e6)],
+    [
+        (categories.predict_categories, "category", "Leak"),
+        (prices.expected_prices, "price_gbp", 1e6),
+    ],
 )
 def test_held_out_answers_do_not_reach_the_model(spark, model, answer, falsified):
     scraped = load_table(spark, data_folder("sf0.01"), "bronze_web")
@@ -129,7 +133,7 @@ def test_linked_books_exist_and_equal_titles_are_always_linked(spark, data_dir):
     statement = f"SELECT product_page_url, title FROM ({CURRENT_PRODUCTS})"
     assert_matches_sql(found.select("product_page_url", "title"), data_dir, statement)
     books = {(b["isbn"], b["book_title"]) for b in table_rows(data_dir, "bronze_books")}
-    keys = {title_key(title) for isbn, title in books if isbn not in (None, "", "0000000000")} - {""}
+    keys = {title_key(title) for isbn, title in books if isbn and isbn != "0000000000"} - {""}
     for row in found.collect():
         if row.outcome != "unmatched":
             assert (row.isbn, row.book_title) in books
@@ -156,5 +160,6 @@ def test_respelled_titles_find_their_book_and_strangers_do_not(spark):
     scraped = products(spark, *({"title": title} for title in [*meant, *strangers]))
     found = linkage.link_products(scraped, load_table(spark, data_dir, "bronze_books"))
     linked = {row.title: row.book_title for row in found.collect()}
-    assert np.mean([title_key(linked[own]) == title_key(true) for own, true in meant.items()]) >= 0.85
+    right = [title_key(linked[own]) == title_key(true) for own, true in meant.items()]
+    assert np.mean(right) >= 0.85
     assert not any(linked[title] for title in strangers)

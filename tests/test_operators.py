@@ -15,9 +15,10 @@ from shelfline.operators.similarity import similar_texts
 from shelfline.operators.skew import salted_join, with_group_totals
 from shelfline.operators.walks import walk_to_end
 from shelfline.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
+from shelfline.session import changed_settings
 from shelfline.sources.tables import load_table
 from tests.brute_force import similar_pairs
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, rows_of
 
 
 def test_conform_adds_drops_orders_and_casts(spark):
@@ -45,7 +46,8 @@ def test_a_salted_join_equals_the_plain_join(spark, hot_keys, how):
 
 def test_a_salted_join_spreads_identical_rows_over_tasks(spark, hot_keys):
     left = spark.range(8_000, numPartitions=40).selectExpr("if(id % 2 = 0, 0, id) AS key")
-    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    as_if_large = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with changed_settings(spark, as_if_large):
         joined = with_group_totals(left, ["key"], F.count("*").alias("size"))
         tasks = Counter(rows_of(joined.where("size = 4000").select(F.spark_partition_id())))
     assert tasks.total() == 4_000
@@ -60,7 +62,8 @@ def test_a_salted_join_refuses_to_keep_unmatched_right_rows(spark):
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(1_000), 1_000)
     edges = [*zip(chain, chain[1:]), *((5_000, n) for n in range(2_000, 2_500)), (7_000, 7_000)]
-    expected = [(n, 0) for n in range(1, 1_000)] + [(n, 2_000) for n in [*range(2_001, 2_500), 5_000]]
+    expected = [(n, 0) for n in range(1, 1_000)]
+    expected += [(n, 2_000) for n in [*range(2_001, 2_500), 5_000]]
     assert_rows(connected_components(spark.createDataFrame(edges, "a int, b int")), expected)
 
 
@@ -102,7 +105,8 @@ def test_distances_are_shortest_across_blocks(spark):
 
 def test_neighbours_are_found_across_ranges(spark):
     targets = [10, 11, 70]
-    rows = spark.createDataFrame([(n, n in targets) for n in range(80)], "key int, is_target boolean")
+    keys = [(n, n in targets) for n in range(80)]
+    rows = spark.createDataFrame(keys, "key int, is_target boolean")
     expected = [
         (
             n,
@@ -112,7 +116,7 @@ def test_neighbours_are_found_across_ranges(spark):
         )
         for n in range(80)
     ]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert_rows(sorted_neighbours(rows), expected)
 
 
@@ -120,7 +124,8 @@ def test_dividing_crowded_buckets_loses_no_pair(spark):
     rng = random.Random(4)
     endings = ["".join(rng.choices("abcdef", k=rng.randint(2, 12))) for _ in range(300)]
     texts = [f"the complete illustrated guide to {ending}" for ending in endings]
-    left, right = (spark.createDataFrame(zip(side), "text string") for side in (texts[:160], texts[140:]))
+    left = spark.createDataFrame(zip(texts[:160]), "text string")
+    right = spark.createDataFrame(zip(texts[140:]), "text string")
     divided = similar_texts(left, right, 0.8, crowded=1)
     assert_rows(divided, similar_texts(left, right, 0.8, crowded=1_000))
     found, true = set(rows_of(divided)), similar_pairs(texts[:160], texts[140:], 0.8)

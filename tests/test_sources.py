@@ -53,7 +53,7 @@ def test_a_compressed_delivery_is_read(spark, tmp_path):
 
 @pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize("record", ["1,2,", '1,"2",3', '5" disk,8" disk,x'])
-def test_a_long_record_is_refused_even_if_its_columns_are_unused(spark, tmp_path, multi_line, record):
+def test_a_long_record_is_refused_whatever_is_selected(spark, tmp_path, multi_line, record):
     (tmp_path / "export.csv").write_text(f"A,B\n1,2\n{record}\n")
     with pytest.raises(Exception, match="too many fields"):
         read_delivered_csv(spark, str(tmp_path), multi_line).select("A").collect()

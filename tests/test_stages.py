@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shelfline.books.sql import BOOKS_WITH_PUBLISHERS
 from shelfline.cli import main
 from shelfline.curated.sql import curated_books, curated_products
-from shelfline.curated.tables import BOOKS_TABLE, CURATED_TABLES, WEB_TABLE, read_curated
+from shelfline.curated.tables import BOOKS_TABLE, WEB_TABLE, read_curated
 from shelfline.errors import FaultyInputError
 from shelfline.plans import transform as transform_stage
 from shelfline.plans.daily import Lake, run_daily, stored_row_counts
@@ -69,7 +69,7 @@ def log(spark, tmp_path) -> RunLog:
 
 
 def scraped_today(data_dir: str) -> pa.Table:
-    rows = [dict(zip(PRODUCT.names, row)) for row in Web(data_dir).products(TODAY)]
+    rows = [dict(zip(PRODUCT.names, (*row, TODAY))) for row in Web(data_dir).products()]
     return pa.Table.from_pylist(rows, to_arrow_schema(PRODUCT))
 
 
@@ -80,19 +80,22 @@ def assert_published_after_daily_run(spark, data_dir: str, store: Store) -> None
     books = with_today("bronze_books", f"SELECT *, DATE '{TODAY}' FROM source_books")
     lookup = with_today("bronze_lookup", f"SELECT *, DATE '{TODAY}' FROM ({BOOKS_WITH_PUBLISHERS})")
     products = curated_products(with_today("bronze_web", "FROM scraped"))
-    published_books, published_products = (read_curated(spark, store.root, t) for t in CURATED_TABLES)
+    published_books = read_curated(spark, store.root, BOOKS_TABLE)
+    published_products = read_curated(spark, store.root, WEB_TABLE)
     assert_matches_sql(published_books, data_dir, curated_books(books, lookup))
     assert_matches_sql(published_products, data_dir, products, scraped=scraped_today(data_dir))
 
 
-def test_a_daily_run_publishes_the_same_rows_however_often_it_runs(spark, odd_dir, sources, lake, log):
+def test_a_daily_run_publishes_the_same_rows_each_time(spark, odd_dir, sources, lake, log):
     for _ in range(2):
         run_daily(log, sources, lake, TODAY)
         assert_published_after_daily_run(spark, odd_dir, lake.store)
     assert not spark.read.parquet(f"{lake.bronze}/scrape_faults").isEmpty()
 
 
-def test_a_stopped_run_resumes_without_extracting_again(spark, odd_dir, sources, lake, log, monkeypatch):
+def test_a_stopped_run_resumes_without_extracting_again(
+    spark, odd_dir, sources, lake, log, monkeypatch
+):
     def stop(*_):
         raise OSError("stopped")
 
@@ -121,7 +124,8 @@ def test_a_first_run_from_the_command_line(spark, odd_dir, sources, tmp_path):
     root = f"{tmp_path}/store/lakehouse/curated"
     assert_matches_sql(read_curated(spark, root, BOOKS_TABLE), odd_dir, books)
     products = read_curated(spark, root, WEB_TABLE)
-    assert_matches_sql(products, odd_dir, curated_products("scraped"), scraped=scraped_today(odd_dir))
+    scraped = scraped_today(odd_dir)
+    assert_matches_sql(products, odd_dir, curated_products("scraped"), scraped=scraped)
 
 
 def test_extract_fails_if_a_source_cannot_be_read(spark, sources, tmp_path):
@@ -171,12 +175,22 @@ def test_publishing_again_drops_stale_days_and_spares_other_objects(spark, odd_d
 
     folders = {row.folder for row in published_partitions(spark, lake.store).collect()}
     store = Path(lake.store.address)
-    assert folders == {str(path.relative_to(store)) for path in store.glob("*/*/*/ingestion_date=*")}
+    assert folders == {str(path.relative_to(store)) for path in store.rglob("ingestion_date=*")}
     assert "lakehouse/curated/web_catalog_curated/ingestion_date=2026-05-02" in folders
     assert "lakehouse/curated/web_catalog_curated/ingestion_date=2026-05-01" not in folders
     assert Path(lake.store.root, "notes.txt").exists()
 
 
+def test_a_half_written_silver_table_is_not_published(spark, lake):
+    transform(spark, lake.bronze, lake.silver, TODAY)
+    Path(BOOKS_WEB.day_folder(lake.bronze, may(1)), "cut.json").write_text('{"title": "cut o')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        transform(spark, lake.bronze, lake.silver, TODAY)
+    with pytest.raises(FileNotFoundError, match=WEB_TABLE):
+        publish(spark, lake.silver, lake.store)
+    assert not os.path.exists(lake.store.address)
+
+
 def test_store_addresses(spark, tmp_path):
     assert Store("s3a://", "lake", "/a/b/").root == "s3a://lake/a/b"
     with pytest.raises(ValueError):

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from shelfline.curated.sql import CURATED_BOOKS, CURATED_PRODUCTS
 from shelfline.products.sql import PRICE_STATE
 from shelfline.schemas import CURATED
+from shelfline.session import changed_settings
 from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_WEB
 from shelfline.sources.tables import INPUT_TABLES, load_table, read_parquet
 from shelfline.streaming import crawl, curated, products
 from shelfline.streaming.running import parquet_stream
 from shelfline.streaming.sql import CATEGORY_DAY_COUNTS, FETCH_HEALTH
 from tests.brute_force import Web
-from tests.support import assert_matches_sql, assert_rows, frame, may, settings, table_rows
+from tests.support import assert_matches_sql, assert_rows, frame, may, table_rows
 
 SNAPSHOTS = {"bronze_books": BOOKS_CSV, "bronze_web": BOOKS_WEB}
 DELIVERIES = 3
@@ -79,7 +80,7 @@ def test_category_counts(odd_dir, drain):
 
 
 def test_fetch_health_in_a_session_that_is_not_on_utc(spark, odd_dir, drain):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         stored = drain(crawl.maintain_fetch_health, "http_responses", crawl.FETCH_PERIOD)
         assert_matches_sql(stored, odd_dir, FETCH_HEALTH)
 

@@ -10,7 +10,7 @@ from shelfline.web import pages, queries
 from shelfline.web.fetch import stored_pages
 from shelfline.web.scrape import PAGES_PER_CHUNK, listing_urls, scrape
 from tests.brute_force import Web, resolved
-from tests.support import assert_rows, frame, may
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture
@@ -19,7 +19,8 @@ def web(data_dir) -> Web:
 
 
 def one_page(spark, html: str):
-    return frame(spark, WEB_PAGE, [{"url": "https://s.example/a/b.html", "status": 200, "html": html}])
+    page = {"url": "https://s.example/a/b.html", "status": 200, "html": html}
+    return frame(spark, WEB_PAGE, [page])
 
 
 def test_cards(spark, data_dir, web):
@@ -49,8 +50,8 @@ def test_links(spark, data_dir, web):
 
 def test_scraped_products(spark, data_dir, web):
     source = stored_pages(load_table(spark, data_dir, "web_pages"))
-    scraped = scrape(load_table(spark, data_dir, "catalog_sites"), source, may(6))
-    assert_rows(scraped.products, web.products(may(6)))
+    scraped = scrape(load_table(spark, data_dir, "catalog_sites"), source)
+    assert_rows(scraped.products, web.products())
 
 
 def test_scrape_faults(spark, data_dir, web):
@@ -100,7 +101,9 @@ def test_pagination(spark, data_dir, web):
             if link is None or link.get("href") is None:
                 return visited, "last_page"
             url = resolved(url, link.get("href"))
-        return visited, "loop" if url in visited else "http_error" if url in web.pages else "missing"
+        if url in visited:
+            return visited, "loop"
+        return visited, "http_error" if url in web.pages else "missing"
 
     expected = []
     for site in web.sites:
@@ -140,7 +143,7 @@ def test_a_card_is_read_field_by_field(spark):
 @pytest.mark.parametrize(
     "noise",
     # Made-up broken markup, of kinds that make simple parsers fail or crawl.
-    ["<![bogus[ x ]]>", "<![ >", "<div>" * 20_000, "</p>" * 20_000, "<?xml ?>", "&#" + "9" * 5000 + ";"],
+    ["<![bogus[ x ]]>", "<![ >", "<div>" * 20_000, "</p>" * 20_000, "<?xml ?>", f"&#{'9' * 5000};"],
     ids=["section", "nameless", "deep", "stray", "instruction", "huge_entity"],
 )
 def test_broken_markup_does_not_hide_what_follows(spark, noise):
