@@ -1,8 +1,8 @@
 """CSV deliveries that are kept one per row, each with a header of its own.
 
 Spark's CSV reader applies one layout to all files, so these are cut into records and fields
-by regular expressions inside the JVM. There is no shuffle. The patterns never backtrack,
-which keeps them linear on fields of any length.
+by regular expressions inside the JVM. The patterns never backtrack, which keeps them linear on
+fields of any length.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,18 +18,25 @@ from shelfline.sources.tables import store
 
 ARCHIVE_HEADERS = {**EXPORT_HEADERS, "Shelf-Mark": "shelf_mark"}
 
+OUTSIZE_FILE_BYTES = 2**20
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 FIELD = rf"(?:{QUOTED_FIELD})?+(?:[^,\r\n]++|\r(?!\n))*+"
 RECORD = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z){FIELD}(?:,{FIELD})*+"
 
 
 def data_records(deliveries: DataFrame) -> DataFrame:
-    """One row per data record: its ``record_number``, its ``fields`` and its file's ``header``."""
-    after_header = F.slice("records", 2, F.size("records"))
-    numbered = _split(deliveries).select(
-        "file_name", DAY, "header", F.posexplode(after_header).alias("index", "record")
+    """One row per data record: its ``record_number``, its ``fields`` and its file's ``header``.
+
+    The records of an outsize file are dealt out over the cluster before they are cut into fields.
+    """
+    after_header = F.posexplode(F.slice("records", 2, F.size("records"))).alias("index", "record")
+    is_outsize = F.octet_length("content") > OUTSIZE_FILE_BYTES
+    ordinary, outsize = (
+        _split(deliveries.where(chosen)).select("file_name", DAY, "header", after_header)
+        for chosen in (~is_outsize, is_outsize)
     )
-    return numbered.select(
+    return ordinary.union(outsize.repartition("file_name", "index")).select(
         "file_name",
         DAY,
         "header",

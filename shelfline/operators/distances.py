@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.session import fixed_partitioning
 from shelfline.workspace import materialize, materialize_iteration
 
 EDGES_PER_BLOCK = 1_000_000
@@ -27,38 +28,38 @@ def shortest_distances(
 
     Nodes are strings. The depth is the fewest edges from any start, and has no limit.
     """
-    edges = _in_blocks(edges, edges_per_block)
-    homes = edges.select("node", "block").distinct()
-    reached = starts.distinct().selectExpr("node", "0 AS depth", "true AS pending")
-    for iteration in count(1):
-        reached = materialize_iteration(reached.join(homes, "node", "left"), iteration)
-        seeds = reached.where("pending AND block IS NOT NULL")
-        active = seeds.agg(F.collect_set("block")).first()[0]
-        if not active:
-            return reached.select("node", "depth")
-        found = (
-            seeds.selectExpr("block AS seeded_block", "node AS seed", "depth")
-            .groupBy("seeded_block")
-            .cogroup(edges.where(F.col("block").isin(active)).groupBy("block"))
-            .applyInArrow(_search_block, "node string, depth int, pending boolean")
-        )
-        # Only a strictly shorter way makes a known node pending again.
-        reached = (
-            reached.selectExpr("node", "depth", "false AS pending")
-            .unionByName(found)
-            .groupBy("node")
-            .agg(F.min("depth").alias("depth"), F.expr("min(if(pending, NULL, depth)) AS done"))
-            .selectExpr("node", "depth", "NOT (depth <=> done) AS pending")
-        )
+    edges = materialize(edges)
+    edge_count = edges.count()
+    with fixed_partitioning(edges.sparkSession, edge_count) as tasks:
+        # Ranges of source nodes keep a site's pages together, and still split a huge site.
+        ranged = edges.repartitionByRange(max(tasks, edge_count // edges_per_block + 1), "node")
+        edges = materialize(ranged.withColumn("block", F.spark_partition_id()))
+        homes = materialize(edges.groupBy("node").agg(F.min("block").alias("block")))
+        reached = starts.distinct().selectExpr("node", "0 AS depth", "true AS pending")
+        for iteration in count(1):
+            reached = materialize_iteration(reached.join(homes, "node", "left"), iteration)
+            active = reached.where("pending").agg(F.collect_set("block")).first()[0]
+            if not active:
+                return reached.select("node", "depth")
+            reached = _advance(reached, edges.where(F.col("block").isin(active)))
 
 
-def _in_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
-    """Number ranges of source nodes, so that a site's pages meet and a huge site is split."""
-    edges = materialize(edges)
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    blocks = max(cores, math.ceil(edges.count() / edges_per_block))
-    ranged = edges.repartitionByRange(blocks, "node")
-    return materialize(ranged.withColumn("block", F.spark_partition_id()))
+def _advance(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """Search on from the pending nodes. Only a strictly shorter way makes a node pending again."""
+    found = (
+        reached.where("pending AND block IS NOT NULL")
+        .selectExpr("block AS seeded_block", "node AS seed", "depth")
+        .groupBy("seeded_block")
+        .cogroup(edges.groupBy("block"))
+        .applyInArrow(_search_block, "node string, depth int, pending boolean")
+    )
+    return (
+        reached.selectExpr("node", "depth", "false AS pending")
+        .unionByName(found)
+        .groupBy("node")
+        .agg(F.min("depth").alias("depth"), F.expr("min(if(pending, NULL, depth)) AS done"))
+        .selectExpr("node", "depth", "NOT (depth <=> done) AS pending")
+    )
 
 
 def _search_block(seeds: pa.Table, edges: pa.Table) -> pa.Table:

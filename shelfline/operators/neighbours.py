@@ -1,6 +1,8 @@
 """Nearest neighbours in sort order (Hernández and Stolfo, "The Merge/Purge Problem", 1995)."""
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.workspace import materialize
@@ -14,19 +16,27 @@ def sorted_neighbours(rows: DataFrame) -> DataFrame:
     """
     ranged = materialize(rows.repartitionByRange("key").withColumn("range", F.spark_partition_id()))
     target = F.when(F.col("is_target"), F.col("key"))
+    ends = ranged.groupBy("range").agg(F.min(target).alias("low"), F.max(target).alias("high"))
 
-    def passed(value, window):
-        return F.last(value, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def last_passed(order: Column) -> Column:
+        window = Window.partitionBy("range").orderBy(order)
+        return F.last(target, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    ends = ranged.groupBy("range").agg(F.min(target).alias("low"), F.max(target).alias("high"))
-    borders = ends.select(
-        "range",
-        passed("high", Window.orderBy("range")).alias("below"),
-        passed("low", Window.orderBy(F.desc("range"))).alias("above"),
-    )
-    within = Window.partitionBy("range")
-    return ranged.join(borders, "range").select(
+    return ranged.join(F.broadcast(_beyond_borders(ends)), "range").select(
         *rows.columns,
-        F.coalesce(passed(target, within.orderBy("key")), "below").alias("before"),
-        F.coalesce(passed(target, within.orderBy(F.desc("key"))), "above").alias("after"),
+        F.coalesce(last_passed(F.asc("key")), "below").alias("before"),
+        F.coalesce(last_passed(F.desc("key")), "above").alias("after"),
     )
+
+
+def _beyond_borders(ends: DataFrame) -> DataFrame:
+    """The nearest target ``below`` and ``above`` each range; there is one row per partition."""
+    summary = ends.toArrow().sort_by("range")
+    low, high = summary["low"].combine_chunks(), summary["high"].combine_chunks()
+    nothing = pa.nulls(min(len(summary), 1), low.type)
+    borders = {
+        "range": summary["range"],
+        "below": pc.fill_null_forward(pa.concat_arrays([nothing, high[:-1]])),
+        "above": pc.fill_null_backward(pa.concat_arrays([low[1:], nothing])),
+    }
+    return ends.sparkSession.createDataFrame(pa.table(borders))

@@ -53,20 +53,22 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 @contextmanager
-def fixed_partitioning(spark: SparkSession, rows: int) -> Iterator[None]:
+def fixed_partitioning(spark: SparkSession, rows: int) -> Iterator[int]:
     """Plan the joins of a loop over about ``rows`` rows once, instead of adaptively.
 
     An iteration then is a single job, and its checkpoint remembers how it is partitioned, which
-    saves the next one a shuffle. The loop has to look after its own hot keys.
+    saves the next one a shuffle. The loop has to look after its own hot keys. Gives the number
+    of partitions.
     """
     worth_starting = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
+    tasks = max(worth_starting, rows // MAX_ROWS_PER_TASK, 2)
     settings = {
-        "spark.sql.shuffle.partitions": max(worth_starting, rows // MAX_ROWS_PER_TASK, 2),
+        "spark.sql.shuffle.partitions": tasks,
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     with changed_settings(spark, settings):
-        yield
+        yield tasks
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:

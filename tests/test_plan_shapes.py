@@ -58,6 +58,9 @@ def test_pages_are_filtered_at_the_scan_and_parsed_once(spark, odd_dir):
     assert plan.count("MapInArrow") == 1
 
 
-def test_csv_deliveries_need_neither_python_nor_a_shuffle(spark, odd_dir):
+def test_csv_deliveries_need_no_python_and_only_outsize_ones_are_shuffled(spark, odd_dir):
     plan = physical_plan(archive.union_snapshots(spark, odd_dir))
-    assert not re.search("Python|Arrow|Exchange", plan)
+    _, shuffled = plan.split("Exchange")
+    assert not re.search("Python|Arrow", plan)
+    assert shuffled.count("FileScan") == 1
+    assert re.search(r"octet_length\(content#\d+\) >", shuffled)
