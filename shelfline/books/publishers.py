@@ -9,6 +9,8 @@ from shelfline.operators.skew import salted_join
 from shelfline.schemas import DAY, LOOKUP, PUBLISHER_METADATA, UNKNOWN
 
 ORIGIN_COLUMNS = ["publisher_country", "language"]
+
+# The language that a new publisher is assumed to have.
 PLACEHOLDER_LANGUAGE = "EN"
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import safe_folder_name
@@ -13,7 +13,8 @@ from shelfline.session import run_together
 from shelfline.sources.csv_files import read_csv, write_csv
 from shelfline.sources.tables import by_folder
 
-# The folder value that Spark reads back as null.
+# File systems allow 255 bytes for a folder's name, which includes the name of its column.
+LONGEST_FOLDER_VALUE = 200
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -21,15 +22,17 @@ def export_by_folders(rows: DataFrame, target: str, keys: Sequence[str]) -> Data
     """Replace ``target`` by headered CSV in nested ``column=value`` folders, and read it back.
 
     A text key such as ``category`` is filed under a path-safe ``category_folder``. Its exact
-    value stays in the files, so values that share a folder name lose nothing.
+    value stays in the files, so values that share a folder name lose nothing. The rare name
+    that is too long for a folder is filed in Spark's folder for null, and restored on reading.
     """
     kinds = dict(rows.dtypes)
     safe = {key: f"{key}_folder" for key in keys if kinds[key] == "string"}
     folders = [safe.get(key, key) for key in keys]
-    filed = rows.withColumns({folder: safe_folder_name(key) for key, folder in safe.items()})
+    names = {folder: safe_folder_name(key) for key, folder in safe.items()}
+    filed = rows.withColumns(names).withColumns({folder: _if_usable(folder) for folder in names})
     write_csv(by_folder(filed, *folders), target, *folders)
     stored = read_csv(rows.sparkSession, target, filed.schema)
-    return stored.fillna(NULL_FOLDER, list(safe.values()))
+    return stored.withColumns({folder: F.coalesce(folder, name) for folder, name in names.items()})
 
 
 def export_curated(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
@@ -46,3 +49,10 @@ def export_curated(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     delivered = run_together(spark, *(partial(deliver, *table) for table in tables.items()))
     return stack(dict(zip(tables, delivered)), "table").drop("table")
+
+
+def _if_usable(folder: str) -> Column:
+    """The name unless it is reserved or too long, counting three bytes for what may be escaped."""
+    name = F.col(folder)
+    size = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[\p{Punct}\p{Cntrl}]"))
+    return F.when((size <= LONGEST_FOLDER_VALUE) & (name != NULL_FOLDER), name)

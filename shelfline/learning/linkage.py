@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.isbn import PLACEHOLDER_ISBN, isbn_code, isbn_status
@@ -43,7 +43,7 @@ class TitleMatcher:
         if self.model is None:
             similarity = jaccard(trigrams("key"), trigrams("book_key"))
             return pairs.withColumn("probability", F.zeroifnull(similarity))
-        scored = self.model.transform(pairs.withColumn("features", _pair_features()))
+        scored = self.model.transform(_with_features(pairs))
         return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("probability"))
 
     def holdout_quality(self) -> DataFrame:
@@ -157,10 +157,9 @@ def train_matcher(titles: DataFrame) -> TitleMatcher:
             "book_key",
             (F.col("author") == F.col("own_author")).cast("double").alias("label"),
             (F.pmod(F.xxhash64("key", "book_key"), HOLDOUT_ONE_IN) == 0).alias("held_out"),
-            _pair_features().alias("features"),
         )
     )
-    train = pairs.where("NOT held_out")
+    train = materialize(_with_features(pairs.where("NOT held_out")).select("label", "features"))
     lowest, highest = train.agg(F.min("label"), F.max("label")).first()
     learner = LogisticRegression(regParam=0.001, maxIter=15)
     model = None if lowest == highest else learner.fit(train)
@@ -186,16 +185,20 @@ def _look_alikes(known: DataFrame, others: DataFrame) -> DataFrame:
     return same_order.selectExpr(unfiled("key"), unfiled("book_key"), "is_target")
 
 
-def _pair_features() -> Column:
-    """How much two keys share, whether one extends the other, and whether a typo parts them."""
-    first, second = F.col("key"), F.col("book_key")
+def _with_features(pairs: DataFrame) -> DataFrame:
+    """Add how much two keys share, whether one extends the other, and if a typo parts them."""
+    sides = first, second = F.col("key"), F.col("book_key")
+    sets = {
+        "grams": F.array([trigrams(key) for key in sides]),
+        "terms": F.array([F.array_distinct(F.split(key, " ")) for key in sides]),
+    }
     features = [
         (first.startswith(second) | second.startswith(first)).cast("double"),
         (F.levenshtein(first, second, TYPO_EDITS) >= 0).cast("double"),
         F.log(F.least(F.length(first), F.length(second))),
     ]
-    for split in (trigrams, lambda key: F.array_distinct(F.split(key, " "))):
-        own, other = split(first), split(second)
+    for own, other in ((F.col(name)[0], F.col(name)[1]) for name in sets):
         shared = F.size(F.array_intersect(own, other))
         features += [jaccard(own, other), F.try_divide(shared, F.least(F.size(own), F.size(other)))]
-    return array_to_vector(F.array([F.zeroifnull(feature) for feature in features]))
+    vector = array_to_vector(F.array([F.zeroifnull(feature) for feature in features]))
+    return pairs.withColumns(sets).select(*pairs.columns, vector.alias("features"))

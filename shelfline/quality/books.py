@@ -17,8 +17,10 @@ from shelfline.schemas import DAY, EXPORT
 def conflicting_rows(raw: DataFrame) -> DataFrame:
     """Each ISBN and day with rows that disagree, and the columns in which they do."""
     compared = [name for name in EXPORT.names if name != "isbn"]
-    # With '' standing for null too, a column varies exactly when its extremes differ.
-    variants = raw.fillna("", EXPORT.names).groupBy(*EXPORT.names, DAY).count()
+    # Values are only compared within one book and day, so their 64-bit hashes can stand in for
+    # them and the texts need not be shuffled. A column varies if its extreme hashes differ.
+    hashes = [F.xxhash64(name).alias(name) for name in compared]
+    variants = raw.fillna("", EXPORT.names).groupBy("isbn", DAY, *hashes).count()
     varying = names_where({name: F.min(name) != F.max(name) for name in compared})
     groups = variants.groupBy(null_if_empty("isbn").alias("isbn"), DAY).agg(
         F.sum("count").alias("row_count"),

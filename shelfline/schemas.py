@@ -22,6 +22,7 @@ BOOLEAN = BooleanType()
 DATE = DateType()
 TIMESTAMP = TimestampType()
 
+# The column that dates a snapshot, and the text that stands for a missing name.
 DAY = "ingestion_date"
 UNKNOWN = "Unknown"
 
@@ -88,6 +89,7 @@ CLEAN_BOOK = schema_of(
     ingestion_date=DATE,
 )
 
+# One scraped product: its listing card together with its product page.
 PRODUCT = schema_of(
     title=TEXT,
     price_gbp=DOUBLE,
@@ -107,6 +109,7 @@ PRODUCT = schema_of(
     ingestion_date=DATE,
 )
 
+# The columns that both curated tables have, in the order their readers expect.
 CURATED = schema_of(
     record_source=TEXT,
     title=TEXT,

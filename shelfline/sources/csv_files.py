@@ -11,7 +11,13 @@ from shelfline.schemas import text_schema
 from shelfline.sources import files
 
 # Spark's defaults escape with a backslash, trim values and end a record at any line break.
-DIALECT = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "enforceSchema": False,
+}
 READ_OPTIONS = {**DIALECT, "lineSep": "\n"}
 
 # A file with quoted line breaks cannot be split, so the size of a file is the size of a task.

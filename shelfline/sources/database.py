@@ -70,7 +70,7 @@ class JdbcDatabase:
         """
         rows.write.jdbc(self.url, table, mode="overwrite", properties=dict(self.options))
         reader = rows.sparkSession.read.format("jdbc").options(url=self.url, **self.options)
-        stored = reader.option("query", f"SELECT COUNT(*) AS stored FROM {table}").load().first()[0]
+        stored = reader.option("query", f"SELECT COUNT(*) AS n FROM {table}").load().first()[0]
         expected = rows.count()
         if stored != expected:
             raise RuntimeError(f"{table} holds {stored} rows after writing {expected}")

@@ -20,9 +20,11 @@ from shelfline.operators.skew import salted_join
 from shelfline.schemas import HTTP_RESPONSE
 from shelfline.workspace import materialize
 
+# When a request counts as failed, and how often an address is tried.
 TIMEOUT_MS = 20_000
 MAX_ATTEMPTS = 3
 ERROR_STATUSES = range(400, 600)
+
 RESPONSES_PER_BATCH = 100
 
 ResponseSource = Callable[[DataFrame], DataFrame]

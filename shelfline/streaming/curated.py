@@ -31,6 +31,7 @@ def maintain_curated_books(
     winner does not depend on when rows arrive or how often, so late rows need no watermark and
     replayed batches no bookkeeping.
 
+    A snapshot lists nearly every book, so each batch rewrites the table and none of it is state.
     The lookup is read anew for each batch, so a stream that runs for days sees its new snapshots.
     Without ``run_date``, publication years are judged by the day of arrival.
     """

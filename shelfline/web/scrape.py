@@ -12,8 +12,10 @@ from shelfline.web.fetch import PageSource
 from shelfline.web.pages import HTTP_OK, explode_cards, parse_pages, product_details
 from shelfline.workspace import materialize
 
+# How many listing pages a site gets by default, and what the first is called.
 DEFAULT_MAX_PAGES = 3
 FIRST_PAGE = "page-1.html"
+
 PAGES_PER_CHUNK = 10_000
 
 

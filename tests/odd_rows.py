@@ -145,7 +145,7 @@ def _product(rng: random.Random) -> dict:
         "rating": [None, "", "Unknown", "One", "Five", "Five", "five"],
         "availability": [*STOCK_LABELS, *["Out of stock (0 available)"] * 5],
         "availability_count": COUNTS,
-        "category": [*CATEGORIES, "__HIVE_DEFAULT_PARTITION__"],
+        "category": [*CATEGORIES, "__HIVE_DEFAULT_PARTITION__", "long%" * 50],
         "upc": [None, "", f"{number // 2}c", f"{number // 2}c", f"{number // 3}d" * (number < 12)],
         "product_type": [None, "", "Unknown", "Paperback", "Audio"],
         "num_reviews": COUNTS,

@@ -26,7 +26,7 @@ def stock(spark, *rows):
 
 def test_csv_keeps_any_text_and_tells_null_from_empty(spark, tmp_path):
     rng = random.Random(1)
-    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "a", "#", "é", "📘", "\\N", "null"]
+    pieces = [*'",\n\r\\ \t\0a#é📘', "\r\n", "\\N", "null"]
 
     def value():
         return None if rng.random() < 0.1 else "".join(rng.choices(pieces, k=rng.randrange(5)))
