@@ -51,6 +51,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def person_key(name: Column | str) -> Column:
+    """:func:`match_key` with the words sorted, so that ``Last, First`` equals ``First Last``."""
+    return F.array_join(F.sort_array(words(name)), " ")
+
+
 def trigrams(text: Column | str) -> Column:
     """The distinct three-character substrings of ``text``, found in one pass over it."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...))."), 1))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.isbn import PLACEHOLDER_ISBN, isbn_code, isbn_status
-from shelfline.functions.text import is_filled, match_key, repair_misdecoded, trigrams, words
+from shelfline.functions.text import is_filled, match_key, person_key, repair_misdecoded, trigrams
 from shelfline.operators.neighbours import sorted_neighbours
 from shelfline.operators.ranking import first_per_group
 from shelfline.operators.similarity import jaccard, similar_texts
@@ -110,8 +110,7 @@ def catalog_titles(raw_books: DataFrame) -> DataFrame:
         .groupBy("isbn", "book_title", "book_author")
         .count()
     )
-    # Sorting the words of a name makes "Last, First" equal to "First Last".
-    author = F.nullif(F.array_join(F.sort_array(words("book_author")), " "), F.lit(""))
+    author = F.nullif(person_key("book_author"), F.lit(""))
     edition = F.struct(
         isbn_status(isbn_code("isbn")) != "valid", F.negative("count"), "isbn", "book_title"
     )

@@ -1,4 +1,6 @@
-"""Tidying publisher names, and finding a publisher for books that lack one."""
+"""Tidying the names of publishers and authors, and finding a publisher for books without one."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,18 +12,20 @@ from shelfline.schemas import UNKNOWN
 from shelfline.workspace import materialize
 
 
-def preferred_spellings(raw: DataFrame) -> DataFrame:
-    """Each spelling of a publisher, with the one that most books use for the same name."""
+def preferred_spellings(
+    raw: DataFrame, column: str, key: Callable[[str], Column] = match_key
+) -> DataFrame:
+    """Each spelling in ``column``, with the one that most books use among those with its key."""
     spellings = (
-        raw.where(is_filled("publisher"))
-        .groupBy("publisher")
+        raw.where(is_filled(column))
+        .groupBy(column)
         .agg(F.count_distinct(null_if_empty("isbn")).alias("book_count"))
-        .select("publisher", match_key("publisher").alias("name_key"), "book_count")
+        .select(column, key(column).alias("name_key"), "book_count")
     )
     named = with_group_totals(
         spellings,
         ["name_key"],
-        _publisher_with_most("book_count").alias("preferred_name"),
+        _with_most(column, "book_count").alias("preferred_name"),
         F.count("*").alias("variant_count"),
     )
     return named.where(is_filled("name_key")).select(
@@ -39,7 +43,7 @@ def suggested_publishers(export: DataFrame) -> DataFrame:
         .agg(F.count_distinct("isbn").alias("isbns"))
     )
     winners = votes.groupBy("block").agg(
-        _publisher_with_most("isbns").alias("suggested_publisher"),
+        _with_most("publisher", "isbns").alias("suggested_publisher"),
         F.max("isbns").alias("votes"),
         F.sum("isbns").alias("block_votes"),
     )
@@ -48,6 +52,6 @@ def suggested_publishers(export: DataFrame) -> DataFrame:
     return salted_join(orphans, winners, ["block"], "left").drop("block").fillna(0)
 
 
-def _publisher_with_most(count: str) -> Column:
-    """The publisher with the greatest ``count`` in a group; the smallest name wins a tie."""
-    return F.min(F.struct(F.negative(count), "publisher"))["publisher"]
+def _with_most(name: str, count: str) -> Column:
+    """The ``name`` with the greatest ``count`` in a group; the smallest wins a tie."""
+    return F.min(F.struct(F.negative(count), name))[name]

@@ -2,18 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.matching import identity, publishers, titles
+from shelfline.functions.text import person_key
+from shelfline.matching import identity, names, titles
 from shelfline.sources.tables import load_table
 
 
 def publisher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a publisher with its preferred name."""
-    return publishers.preferred_spellings(load_table(spark, data_dir, "bronze_books"))
+    return names.preferred_spellings(load_table(spark, data_dir, "bronze_books"), "publisher")
+
+
+def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of an author, in either name order, with its preferred form."""
+    books = load_table(spark, data_dir, "bronze_books")
+    return names.preferred_spellings(books, "book_author", person_key)
 
 
 def publisher_from_isbn_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested publisher for each exported book that lacks one."""
-    return publishers.suggested_publishers(load_table(spark, data_dir, "source_books"))
+    return names.suggested_publishers(load_table(spark, data_dir, "source_books"))
 
 
 def web_book_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,22 @@ def _key(text: str) -> str:
     return rf"nullif(trim(regexp_replace(lower({text}), '[^\p{{L}}\p{{N}}]+', ' ', 'g')), '')"
 
 
-PREFERRED_SPELLINGS = f"""
-SELECT *, first(publisher) OVER (PARTITION BY name_key ORDER BY book_count DESC, publisher)
-              AS preferred_name,
-       count(*) OVER (PARTITION BY name_key) AS variant_count
-FROM (SELECT publisher, {_key("publisher")} AS name_key,
-             count(DISTINCT nullif(isbn, '')) AS book_count
-      FROM bronze_books GROUP BY publisher)
-WHERE name_key IS NOT NULL
-"""
+def _preferred_spellings(name: str, key: str) -> str:
+    return f"""
+    SELECT *, first({name}) OVER (PARTITION BY name_key ORDER BY book_count DESC, {name})
+                  AS preferred_name,
+           count(*) OVER (PARTITION BY name_key) AS variant_count
+    FROM (SELECT {name}, {key} AS name_key, count(DISTINCT nullif(isbn, '')) AS book_count
+          FROM bronze_books GROUP BY {name})
+    WHERE name_key IS NOT NULL
+    """
+
+
+PUBLISHER_SPELLINGS = _preferred_spellings("publisher", _key("publisher"))
+
+AUTHOR_SPELLINGS = _preferred_spellings(
+    "book_author", f"array_to_string(list_sort(string_split({_key('book_author')}, ' ')), ' ')"
+)
 
 SUGGESTED_PUBLISHERS = """
 WITH books AS (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.shop import is_priced
 from shelfline.functions.text import is_filled
+from shelfline.operators.skew import with_group_totals
 from shelfline.products.current import URL, product_rows
 from shelfline.schemas import DAY
 
@@ -37,6 +38,26 @@ def competing_offers(scraped: DataFrame) -> DataFrame:
     return compared.where("offer_count > 1")
 
 
+def lost_separators(scraped: DataFrame) -> DataFrame:
+    """The listing prices that are about a hundred times too high, with the likely true price.
+
+    A label such as ``12,50`` is read as 1250. The yardstick is the gross price on the product's
+    page that day, or else the lowest price at which the product was ever listed.
+    """
+    gross = F.when(is_priced("price_incl_tax_gbp"), F.col("price_incl_tax_gbp"))
+    listed = product_rows(scraped).where(is_priced()).groupBy(URL, DAY, "price_gbp")
+    measured = with_group_totals(
+        listed.agg(F.min(gross).alias("gross")), [URL], F.min("price_gbp").alias("lowest")
+    ).select(
+        URL,
+        DAY,
+        "price_gbp",
+        F.coalesce("gross", "lowest").alias("yardstick_gbp"),
+        (F.col("price_gbp") / 100).alias("likely_price_gbp"),
+    )
+    return measured.where((F.col("likely_price_gbp") / F.col("yardstick_gbp")).between(0.5, 2))
+
+
 def price_state(scraped: DataFrame) -> DataFrame:
     """Each product's current, lowest and highest price, and whether it has fallen to its lowest.
 

@@ -17,6 +17,11 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_moves(load_table(spark, data_dir, "bronze_web"))
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing prices that lost their decimal separator, with the likely true price."""
+    return prices.lost_separators(load_table(spark, data_dir, "bronze_web"))
+
+
 def cross_shop_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's prices for the items offered on several pages, and the cheapest page."""
     return prices.competing_offers(load_table(spark, data_dir, "bronze_web"))

@@ -43,6 +43,16 @@ FROM (SELECT product_page_url, max(ingestion_date) AS last_date, min(price_gbp)
 JOIN ({DAILY_PRICES}) d ON d.product_page_url = e.product_page_url AND d.ingestion_date = last_date
 """
 
+LOST_SEPARATORS = f"""
+SELECT product_page_url, ingestion_date, price_gbp,
+       coalesce(min(gross) FILTER (isfinite(gross) AND gross > 0),
+                min(price_gbp) OVER (PARTITION BY product_page_url)) AS yardstick_gbp,
+       price_gbp / 100 AS likely_price_gbp
+FROM (SELECT *, price_incl_tax_gbp AS gross FROM bronze_web)
+WHERE product_page_url <> '' AND {IS_PRICED} GROUP BY product_page_url, ingestion_date, price_gbp
+QUALIFY likely_price_gbp / yardstick_gbp BETWEEN 0.5 AND 2
+"""
+
 COMPETING_OFFERS = f"""
 SELECT upc, ingestion_date, count(*) AS offer_count, min(price) AS lowest_price_gbp,
        max(price) AS highest_price_gbp, avg(price) AS mean_price_gbp,

@@ -8,7 +8,7 @@ from shelfline.operators.distances import shortest_distances
 from shelfline.operators.pagerank import page_rank
 from shelfline.operators.skew import salted_join
 from shelfline.operators.walks import walk_to_end
-from shelfline.web.pages import HTTP_OK, explode_cards, page_links, parse_pages, successful
+from shelfline.web.pages import HTTP_OK, explode_cards, link_targets, parse_pages, successful
 from shelfline.web.scrape import listing_urls, page_limit
 from shelfline.workspace import materialize
 
@@ -35,12 +35,27 @@ def coverage_by_host(sites: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def dead_targets(pages: DataFrame) -> DataFrame:
+    """Each linked web address without a good page, how many pages link to it, and the first one.
+
+    ``status`` is that of the failed page, and null if the address is not stored at all.
+    """
+    linked = (
+        link_targets(pages)
+        .groupBy(F.col("target").alias("target_url"))
+        .agg(F.count("*").alias("linking_pages"), F.min("url").alias("first_linking_page"))
+    )
+    statuses = pages.select(F.col("url").alias("target_url"), "status")
+    is_dead = is_web_address(F.col("target_url")) & ~F.col("status").eqNullSafe(HTTP_OK)
+    return linked.join(statuses, "target_url", "left").where(is_dead)
+
+
 def link_depths(sites: DataFrame, pages: DataFrame) -> DataFrame:
     """Every address reachable from the catalogs' first pages, and the fewest links to it.
 
     A null ``status`` marks an address that has not been fetched yet.
     """
-    edges = _link_targets(pages).toDF("node", "to").where(is_web_address(F.col("to")))
+    edges = link_targets(pages).toDF("node", "to").where(is_web_address(F.col("to")))
     depths = shortest_distances(edges, sites.select(F.col("base_url").alias("node")))
     return depths.toDF("url", "depth").join(pages.select("url", "status"), "url", "left")
 
@@ -81,7 +96,7 @@ def catalog_lengths(sites: DataFrame, pages: DataFrame) -> DataFrame:
 def link_importance(pages: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank ``score`` of each stored page, with its distinct links from and to others."""
     ids = materialize(pages.select("url", F.monotonically_increasing_id().alias("id")))
-    links = materialize(_link_targets(pages).where("url != target"))
+    links = materialize(link_targets(pages).where("url != target"))
     inward = salted_join(links, ids.toDF("target", "target_id"), ["target"])
     # One page's targets are bounded by the size of that page.
     targets = inward.groupBy("url").agg(F.collect_set("target_id").alias("targets"))
@@ -95,7 +110,3 @@ def link_importance(pages: DataFrame, iterations: int = 20) -> DataFrame:
         .join(in_links, "id", "left")
         .select("url", F.zeroifnull("count").alias("in_links"), "out_links", "score")
     )
-
-
-def _link_targets(pages: DataFrame) -> DataFrame:
-    return page_links(pages).select("url", without_fragment("target_url").alias("target"))

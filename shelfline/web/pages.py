@@ -73,17 +73,9 @@ def explode_cards(parsed: DataFrame, *keep: str, outer: bool = False) -> DataFra
     gives one row whose ``position`` is null.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    cards = parsed.select("url", *keep, explode("cards").alias("index", "card")).select(
-        F.col("url").alias("source_page"),
-        (F.col("index") + 1).alias("position"),
-        strip_text("card.title").alias("title"),
-        clean_currency("card.price").alias("price_gbp"),
-        rating_label("card.rating").alias("rating"),
-        strip_text("card.availability").alias("availability"),
-        F.when(F.isnotnull("card.href"), resolve_url(F.col("url"), F.col("card.href"))).alias(
-            "detail_url"
-        ),
-        *keep,
+    numbered = explode(F.transform("cards", _typed_card)).alias("index", "card")
+    cards = parsed.select("url", *keep, numbered).selectExpr(
+        "url AS source_page", "index + 1 AS position", "card.*", *keep
     )
     complete = " AND ".join(f"{name} IS NOT NULL" for name in CARD_COLUMNS)
     return cards.withColumn("valid", F.expr(complete))
@@ -139,10 +131,27 @@ def page_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def link_targets(pages: DataFrame) -> DataFrame:
+    """Each distinct ``target`` of a page's links, without its fragment. No shuffle is needed."""
+    targets = F.transform("hrefs", lambda href: without_fragment(resolve_url(F.col("url"), href)))
+    parsed = _parse_successful(pages, "hrefs")
+    return parsed.select("url", F.explode(F.array_distinct(targets)).alias("target"))
+
+
 def _parse_successful(pages: DataFrame, *parts: str) -> DataFrame:
     return parse_pages(successful(pages).select("url", "status", "html"), *parts)
 
 
+def _typed_card(raw: Column) -> Column:
+    return F.struct(
+        strip_text(raw["title"]).alias("title"),
+        clean_currency(raw["price"]).alias("price_gbp"),
+        rating_label(raw["rating"]).alias("rating"),
+        strip_text(raw["availability"]).alias("availability"),
+        F.when(raw["href"].isNotNull(), resolve_url(F.col("url"), raw["href"])).alias("detail_url"),
+    )
+
+
 def _type_attributes(parsed: DataFrame) -> DataFrame:
     numbers = {
         "price_excl_tax_gbp": clean_currency(attribute("Price (excl. tax)", "0")),

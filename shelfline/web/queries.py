@@ -63,6 +63,11 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.coverage_by_host(_sites(spark, data_dir), _pages(spark, data_dir))
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linked addresses that are missing or failed, and who links to them."""
+    return crawl.dead_targets(_pages(spark, data_dir))
+
+
 def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address reachable from the catalogs, and its distance in links."""
     return crawl.link_depths(_sites(spark, data_dir), _pages(spark, data_dir))

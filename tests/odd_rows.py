@@ -39,7 +39,7 @@ PUBLISHERS = [
 LINKS = [None, "", "http://covers.example/a.jpg", "http://covers.example/b.jpg"]
 COUNTRIES = [None, "", "Unknown", "FR", "NA", "GB"]
 LANGUAGES = [None, "", "EN", "FR"]
-AMOUNTS = [None, NAN, INFINITY, -INFINITY, 0.0, -0.0, -3.0, 2.0, 10.0, 10.0, 12.0, 12.004, 12.5]
+AMOUNTS = [None, NAN, INFINITY, -INFINITY, 0.0, -0.0, -3.0, 2.0, 10.0, 12.0, 12.004, 12.5, 1250.0]
 COUNTS = [None, -2, 0, 0, 1, 5, 9, 2**40]
 STOCK_LABELS = [None, "", "In stock", "In stock (3 available)", " In stock", "out of stock"]
 CATEGORIES = [None, "", "Unknown", "Crime", "Crime.", "A/B", "A|B", "007", "7", "x .", "é=%2F"]

@@ -34,6 +34,7 @@ STATEMENTS = {
     web.catalog_urls: web_sql.LISTING_URLS,
     products.web_catalog_latest: products_sql.LATEST_CATALOG,
     products.price_changes: products_sql.PRICE_MOVES,
+    products.price_outliers: products_sql.LOST_SEPARATORS,
     products.cross_shop_offers: products_sql.COMPETING_OFFERS,
     products.stock_movements: products_sql.STOCK_MOVEMENTS,
     products.stock_out_spells: products_sql.OUT_OF_STOCK_SPELLS,
@@ -51,7 +52,8 @@ STATEMENTS = {
     reports.top_products_per_category: reports_sql.BEST_RATED_PRODUCTS,
     reports.books_by_origin_cube: reports_sql.ORIGIN_CUBE,
     reports.top_publishers_by_country: reports_sql.LARGEST_PUBLISHERS,
-    matching.publisher_name_variants: matching_sql.PREFERRED_SPELLINGS,
+    matching.publisher_name_variants: matching_sql.PUBLISHER_SPELLINGS,
+    matching.author_name_variants: matching_sql.AUTHOR_SPELLINGS,
     matching.publisher_from_isbn_prefix: matching_sql.SUGGESTED_PUBLISHERS,
     matching.web_book_match: matching_sql.EXACT_TITLE_MATCHES,
     matching.edition_clusters: matching_sql.WORKS,

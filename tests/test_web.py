@@ -79,6 +79,16 @@ def test_coverage(spark, data_dir, web):
     assert_rows(queries.crawl_coverage(spark, data_dir), expected)
 
 
+def test_broken_links(spark, data_dir, web):
+    linking = defaultdict(list)
+    for url in web.trees:
+        for target in web.targets(url) - web.trees.keys():
+            if target.startswith(("http://", "https://")):
+                linking[target].append(url)
+    expected = [(to, len(urls), min(urls), web.status(to)) for to, urls in linking.items()]
+    assert_rows(queries.broken_links(spark, data_dir), expected)
+
+
 def test_depths(spark, data_dir, web):
     depths = {site["base_url"]: 0 for site in web.sites}
     queue = deque(depths)
