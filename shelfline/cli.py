@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
 from shelfline.archive.landing import land_flat_files
+from shelfline.errors import FaultyInputError
 from shelfline.plans.daily import Lake, run_daily, run_first
 from shelfline.plans.extract import Sources, extract
-from shelfline.plans.progress import RunLog
+from shelfline.plans.progress import RunInProgressError, RunLog
 from shelfline.plans.publish import Store, publish
 from shelfline.plans.seed import seed_database
 from shelfline.plans.transform import transform
@@ -45,7 +46,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
-    options.command(spark or build_session(), options)
+    try:
+        options.command(spark or build_session(), options)
+    except (FaultyInputError, FileNotFoundError, ConnectionError, RunInProgressError) as error:
+        raise SystemExit(f"shelfline: {error}") from error
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -106,6 +110,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         running = curated.maintain_curated_books(
             BOOKS_CSV.read_stream(spark, options.input),
             lambda: BOOKS_SQL.read(spark, options.input),
+            run_date=options.run_date,
             **target,
         )
     running.awaitTermination()
@@ -119,7 +124,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
         write_parquet(result, options.output)
     else:
-        result.show()
+        result.show(truncate=80)
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
@@ -226,6 +231,7 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     add("--input", required=True, help="bronze, or a crawl's folder of Parquet files")
     add("--table", required=True, help="the table to keep current")
     add("--checkpoint", required=True, help="folder that lets the stream resume")
+    add("--run-date", type=date.fromisoformat, help="for checking years; default: day of arrival")
     add("--interval", help='such as "1 minute"; default: process what has arrived and end')
 
 

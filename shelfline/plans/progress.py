@@ -88,7 +88,10 @@ class RunLog:
             live_since = written.pop(own) - self.lease_seconds
             for name, renewed in written.items():
                 if renewed > live_since and f"{name.removesuffix('.ended')}.ended" not in written:
-                    raise RunInProgressError(f"Run {name} holds the lease in {leases}")
+                    raise RunInProgressError(
+                        f"Run {name} holds the lease in {leases}. "
+                        f"If it was killed, the lease lapses in {renewed - live_since:.0f} s."
+                    )
             threading.Thread(target=renew, daemon=True).start()
             yield
         finally:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.urls import host_of, is_web_address, resolve_url, without_fragment
+from shelfline.functions.urls import host_of, is_web_address, resolve_url
 from shelfline.operators.distances import shortest_distances
 from shelfline.operators.pagerank import page_rank
 from shelfline.operators.skew import salted_join

@@ -64,10 +64,16 @@ def stored_pages(pages: DataFrame) -> PageSource:
 
 
 def fetched_pages(source: ResponseSource) -> PageSource:
-    """Serve pages by fetching them. An address that gave no answer in time has no page."""
+    """Serve pages by fetching them. An address that gave no answer in time has no page.
+
+    If none answers at all, the fault is ours, and that must not pass for a day without products.
+    """
 
     def fetch(urls: DataFrame) -> DataFrame:
-        answered = settle_attempts(source(urls)).where("error IS NULL OR error = 'http_error'")
+        responses = source(urls)
+        if responses.where(F.isnotnull("status")).isEmpty() and not responses.isEmpty():
+            raise ConnectionError("No server answered any request")
+        answered = settle_attempts(responses).where("error IS NULL OR error = 'http_error'")
         return answered.select("url", "status", "html")
 
     return fetch

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from shelfline.functions.numbers import clean_currency, strict_integer
 from shelfline.functions.shop import rating_label, stock_count
 from shelfline.functions.text import strip_text
-from shelfline.functions.urls import resolve_url
+from shelfline.functions.urls import resolve_url, without_fragment
 from shelfline.schemas import BOOLEAN, TEXT, UNKNOWN, schema_of
 from shelfline.web import markup
 

@@ -103,3 +103,8 @@ def test_a_live_scrape_finds_what_a_scrape_of_stored_pages_finds(spark, odd_dir)
     scraped = scrape(frame(spark, CATALOG_SITE, web.sites), fetched_pages(servers))
     assert web.products()
     assert_rows(scraped.products, web.products())
+
+
+def test_a_live_scrape_without_any_answer_fails(spark, odd_dir):
+    with pytest.raises(ConnectionError):
+        scrape(load_table(spark, odd_dir, "catalog_sites"), fetched_pages(pretend_servers({})))
