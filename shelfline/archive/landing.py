@@ -12,7 +12,7 @@ from shelfline.archive.json_lines import conform_lines
 from shelfline.schemas import DAY
 from shelfline.sources import files
 from shelfline.sources.snapshots import ALL_SOURCES, BOOKS_CSV, BOOKS_SQL, BOOKS_WEB, Snapshots
-from shelfline.sources.tables import write_parquet
+from shelfline.sources.tables import by_folder, write_parquet
 
 SET_ASIDE = "set_aside"
 
@@ -47,7 +47,7 @@ def land_lines(lines: DataFrame, bronze: str) -> None:
 
 def _land_dated(rows: DataFrame, source: Snapshots, bronze: str) -> None:
     write_parquet(rows.where(F.isnull(DAY)), f"{bronze}/{SET_ASIDE}/{source.name}_undated")
-    source.write_days(rows.where(F.isnotnull(DAY)), bronze)
+    source.write_days(by_folder(rows.where(F.isnotnull(DAY)), DAY), bronze)
 
 
 def _day_of_file() -> Column:

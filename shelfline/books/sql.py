@@ -121,3 +121,10 @@ SELECT b.*,
 FROM ({newest_books("together")}) b
 LEFT JOIN ({newest_books("earlier")}) a ON a.isbn IS NOT DISTINCT FROM b.isbn
 """
+
+# Needs the records of the old deliveries as the relation `archived`.
+BACKFILLED_BOOKS = f"""
+SELECT * FROM (SELECT *, 'bronze' AS origin FROM ({CLEAN_BOOKS})
+               UNION ALL SELECT *, 'archive' FROM ({newest_books("archived")}))
+QUALIFY row_number() OVER (PARTITION BY isbn ORDER BY ingestion_date DESC, origin DESC) = 1
+"""

@@ -94,7 +94,8 @@ def _plausible_pairs(members: DataFrame, threshold: float) -> DataFrame:
     rights = members.where("NOT is_left").selectExpr("bucket", "text AS right", "size", "bits")
     at_least = F.expr("greatest(abs(left_size - size), bit_count(left_bits ^ bits))")
     allowed = (F.col("left_size") + F.col("size")) * ((1 - threshold) / (1 + threshold) + TOLERANCE)
-    pairs = lefts.join(rights, "bucket").where(at_least <= allowed)
+    # Spark's size estimate overlooks that every text is in many buckets, so forbid a broadcast.
+    pairs = lefts.join(rights.hint("merge"), "bucket").where(at_least <= allowed)
     return pairs.select("left", "right").distinct()
 
 

@@ -23,7 +23,7 @@ from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_SQL, BOOKS_WEB
 from shelfline.sources.tables import write_parquet
 from shelfline.web.fetch import PageSource
 from shelfline.web.scrape import scrape
-from shelfline.workspace import materialize
+from shelfline.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -127,4 +127,4 @@ def _copy_table(
     spark: SparkSession, database: Database, table: str, columns: list[str]
 ) -> DataFrame:
     """Query the database once, however often the join looks at the rows."""
-    return materialize(database.read(spark, table, columns))
+    return materialize_measured(database.read(spark, table, columns))

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfline.operators.skew import salted_join
 from shelfline.schemas import HTTP_RESPONSE
-from shelfline.workspace import materialize
+from shelfline.workspace import materialize_measured
 
 # When a request counts as failed, and how often an address is tried.
 TIMEOUT_MS = 20_000
@@ -68,7 +68,7 @@ class LiveServers:
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         dealt = urls.select("url").repartition(self.connections, "url")
-        return materialize(dealt.mapInArrow(self._request_all, HTTP_RESPONSE))
+        return materialize_measured(dealt.mapInArrow(self._request_all, HTTP_RESPONSE))
 
     def _request_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout = to_arrow_schema(HTTP_RESPONSE)

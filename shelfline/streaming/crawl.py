@@ -12,7 +12,7 @@ from shelfline.sources.http import attempt_error
 from shelfline.sources.tables import read_parquet, store, write_parquet
 from shelfline.sources.updatable import UpdatableTable
 from shelfline.streaming.running import start, upsert_into
-from shelfline.web.pages import attribute, explode_cards, parse_pages, successful
+from shelfline.web.pages import attribute, explode_cards, parse_pages, successful, typed_cards
 
 CARD_PAIR = schema_of(
     source_page=TEXT,
@@ -53,7 +53,7 @@ def pair_cards_with_pages(
     seen_table = f"{checkpoint}/seen_pages"
     parsed = parse_pages(
         successful(pages).select("url", "fetched_at", "status", "html"), "cards", "attributes"
-    ).select("url", "fetched_at", "cards", attribute("UPC", "").alias("upc"))
+    ).select("url", "fetched_at", typed_cards().alias("cards"), attribute("UPC", "").alias("upc"))
     seen_schema = StructType([*parsed.schema, *schema_of(batch=LONG)])
 
     def pair(batch: DataFrame, batch_id: int) -> None:
@@ -109,7 +109,7 @@ def maintain_fetch_health(
 
 def _pairs_completed_by(seen: DataFrame, batch_id: int) -> DataFrame:
     """The pairs whose later-arriving page came with ``batch_id``."""
-    cards = explode_cards(seen, "fetched_at", "batch").where("valid")
+    cards = explode_cards(seen, F.col("cards"), "fetched_at", "batch").where("valid")
     cards = cards.withColumnsRenamed({"detail_url": "product_page_url", "fetched_at": "listed_at"})
     details = seen.selectExpr(
         "url AS product_page_url", "upc", "fetched_at AS detail_at", "batch AS detail_batch"

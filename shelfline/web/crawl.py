@@ -8,7 +8,14 @@ from shelfline.operators.distances import shortest_distances
 from shelfline.operators.pagerank import page_rank
 from shelfline.operators.skew import salted_join
 from shelfline.operators.walks import walk_to_end
-from shelfline.web.pages import HTTP_OK, explode_cards, link_targets, parse_pages, successful
+from shelfline.web.pages import (
+    HTTP_OK,
+    explode_cards,
+    link_targets,
+    parse_pages,
+    successful,
+    typed_cards,
+)
 from shelfline.web.scrape import listing_urls, page_limit
 from shelfline.workspace import materialize
 
@@ -19,8 +26,10 @@ def coverage_by_host(sites: DataFrame, pages: DataFrame) -> DataFrame:
     parsed = materialize(
         parsed.selectExpr("url", "status", "cards", "size(attributes.by_name) > 0 AS is_product")
     )
-    listings = parsed.where("size(cards) > 0").join(listing_urls(sites), "url", "left_semi")
-    cards = explode_cards(listings).where("valid")
+    # Spark takes the addresses to be as few as the sites, and would broadcast them unmeasured.
+    configured = listing_urls(sites).select("url").distinct().hint("merge")
+    listings = parsed.where("size(cards) > 0").join(configured, "url", "left_semi")
+    cards = explode_cards(listings, typed_cards()).where("valid")
     listed = cards.selectExpr("detail_url AS url", "true AS listed")
     return (
         parsed.join(listed.distinct(), "url", "left")

@@ -66,14 +66,30 @@ def parse_pages(pages: DataFrame, *parts: str) -> DataFrame:
     return served.mapInArrow(parse_batches, StructType([*kept, *added]))
 
 
-def explode_cards(parsed: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
-    """One typed row per card of pages parsed for ``cards``, followed by the ``keep`` columns.
+def typed_cards() -> Column:
+    """The cards of pages parsed for ``cards``, trimmed, typed and with absolute links."""
+
+    def typed(raw: Column) -> Column:
+        link = F.when(raw["href"].isNotNull(), resolve_url(F.col("url"), raw["href"]))
+        return F.struct(
+            strip_text(raw["title"]).alias("title"),
+            clean_currency(raw["price"]).alias("price_gbp"),
+            rating_label(raw["rating"]).alias("rating"),
+            strip_text(raw["availability"]).alias("availability"),
+            link.alias("detail_url"),
+        )
+
+    return F.transform("cards", typed)
+
+
+def explode_cards(parsed: DataFrame, typed: Column, *keep: str, outer: bool = False) -> DataFrame:
+    """One row for each of a page's :func:`typed_cards`, followed by the ``keep`` columns.
 
     What a card lacks is null and makes it not ``valid``. With ``outer``, a page without cards
     gives one row whose ``position`` is null.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    numbered = explode(F.transform("cards", _typed_card)).alias("index", "card")
+    numbered = explode(typed).alias("index", "card")
     cards = parsed.select("url", *keep, numbered).selectExpr(
         "url AS source_page", "index + 1 AS position", "card.*", *keep
     )
@@ -88,7 +104,7 @@ def attribute(name: str, default: str | None = None) -> Column:
 
 def listing_cards(pages: DataFrame) -> DataFrame:
     """Every product card, with its price, rating, stock label and absolute link."""
-    return explode_cards(_parse_successful(pages, "cards"))
+    return explode_cards(_parse_successful(pages, "cards"), typed_cards())
 
 
 def attribute_pairs(pages: DataFrame) -> DataFrame:
@@ -142,16 +158,6 @@ def _parse_successful(pages: DataFrame, *parts: str) -> DataFrame:
     return parse_pages(successful(pages).select("url", "status", "html"), *parts)
 
 
-def _typed_card(raw: Column) -> Column:
-    return F.struct(
-        strip_text(raw["title"]).alias("title"),
-        clean_currency(raw["price"]).alias("price_gbp"),
-        rating_label(raw["rating"]).alias("rating"),
-        strip_text(raw["availability"]).alias("availability"),
-        F.when(raw["href"].isNotNull(), resolve_url(F.col("url"), raw["href"])).alias("detail_url"),
-    )
-
-
 def _type_attributes(parsed: DataFrame) -> DataFrame:
     numbers = {
         "price_excl_tax_gbp": clean_currency(attribute("Price (excl. tax)", "0")),

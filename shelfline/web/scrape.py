@@ -9,8 +9,8 @@ from shelfline.functions.shop import stock_count
 from shelfline.operators.skew import salted_join
 from shelfline.schemas import DAY, PRODUCT
 from shelfline.web.fetch import PageSource
-from shelfline.web.pages import HTTP_OK, explode_cards, parse_pages, product_details
-from shelfline.workspace import materialize
+from shelfline.web.pages import HTTP_OK, explode_cards, parse_pages, product_details, typed_cards
+from shelfline.workspace import materialize, materialize_measured
 
 # How many listing pages a site gets by default, and what the first is called.
 DEFAULT_MAX_PAGES = 3
@@ -58,7 +58,7 @@ def scrape(sites: DataFrame, web: PageSource) -> Scrape:
     Each address is fetched and parsed once, although repeated listing addresses and cards
     still repeat their products. HTML is reduced to its fields before cards meet their pages.
     """
-    listings = materialize(listing_urls(sites).select("url"))
+    listings = materialize_measured(listing_urls(sites).select("url"))
     visits = materialize(_visit_product_pages(_visit_listings(listings.distinct(), web), web))
     products = visits.where(F.isnull("reason")).withColumn(
         "availability", F.coalesce("availability", "card_availability")
@@ -82,7 +82,7 @@ def scrape(sites: DataFrame, web: PageSource) -> Scrape:
 def _visit_listings(urls: DataFrame, web: PageSource) -> DataFrame:
     """One row per card, and one without a position for each listing page that failed."""
     pages = urls.join(parse_pages(web(urls), "cards"), "url", "left")
-    cards = explode_cards(pages, "status", outer=True).where(
+    cards = explode_cards(pages, typed_cards(), "status", outer=True).where(
         f"position IS NOT NULL OR status IS DISTINCT FROM {HTTP_OK}"
     )
     renamed = {

@@ -34,14 +34,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_iteration(rows: DataFrame, iteration: int) -> DataFrame:
-    """Cut the lineage of a loop's state; ``iteration`` counts from 1.
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a table whose true size Spark knows.
 
-    A checkpoint inherits its plan's size estimate, which every self-join squares, until
-    planning takes longer than running. Going through a table now and then resets it.
+    A checkpoint inherits its plan's size estimate. For many rows made from few, such as pages
+    from addresses, that estimate is tiny, and Spark would broadcast them however many they are.
     """
-    if iteration % ITERATIONS_PER_TABLE:
-        return materialize(rows)
-    path = scratch_path(rows.sparkSession, "iteration")
+    path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_iteration(rows: DataFrame, iteration: int) -> DataFrame:
+    """Cut the lineage of a loop's state; ``iteration`` counts from 1.
+
+    Every self-join squares the inherited size estimate, until planning takes longer than
+    running. Going through a table now and then resets it.
+    """
+    return materialize(rows) if iteration % ITERATIONS_PER_TABLE else materialize_measured(rows)

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shelfline.archive import queries
 from shelfline.archive.deliveries import ARCHIVE_HEADERS, union_by_header
 from shelfline.books.queries import archive_backfill
-from shelfline.books.sql import CLEAN_BOOKS, newest_books
+from shelfline.books.sql import BACKFILLED_BOOKS
 from shelfline.errors import FaultyInputError
 from shelfline.schemas import (
     CSV_DELIVERY,
@@ -116,13 +116,8 @@ def test_the_archive_lands_under_the_days_of_its_files(spark, data_dir):
 def test_backfill_lets_only_newer_archive_rows_win(spark, data_dir):
     layout = to_arrow_schema(dated(text_schema("file_name", *ARCHIVE_HEADERS.values())))
     rows = [dict(zip(layout.names, row)) for row in archived_books(data_dir)]
-    statement = f"""
-        SELECT * FROM (SELECT *, 'bronze' AS origin FROM ({CLEAN_BOOKS})
-                       UNION ALL SELECT *, 'archive' FROM ({newest_books("archived")}))
-        QUALIFY row_number() OVER (PARTITION BY isbn ORDER BY ingestion_date DESC, origin DESC) = 1
-    """
-    merged = archive_backfill(spark, data_dir)
-    assert_matches_sql(merged, data_dir, statement, archived=pa.Table.from_pylist(rows, layout))
+    merged, archived = archive_backfill(spark, data_dir), pa.Table.from_pylist(rows, layout)
+    assert_matches_sql(merged, data_dir, BACKFILLED_BOOKS, archived=archived)
 
 
 def test_lines_are_conformed_file_by_file(spark, data_dir, tmp_path):

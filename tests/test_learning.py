@@ -1,4 +1,4 @@
-"""The models, judged on products and title pairs that they did not learn from."""
+"""The models, measured on products and title pairs that they did not learn from."""
 
 import math
 from collections import Counter
@@ -8,15 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.learning import categories, linkage, prices, queries, segments
-from shelfline.products.sql import CURRENT_PRODUCTS, IS_PRICED
+from shelfline.learning import categories, linkage, prices, queries, segments, sql
 from shelfline.schemas import PRODUCT
 from shelfline.sources.tables import load_table
 from tests.brute_force import title_key
 from tests.support import assert_matches_sql, assert_rows, data_folder, frame, may, table_rows
 
-SPLIT = "if(upc[1] IN ('0', '1', '2'), 'holdout', 'train')"
-
 
 def by_role(rows, role: str) -> list:
     return [row for row in rows if row.role == role]
@@ -32,10 +29,7 @@ def products(spark, *rows: dict):
 
 def test_every_product_gets_a_category_seen_in_training(spark, data_dir):
     found = queries.category_classifier(spark, data_dir)
-    statement = f"""SELECT product_page_url,
-        if(category NOT IN ('', 'Unknown'), {SPLIT}, 'unlabelled') AS role, category
-        FROM ({CURRENT_PRODUCTS})"""
-    assert_matches_sql(found.drop("predicted_category"), data_dir, statement)
+    assert_matches_sql(found.drop("predicted_category"), data_dir, sql.CATEGORY_ROLES)
     rows = found.collect()
     learned = {row.category for row in by_role(rows, "train")}
     assert {row.predicted_category for row in rows} <= learned
@@ -52,9 +46,7 @@ def test_categories_beat_guessing_the_commonest(spark, size, gain):
 
 def test_every_product_gets_a_positive_expected_price(spark, data_dir):
     found = queries.price_model(spark, data_dir)
-    statement = f"""SELECT product_page_url, if({IS_PRICED}, {SPLIT}, 'unpriced') AS role, price_gbp
-        FROM ({CURRENT_PRODUCTS})"""
-    assert_matches_sql(found.drop("expected_price_gbp"), data_dir, statement)
+    assert_matches_sql(found.drop("expected_price_gbp"), data_dir, sql.PRICE_ROLES)
     assert all(0 < row.expected_price_gbp < math.inf for row in found.collect())
 
 
@@ -98,11 +90,7 @@ def test_models_cope_with_too_little_to_learn_from(spark):
 
 def test_every_priced_product_gets_a_segment(spark, data_dir):
     found = queries.product_segments(spark, data_dir)
-    statement = f"""SELECT product_page_url, ln(price_gbp) AS log_price,
-        ln(1 + greatest(num_reviews, 0)) AS log_reviews,
-        ln(1 + greatest(availability_count, 0)) AS log_stock
-        FROM ({CURRENT_PRODUCTS}) WHERE {IS_PRICED}"""
-    assert_matches_sql(found.drop("segment"), data_dir, statement)
+    assert_matches_sql(found.drop("segment"), data_dir, sql.SEGMENT_MEASURES)
     assert {row.segment for row in found.collect()} <= set(range(8))
 
 
@@ -130,8 +118,7 @@ def test_topics_recover_categories_that_they_were_never_shown(spark):
 
 def test_linked_books_exist_and_equal_titles_are_always_linked(spark, data_dir):
     found = queries.learned_book_linkage(spark, data_dir)
-    statement = f"SELECT product_page_url, title FROM ({CURRENT_PRODUCTS})"
-    assert_matches_sql(found.select("product_page_url", "title"), data_dir, statement)
+    assert_matches_sql(found.select("product_page_url", "title"), data_dir, sql.PRODUCT_TITLES)
     books = {(b["isbn"], b["book_title"]) for b in table_rows(data_dir, "bronze_books")}
     keys = {title_key(title) for isbn, title in books if isbn and isbn != "0000000000"} - {""}
     for row in found.collect():

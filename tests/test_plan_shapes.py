@@ -11,6 +11,7 @@ from shelfline.products import queries as products
 from shelfline.reports import queries as reports
 from shelfline.session import changed_settings
 from shelfline.web import queries as web
+from shelfline.workspace import materialize_measured
 from tests.support import may, physical_plan
 
 
@@ -52,6 +53,17 @@ def test_unneeded_columns_are_not_read(spark, odd_dir, query, unread):
     assert unread not in physical_plan(query(spark, odd_dir))
 
 
+def test_rows_made_from_few_are_broadcast_only_if_they_really_are_few(spark):
+    def is_broadcast(count: int) -> bool:
+        made = spark.range(1).selectExpr(f"explode(sequence(1L, {count}L)) AS id")
+        joined = spark.range(10**9).join(materialize_measured(made), "id")
+        return "Broadcast" in physical_plan(joined)
+
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
+        assert is_broadcast(10)
+        assert not is_broadcast(100_000)
+
+
 def test_pages_are_filtered_at_the_scan_and_parsed_once(spark, odd_dir):
     plan = physical_plan(web.extract_listings(spark, odd_dir).where("valid"))
     assert "EqualTo(status,200)" in plan
