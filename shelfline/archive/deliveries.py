@@ -41,7 +41,8 @@ def data_records(deliveries: DataFrame) -> DataFrame:
         DAY,
         "header",
         (F.col("index").cast("long") + 1).alias("record_number"),
-        _fields(F.col("record")).alias("fields"),
+        # The generator keeps later filters from pulling this work back in front of the shuffle.
+        F.explode(F.array(_fields(F.col("record")))).alias("fields"),
     )
 
 

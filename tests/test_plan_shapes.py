@@ -75,4 +75,6 @@ def test_csv_deliveries_need_no_python_and_only_outsize_ones_are_shuffled(spark,
     _, shuffled = plan.split("Exchange")
     assert not re.search("Python|Arrow", plan)
     assert shuffled.count("FileScan") == 1
+    assert "concat(record#" in plan.removesuffix(shuffled)
+    assert "concat(record#" not in shuffled
     assert re.search(r"octet_length\(content#\d+\) >", shuffled)

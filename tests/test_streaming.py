@@ -85,6 +85,15 @@ def test_fetch_health_in_a_session_that_is_not_on_utc(spark, odd_dir, drain):
         assert_matches_sql(stored, odd_dir, FETCH_HEALTH)
 
 
+def test_a_watermark_that_covers_the_lateness_changes_nothing(spark, odd_dir, tmp_path):
+    inbox, table, checkpoint = (str(tmp_path / name) for name in ("inbox", "table", "checkpoint"))
+    load_table(spark, odd_dir, "http_responses").repartition(2).write.parquet(inbox)
+    responses = parquet_stream(spark, inbox, INPUT_TABLES["http_responses"], files_per_batch=1)
+    running = crawl.maintain_fetch_health(responses, table, checkpoint, max_lateness="1 hour")
+    running.awaitTermination()
+    assert_matches_sql(read_parquet(spark, table, crawl.FETCH_PERIOD), odd_dir, FETCH_HEALTH)
+
+
 def test_cards_meet_their_pages_once(odd_dir, drain):
     expected = Web(odd_dir).cards_with_pages()
     assert expected
