@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shelfline.functions.text import is_filled
 from shelfline.operators.conform import conform, empty_as_null
 from shelfline.operators.ranking import newest_per_key
-from shelfline.operators.skew import salted_join
+from shelfline.operators.skew import lookup_join
 from shelfline.schemas import DAY, LOOKUP, PUBLISHER_METADATA, UNKNOWN
 
 ORIGIN_COLUMNS = ["publisher_country", "language"]
@@ -29,7 +29,7 @@ def publisher_dimension(books: DataFrame) -> DataFrame:
 
 def join_publishers(books: DataFrame, publishers: DataFrame) -> DataFrame:
     """Each book row with every row of its publisher, or with nulls if it has none."""
-    return salted_join(books, publishers, ["publisher"], "left").select(LOOKUP.names)
+    return lookup_join(books, publishers, ["publisher"], "left").select(LOOKUP.names)
 
 
 def origin_rows(lookup: DataFrame) -> DataFrame:

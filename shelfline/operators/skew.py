@@ -6,12 +6,16 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelfline.workspace import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.shelfline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+BROADCAST_BYTES_SETTING = "spark.shelfline.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
+
 # A key outside the thousand commonest holds less than 0.1% of the rows.
 SALTED_KEYS = 1_000
 SALTS_PER_PARTITION = 4
@@ -42,6 +46,21 @@ def frequent_items(rows: DataFrame, value: Column, top: int) -> DataFrame:
     return merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {top}))", "total")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``rows.join(lookup, on, how)`` that leaves ``rows`` in place when the lookup is small.
+
+    The lookup is measured first, so it should be a scan or materialized. Within the size of
+    ``spark.shelfline.broadcastBytes`` it is broadcast; beyond it this is a ``salted_join``.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = sum(_bytes_of(lookup[field.name], field.dataType) for field in lookup.schema)
+    if (lookup.agg(F.sum(row_bytes + 8)).first()[0] or 0) <= limit:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -106,3 +125,14 @@ def _salts_of_hot_keys(rows: DataFrame, keys: list[str], size: int | None) -> Da
 
 def _hashable(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if "map<" not in kind]
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType | MapType):
+        return _bytes_of(F.to_json(value), StringType()) + 16
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    return F.lit(8)
