@@ -16,15 +16,16 @@ from shelfline.functions.text import WHITE_SPACE
 # The HTML elements that have no end tag.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
-INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+"""
 
 # Groups: a tag's name, with its slash if it is an end tag, and its attributes. Both are None
-# for scripts, styles, comments and declarations. Whatever is cut off ends with the page.
+# for scripts, styles, comments, declarations, and a tag that the end of the page cuts off.
 MARKUP = re.compile(
     rf"""<(?:
         (?i:script) (?=[\s>]) {INSIDE_TAG} (?<!/)> (?:[^<]++|<(?!/(?i:script)[\s/>]))*+
       | (?i:style) (?=[\s>]) {INSIDE_TAG} (?<!/)> (?:[^<]++|<(?!/(?i:style)[\s/>]))*+
-      | (/?[a-zA-Z][^\s/>]*+) ({INSIDE_TAG}) >?
+      | (/?[a-zA-Z][^\s/>]*+) ({INSIDE_TAG}) >
+      | /?[a-zA-Z] .*
       | !-- .*? (?:-->|\Z)
       | [!?/] [^>]*+ >?
     )""",
@@ -99,7 +100,7 @@ class Page:
     def attributes(self, element: int) -> dict[str, str]:
         """An element's attributes by lower-case name; one without a value is ``''``."""
         found = ATTRIBUTE.findall(self._attributes[element])
-        return {name.lower(): _decoded("".join(value)) for name, *value in found}
+        return {name.lower(): decoded("".join(value)) for name, *value in found}
 
     def classes(self, element: int) -> list[str]:
         """An element's CSS classes."""
@@ -110,7 +111,7 @@ class Page:
         if element is None:
             return None
         fragments = self._texts[element : self._ends[element]]
-        return "".join([_decoded(fragment).strip(trim) for fragment in fragments])
+        return "".join([decoded(fragment).strip(trim) for fragment in fragments])
 
 
 def cards(page: Page) -> list[tuple]:
@@ -167,5 +168,6 @@ def next_href(page: Page) -> str | None:
     return link and page.attributes(link).get("href")
 
 
-def _decoded(text: str) -> str:
+def decoded(text: str) -> str:
+    """``text`` with its character references replaced by their characters."""
     return unescape(OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
