@@ -1,8 +1,8 @@
 """The main text of web pages, by removing what their site repeats.
 
 Every subtree of every page is hashed, Spark counts the hashes per host, and subtrees that recur
-on many pages of a host are deleted. Adverts and comments differ from page to page, so those are
-told by their markup. Pages are parsed where they are read, and no HTML is ever shuffled.
+on many pages of a host are deleted. Comments and one-off adverts differ from page to page, so
+those are told by their markup. Pages are parsed where they are read, and no HTML is shuffled.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.documents import per_text
-from shelfline.llm.page_blocks import LAYOUT, page_layout, subtree_digests
+from shelfline.llm.page_blocks import LAYOUT, SUBTREES, page_layout, page_subtrees
 from shelfline.operators.skew import lookup_join
 from shelfline.workspace import materialize_measured
 
@@ -31,40 +31,48 @@ class Recurrence:
         return (found >= self.pages) & (found / F.col("host_pages") >= self.share)
 
 
-# Articles quote one another, so inside one a subtree has to be on nearly every page.
-ANYWHERE = Recurrence(pages=3, share=0.4)
-IN_ARTICLE = Recurrence(pages=5, share=0.8)
+@dataclass(frozen=True)
+class TemplateRule:
+    """A subtree that recurs ``everywhere`` belongs to the template, even inside an article.
+
+    One that only recurs ``often`` may be one of several banners, or a much quoted paragraph. It
+    is deleted outside articles, and only if such subtrees make up over ``slot_share`` of all that
+    the host puts in that place of its pages.
+    """
+
+    everywhere: Recurrence = Recurrence(pages=5, share=0.8)
+    often: Recurrence = Recurrence(pages=3, share=0.02)
+    slot_share: float = 0.5
 
 
-def extract_main_text(
-    pages: DataFrame, anywhere: Recurrence = ANYWHERE, in_article: Recurrence = IN_ARTICLE
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url``, the main ``text`` and its ``n_chars``.
 
     ``n_blocks`` counts the page's blocks of text, and ``n_template_blocks`` those deleted for
-    recurring. ``in_article`` applies where the markup shows which element is the article, and
-    ``anywhere`` on other pages. Character references are decoded, white space becomes one space,
-    and blocks are joined by ``\\n``; a ``<br>`` ends a block.
+    recurring. Character references are decoded, white space becomes one space, and blocks are
+    joined by ``\\n``; a ``<br>`` ends a block.
 
     Pages of any length are read whole, and null or empty HTML gives ``''``. A page whose ``url``
     has no host has no template. Copies of a page count once towards recurrence, and repeated
     rows repeat in the result. Other columns are ignored.
     """
-    by_host = recurring_subtrees(pages, anywhere, in_article).groupBy("host")
-    # A host's lists hold at most its average page's subtrees divided by the share.
-    templates = by_host.agg(
-        F.collect_list(F.when(anywhere.reached(), F.col("digest"))).alias("anywhere"),
-        F.collect_list(F.when(in_article.reached(), F.col("digest"))).alias("in_article"),
+    # A host's lists hold at most its average page's subtrees divided by the rule's share.
+    templates = (
+        template_subtrees(pages, rule)
+        .groupBy("host")
+        .agg(
+            F.collect_set("digest").alias("outside"),
+            F.expr("collect_set(if(everywhere, digest, NULL)) AS inside"),
+        )
     )
     layout = per_text(page_layout, LAYOUT)("html")
     parsed = pages.select("page_id", "url", _host(), layout.alias("page"))
     joined = lookup_join(parsed, materialize_measured(templates), ["host"], "left")
-    template = "coalesce(if(page.focused, in_article, anywhere), array())"
-    inside_deleted = "exists(deleted, s -> s.first <= i AND i < s.stop)"
+    is_template = "array_contains(if(s.in_article, inside, outside), s.digest)"
+    is_deleted = "exists(deleted, s -> s.first <= i AND i < s.stop)"
     return (
-        joined.selectExpr("*", f"array_intersect(page.subtrees.digest, {template}) AS known")
-        .selectExpr("*", "filter(page.subtrees, s -> array_contains(known, s.digest)) AS deleted")
-        .selectExpr("*", f"filter(page.blocks, (block, i) -> NOT {inside_deleted}) AS rest")
+        joined.selectExpr("*", f"filter(page.subtrees, s -> {is_template}) AS deleted")
+        .selectExpr("*", f"filter(page.blocks, (block, i) -> NOT {is_deleted}) AS rest")
         .withColumn("text", F.array_join("rest", "\n"))
         .selectExpr(
             "page_id",
@@ -77,18 +85,24 @@ def extract_main_text(
     )
 
 
-def recurring_subtrees(pages: DataFrame, *rules: Recurrence) -> DataFrame:
-    """Each ``host`` and ``digest`` that meets a rule, by being on ``n_pages`` of ``host_pages``."""
-    digests = per_text(subtree_digests, "array<long>")("html").alias("digests")
-    hashed = pages.select(_host(), "html").where("host != ''").select("host", digests)
-    distinct = materialize_measured(hashed.distinct()).where("size(digests) > 0")
+def template_subtrees(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
+    """Each ``host``'s template: the ``digest`` of its subtrees, and which recur ``everywhere``."""
+    found = per_text(page_subtrees, SUBTREES)("html").alias("subtrees")
+    hashed = pages.select(_host(), "html").where("host != ''").select("host", found)
+    distinct = materialize_measured(hashed.distinct()).where("size(subtrees) > 0")
     hosts = materialize_measured(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
-    subtrees = distinct.select("host", F.explode("digests").alias("digest"))
-    counts = subtrees.groupBy("host", "digest").agg(F.count("*").alias("n_pages"))
-    fewest = min(rule.pages for rule in rules)
-    repeated = materialize_measured(counts.where(F.col("n_pages") >= fewest))
-    reached = F.array_contains(F.array(*(rule.reached() for rule in rules)), True)
-    return lookup_join(repeated, hosts, ["host"]).where(reached)
+    subtrees = lookup_join(distinct, hosts, ["host"]).selectExpr("*", "inline(subtrees)")
+    counts = materialize_measured(
+        subtrees.groupBy("host", "host_pages", "slot", "digest")
+        .agg(F.count("*").alias("n_pages"))
+        .withColumns({"often": rule.often.reached(), "everywhere": rule.everywhere.reached()})
+    )
+    slots = counts.groupBy("host", "slot").agg(
+        F.expr("sum(if(often, n_pages, 0)) / sum(n_pages) AS recurring")
+    )
+    judged = counts.where("often OR everywhere").join(slots, ["host", "slot"])
+    template = judged.where(F.col("everywhere") | (F.col("recurring") > rule.slot_share))
+    return template.select("host", "digest", "n_pages", "everywhere")
 
 
 def _host() -> Column:

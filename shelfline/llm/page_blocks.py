@@ -10,9 +10,10 @@ from xxhash import xxh3_64_intdigest
 
 from shelfline.web.markup import ATTRIBUTE, MARKUP, VOID_TAGS, decoded
 
+SUBTREES = "array<struct<digest: long, slot: long>>"
 LAYOUT = (
-    "blocks array<string>, focused boolean,"
-    " subtrees array<struct<digest: long, first: int, stop: int>>"
+    "blocks array<string>,"
+    " subtrees array<struct<digest: long, first: int, stop: int, in_article: boolean>>"
 )
 
 # The HTML elements that begin and end a block of text.
@@ -58,10 +59,14 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass
 class _Element:
-    """An element that holds the blocks ``first`` to ``stop - 1``; ``path`` hashes its ancestry."""
+    """An element that holds the blocks ``first`` to ``stop - 1``.
+
+    ``path`` hashes the tags that lead to it, and ``slot`` their class and id names as well.
+    """
 
     tag: str
     path: int
+    slot: int
     first: int
     stop: int = 0
     silent: bool = False
@@ -70,11 +75,8 @@ class _Element:
     children: list[int] = field(default_factory=list)
 
 
-def page_layout(html: str) -> tuple[list[str | None], bool, list[tuple[int, int, int]]]:
-    """A page's ``LAYOUT``. A block that the markup itself puts outside the article is null.
-
-    ``focused`` says that the markup also shows where the article is.
-    """
+def page_layout(html: str) -> tuple[list[str | None], list[tuple[int, int, int, bool]]]:
+    """A page's ``LAYOUT``. A block that the markup itself puts outside the article is null."""
     tree = _Tree(html)
     wanted = _outside_furniture(tree)
     article = _article(tree, wanted)
@@ -84,12 +86,16 @@ def page_layout(html: str) -> tuple[list[str | None], bool, list[tuple[int, int,
         text if first <= place < stop and wanted[place] and (declared or not linked) else None
         for place, (text, linked) in enumerate(zip(tree.blocks, tree.linked))
     ]
-    return blocks, article is not None, tree.subtrees
+    subtrees = [
+        (digest, start, end, article is not None and start < stop and first < end)
+        for digest, _, start, end in tree.subtrees
+    ]
+    return blocks, subtrees
 
 
-def subtree_digests(html: str) -> list[int]:
-    """The distinct hashes of a page's subtrees, in ascending order."""
-    return sorted({digest for digest, _, _ in _Tree(html).subtrees})
+def page_subtrees(html: str) -> list[tuple[int, int]]:
+    """A page's distinct ``SUBTREES`` in ascending order: each one's hash, and that of its place."""
+    return sorted({subtree[:2] for subtree in _Tree(html).subtrees})
 
 
 class _Tree:
@@ -102,7 +108,7 @@ class _Tree:
     def __init__(self, html: str):
         self.blocks, self.linked, self.headlines = [], [], []
         self.elements, self.subtrees = [], []
-        page = _Element("", 0, 0)
+        page = _Element("", 0, 0, 0)
         self._open, self._open_blocks, self._depths = [page], [page], defaultdict(int)
         self._run, self._only_links = [], True
         pieces = [None, None, *MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))]
@@ -129,17 +135,14 @@ class _Tree:
             return
         if attributes.endswith("/") and ATTRIBUTE.sub("", attributes).endswith("/"):
             return
-        path = xxh3_64_intdigest(tag.encode(), self._open_blocks[-1].path)
-        element = _Element(tag, path, len(self.blocks))
-        self._classify(element, attributes)
+        element = self._element(tag, attributes)
         self._open.append(element)
         self._depths[tag] += 1
         if tag in BLOCK_TAGS:
             self._open_blocks.append(element)
 
-    def _classify(self, element: _Element, attributes: str) -> None:
-        tag, words, hidden = element.tag, set(), False
-        element.main = tag == "main"
+    def _element(self, tag: str, attributes: str) -> _Element:
+        words, hidden, main = set(), False, tag == "main"
         if attributes:
             given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
             hidden = "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
@@ -147,16 +150,21 @@ class _Tree:
             naming = ("class", "role") if tag[1:].isdigit() else ("class", "id", "role")
             if names := " ".join(given[name] for name in naming if name in given):
                 words = set(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names))))
-                element.main |= given.get("role") == "main"
+                main |= given.get("role") == "main"
         in_article = self._depths["article"] or self._depths["main"] or words & ARTICLE_WORDS
         in_code = self._depths["pre"] or self._depths["code"]
-        element.furniture = not element.main and (
+        furniture = not main and (
             tag in FURNITURE_TAGS
             or not (in_code or words.isdisjoint(FURNITURE_WORDS))
             or ((tag == "header" or "header" in words) and not in_article)
         )
-        inline_furniture = element.furniture and tag not in BLOCK_TAGS
-        element.silent = self._open[-1].silent or hidden or inline_furniture or tag in SILENT_TAGS
+        inline_furniture = furniture and tag not in BLOCK_TAGS
+        silent = self._open[-1].silent or hidden or inline_furniture or tag in SILENT_TAGS
+        parent = self._open_blocks[-1]
+        path = xxh3_64_intdigest(tag.encode(), parent.path)
+        slot = xxh3_64_intdigest(" ".join([tag, *sorted(words)]).encode(), parent.slot)
+        first = len(self.blocks)
+        return _Element(tag, path, slot, first, first, silent, furniture, main)
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag`` and all that is open inside it."""
@@ -173,7 +181,7 @@ class _Tree:
         self._open_blocks.pop()
         element.stop = len(self.blocks)
         if len(element.children) > 1:
-            self._add_subtree(str(element.children), element.path, element.first)
+            self._add_subtree(str(element.children), element, element.first)
         else:
             self._open_blocks[-1].children += element.children
         if element.children:
@@ -185,12 +193,12 @@ class _Tree:
                 self.headlines.append(len(self.blocks))
             self.blocks.append(text)
             self.linked.append(self._only_links and not self._depths["h1"])
-            self._add_subtree(text, self._open_blocks[-1].path, len(self.blocks) - 1)
+            self._add_subtree(text, self._open_blocks[-1], len(self.blocks) - 1)
         self._run, self._only_links = [], True
 
-    def _add_subtree(self, content: str, path: int, first: int) -> None:
-        digest = xxh3_64_intdigest(content.encode(), path) >> 1
-        self.subtrees.append((digest, first, len(self.blocks)))
+    def _add_subtree(self, content: str, root: _Element, first: int) -> None:
+        digest = xxh3_64_intdigest(content.encode(), root.path) >> 1
+        self.subtrees.append((digest, root.slot >> 1, first, len(self.blocks)))
         self._open_blocks[-1].children.append(digest)
 
 
