@@ -1,5 +1,7 @@
 """Cleaning and comparing text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ PATH_UNSAFE = r'[<>:"/\\|?*]+'
 # Text that fits ISO-8859-1 and is not plain ASCII.
 EIGHT_BIT_TEXT = r"\A[\x00-\x7f]*+[\x80-\xff][\x00-\xff]*+\z"
 
+LONE_SURROGATE = re.compile(f"[{chr(0xD800)}-{chr(0xDFFF)}]")
+
+
+def storable(text: str) -> str:
+    """A Python string with U+FFFD for each half of a surrogate pair, which UTF-8 cannot hold."""
+    return text if text.isascii() else LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
+
 
 def strip_text(text: Column | str) -> Column:
     """``text`` without outer Unicode white space."""

@@ -46,17 +46,22 @@ def frequent_items(rows: DataFrame, value: Column, top: int) -> DataFrame:
     return merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {top}))", "total")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows``, which are read to find out, fit ``spark.shelfline.broadcastBytes``."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = sum(_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
+    return (rows.agg(F.sum(row_bytes + 8)).first()[0] or 0) <= limit
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` that leaves ``rows`` in place when the lookup is small.
 
-    The lookup is measured first, so it should be a scan or materialized. Within the size of
-    ``spark.shelfline.broadcastBytes`` it is broadcast; beyond it this is a ``salted_join``.
+    The lookup is measured first, so it should be a scan or materialized. If it does not fit a
+    broadcast, this is a :func:`salted_join`.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = sum(_bytes_of(lookup[field.name], field.dataType) for field in lookup.schema)
-    if (lookup.agg(F.sum(row_bytes + 8)).first()[0] or 0) <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 

@@ -1,19 +1,25 @@
 """From addresses to pages: retries, failures and character sets."""
 
 import codecs
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.errors import fail_on_faults
+from shelfline.functions.text import storable
 from shelfline.operators.ranking import top_per_group
+from shelfline.operators.skew import fits_broadcast
 from shelfline.sources.http import MAX_ATTEMPTS, ResponseSource, attempt_error
 from shelfline.sources.tables import store
+from shelfline.web.pages import LISTING_PARTS, PRODUCT_PARTS, parse_pages
+from shelfline.workspace import materialize_measured
 
-# Takes a table of distinct `url` values and gives `url`, `status` and `html` of those it has.
-PageSource = Callable[[DataFrame], DataFrame]
+# Takes a stored table of distinct `url` values, and the names of the page parts that are wanted.
+# Gives `url`, `status` and those parts of the pages that it has.
+PageSource = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 CHARSET_PARAMETER = r"""(?i);\s*charset\s*=\s*["']?\s*([^\s;"']+)"""
 
@@ -59,8 +65,23 @@ def store_pages(responses: DataFrame, page_table: str | None, strict: bool = Fal
 
 
 def stored_pages(pages: DataFrame) -> PageSource:
-    """Serve pages from a table that holds at most one row per ``url``."""
-    return lambda urls: pages.select("url", "status", "html").join(urls, "url", "left_semi")
+    """Serve pages from a table that holds at most one row per ``url``, never shuffling HTML.
+
+    Addresses that fit a broadcast pick their pages at the scan. For more than that, all pages
+    are parsed at the scan, once for the whole scrape, and only their fields are joined.
+    """
+    pages = pages.select("url", "status", "html")
+
+    @cache
+    def all_parsed() -> DataFrame:
+        return materialize_measured(parse_pages(pages, *LISTING_PARTS, *PRODUCT_PARTS))
+
+    def serve(urls: DataFrame, parts: Sequence[str]) -> DataFrame:
+        if fits_broadcast(urls):
+            return parse_pages(pages.join(F.broadcast(urls), "url", "left_semi"), *parts)
+        return all_parsed().select("url", "status", *parts).join(urls, "url", "left_semi")
+
+    return serve
 
 
 def fetched_pages(source: ResponseSource) -> PageSource:
@@ -69,12 +90,12 @@ def fetched_pages(source: ResponseSource) -> PageSource:
     If none answers at all, the fault is ours, and that must not pass for a day without products.
     """
 
-    def fetch(urls: DataFrame) -> DataFrame:
+    def fetch(urls: DataFrame, parts: Sequence[str]) -> DataFrame:
         responses = source(urls)
         if responses.where(F.isnotnull("status")).isEmpty() and not responses.isEmpty():
             raise ConnectionError("No server answered any request")
         answered = settle_attempts(responses).where("error IS NULL OR error = 'http_error'")
-        return answered.select("url", "status", "html")
+        return parse_pages(answered.select("url", "status", "html"), *parts)
 
     return fetch
 
@@ -104,7 +125,7 @@ def _decode(body: bytes | None, charset: str) -> str | None:
         return None
     try:
         if codecs.lookup(charset).name not in NOT_CHARSETS:
-            return body.decode(charset, "replace")
+            return storable(body.decode(charset, "replace"))
     except (LookupError, ValueError):
         pass
     return body.decode("utf-8", "replace")

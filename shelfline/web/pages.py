@@ -1,4 +1,4 @@
-"""Tables extracted from pages. Every function takes rows with ``url``, ``status`` and ``html``."""
+"""Tables extracted from pages. Pages are rows with ``url``, ``status`` and ``html``."""
 
 from collections.abc import Iterator
 
@@ -31,6 +31,8 @@ PARTS = {
     "hrefs": (markup.hrefs, ArrayType(TEXT)),
     "next_href": (markup.next_href, TEXT),
 }
+LISTING_PARTS = ["cards"]
+PRODUCT_PARTS = ["attributes", "description", "crumbs"]
 
 CARD_COLUMNS = ["title", "price_gbp", "rating", "availability", "detail_url"]
 
@@ -127,10 +129,8 @@ def descriptions(pages: DataFrame) -> DataFrame:
     return _describe(_parse_successful(pages, "description", "crumbs")).drop("status")
 
 
-def product_details(pages: DataFrame) -> DataFrame:
-    """Typed attributes, description and category together, for pages of any ``status``."""
-    needed = pages.select("url", "status", "html")
-    parsed = parse_pages(needed, "attributes", "description", "crumbs")
+def product_details(parsed: DataFrame) -> DataFrame:
+    """Typed attributes, description and category of pages parsed for :data:`PRODUCT_PARTS`."""
     return _describe(_type_attributes(parsed))
 
 

@@ -9,7 +9,14 @@ from shelfline.functions.shop import stock_count
 from shelfline.operators.skew import salted_join
 from shelfline.schemas import DAY, PRODUCT
 from shelfline.web.fetch import PageSource
-from shelfline.web.pages import HTTP_OK, explode_cards, parse_pages, product_details, typed_cards
+from shelfline.web.pages import (
+    HTTP_OK,
+    LISTING_PARTS,
+    PRODUCT_PARTS,
+    explode_cards,
+    product_details,
+    typed_cards,
+)
 from shelfline.workspace import materialize, materialize_measured
 
 # How many listing pages a site gets by default, and what the first is called.
@@ -81,7 +88,7 @@ def scrape(sites: DataFrame, web: PageSource) -> Scrape:
 
 def _visit_listings(urls: DataFrame, web: PageSource) -> DataFrame:
     """One row per card, and one without a position for each listing page that failed."""
-    pages = urls.join(parse_pages(web(urls), "cards"), "url", "left")
+    pages = urls.join(web(urls, LISTING_PARTS), "url", "left")
     cards = explode_cards(pages, typed_cards(), "status", outer=True).where(
         f"position IS NOT NULL OR status IS DISTINCT FROM {HTTP_OK}"
     )
@@ -96,7 +103,7 @@ def _visit_listings(urls: DataFrame, web: PageSource) -> DataFrame:
 def _visit_product_pages(cards: DataFrame, web: PageSource) -> DataFrame:
     """Each card with the fields of its product page, and the ``reason`` if it gives no product."""
     wanted = cards.where("valid_card").select(F.col("detail_url").alias("url")).distinct()
-    details = product_details(web(wanted)).withColumnsRenamed(
+    details = product_details(web(wanted, PRODUCT_PARTS)).withColumnsRenamed(
         {"url": "detail_url", "status": "detail_status", "valid": "valid_detail"}
     )
     reason = (

@@ -8,11 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from shelfline.errors import FaultyInputError
-from shelfline.schemas import CATALOG_SITE, text_schema
+from shelfline.schemas import CATALOG_SITE, HTTP_RESPONSE, text_schema
 from shelfline.sources.http import LiveServers, recorded_responses
 from shelfline.sources.tables import load_table
 from shelfline.web import queries
-from shelfline.web.fetch import fetch_pages, fetched_pages
+from shelfline.web.fetch import fetch_pages, fetched_pages, settle_attempts
 from shelfline.web.scrape import scrape
 from tests.brute_force import Web
 from tests.support import assert_rows, frame, table_rows
@@ -108,3 +108,10 @@ def test_a_live_scrape_finds_what_a_scrape_of_stored_pages_finds(spark, odd_dir)
 def test_a_live_scrape_without_any_answer_fails(spark, odd_dir):
     with pytest.raises(ConnectionError):
         scrape(load_table(spark, odd_dir, "catalog_sites"), fetched_pages(pretend_servers({})))
+
+
+def test_half_a_surrogate_pair_is_replaced(spark):
+    # A body that is deliberately ill-formed, made up for the test.
+    response = {"url": "u", "elapsed_ms": 1, "status": 200, "body": b"a+2AA-"}
+    responses = frame(spark, HTTP_RESPONSE, [response | {"content_type": "text/html; charset=utf-7"}])
+    assert settle_attempts(responses).first().html == "a\N{REPLACEMENT CHARACTER}"

@@ -7,6 +7,7 @@ import pytest
 
 from shelfline.web import markup
 from tests.brute_force import Tree
+from tests.support import data_folder, table_rows
 
 PIECES = [
     "<div>", "</div>", "<P>", "</p>", "<p/>", "<p class=a/>", "<p class='a b' />", "</P >",
@@ -46,3 +47,14 @@ def test_hostile_repetition_takes_linear_time(piece):
     page = markup.Page(piece * 100_000)
     markup.hrefs(page), markup.next_href(page)
     assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize("mark", ["product_pod", "table-striped"])
+def test_a_page_cut_off_anywhere_has_the_same_elements(mark):
+    pages = (page["html"] or "" for page in table_rows(data_folder("sf0.01"), "web_pages"))
+    html = min((page for page in pages if mark in page and "</html>" in page), key=len)
+    for end in range(len(html)):
+        page, tree = markup.Page(html[:end]), Tree(html[:end]).root
+        for tag in ("a", "article", "p", "tr", "td"):
+            found = [page.attributes(element).get("href") for element in page.select(tag)]
+            assert found == [node.get("href") for node in tree.iter(tag)], html[:end]
