@@ -3,10 +3,11 @@
 import math
 import sqlite3
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import Protocol
 from urllib.parse import urlsplit
@@ -17,6 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.schemas import text_schema
+from shelfline.workspace import materialize
+
+JDBC_CONNECTIONS = 16
+
+# No SQLite row takes fewer bytes, so a file's size bounds its rows without counting them.
+SMALLEST_ROW_BYTES = 8
 
 
 class Database(Protocol):
@@ -29,10 +36,22 @@ class Database(Protocol):
         """Make ``rows`` the whole content of ``table``, creating it if need be."""
 
 
-def open_database(location: str, **jdbc_options: str) -> Database:
+def isbn_split_points(ranges: int) -> list[str]:
+    """Bounds of so many key ranges: half of them over all digits, and half over the prefix 978."""
+    short, long = (ranges + 1) // 2, ranges // 2
+    points = [f"{part * 10**6 // short:06}" for part in range(1, short)]
+    return sorted(points + [f"978{part * 10**6 // long:06}" for part in range(long)])
+
+
+def open_database(
+    location: str, connections: int = JDBC_CONNECTIONS, **jdbc_options: str
+) -> Database:
     """The database at a ``jdbc:`` address, or else the SQLite file at that path."""
+    if location.startswith("jdbc:derby:"):
+        # Derby cannot compare the CLOB columns in which Spark stores text.
+        jdbc_options.setdefault("pushDownPredicate", "false")
     if location.startswith("jdbc:"):
-        return JdbcDatabase(location, jdbc_options)
+        return JdbcDatabase(location, jdbc_options, isbn_split_points(connections))
     address = urlsplit(location)
     if address.scheme not in ("", "file"):
         raise ValueError(f"SQLite needs a mounted file system, which {location} is not on")
@@ -43,22 +62,23 @@ def open_database(location: str, **jdbc_options: str) -> Database:
 class JdbcDatabase:
     """Any database that Spark reaches over JDBC; ``options`` are Spark's JDBC options.
 
-    The tables have no numeric key to split on. One that has the ``split_column`` is read over
-    eleven connections, by that column's last digit: check digits are evenly distributed.
+    A table that has the text column ``split_column`` is read over one connection per key range
+    between the ascending ``split_points``. An ordinary index on that column serves each of them.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    split_points: Sequence[str] = ()
     split_column: str = "isbn"
 
     def read(self, spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
         """The named columns of ``table``, as strings."""
         rows = spark.read.jdbc(self.url, table, properties=dict(self.options))
         rows = rows.select(*columns)
-        if dict(rows.dtypes).get(self.split_column) == "string":
-            key = F.col(self.split_column)
-            slices = [key.endswith(digit) for digit in "0123456789"]
-            slices.append(key.isNull() | ~reduce(lambda a, b: a | b, slices))
+        if self.split_points and dict(rows.dtypes).get(self.split_column) == "string":
+            key, points = F.col(self.split_column), self.split_points
+            inner = [(key >= low) & (key < high) for low, high in pairwise(points)]
+            slices = [key.isNull() | (key < points[0]), *inner, key >= points[-1]]
             rows = reduce(lambda a, b: a.union(b), map(rows.where, slices))
         return rows.select([F.col(name).cast("string") for name in columns])
 
@@ -91,11 +111,12 @@ class SqliteDatabase:
             raise FileNotFoundError(f"Input not found: {self.path}")
         source = _quoted(table)
         with closing(self._connect("ro")) as connection:
-            first, last, row_count = (
-                connection.execute(f"SELECT {measure} FROM {source}").fetchone()[0] or 0
-                for measure in ("min(rowid)", "max(rowid)", "count(*)")
+            first, last = (
+                connection.execute(f"SELECT {end}(rowid) FROM {source}").fetchone()[0] or 0
+                for end in ("min", "max")
             )
-        tasks = max(1, math.ceil(row_count / self.rows_per_task))
+        most_rows = min(last - first + 1, self.path.stat().st_size // SMALLEST_ROW_BYTES)
+        tasks = max(1, math.ceil(most_rows / self.rows_per_task))
         width = (last - first) // tasks + 1
         values = ", ".join(f"CAST({source}.{_quoted(name)} AS TEXT)" for name in columns)
         query = f"SELECT {values} FROM {source} WHERE rowid BETWEEN ? AND ?"
@@ -116,40 +137,43 @@ class SqliteDatabase:
     def replace(self, rows: DataFrame, table: str) -> None:
         """Make ``rows`` the whole content of ``table``, in one step as readers see it.
 
-        Tasks fill a staging table, each under its partition number, so a task that runs twice
-        leaves its rows once. The table is swapped only when all of them have succeeded.
+        Tasks fill a staging table, taking the write lock for one batch at a time. Each has row
+        ids of its own, so a task that runs twice leaves its rows once. The staging table gets
+        the table's name only when all of them have succeeded.
         """
         staging = _quoted(f"{table}_{uuid.uuid4().hex}")
         names = ", ".join(map(_quoted, rows.columns))
         declared = ", ".join(f"{_quoted(name)} TEXT" for name in rows.columns)
-        insert = f"INSERT INTO {staging} VALUES (?{', ?' * len(rows.columns)})"
+        insert = f"REPLACE INTO {staging} (rowid, {names}) VALUES (?{', ?' * len(rows.columns)})"
+        rows = materialize(rows)
+        sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+        first_ids = dict(zip(sizes, accumulate(sizes.values(), initial=1)))
 
         def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partition = TaskContext.get().partitionId()
-            with closing(self._connect("rw")) as connection, connection:
-                connection.execute("BEGIN IMMEDIATE")
-                connection.execute(f"DELETE FROM {staging} WHERE _partition = ?", (partition,))
+            next_id = first_ids.get(TaskContext.get().partitionId())
+            with closing(self._connect("rw")) as connection:
                 for batch in batches:
-                    values = zip(*(column.to_pylist() for column in batch.columns))
-                    connection.executemany(insert, ((partition, *row) for row in values))
+                    ids = range(next_id, next_id := next_id + batch.num_rows)
+                    values = zip(ids, *(column.to_pylist() for column in batch.columns))
+                    with connection:
+                        connection.execute("BEGIN IMMEDIATE")
+                        connection.executemany(insert, values)
             return iter(())
 
         self.path.parent.mkdir(parents=True, exist_ok=True)
         with closing(self._connect("rwc")) as connection:
-            connection.execute(f"CREATE TABLE {staging} (_partition INTEGER, {declared})")
+            connection.execute(f"CREATE TABLE {staging} ({declared})")
             try:
-                index = _quoted(uuid.uuid4().hex)
-                connection.execute(f"CREATE INDEX {index} ON {staging} (_partition)")
-                rows.mapInArrow(write_partition, "written long").count()
+                written = rows.mapInArrow(write_partition, "written long")
+                written.write.format("noop").mode("append").save()
                 with connection:
                     connection.execute("BEGIN IMMEDIATE")
                     connection.execute(f"DROP TABLE IF EXISTS {_quoted(table)}")
-                    connection.execute(f"CREATE TABLE {_quoted(table)} ({declared})")
-                    connection.execute(
-                        f"INSERT INTO {_quoted(table)} SELECT {names} FROM {staging}"
-                    )
+                    # Views of the table would otherwise forbid the renaming while it is gone.
+                    connection.execute("PRAGMA legacy_alter_table = ON")
+                    connection.execute(f"ALTER TABLE {staging} RENAME TO {_quoted(table)}")
             finally:
-                connection.execute(f"DROP TABLE {staging}")
+                connection.execute(f"DROP TABLE IF EXISTS {staging}")
 
     def _connect(self, mode: str) -> sqlite3.Connection:
         return sqlite3.connect(
