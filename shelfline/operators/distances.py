@@ -3,7 +3,8 @@
 A search that advances one link per Spark job needs as many jobs as the graph is deep, and
 a paginated catalog is thousands of links deep. Here the edges are cut into blocks of
 neighbouring node names, each of a bounded size. A task searches its whole block, and only
-a link that leaves a block costs another job (Yan et al., "Blogel", 2014).
+a link that leaves a block costs another job (Yan et al., "Blogel", 2014). Edges and findings
+are stored by block, so a step reads only the blocks it searches and writes only what is new.
 """
 
 import heapq
@@ -14,11 +15,17 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfline.session import fixed_partitioning
-from shelfline.workspace import materialize, materialize_iteration
+from shelfline.operators.skew import lookup_join
+from shelfline.schemas import BOOLEAN, INT, TEXT, schema_of
+from shelfline.sources.tables import by_folder, read_parquet, store, write_parquet
+from shelfline.workspace import materialize, scratch_path
 
-EDGES_PER_BLOCK = 1_000_000
+EDGES_PER_BLOCK = 250_000
+
+# A way to a node. It is ``pending`` if the node's own block has yet to search on from it.
+FINDING = schema_of(node=TEXT, depth=INT, pending=BOOLEAN, block=INT)
 
 
 def shortest_distances(
@@ -28,57 +35,48 @@ def shortest_distances(
 
     Nodes are strings. The depth is the fewest edges from any start, and has no limit.
     """
-    edges = materialize(edges)
-    edge_count = edges.count()
-    with fixed_partitioning(edges.sparkSession, edge_count) as tasks:
-        # Ranges of source nodes keep a site's pages together, and still split a huge site.
-        ranged = edges.repartitionByRange(max(tasks, edge_count // edges_per_block + 1), "node")
-        edges = materialize(ranged.withColumn("block", F.spark_partition_id()))
-        homes = materialize(edges.groupBy("node").agg(F.min("block").alias("block")))
-        reached = starts.distinct().selectExpr("node", "0 AS depth", "true AS pending")
-        for iteration in count(1):
-            reached = materialize_iteration(reached.join(homes, "node", "left"), iteration)
-            active = reached.where("pending").agg(F.collect_set("block")).first()[0]
-            if not active:
-                return reached.select("node", "depth")
-            reached = _advance(reached, edges.where(F.col("block").isin(active)))
-
+    spark, edges = edges.sparkSession, materialize(edges)
+    # Ranges of source nodes keep a site's pages together, and still split a huge site.
+    ranged = edges.repartitionByRange(edges.count() // edges_per_block + 1, "node")
+    edges = materialize(ranged.withColumn("block", F.spark_partition_id()))
+    homes = materialize(edges.groupBy("node").agg(F.min("block").alias("block")))
+    routed = lookup_join(edges, homes.toDF("to", "to_block"), ["to"], "left")
+    edges = store(by_folder(routed, "block"), None, "block")
 
-def _advance(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """Search on from the pending nodes. Only a strictly shorter way makes a node pending again."""
-    found = (
-        reached.where("pending AND block IS NOT NULL")
-        .selectExpr("block AS seeded_block", "node AS seed", "depth")
-        .groupBy("seeded_block")
-        .cogroup(edges.groupBy("block"))
-        .applyInArrow(_search_block, "node string, depth int, pending boolean")
-    )
-    return (
-        reached.selectExpr("node", "depth", "false AS pending")
-        .unionByName(found)
-        .groupBy("node")
-        .agg(F.min("depth").alias("depth"), F.expr("min(if(pending, NULL, depth)) AS done"))
-        .selectExpr("node", "depth", "NOT (depth <=> done) AS pending")
-    )
+    log = scratch_path(spark, "findings")
+    found = starts.distinct().join(homes, "node", "left")
+    found = found.selectExpr("node", "0 AS depth", "true AS pending", "block")
+    for step in count():
+        # Sorted by block, the files' statistics let a scan skip the blocks that rest.
+        write_parquet(found.sortWithinPartitions("block"), f"{log}/step={step}")
+        news = read_parquet(spark, f"{log}/step={step}", FINDING).where("pending")
+        active = news.agg(F.collect_set("block")).first()[0]
+        known = read_parquet(spark, log, FINDING)
+        if not active:
+            return known.groupBy("node").agg(F.min("depth").alias("depth"))
+        sides = (rows.where(F.col("block").isin(active)).groupBy("block") for rows in (known, edges))
+        found = next(sides).cogroup(next(sides)).applyInArrow(_search_block, FINDING)
 
 
-def _search_block(seeds: pa.Table, edges: pa.Table) -> pa.Table:
-    """Search one block from its seeds. Nodes whose edges lie elsewhere stay pending."""
-    successors = defaultdict(list)
-    for node, to in zip(edges["node"].to_pylist(), edges["to"].to_pylist()):
+def _search_block(known: pa.Table, edges: pa.Table) -> pa.Table:
+    """Search one block from its pending nodes, and give only the ways that are shorter."""
+    block = known["block"][0].as_py()
+    successors, homes = defaultdict(list), {}
+    for node, to, home in zip(*(edges[name].to_pylist() for name in ("node", "to", "to_block"))):
         successors[node].append(to)
-    queue = sorted(zip(seeds["depth"].to_pylist(), seeds["seed"].to_pylist()))
-    depths = {node: depth for depth, node in queue}
+        homes[to] = home
+    settled, queue, found = defaultdict(lambda: math.inf), [], []
+    for node, depth, pending in zip(*(known[name].to_pylist() for name in FINDING.names[:3])):
+        if pending:
+            heapq.heappush(queue, (depth, node))
+        else:
+            settled[node] = min(settled[node], depth)
     while queue:
         depth, node = heapq.heappop(queue)
-        for to in successors.get(node, ()):
-            if depth + 1 < depths.get(to, math.inf):
-                depths[to] = depth + 1
-                heapq.heappush(queue, (depth + 1, to))
-    return pa.table(
-        {
-            "node": pa.array(depths.keys(), pa.string()),
-            "depth": pa.array(depths.values(), pa.int32()),
-            "pending": pa.array([node not in successors for node in depths], pa.bool_()),
-        }
-    )
+        if depth < settled[node]:
+            settled[node], home = depth, homes.get(node, block)
+            found.append({"node": node, "depth": depth, "pending": home != block, "block": home})
+            for to in successors.get(node, ()):
+                if depth + 1 < settled[to]:
+                    heapq.heappush(queue, (depth + 1, to))
+    return pa.Table.from_pylist(found, to_arrow_schema(FINDING))

@@ -2,8 +2,8 @@
 
 MinHash bands (Broder, 1997) put similar texts into common buckets, so unrelated texts never
 meet. A crowded bucket, as texts with a long common stem make, is divided again by prefix
-filtering (Chaudhuri et al., 2006), which loses no qualifying pair. Every candidate is then
-checked exactly.
+filtering (Chaudhuri et al., 2006), which loses no qualifying pair, and what is still crowded
+is cut into tiles. Only ids pass through the buckets. Every candidate is then checked exactly.
 """
 
 import math
@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import trigrams
-from shelfline.operators.skew import salted_join, with_group_totals
+from shelfline.operators.skew import lookup_join, with_group_totals
 from shelfline.workspace import materialize
 
 HASHES_PER_BAND = 7
 MISS_RATE_AT_THRESHOLD = 0.001
 CROWDED_BUCKET = 500
+MEMBER = ["id", "is_left", "size", "bits", "bucket"]
 
 # Keeps the last digit of a double from deciding about a pair that is exactly at the threshold.
 TOLERANCE = 1e-9
@@ -40,15 +41,12 @@ def similar_texts(
     texts are always paired. A pair exactly at the threshold is missed once in a thousand
     times, and a more similar one far less often.
     """
-    texts = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
-    texts = texts.toDF("text", "is_left").distinct().where(F.length("text") >= 3)
-    hashed = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
-    signed = materialize(texts.withColumn("signature", _signature(hashed, threshold)))
-    members = signed.selectExpr(
-        "text", "is_left", "signature.size", "signature.bits", "explode(signature.buckets) bucket"
-    )
-    candidates = materialize(
-        _plausible_pairs(_divide_crowded_buckets(members, threshold, crowded), threshold)
+    signed = sign_texts(left, right, threshold)
+    pairs = materialize(_plausible_pairs(bucket_members(signed, threshold, crowded), threshold))
+    candidates = (
+        pairs.join(signed.selectExpr("id AS left_id", "text AS left"), "left_id")
+        .join(signed.selectExpr("id AS right_id", "text AS right"), "right_id")
+        .select("left", "right")
     )
     scored = candidates.withColumn("similarity", jaccard(trigrams("left"), trigrams("right")))
     # Filtering inside an array scores each pair once; a pushed-down filter would do it again.
@@ -56,6 +54,29 @@ def similar_texts(
     return scored.withColumn("similarity", F.explode(reaching))
 
 
+def sign_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """The distinct texts of both sides, each with ``is_left``, an ``id`` and its ``signature``."""
+    texts = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
+    texts = texts.toDF("text", "is_left").distinct().where(F.length("text") >= 3)
+    hashed = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+    numbered = texts.withColumn("id", F.monotonically_increasing_id())
+    return materialize(numbered.withColumn("signature", _signature(hashed, threshold)))
+
+
+def bucket_members(signed: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """The buckets of signed texts, none with many more than ``crowded`` members on a side."""
+    members = signed.selectExpr(
+        "id", "is_left", "signature.size", "signature.bits", "explode(signature.buckets) bucket"
+    )
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("texts"), _has_both_sides())
+    crowds = materialize(sizes.where(F.col("texts") > crowded).drop("texts"))
+    if crowds.isEmpty():
+        return members
+    tagged = materialize(lookup_join(members, crowds, ["bucket"], "left"))
+    divided = materialize(_by_rarest_trigrams(tagged.where("has_both_sides"), signed, threshold))
+    return tagged.where("has_both_sides IS NULL").select(MEMBER).union(_in_tiles(divided, crowded))
+
+
 def _signature(hashed_grams: Column, threshold: float) -> Column:
     """A set's ``size``, its ``bits`` (the set folded into one word) and its bucket in each band."""
     band_hit = min(threshold**HASHES_PER_BAND, 1 - MISS_RATE_AT_THRESHOLD)
@@ -89,39 +110,48 @@ def _plausible_pairs(members: DataFrame, threshold: float) -> DataFrame:
     Two sets differ in at least as many trigrams as their sizes do, and as their bits do.
     """
     lefts = members.where("is_left").selectExpr(
-        "bucket", "text AS left", "size AS left_size", "bits AS left_bits"
+        "bucket", "id AS left_id", "size AS left_size", "bits AS left_bits"
     )
-    rights = members.where("NOT is_left").selectExpr("bucket", "text AS right", "size", "bits")
+    rights = members.where("NOT is_left").selectExpr("bucket", "id AS right_id", "size", "bits")
     at_least = F.expr("greatest(abs(left_size - size), bit_count(left_bits ^ bits))")
     allowed = (F.col("left_size") + F.col("size")) * ((1 - threshold) / (1 + threshold) + TOLERANCE)
     # Spark's size estimate overlooks that every text is in many buckets, so forbid a broadcast.
     pairs = lefts.join(rights.hint("merge"), "bucket").where(at_least <= allowed)
-    return pairs.select("left", "right").distinct()
-
-
-def _divide_crowded_buckets(members: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    """``members``, with each bucket of more than ``crowded`` texts cut into smaller ones."""
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("texts"), (F.min("is_left") != F.max("is_left")).alias("has_both_sides")
-    )
-    crowds = materialize(sizes.where(F.col("texts") > crowded).drop("texts"))
-    if crowds.isEmpty():
-        return members
-    tagged = materialize(salted_join(members, crowds, ["bucket"], "left"))
-    divided = materialize(_by_rarest_trigrams(tagged.where("has_both_sides"), threshold))
-    return tagged.where("has_both_sides IS NULL").select(members.columns).unionByName(divided)
+    return pairs.select("left_id", "right_id").distinct()
 
 
-def _by_rarest_trigrams(members: DataFrame, threshold: float) -> DataFrame:
+def _by_rarest_trigrams(members: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
     """Within its buckets, file each text under its rarest trigrams.
 
     Similar texts differ in few trigrams, so they must share one of their rarest few.
     """
-    text = ["text", "is_left", "size", "bits"]
-    grams = members.select(text).distinct().withColumn("gram", F.explode(trigrams("text")))
-    counted = with_group_totals(grams, ["gram"], F.count("*").alias("uses"))
-    needed = F.col("size") - F.ceil(F.col("size") * (threshold - TOLERANCE)).cast("int") + 1
-    ranked = F.sort_array(F.collect_list(F.struct("uses", "gram")))["gram"]
-    rarest = counted.groupBy(text).agg(F.slice(ranked, 1, needed).alias("rarest"))
-    filed = members.join(rarest, text).withColumn("gram", F.explode("rarest"))
-    return filed.select(*text, F.xxhash64("bucket", "gram").alias("bucket"))
+    texts = signed.join(members.select("id").distinct(), "id", "left_semi")
+    grams = texts.select("id", "is_left", F.explode(trigrams("text")).alias("gram"))
+    counted = with_group_totals(grams, ["gram"], F.count("*").alias("uses"), _has_both_sides())
+    needed = F.count("*") - F.ceil(F.count("*") * (threshold - TOLERANCE)) + 1
+    ranked = F.sort_array(F.collect_list(F.struct("uses", "gram", "has_both_sides")))
+    shared = F.filter(F.slice(ranked, 1, needed.cast("int")), lambda gram: gram["has_both_sides"])
+    filed = members.join(counted.groupBy("id").agg(shared["gram"].alias("rarest")), "id")
+    divided = filed.withColumn("gram", F.explode("rarest"))
+    return divided.withColumn("bucket", F.xxhash64("bucket", "gram")).select(MEMBER)
+
+
+def _in_tiles(members: DataFrame, crowded: int) -> DataFrame:
+    """Deal both sides of a crowded bucket into shares, and make a bucket of each pair of shares."""
+    sizes = members.groupBy("bucket").agg(
+        F.ceil(F.count_if("is_left") / crowded).alias("lefts"),
+        F.ceil(F.count_if(~F.col("is_left")) / crowded).alias("rights"),
+    )
+    crowds = materialize(sizes.where("greatest(lefts, rights) > 1"))
+    shared = lookup_join(members, crowds, ["bucket"], "left").fillna(1, ["lefts", "rights"])
+    tiles = shared.where("lefts > 0 AND rights > 0").selectExpr(
+        "*",
+        "pmod(xxhash64(id), if(is_left, lefts, rights)) AS own",
+        "explode(sequence(0L, if(is_left, rights, lefts) - 1)) AS other",
+    )
+    tile = F.expr("if(is_left, xxhash64(bucket, own, other), xxhash64(bucket, other, own))")
+    return tiles.withColumn("bucket", tile).select(MEMBER)
+
+
+def _has_both_sides() -> Column:
+    return (F.min("is_left") != F.max("is_left")).alias("has_both_sides")

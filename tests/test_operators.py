@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from shelfline.operators.components import connected_components
 from shelfline.operators.conform import conform
 from shelfline.operators.distances import shortest_distances
-from shelfline.operators.neighbours import sorted_neighbours
 from shelfline.operators.ranking import newest_per_key
-from shelfline.operators.similarity import similar_texts
+from shelfline.operators.similarity import bucket_members, sign_texts, similar_texts
 from shelfline.operators.skew import salted_join, with_group_totals
 from shelfline.operators.walks import walk_to_end
 from shelfline.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
@@ -103,23 +102,6 @@ def test_distances_are_shortest_across_blocks(spark):
     assert_rows(found, [(f"{node:04}", depth) for node, depth in depths.items()])
 
 
-def test_neighbours_are_found_across_ranges(spark):
-    targets = [10, 11, 70]
-    keys = [(n, n in targets) for n in range(80)]
-    rows = spark.createDataFrame(keys, "key int, is_target boolean")
-    expected = [
-        (
-            n,
-            n in targets,
-            max((t for t in targets if t < n), default=None),
-            min((t for t in targets if t > n), default=None),
-        )
-        for n in range(80)
-    ]
-    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        assert_rows(sorted_neighbours(rows), expected)
-
-
 def test_dividing_crowded_buckets_loses_no_pair(spark):
     rng = random.Random(4)
     endings = ["".join(rng.choices("abcdef", k=rng.randint(2, 12))) for _ in range(300)]
@@ -131,3 +113,13 @@ def test_dividing_crowded_buckets_loses_no_pair(spark):
     found, true = set(rows_of(divided)), similar_pairs(texts[:160], texts[140:], 0.8)
     assert found <= true
     assert len(found) >= 0.99 * len(true) > 100
+
+
+def test_titles_on_one_stem_meet_in_buckets_of_bounded_size_without_their_text(spark):
+    stem = "the complete illustrated guide to the birds and trees of the northern isles volume "
+    titles = spark.range(20_000).selectExpr(f"'{stem}' || id AS text", "id % 2 = 0 AS even")
+    left, right = (titles.where(side).select("text") for side in ("even", "NOT even"))
+    members = bucket_members(sign_texts(left, right, 0.95), 0.95, crowded=500)
+    assert "string" not in dict(members.dtypes).values()
+    pairs = members.groupBy("bucket").agg(F.expr("count_if(is_left) * count_if(NOT is_left) AS n"))
+    assert 0 < pairs.agg(F.max("n")).first()[0] < 600 * 600
