@@ -1,27 +1,26 @@
 """Filing products under categories by the words of their title and description."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import or_unknown, repair_misdecoded, words
 from shelfline.learning.roles import TRAIN, role
+from shelfline.operators.skew import lookup_join, with_group_totals
 from shelfline.products.current import URL, current_products
 from shelfline.schemas import UNKNOWN
 from shelfline.workspace import materialize
 
-# Every task gets a copy of the model, which has one weight per category and word.
-MODEL_CATEGORIES = 2_000
-MODEL_WEIGHTS = 8_000_000
-SMOOTHING = 0.3
+# A word says nothing about a category that has less than this share of the word's products.
+TELLING_SHARE = 0.01
 
 
 def predict_categories(scraped: DataFrame) -> DataFrame:
     """Each current product with its ``role``, its ``category`` and a ``predicted_category``.
 
-    The model is multinomial naive Bayes over the set of a product's words. It is trained in one
-    pass, on the ``train`` products only, and applied without a shuffle.
+    Each of a product's words votes for the categories in which ``train`` products have it more
+    often than chance would, by the logarithm of that ratio. The votes are a table that is joined
+    to the words, so there can be any number of words and categories. A product for which no word
+    votes gets the commonest category.
     """
     text = F.concat_ws(" ", repair_misdecoded("title"), repair_misdecoded("description"))
     products = materialize(
@@ -32,26 +31,26 @@ def predict_categories(scraped: DataFrame) -> DataFrame:
             F.array_distinct(words(text)).alias("words"),
         )
     )
-    predicted = _predict(products, products.where(F.col("role") == TRAIN))
-    return predicted.select(URL, "role", "category", "predicted_category")
-
-
-def _predict(products: DataFrame, train: DataFrame) -> DataFrame:
-    commonest = train.groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row.category for row in commonest.take(MODEL_CATEGORIES)]
-    best_guess = F.lit(categories[0] if categories else None).cast("string")
-    if len(categories) < 2:
-        return products.withColumn("predicted_category", best_guess)
-
-    numbering = StringIndexerModel.from_labels(categories, "category", "label", "skip")
-    examples = numbering.transform(train)
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=MODEL_WEIGHTS // len(categories)
-    ).fit(examples)
-    examples = counter.transform(examples)
-    if not examples.schema["features"].metadata["ml_attr"]["num_attrs"]:
-        return products.withColumn("predicted_category", best_guess)
-
-    model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return naming.transform(model.transform(counter.transform(products)))
+    train = products.where(F.col("role") == TRAIN)
+    sizes = materialize(train.groupBy("category").agg(F.count("*").alias("size")))
+    total, commonest = sizes.selectExpr("sum(size)", "min(struct(-size, category)).category").first()
+    used = products.select(URL, F.explode("words").alias("word"))
+    winners = (
+        lookup_join(used, _word_votes(train, sizes, total or 1), ["word"])
+        .groupBy(URL, "category")
+        .agg(F.round(F.sum("vote"), 9).alias("votes"))
+        .groupBy(URL)
+        .agg(F.expr("min(struct(-votes, category)).category AS winner"))
+    )
+    predicted = F.coalesce("winner", F.lit(commonest)).alias("predicted_category")
+    return products.join(winners, URL, "left").select(URL, "role", "category", predicted)
+
+
+def _word_votes(train: DataFrame, sizes: DataFrame, total: int) -> DataFrame:
+    counts = train.select("category", F.explode("words").alias("word")).groupBy("word", "category")
+    counts = with_group_totals(counts.count(), ["word"], F.sum("count").alias("uses"))
+    telling = counts.where(F.col("count") >= TELLING_SHARE * F.col("uses"))
+    by_chance = F.col("uses") * (F.col("size") / total)
+    vote = F.log((F.col("count") + 1) / (by_chance + 1)).alias("vote")
+    votes = lookup_join(telling, sizes, ["category"]).select("word", "category", vote)
+    return materialize(votes.where("vote > 0"))

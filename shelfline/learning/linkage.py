@@ -1,23 +1,30 @@
-"""Learning which catalog book a scraped title means.
+"""Learning which catalog book a scraped product is.
 
-Nobody has labelled the products, but the catalog labels itself: it holds many books under
-several spellings, and two look-alike titles by the same author are the same book. A model
-learns from those pairs which differences are harmless, and then scores the scraped titles.
+Nobody has labelled the products, so the catalog labels itself. Its titles are respelled the way
+shops respell them, and searched for like scraped ones; a candidate by the title's own author is
+the right book. From these pairs a model learns which differences are harmless, and how to rank
+books that share a title.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.isbn import PLACEHOLDER_ISBN, isbn_code, isbn_status
-from shelfline.functions.text import is_filled, match_key, person_key, repair_misdecoded, trigrams
-from shelfline.operators.neighbours import sorted_neighbours
+from shelfline.functions.text import (
+    is_filled,
+    match_key,
+    person_key,
+    repair_misdecoded,
+    trigrams,
+    words,
+)
 from shelfline.operators.ranking import first_per_group
 from shelfline.operators.similarity import jaccard, similar_texts
-from shelfline.operators.skew import salted_join
+from shelfline.operators.skew import salted_join, with_group_totals
 from shelfline.products.current import URL, current_products
 from shelfline.session import run_together
 from shelfline.workspace import materialize
@@ -27,22 +34,39 @@ ACCEPTED_PROBABILITY = 0.5
 TYPO_EDITS = 2
 HOLDOUT_ONE_IN = 5
 
+# The model learns from the respellings of about this many books.
+TRAINING_BOOKS = 5_000
+
+# A phrase has up to so many words, and is rare if no more titles than this have it.
+PHRASE_WORDS = 3
+RARE_PHRASE_TITLES = 10
+
+NAME_WORDS = 4
+BEST_FIRST = ["-probability", "book_key", "isbn"]
+
 
 @dataclass(frozen=True)
 class TitleMatcher:
-    """A trained scorer of title pairs, with the labelled pairs that it has not seen."""
+    """A trained scorer of candidate books, with the labelled candidates that it has not seen."""
 
     model: LogisticRegressionModel | None
+    index: DataFrame
     holdout: DataFrame
 
+    @property
+    def scorer(self) -> str:
+        """``model``, or ``similarity`` if the catalog was too small to learn from."""
+        return "similarity" if self.model is None else "model"
+
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``probability`` that ``key`` and ``book_key`` name the same book.
+        """Add the ``probability`` that ``key`` means the book in its row.
 
-        A catalog too small to learn from leaves trigram similarity to stand in for it.
+        ``named`` says whether the product's text names the book's author.
         """
         if self.model is None:
-            similarity = jaccard(trigrams("key"), trigrams("book_key"))
-            return pairs.withColumn("probability", F.zeroifnull(similarity))
+            similarity = F.coalesce(jaccard(trigrams("key"), trigrams("book_key")), F.lit(1))
+            standing = F.when(F.col("named"), 1).otherwise(F.col("author_share"))
+            return pairs.withColumn("probability", similarity * standing)
         scored = self.model.transform(_with_features(pairs))
         return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("probability"))
 
@@ -62,30 +86,29 @@ def link_products(scraped: DataFrame, raw_books: DataFrame) -> DataFrame:
     """Each current product with the book it most likely is, and the ``confidence`` in that.
 
     ``outcome`` is ``exact`` if one ISBN has the title, ``chosen`` if several have, ``respelled``
-    if the model accepted another spelling, and else ``unmatched``.
+    if another spelling was accepted, and else ``unmatched``. ``scorer`` says what decided.
     """
-    keyed = current_products(scraped, "title").withColumn(
+    keyed = current_products(scraped, "title", "description").withColumn(
         "key", match_key(repair_misdecoded("title"))
     )
     spark = scraped.sparkSession
-    titles, products = run_together(
+    books, products = run_together(
         spark, lambda: materialize(catalog_titles(raw_books)), lambda: materialize(keyed)
     )
-    known = titles.select(F.col("book_key").alias("key"))
-    unknown = products.select("key").where(is_filled("key")).distinct().join(known, "key", "anti")
-    matcher, alike, similar = run_together(
+    keys = products.select("key").where(is_filled("key")).distinct()
+    known = books.select(F.col("book_key").alias("key"))
+    matcher, similar = run_together(
         spark,
-        lambda: train_matcher(titles),
-        lambda: _look_alikes(known, unknown).where("NOT is_target"),
-        lambda: similar_texts(unknown, known, ALWAYS_CONSIDERED_SIMILARITY),
-    )
-    candidates = alike.select("key", "book_key").union(similar.select("left", "right"))
-    accepted = matcher.score(candidates).where(F.col("probability") >= ACCEPTED_PROBABILITY)
-    meanings = first_per_group(accepted, ["key"], [F.desc("probability"), "book_key"]).union(
-        known.selectExpr("key", "key AS book_key", "1D AS probability")
+        lambda: train_matcher(books),
+        lambda: similar_texts(keys.join(known, "key", "anti"), known, ALWAYS_CONSIDERED_SIMILARITY),
     )
-    books = meanings.join(titles, "book_key")
-    return salted_join(products, books, ["key"], "left").select(
+    pairs = _sharing_rare_phrases(keys, matcher.index).union(similar.select("left", "right"))
+    candidates = pairs.distinct().join(books, "book_key").withColumn("named", F.lit(False))
+    chosen = materialize(salted_join(products, _best_books(matcher.score(candidates)), ["key"]))
+    named = matcher.score(_books_by_named_authors(chosen, books))
+    contenders = chosen.select(named.columns).union(named).drop("key")
+    linked = first_per_group(contenders, [URL], [*map(F.expr, BEST_FIRST)])
+    return products.join(linked, URL, "left").select(
         URL,
         "title",
         F.when(F.isnull("isbn"), "unmatched")
@@ -95,15 +118,16 @@ def link_products(scraped: DataFrame, raw_books: DataFrame) -> DataFrame:
         .alias("outcome"),
         "isbn",
         "book_title",
-        (F.col("probability") * F.col("author_share")).alias("confidence"),
+        F.col("probability").alias("confidence"),
+        F.lit(matcher.scorer).alias("scorer"),
     )
 
 
 def catalog_titles(raw_books: DataFrame) -> DataFrame:
-    """One row per ``book_key`` with the book that stands for that title.
+    """One row per ``book_key`` and ``author``, with the edition that stands for that book.
 
-    It is by the author who has most of the title's rows (``author_share``). Among that author's
-    editions a valid ISBN comes first, and then the one that was listed most often.
+    A valid ISBN comes first, and then the one that was listed most often. ``author_share`` is the
+    book's part of the rows with its title, and ``one_isbn`` says that the title has no other ISBN.
     """
     listings = (
         raw_books.where(is_filled("isbn") & (F.col("isbn") != PLACEHOLDER_ISBN))
@@ -114,7 +138,7 @@ def catalog_titles(raw_books: DataFrame) -> DataFrame:
     edition = F.struct(
         isbn_status(isbn_code("isbn")) != "valid", F.negative("count"), "isbn", "book_title"
     )
-    by_author = (
+    books = (
         listings.withColumn("edition", edition)
         .groupBy(match_key("book_title").alias("book_key"), author.alias("author"))
         .agg(
@@ -124,77 +148,119 @@ def catalog_titles(raw_books: DataFrame) -> DataFrame:
             F.max("isbn").alias("high"),
         )
     )
-    titles = by_author.groupBy("book_key").agg(
-        F.min(F.struct(F.isnull("author"), F.negative("rows"), "edition", "author", "rows")).alias(
-            "best"
-        ),
-        F.sum("rows").alias("rows"),
-        (F.min("low") == F.max("high")).alias("one_isbn"),
-    )
-    return titles.where(is_filled("book_key")).selectExpr(
+    totals = (F.sum("rows").alias("title_rows"), (F.min("low") == F.max("high")).alias("one_isbn"))
+    return with_group_totals(books.where(is_filled("book_key")), ["book_key"], *totals).selectExpr(
         "book_key",
-        "best.edition.isbn",
-        "best.edition.book_title",
-        "best.author",
-        "best.rows / rows AS author_share",
+        "author",
+        "edition.isbn",
+        "edition.book_title",
+        "rows / title_rows AS author_share",
         "one_isbn",
     )
 
 
-def train_matcher(titles: DataFrame) -> TitleMatcher:
-    """Learn from the look-alike pairs among :func:`catalog_titles`, keeping a fifth back."""
-    authored = titles.where(F.isnotnull("author")).select("book_key", "author")
-    known = authored.select(F.col("book_key").alias("key"))
+def train_matcher(books: DataFrame, training_books: int = TRAINING_BOOKS) -> TitleMatcher:
+    """Learn from about ``training_books`` of :func:`catalog_titles`, keeping a fifth back."""
+    index = _phrase_index(books)
+    draw = F.xxhash64("book_key", "author")
+    sample = books.dropna(subset="author").where(F.pmod(draw, books.count() + 1) < training_books)
+    asked = materialize(
+        sample.select(_respelled(draw).alias("key"), F.col("author").alias("meant"), draw.alias("draw"))
+    )
+    # Some product texts name the author, and a few name another one.
+    is_meant = F.col("author").eqNullSafe(F.col("meant"))
+    named = F.pmod(F.xxhash64("draw", "author"), 1_000) < F.when(is_meant, 200).otherwise(1)
     pairs = materialize(
-        _look_alikes(known, known.limit(0))
-        .where("key < book_key")
-        .distinct()
-        .join(authored, "book_key")
-        .join(authored.toDF("key", "own_author"), "key")
-        .select(
-            "key",
-            "book_key",
-            (F.col("author") == F.col("own_author")).cast("double").alias("label"),
-            (F.pmod(F.xxhash64("key", "book_key"), HOLDOUT_ONE_IN) == 0).alias("held_out"),
-        )
+        _sharing_rare_phrases(asked, index)
+        .join(books.dropna(subset="author"), "book_key")
+        .withColumns({"label": is_meant.cast("double"), "named": named})
+        .withColumn("held_out", F.pmod(F.xxhash64("meant"), HOLDOUT_ONE_IN) == 0)
     )
     train = materialize(_with_features(pairs.where("NOT held_out")).select("label", "features"))
     lowest, highest = train.agg(F.min("label"), F.max("label")).first()
     learner = LogisticRegression(regParam=0.001, maxIter=15)
     model = None if lowest == highest else learner.fit(train)
-    return TitleMatcher(model, pairs.where("held_out").select("key", "book_key", "label"))
+    return TitleMatcher(model, index, pairs.where("held_out"))
 
 
-def _look_alikes(known: DataFrame, others: DataFrame) -> DataFrame:
-    """Each key with the known keys, as ``book_key``, that begin or that end most like it.
+def _runs(terms: Column, longest: int) -> Column:
+    """All runs of one to ``longest`` neighbouring terms."""
 
-    Both sort orders are searched at once: a key is filed forwards under ``>`` and backwards
-    under ``<``.
-    """
-    keys = known.withColumn("is_target", F.lit(True)).union(
-        others.withColumn("is_target", F.lit(False))
+    def runs_from(_: Column, start: Column) -> Column:
+        return F.array([F.slice(terms, start + 1, length) for length in range(1, longest + 1)])
+
+    return F.flatten(F.transform(terms, runs_from))
+
+
+def _with_phrases(rows: DataFrame, key: str) -> DataFrame:
+    """One row per distinct ``phrase`` of a key. The whole key, however long, is one of them."""
+    parts = F.transform(_runs(F.col("terms"), PHRASE_WORDS), lambda run: F.array_join(run, " "))
+    phrases = F.array_union(parts, F.array(F.concat(F.lit("="), key)))
+    split = rows.withColumn("terms", F.split(key, " "))
+    return split.select(*rows.columns, F.explode(phrases).alias("phrase"))
+
+
+def _phrase_index(books: DataFrame) -> DataFrame:
+    """Each ``book_key`` under every rare ``phrase`` that it has."""
+    phrases = _with_phrases(books.select("book_key").distinct(), "book_key")
+    counted = with_group_totals(phrases, ["phrase"], F.count("*").alias("titles"))
+    return materialize(counted.where(F.col("titles") <= RARE_PHRASE_TITLES).drop("titles"))
+
+
+def _sharing_rare_phrases(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Add each ``book_key`` that equals a row's ``key``, or shares a rare phrase with it."""
+    return _with_phrases(rows, "key").join(index, "phrase").drop("phrase").distinct()
+
+
+def _respelled(draw: Column) -> Column:
+    """``book_key``, by chance with a letter lost, and with a word added before or after it."""
+
+    def chance(event: int, out_of: Column | int) -> Column:
+        return F.pmod(F.xxhash64(draw, F.lit(event)), out_of)
+
+    def extra_word(event: int) -> Column:
+        return F.when(chance(event, 3) == 0, F.lower(F.hex(chance(event + 1, 2**28))))
+
+    place = chance(1, F.length("book_key")).cast("int") + 1
+    typo = F.when(chance(0, 4) == 0, F.overlay("book_key", F.lit(""), place, 1))
+    return match_key(F.concat_ws(" ", extra_word(2), F.coalesce(typo, "book_key"), extra_word(4)))
+
+
+def _best_books(scored: DataFrame) -> DataFrame:
+    """Each key's likeliest book among those of its own title, or else of an accepted title."""
+    book = F.struct(*map(F.expr, BEST_FIRST), F.struct("*").alias("book"))
+    titles = scored.groupBy("key", "book_key").agg(
+        F.sum("probability").alias("together"), F.min(book)["book"].alias("book")
     )
-    filed = keys.selectExpr("explode(array('>' || key, '<' || reverse(key))) AS key", "is_target")
-    pairs = sorted_neighbours(filed).withColumn("book_key", F.explode(F.array("before", "after")))
+    own = F.col("key") == F.col("book_key")
+    accepted = titles.where(own | (F.col("together") >= ACCEPTED_PROBABILITY))
+    best = first_per_group(accepted, ["key"], [own.desc(), F.desc("together"), "book_key"])
+    return best.select("book.*")
 
-    def unfiled(name: str) -> str:
-        return f"if(left({name}, 1) = '<', reverse(substr({name}, 2)), substr({name}, 2)) AS {name}"
 
-    same_order = pairs.where("left(key, 1) = left(book_key, 1)")
-    return same_order.selectExpr(unfiled("key"), unfiled("book_key"), "is_target")
+def _books_by_named_authors(chosen: DataFrame, books: DataFrame) -> DataFrame:
+    """Where several authors have a product's title, the books of those whom its text names."""
+    text = F.concat_ws(" ", repair_misdecoded("title"), repair_misdecoded("description"))
+    shared = chosen.where("author_share < 1").withColumn("terms", words(text))
+    runs = _runs(F.col("terms"), NAME_WORDS)
+    names = F.array_distinct(F.transform(runs, lambda run: F.array_join(F.sort_array(run), " ")))
+    mentions = shared.select(URL, "key", "book_key", F.explode(names).alias("author"))
+    return mentions.join(books, ["book_key", "author"]).withColumn("named", F.lit(True))
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:
-    """Add how much two keys share, whether one extends the other, and if a typo parts them."""
+    """Add how much two keys share, if one holds the other, and how the book's author stands."""
     sides = first, second = F.col("key"), F.col("book_key")
     sets = {
         "grams": F.array([trigrams(key) for key in sides]),
         "terms": F.array([F.array_distinct(F.split(key, " ")) for key in sides]),
     }
     features = [
-        (first.startswith(second) | second.startswith(first)).cast("double"),
+        (first.contains(second) | second.contains(first)).cast("double"),
         (F.levenshtein(first, second, TYPO_EDITS) >= 0).cast("double"),
         F.log(F.least(F.length(first), F.length(second))),
+        F.log("author_share"),
+        F.col("named").cast("double"),
     ]
     for own, other in ((F.col(name)[0], F.col(name)[1]) for name in sets):
         shared = F.size(F.array_intersect(own, other))

@@ -1,65 +1,45 @@
 """The price that a product's category, type and rating lead one to expect."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.shop import is_priced
 from shelfline.functions.text import or_unknown
 from shelfline.learning.roles import TRAIN, role
+from shelfline.operators.skew import lookup_join
 from shelfline.products.current import URL, current_products
 from shelfline.workspace import materialize
 
 INPUTS = ["category", "product_type", "rating"]
-
-# The number of input values that get an effect of their own. Rarer ones count as average.
-MODEL_EFFECTS = 2_000
-RIDGE = 0.01
-
-# A group whose log price is further than this from the first fit loses weight in the second.
-ORDINARY_ERROR = 0.3
+SWEEPS = 2
 
 
 def expected_prices(scraped: DataFrame) -> DataFrame:
     """Each current product with its ``role``, its ``price_gbp`` and an ``expected_price_gbp``.
 
-    Each input value multiplies the price by a factor of its own, which a linear regression on
-    log prices learns from the ``train`` products. Some scraped prices have lost their decimal
-    point, so the fit uses the median of each group of like products and then discounts outliers.
+    Each input value multiplies the price by a factor of its own. The factors are learned from the
+    ``train`` products by median polish of log prices: input by input, every value takes up the
+    median of what is still unexplained. Medians shrug off prices that lost their decimal point,
+    and the factors are tables, so an input can have any number of values.
     """
-    traits = F.array([F.concat(F.lit(f"{name}="), or_unknown(name)) for name in INPUTS])
     products = materialize(
         current_products(scraped, "price_gbp", "upc", *INPUTS).select(
-            URL, role(is_priced(), "unpriced"), "price_gbp", traits.alias("traits")
-        )
-    )
-    groups = materialize(
-        products.where(F.col("role") == TRAIN)
-        .groupBy("traits")
-        .agg(
-            F.percentile_approx(F.log("price_gbp"), 0.5).alias("label"),
-            F.count("*").alias("weight"),
+            URL,
+            role(is_priced(), "unpriced"),
+            "price_gbp",
+            *(or_unknown(name).alias(name) for name in INPUTS),
         )
     )
-    lowest, highest = groups.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        predicted = products.withColumn("prediction", F.lit(lowest).cast("double"))
-    else:
-        predicted = _fit_and_predict(groups, products)
-    within_experience = F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest))
-    return predicted.select(
-        URL, "role", "price_gbp", F.exp(within_experience).alias("expected_price_gbp")
-    )
-
-
-def _fit_and_predict(groups: DataFrame, products: DataFrame) -> DataFrame:
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MODEL_EFFECTS)
-    encoder = encoder.fit(groups)
-    examples = encoder.transform(groups)
-    regression = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal")
-    surprise = (F.col("label") - F.col("prediction")) / ORDINARY_ERROR
-    discounted = regression.fit(examples).transform(examples).select(
-        "features", "label", (F.col("weight") / (1 + surprise**2)).alias("weight")
-    )
-    return regression.fit(discounted).transform(encoder.transform(products))
+    is_train, log_price = F.col("role") == TRAIN, F.log("price_gbp")
+    overall = (F.min(log_price), F.percentile_approx(log_price, 0.5), F.max(log_price))
+    lowest, typical, highest = products.where(is_train).agg(*overall).first()
+    fitted = products.withColumn("fit", F.lit(typical).cast("double"))
+    for name in INPUTS * SWEEPS:
+        unexplained = F.percentile_approx(log_price - F.col("fit"), 0.5).alias("effect")
+        effects = materialize(fitted.where(is_train).groupBy(name).agg(unexplained))
+        improved = F.col("fit") + F.zeroifnull("effect")
+        fitted = lookup_join(fitted, effects, [name], "left").withColumn("fit", improved)
+        fitted = fitted.drop("effect")
+    within_experience = F.greatest(F.least("fit", F.lit(highest)), F.lit(lowest))
+    expected = F.exp(within_experience).alias("expected_price_gbp")
+    return fitted.select(URL, "role", "price_gbp", expected)

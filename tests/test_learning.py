@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.learning import categories, linkage, prices, queries, segments, sql
-from shelfline.schemas import PRODUCT
+from shelfline.learning import categories, linkage, prices, queries, segments, sql, topics
+from shelfline.schemas import EXPORT, PRODUCT, dated
 from shelfline.sources.tables import load_table
 from tests.brute_force import title_key
 from tests.support import assert_matches_sql, assert_rows, data_folder, frame, may, table_rows
@@ -20,11 +20,11 @@ def by_role(rows, role: str) -> list:
 
 
 def products(spark, *rows: dict):
-    dated = (
+    numbered = (
         {"product_page_url": str(number), "ingestion_date": may(1), **row}
         for number, row in enumerate(rows)
     )
-    return frame(spark, PRODUCT, dated)
+    return frame(spark, PRODUCT, numbered)
 
 
 def test_every_product_gets_a_category_seen_in_training(spark, data_dir):
@@ -110,10 +110,10 @@ def test_topics_are_well_formed(spark, data_dir):
 
 
 def test_topics_recover_categories_that_they_were_never_shown(spark):
-    topics = queries.description_topics(spark, data_folder("sf0.1")).collect()
-    filed = [topic.product_count - topic.unfiled_products for topic in topics]
-    assert np.average([topic.category_share or 0 for topic in topics], weights=filed) >= 0.6
-    assert not {"the", "of", "and"} & {word for topic in topics for word in topic.top_words}
+    themes = queries.description_topics(spark, data_folder("sf0.1")).collect()
+    filed = [topic.product_count - topic.unfiled_products for topic in themes]
+    assert np.average([topic.category_share or 0 for topic in themes], weights=filed) >= 0.6
+    assert not {"the", "of", "and"} & {word for topic in themes for word in topic.top_words}
 
 
 def test_linked_books_exist_and_equal_titles_are_always_linked(spark, data_dir):
@@ -140,13 +140,47 @@ def test_respelled_titles_find_their_book_and_strangers_do_not(spark):
     data_dir = data_folder("sf0.01")
     books = [b for b in table_rows(data_dir, "bronze_books") if (b["isbn"] or "0").strip("0")]
     titles = sorted({b["book_title"] for b in books if 25 < len(b["book_title"] or "") < 60})[::10]
-    # Made-up misspellings: a lost letter, and a suffix that the catalog never uses.
+    # Made-up misspellings: a lost letter, and additions that the catalog never uses.
     meant = {title[:8] + title[9:]: title for title in titles}
     meant |= {f"{title} (Signed)": title for title in titles}
+    wrapped = {f"New: {title} (Paperback)": title for title in titles}
     strangers = [f"Quite Another Story {number}" for number in range(20)]
-    scraped = products(spark, *({"title": title} for title in [*meant, *strangers]))
+    scraped = products(spark, *({"title": title} for title in [*meant, *wrapped, *strangers]))
     found = linkage.link_products(scraped, load_table(spark, data_dir, "bronze_books"))
     linked = {row.title: row.book_title for row in found.collect()}
-    right = [title_key(linked[own]) == title_key(true) for own, true in meant.items()]
-    assert np.mean(right) >= 0.85
+    for asked in (meant, wrapped):
+        right = [title_key(linked[own]) == title_key(true) for own, true in asked.items()]
+        assert np.mean(right) >= 0.85
     assert not any(linked[title] for title in strangers)
+
+
+@pytest.mark.parametrize("scorer", ["model", "similarity"])
+def test_of_two_books_with_one_title_the_named_or_else_the_commoner_wins(spark, scorer):
+    shared = {"book_title": "Shared Title", "ingestion_date": may(1)}
+    rows = [shared | {"isbn": "1", "book_author": "Ann Oak" if scorer == "model" else None}] * 3
+    rows += [shared | {"isbn": "2", "book_author": "Elm, Bo"}]
+    books = frame(spark, dated(EXPORT), rows)
+    if scorer == "model":
+        books = books.union(load_table(spark, data_folder("sf0.01"), "bronze_books"))
+    texts = ["A fine book.", "The new novel by Bo Elm."]
+    scraped = products(spark, *({"title": "Shared title", "description": text} for text in texts))
+    found = linkage.link_products(scraped, books).select("product_page_url", "isbn", "scorer")
+    assert_rows(found, [("0", "1", scorer), ("1", "2", scorer)])
+
+
+def test_rare_categories_are_predicted_and_priced_as_well_as_common_ones(spark):
+    rows = [
+        {"category": f"c{n}", "title": f"the w{n}", "price_gbp": 5.0 + n % 2 * 195, "upc": upc}
+        for n in range(2_500)
+        for upc in ["0", *"9" * (1 if n >= 2_000 else 3)]
+    ]
+    filed = categories.predict_categories(products(spark, *rows)).where("role = 'holdout'")
+    assert filed.where("category = predicted_category").count() == 2_500
+    priced = prices.expected_prices(products(spark, *rows)).where("role = 'holdout'")
+    assert priced.where("abs(price_gbp - expected_price_gbp) < 0.01").count() == 2_500
+
+
+def test_descriptions_of_only_rare_words_still_get_a_topic(spark):
+    texts = [" ".join(f"w{group}x{n}" for n in range(500)) for group in range(50)]
+    assigned, _ = topics.assign_topics(products(spark, *({"description": t} for t in texts * 3)), 2)
+    assert assigned.count() == 150
