@@ -8,7 +8,8 @@ from shelfline.books.cleaning import clean_books
 from shelfline.books.publishers import latest_origins, with_origin
 from shelfline.operators.conform import conform
 from shelfline.schemas import CURATED, DAY, IMAGE_COLUMNS, UNKNOWN
-from shelfline.sources.tables import load_table, read_parquet, write_parquet
+from shelfline.sources.replacing import replace_parquet
+from shelfline.sources.tables import load_table, read_parquet
 
 BOOKS_TABLE = "books_curated"
 WEB_TABLE = "web_catalog_curated"
@@ -45,8 +46,11 @@ def curate_folder(spark: SparkSession, data_dir: str, run_date: date) -> dict[st
 
 
 def write_curated(rows: DataFrame, root: str, table: str) -> None:
-    """Replace ``root/table`` by ``rows``, as Parquet with one folder per ingestion date."""
-    write_parquet(rows, f"{root}/{table}", DAY)
+    """Replace ``root/table`` by ``rows``, as Parquet with one folder per ingestion date.
+
+    If ``rows`` cannot be read or written, the table stays as it was.
+    """
+    replace_parquet(rows, f"{root}/{table}", DAY)
 
 
 def read_curated(spark: SparkSession, root: str, table: str) -> DataFrame:

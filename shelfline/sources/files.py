@@ -32,6 +32,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    return list(modification_times(spark, folder)) if exists(spark, folder) else []
+
+
 def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
     """The name of each entry of ``folder`` and when it was last written, in epoch seconds."""
     file_system, location = _locate(spark, folder)
@@ -61,6 +66,23 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def move_into(spark: SparkSession, folder: str, name: str, target: str) -> None:
+    """Move the entry ``name`` of ``folder`` into ``target``, merging folders of one name."""
+    file_system, source = _locate(spark, f"{folder}/{name}")
+    _, destination = _locate(spark, f"{target}/{name}")
+    if file_system.isDirectory(destination):
+        for inner in names(spark, f"{folder}/{name}"):
+            move_into(spark, f"{folder}/{name}", inner, f"{target}/{name}")
+    elif not file_system.rename(source, destination):
+        raise OSError(f"Could not move {folder}/{name} into {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder, which the caller must have made itself in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -10,20 +10,19 @@ from pyspark.sql.types import StructType
 from shelfline.operators.conform import conform
 from shelfline.operators.ranking import first_per_group
 from shelfline.sources import files
-from shelfline.sources.tables import read_parquet, write_parquet
+from shelfline.sources.replacing import finish_replacement, replace, replace_parquet
+from shelfline.sources.tables import by_folder, read_parquet, write_parquet
 
 
 @dataclass(frozen=True)
 class UpdatableTable:
-    """The table at ``path``, with a staging folder next to it.
+    """The table at ``path``. An update is written once, in full, before it replaces anything.
 
-    An update is written to the staging folder in full before it replaces anything. If a job
-    dies while replacing, the next update first finishes that step. Updates are expected to
-    be repeatable, so running the failed job again is all the recovery there is. One job at
-    a time may write.
+    Updates are expected to be repeatable, so running a failed job again is all the recovery
+    there is. One job at a time may write.
 
-    ``fixed_partitions`` says that a key never moves to another partition, which lets an
-    upsert leave the partitions that it does not touch unread and unwritten.
+    ``fixed_partitions`` says that a key never moves to another partition, which lets a merge
+    leave the partitions that it does not touch unread and unwritten.
     """
 
     spark: SparkSession
@@ -39,52 +38,42 @@ class UpdatableTable:
         return read_parquet(self.spark, self.path, self.schema)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the content by ``rows``, which must not be derived from the table itself."""
-        self._finish_update()
-        self._replace(rows, keep_other_partitions=False)
+        """Replace the content by ``rows``."""
+        partition_by = [self.partition_by] if self.partition_by else []
+        replace_parquet(rows.select(self.schema.names), self.path, *partition_by)
 
     def update(self, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the content by what ``revise`` makes of the stored rows."""
-        self._finish_update()
-        revised = revise(self.read())
-        if not files.exists(self.spark, self.path):
-            self._replace(revised, keep_other_partitions=False)
+        finish_replacement(self.spark, self.path)
+        self.write(revise(self.read()))
+
+    def merge(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """:meth:`update` the part of the table that ``rows`` can affect."""
+        if not self.fixed_partitions:
+            self.update(revise)
             return
-        write_parquet(revised.select(self.schema.names), self._staging)
-        files.write_marker(self.spark, f"{self._staging}/_STAGED")
-        self._finish_update()
+        touched = rows.agg(F.collect_set(self.partition_by)).first()[0]
+
+        def write_touched(target: str) -> None:
+            stored = self.read().where(F.col(self.partition_by).isin(touched))
+            revised = by_folder(revise(stored).select(self.schema.names), self.partition_by)
+            write_parquet(revised, target, self.partition_by)
+
+        replace(self.spark, self.path, write_touched, emptied=())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, each replacing the stored row with its key; null matches null."""
+        """Insert ``rows``, each replacing the stored row with its key; null matches null.
+
+        A fixed partition is rewritten by one task, so it should be a bucket of that size.
+        """
 
         def revise(stored: DataFrame) -> DataFrame:
-            if self.fixed_partitions:
-                touched = rows.agg(F.collect_set(self.partition_by)).first()[0]
-                stored = stored.where(F.col(self.partition_by).isin(touched))
             both = rows.withColumn("_age", F.lit(0)).unionByName(
                 stored.withColumn("_age", F.lit(1))
             )
-            return first_per_group(both, keys, ["_age"])
-
-        self.update(revise)
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path.rstrip('/')}.staging"
+            if not self.fixed_partitions:
+                return first_per_group(both, keys, ["_age"])
+            filed = both.repartition(self.partition_by)
+            return first_per_group(filed, [self.partition_by, *keys], ["_age"])
 
-    def _finish_update(self) -> None:
-        applied = f"{self._staging}/_APPLIED"
-        staged = files.exists(self.spark, f"{self._staging}/_STAGED")
-        if staged and not files.exists(self.spark, applied):
-            rows = read_parquet(self.spark, self._staging, self.schema)
-            self._replace(rows, keep_other_partitions=self.fixed_partitions)
-            files.write_marker(self.spark, applied)
-
-    def _replace(self, rows: DataFrame, keep_other_partitions: bool) -> None:
-        partition_by = [self.partition_by] if self.partition_by else []
-        write_parquet(
-            rows.select(self.schema.names),
-            self.path,
-            *partition_by,
-            keep_other_partitions=keep_other_partitions,
-        )
+        self.merge(rows, revise)

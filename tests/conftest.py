@@ -1,12 +1,14 @@
 """One Spark session, and the data folders on which every query is checked."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shelfline.operators.skew import HOT_KEY_ROWS_SETTING
 from shelfline.session import build_session
+from shelfline.sources import files
 from tests.odd_rows import odd_tables
 from tests.support import data_folder, write_tables
 
@@ -33,6 +35,26 @@ def hot_keys(spark) -> Iterator[None]:
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
 
 
+@pytest.fixture
+def power_cut(monkeypatch):
+    """A block that has to die while it moves new files into a table."""
+
+    @contextmanager
+    def cut(after_moves: int) -> Iterator[None]:
+        move, moved = files.move_into, []
+
+        def failing(*arguments) -> None:
+            if len(moved) >= after_moves:
+                raise OSError("power cut")
+            moved.append(move(*arguments))
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+            patch.setattr(files, "move_into", failing)
+            yield
+
+    return cut
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
