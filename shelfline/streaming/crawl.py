@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfline.functions.urls import host_of
-from shelfline.operators.skew import salted_join
+from shelfline.operators.skew import lookup_join, salted_join
 from shelfline.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema_of
 from shelfline.sources.http import attempt_error
 from shelfline.sources.tables import read_parquet, store, write_parquet
 from shelfline.sources.updatable import UpdatableTable
-from shelfline.streaming.running import start, upsert_into
+from shelfline.streaming.running import start
 from shelfline.web.pages import attribute, explode_cards, parse_pages, successful, typed_cards
+from shelfline.workspace import materialize
 
 CARD_PAIR = schema_of(
     source_page=TEXT,
@@ -34,6 +35,8 @@ FETCH_PERIOD = schema_of(
     mean_elapsed_ms=DOUBLE,
     max_elapsed_ms=INT,
 )
+PERIOD_SUMS = ["request_count", "timeouts", "connection_errors", "http_errors", "total_elapsed_ms"]
+STORED_PERIOD = StructType([*FETCH_PERIOD, *schema_of(total_elapsed_ms=LONG, batch=LONG, day=DATE)])
 
 PAIRING_GAP = "INTERVAL 1 HOUR"
 PERIOD = "10 minutes"
@@ -46,8 +49,8 @@ def pair_cards_with_pages(
 
     Either page may arrive first, however late. A stream-stream join would have to hold every
     page in executor state for that, and a much-linked page in one task. Here parsed pages go to
-    a table under ``checkpoint``, and a batch joins only the stretch of time that it can affect.
-    Each batch replaces its own ``batch=N`` folders, so a replay adds nothing.
+    a table under ``checkpoint``, and a batch joins only its own pages, to those within reach in
+    time. Each batch replaces its own ``batch=N`` folders, so a replay adds nothing.
     """
     spark = pages.sparkSession
     seen_table = f"{checkpoint}/seen_pages"
@@ -72,7 +75,7 @@ def pair_cards_with_pages(
 
 
 def fetch_health(responses: DataFrame) -> DataFrame:
-    """Requests, failures and response times per host and ten minutes, of a table or a stream."""
+    """Requests, failures and response times per host and ten minutes."""
     error = attempt_error()
     periods = responses.groupBy(host_of("url").alias("host"), F.window("requested_at", PERIOD)).agg(
         F.count("*").alias("request_count"),
@@ -81,42 +84,59 @@ def fetch_health(responses: DataFrame) -> DataFrame:
         F.count_if(error == "http_error").alias("http_errors"),
         F.avg("elapsed_ms").alias("mean_elapsed_ms"),
         F.max("elapsed_ms").alias("max_elapsed_ms"),
+        F.sum("elapsed_ms").alias("total_elapsed_ms"),
     )
-    return periods.withColumn("window_start", F.col("window.start")).select(FETCH_PERIOD.names)
+    starting = periods.withColumn("window_start", F.col("window.start"))
+    return starting.select(*FETCH_PERIOD.names, "total_elapsed_ms")
 
 
 def maintain_fetch_health(
-    responses: DataFrame,
-    table: str,
-    checkpoint: str,
-    interval: str | None = None,
-    max_lateness: str | None = None,
+    responses: DataFrame, table: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`fetch_health` in ``table``, filed by UTC day so that old days are left alone.
 
-    By default every period stays open to late rows. A crawler that guarantees a ``max_lateness``
-    such as ``"2 hours"`` can pass it as a watermark, which lets Spark forget closed periods.
+    The sums live in the table and not in executor state, so a row may be any time late. A period
+    notes the last ``batch`` that it took in, which makes a replay harmless. For that reason a
+    new checkpoint needs a new table.
     """
-    if max_lateness:
-        responses = responses.withWatermark("requested_at", max_lateness)
+    spark = responses.sparkSession
+    health = UpdatableTable(spark, table, STORED_PERIOD, "day", fixed_partitions=True)
     utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(window_start) / 86400)))")
-    periods = fetch_health(responses).withColumn("day", utc_day)
-    schema = StructType([*FETCH_PERIOD, *schema_of(day=DATE)])
-    stored = UpdatableTable(responses.sparkSession, table, schema, "day", fixed_partitions=True)
-    sink = upsert_into(stored, ["host", "window_start"])
-    return start(periods.writeStream.outputMode("update").foreachBatch(sink), checkpoint, interval)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        noted = {"batch": F.lit(batch_id).cast("long"), "day": utc_day}
+        arrived = materialize(fetch_health(batch).withColumns(noted))
+        health.merge(arrived, lambda stored: _with_periods_added(stored, arrived, batch_id))
+
+    return start(responses.writeStream.foreachBatch(add), checkpoint, interval)
+
+
+def _with_periods_added(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+    period = F.struct("host", "window_start").alias("period")
+    counted = stored.where(F.col("batch") >= batch_id).select(period)
+    news = arrived.select("*", period).join(counted, "period", "anti").drop("period")
+    sums = (
+        stored.unionByName(news)
+        .groupBy("host", "window_start", "day")
+        .agg(
+            *(F.sum(name).alias(name) for name in PERIOD_SUMS),
+            *(F.max(name).alias(name) for name in ("max_elapsed_ms", "batch")),
+        )
+    )
+    return sums.withColumn("mean_elapsed_ms", F.col("total_elapsed_ms") / F.col("request_count"))
 
 
 def _pairs_completed_by(seen: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs whose later-arriving page came with ``batch_id``."""
+    """The cards of ``batch_id`` with all pages, and older cards with the pages of that batch."""
     cards = explode_cards(seen, F.col("cards"), "fetched_at", "batch").where("valid")
     cards = cards.withColumnsRenamed({"detail_url": "product_page_url", "fetched_at": "listed_at"})
-    details = seen.selectExpr(
-        "url AS product_page_url", "upc", "fetched_at AS detail_at", "batch AS detail_batch"
+    is_new, fields = F.col("batch") == batch_id, ["url AS product_page_url", "upc"]
+    details, new_details = (
+        pages.selectExpr(*fields, "fetched_at AS detail_at") for pages in (seen, seen.where(is_new))
     )
     return (
-        salted_join(cards, details, ["product_page_url"])
+        salted_join(cards.where(is_new), details, ["product_page_url"])
+        .unionByName(lookup_join(cards.where(~is_new), new_details, ["product_page_url"]))
         .where(f"detail_at BETWEEN listed_at - {PAIRING_GAP} AND listed_at + {PAIRING_GAP}")
-        .where(F.greatest("batch", "detail_batch") == batch_id)
         .select(CARD_PAIR.names)
     )

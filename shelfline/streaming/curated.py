@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 from datetime import date, datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.books.cleaning import clean_rows
@@ -11,8 +13,9 @@ from shelfline.books.publishers import latest_origins, with_origin
 from shelfline.curated.tables import curate_products, widen_books
 from shelfline.operators.conform import empty_as_null
 from shelfline.operators.ranking import newest_per_key
-from shelfline.schemas import CLEAN_BOOK, CURATED, DAY
-from shelfline.sources.tables import by_folder
+from shelfline.schemas import CLEAN_BOOK, CURATED, DAY, PRODUCT
+from shelfline.sources import files
+from shelfline.sources.tables import by_folder, read_parquet, store, write_parquet
 from shelfline.sources.updatable import UpdatableTable
 from shelfline.streaming.running import start
 
@@ -53,9 +56,29 @@ def maintain_curated_books(
 def append_curated_products(
     scraped: DataFrame, table: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append arriving products to the curated web table, each under its own date.
+    """Append arriving product snapshots to the curated web table, each under its own date.
 
-    The file sink's commit log makes this exactly-once for readers that use Spark.
+    A ledger under ``checkpoint`` lists the snapshot files that were taken in. If one of them has
+    gone, its day was run again, and the day is replaced instead of appended to. So are the days
+    of a replayed batch, which may have been appended before. A rerun that leaves a day without
+    any row brings no batch and goes unnoticed.
     """
-    writer = curate_products(scraped).writeStream.format("parquet").partitionBy(DAY)
-    return start(writer.option("path", table), checkpoint, interval)
+    spark = scraped.sparkSession
+    ledger = f"{checkpoint}/taken_files"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        is_replay = files.exists(spark, f"{ledger}/batch={batch_id}")
+        taken = store(batch.select(DAY, "file").distinct(), f"{ledger}/batch={batch_id}")
+        same_days = read_parquet(spark, ledger, taken.schema).join(taken, DAY, "left_semi")
+        paths = {unquote(row.file) for row in same_days.select("file").collect()}
+        folders = {path.rpartition("/")[0] for path in paths}
+        current = paths & {f"{own}/{name}" for own in folders for name in files.names(spark, own)}
+        if current and (is_replay or current != paths):
+            reader = spark.read.schema(PRODUCT).option("basePath", min(folders).rpartition("/")[0])
+            days = curate_products(reader.json(sorted(current), mode="FAILFAST"))
+            write_parquet(days, table, DAY, keep_other_partitions=True)
+        else:
+            curate_products(batch).write.mode("append").partitionBy(DAY).parquet(table)
+
+    traced = scraped.withColumn("file", F.col("_metadata.file_path"))
+    return start(traced.writeStream.foreachBatch(append), checkpoint, interval)

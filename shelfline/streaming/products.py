@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfline.functions.shop import is_in_stock
 from shelfline.functions.text import or_unknown
@@ -22,20 +23,30 @@ PRICE_STATE = schema_of(
     highest_price_gbp=DOUBLE,
     at_low=BOOLEAN,
 )
+PRICE_BUCKETS = 16
+
 CATEGORY_DAY = schema_of(
     ingestion_date=DATE, category=TEXT, product_count=LONG, in_stock_count=LONG
 )
 
 
 def maintain_price_state(
-    scraped: DataFrame, table: str, checkpoint: str, interval: str | None = None
+    scraped: DataFrame,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    buckets: int = PRICE_BUCKETS,
 ) -> StreamingQuery:
     """Keep each product's current, lowest and highest price in ``table``.
 
-    The state is four values per product, however many scrapes have shown it.
+    The state is four values per product, however many scrapes have shown it. The table is filed
+    in ``buckets`` by address, and a batch rewrites only those that it touches. Size them for the
+    catalog; their number is fixed for the life of the table.
     """
-    prices = UpdatableTable(scraped.sparkSession, table, PRICE_STATE)
-    writer = price_state(scraped).writeStream.outputMode("update")
+    schema = StructType([*PRICE_STATE, *schema_of(bucket=LONG)])
+    prices = UpdatableTable(scraped.sparkSession, table, schema, "bucket", fixed_partitions=True)
+    filed = price_state(scraped).withColumn("bucket", F.pmod(F.xxhash64(URL), F.lit(buckets)))
+    writer = filed.writeStream.outputMode("update")
     return start(writer.foreachBatch(upsert_into(prices, [URL])), checkpoint, interval)
 
 

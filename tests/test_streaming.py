@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.curated.sql import CURATED_BOOKS, CURATED_PRODUCTS
 from shelfline.products.sql import PRICE_STATE
-from shelfline.schemas import CURATED
+from shelfline.schemas import CURATED, PRODUCT
 from shelfline.session import changed_settings
 from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_WEB
 from shelfline.sources.tables import INPUT_TABLES, load_table, read_parquet
@@ -85,15 +85,43 @@ def test_fetch_health_in_a_session_that_is_not_on_utc(spark, odd_dir, drain):
         assert_matches_sql(stored, odd_dir, FETCH_HEALTH)
 
 
-def test_a_watermark_that_covers_the_lateness_changes_nothing(spark, odd_dir, tmp_path):
+def test_fetch_health_keeps_no_executor_state(spark, odd_dir, tmp_path):
     inbox, table, checkpoint = (str(tmp_path / name) for name in ("inbox", "table", "checkpoint"))
     load_table(spark, odd_dir, "http_responses").repartition(2).write.parquet(inbox)
     responses = parquet_stream(spark, inbox, INPUT_TABLES["http_responses"], files_per_batch=1)
-    running = crawl.maintain_fetch_health(responses, table, checkpoint, max_lateness="1 hour")
+    running = crawl.maintain_fetch_health(responses, table, checkpoint)
     running.awaitTermination()
+    assert not running.lastProgress.stateOperators
     assert_matches_sql(read_parquet(spark, table, crawl.FETCH_PERIOD), odd_dir, FETCH_HEALTH)
 
 
+def test_a_rerun_day_replaces_its_rows_in_the_curated_products(spark, tmp_path):
+    bronze, table, checkpoint = (str(tmp_path / name) for name in ("my bronze", "table", "check"))
+    for day, titles in [(may(1), "ab"), (may(2), "cd"), (may(2), "ce"), (may(3), "f")]:
+        BOOKS_WEB.write_day(frame(spark, PRODUCT, [{"title": t} for t in titles]), bronze, day)
+        scraped = BOOKS_WEB.read_stream(spark, bronze)
+        curated.append_curated_products(scraped, table, checkpoint).awaitTermination()
+    assert_rows(read_parquet(spark, table, CURATED).select("title"), zip("abcef"))
+
+
+def test_one_new_price_rewrites_one_file(spark, tmp_path):
+    inbox, table, checkpoint = (str(tmp_path / name) for name in ("inbox", "table", "checkpoint"))
+
+    def files_after(urls: range, price: float) -> set[Path]:
+        listed = {"price_gbp": price, "ingestion_date": may(1)}
+        rows = frame(spark, PRODUCT, [listed | {"product_page_url": str(url)} for url in urls])
+        rows.write.mode("append").parquet(inbox)
+        scraped = parquet_stream(spark, inbox, PRODUCT)
+        products.maintain_price_state(scraped, table, checkpoint).awaitTermination()
+        return set(Path(table).rglob("*.parquet"))
+
+    before, after = files_after(range(200), 5.0), files_after(range(1), 4.0)
+    assert len(before) == products.PRICE_BUCKETS
+    assert len(before - after) == len(after - before) == 1
+    stored = read_parquet(spark, table, products.PRICE_STATE)
+    assert_rows(stored.groupBy("current_price_gbp").count(), [(5, 199), (4, 1)])
+
+
 def test_cards_meet_their_pages_once(odd_dir, drain):
     expected = Web(odd_dir).cards_with_pages()
     assert expected
