@@ -1,6 +1,7 @@
 """CSV deliveries for readers that cannot use Parquet."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,28 +12,42 @@ from shelfline.operators.conform import stack
 from shelfline.schemas import COUNT_COLUMNS, DAY
 from shelfline.session import run_together
 from shelfline.sources.csv_files import read_csv, write_csv
-from shelfline.sources.tables import by_folder
+from shelfline.sources.tables import by_folder, write_parquet
+
+log = logging.getLogger(__name__)
 
 # File systems allow 255 bytes for a folder's name, which includes the name of its column.
-LONGEST_FOLDER_VALUE = 200
+LONGEST_FOLDER_NAME = 255
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+STAND_INS = "_stand_in_folders"
+
+# The characters that Spark writes as three, such as %23, in a folder's name.
+ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 
 
 def export_by_folders(rows: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
     """Replace ``target`` by headered CSV in nested ``column=value`` folders, and read it back.
 
     A text key such as ``category`` is filed under a path-safe ``category_folder``. Its exact
-    value stays in the files, so values that share a folder name lose nothing. The rare name
-    that is too long for a folder is filed in Spark's folder for null, and restored on reading.
+    value stays in the files, so values that share a folder name lose nothing.
+
+    A name that no folder can have is filed under a hash of itself. The Parquet table
+    ``target/_stand_in_folders`` then lists each such ``name`` with its ``folder``, a warning is
+    logged, and the rows are read back under the name.
     """
     kinds = dict(rows.dtypes)
     safe = {key: f"{key}_folder" for key in keys if kinds[key] == "string"}
     folders = [safe.get(key, key) for key in keys]
-    names = {folder: safe_folder_name(key) for key, folder in safe.items()}
-    filed = rows.withColumns(names).withColumns({folder: _if_usable(folder) for folder in names})
+    names = {column: safe_folder_name(key) for key, column in safe.items()}
+    named = rows.withColumns(names)
+    filed = named.withColumns({column: _usable_folder(column) for column in names})
     write_csv(by_folder(filed, *folders), target, *folders)
     stored = read_csv(rows.sparkSession, target, filed.schema)
-    return stored.withColumns({folder: F.coalesce(folder, name) for folder, name in names.items()})
+    if not names or (stand_ins := _stand_ins(named, names)).isEmpty():
+        return stored
+    write_parquet(stand_ins, f"{target}/{STAND_INS}")
+    log.warning("Some names fit no folder; %s/%s lists where their rows are", target, STAND_INS)
+    return stored.withColumns(names)
 
 
 def export_curated(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
@@ -51,8 +66,17 @@ def export_curated(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     return stack(dict(zip(tables, delivered)), "table").drop("table")
 
 
-def _if_usable(folder: str) -> Column:
-    """The name unless it is reserved or too long, counting three bytes for what may be escaped."""
-    name = F.col(folder)
-    size = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[\p{Punct}\p{Cntrl}]"))
-    return F.when((size <= LONGEST_FOLDER_VALUE) & (name != NULL_FOLDER), name)
+def _usable_folder(column: str) -> Column:
+    """The name in ``column``, or its hash if it is reserved, too long or holds a NUL."""
+    name = F.col(column)
+    size = len(f"{column}=") + F.octet_length(name) + 2 * F.regexp_count(name, F.lit(ESCAPED))
+    fits = (size <= LONGEST_FOLDER_NAME) & (name != NULL_FOLDER) & ~name.contains("\0")
+    return F.when(fits, name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
+
+
+def _stand_ins(named: DataFrame, columns: Iterable[str]) -> DataFrame:
+    def folders_of(column: str) -> DataFrame:
+        distinct = named.select(column).distinct()
+        return distinct.select(F.col(column).alias("name"), _usable_folder(column).alias("folder"))
+
+    return stack({column: folders_of(column) for column in columns}, "key").where("name != folder")

@@ -39,23 +39,19 @@ def competing_offers(scraped: DataFrame) -> DataFrame:
 
 
 def lost_separators(scraped: DataFrame) -> DataFrame:
-    """The listing prices that are about a hundred times too high, with the likely true price.
+    """The listing prices that are about 10 or 100 times too high, with the likely true price.
 
-    A label such as ``12,50`` is read as 1250. The yardstick is the gross price on the product's
-    page that day, or else the lowest price at which the product was ever listed.
+    A label such as ``12,50`` is read as 1250, and ``12,5`` as 125. The yardstick is the gross
+    price on the product's page that day, or else the lowest price at which it was ever listed.
     """
     gross = F.when(is_priced("price_incl_tax_gbp"), F.col("price_incl_tax_gbp"))
     listed = product_rows(scraped).where(is_priced()).groupBy(URL, DAY, "price_gbp")
     measured = with_group_totals(
         listed.agg(F.min(gross).alias("gross")), [URL], F.min("price_gbp").alias("lowest")
-    ).select(
-        URL,
-        DAY,
-        "price_gbp",
-        F.coalesce("gross", "lowest").alias("yardstick_gbp"),
-        (F.col("price_gbp") / 100).alias("likely_price_gbp"),
-    )
-    return measured.where((F.col("likely_price_gbp") / F.col("yardstick_gbp")).between(0.5, 2))
+    ).select(URL, DAY, "price_gbp", F.coalesce("gross", "lowest").alias("yardstick_gbp"))
+    readings = (F.col("price_gbp") / factor for factor in (10, 100))
+    fitting = (F.when((p / F.col("yardstick_gbp")).between(0.5, 2), p) for p in readings)
+    return measured.withColumn("likely_price_gbp", F.coalesce(*fitting)).dropna()
 
 
 def price_state(scraped: DataFrame) -> DataFrame:

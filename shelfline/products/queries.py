@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.products import current, prices, repair, stock
+from shelfline.products import churn, current, prices, repair, stock
 from shelfline.schemas import DAY
 from shelfline.sources.tables import load_table, store
 
@@ -12,6 +12,11 @@ def web_catalog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.latest_catalog(load_table(spark, data_dir, "bronze_web"))
 
 
+def catalog_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop and day, the products that appeared, vanished or were only missed."""
+    return churn.churn_by_shop(load_table(spark, data_dir, "bronze_web"))
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a product's listed price between scrapes."""
     return prices.price_moves(load_table(spark, data_dir, "bronze_web"))

@@ -47,7 +47,7 @@ LOST_SEPARATORS = f"""
 SELECT product_page_url, ingestion_date, price_gbp,
        coalesce(min(gross) FILTER (isfinite(gross) AND gross > 0),
                 min(price_gbp) OVER (PARTITION BY product_page_url)) AS yardstick_gbp,
-       price_gbp / 100 AS likely_price_gbp
+       price_gbp / if(price_gbp / yardstick_gbp < 30, 10, 100) AS likely_price_gbp
 FROM (SELECT *, price_incl_tax_gbp AS gross FROM bronze_web)
 WHERE product_page_url <> '' AND {IS_PRICED} GROUP BY product_page_url, ingestion_date, price_gbp
 QUALIFY likely_price_gbp / yardstick_gbp BETWEEN 0.5 AND 2
@@ -92,3 +92,22 @@ spells AS (
 SELECT s.product_page_url, first_day, last_day, days_observed, d.ingestion_date AS back_on
 FROM spells s LEFT JOIN daily d ON d.product_page_url = s.product_page_url AND d.n = last_n + 1
 """
+
+SHOP_CHURN = """
+WITH days AS (
+    SELECT ingestion_date AS today, lag(ingestion_date) OVER (ORDER BY ingestion_date) AS before
+    FROM (SELECT DISTINCT ingestion_date FROM bronze_web)),
+products AS (
+    SELECT regexp_replace(min(source_page) FILTER (source_page LIKE '%/%'), '[^/]*$', '') AS shop,
+           list(ingestion_date) AS seen, min(ingestion_date) AS born, max(ingestion_date) AS died
+    FROM bronze_web WHERE product_page_url <> '' GROUP BY product_page_url),
+states AS (
+    SELECT *, list_contains(seen, today) AS here, list_contains(seen, before) IS TRUE AS was
+    FROM products JOIN days ON today >= born)
+SELECT shop, today AS ingestion_date, before AS previous_date,
+       count(*) FILTER (here) AS product_count, count(*) FILTER (here AND NOT was) AS appeared,
+       count(*) FILTER (today = born) AS brand_new, count(*) FILTER (was AND NOT here) AS vanished,
+       count(*) FILTER (before = died) AS gone,
+       count(*) FILTER (NOT here AND today < died) AS missed
+FROM states GROUP BY ALL
+"""
