@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.errors import fail_on_faults
-from shelfline.functions.text import null_if_empty
 from shelfline.schemas import DAY, EXPORT_HEADERS
-from shelfline.sources.csv_files import QUOTED_FIELD
+from shelfline.sources.csv_files import LONG_RECORD, QUOTED_FIELD, named_columns
 from shelfline.sources.tables import store
+from shelfline.workspace import materialize_measured
 
 ARCHIVE_HEADERS = {**EXPORT_HEADERS, "Shelf-Mark": "shelf_mark"}
 
@@ -55,7 +55,7 @@ def faulty_records(records: DataFrame) -> DataFrame:
         expected.alias("expected_fields"),
         found.alias("found_fields"),
         F.when(found < expected, "too_few").otherwise("too_many").alias("problem"),
-        _field_under("ISBN").alias("isbn"),
+        *named_columns({"ISBN": "isbn"}),
         "fields",
     )
 
@@ -76,11 +76,22 @@ def union_by_header(
     Absent headers, missing trailing fields and empty fields are null. A record with too many
     fields cannot be trusted, so it goes to the ``quarantine`` table instead.
     """
-    records = data_records(deliveries)
-    too_many = F.size("fields") > F.size("header")
-    store(faulty_records(records.where(too_many)), quarantine)
-    values = [_field_under(header).alias(name) for header, name in columns.items()]
-    return records.where(~too_many).select("file_name", *values, DAY)
+    return sound_rows(data_records(deliveries), named_columns(columns), quarantine)
+
+
+def sound_rows(records: DataFrame, values: Sequence[Column], quarantine: str | None) -> DataFrame:
+    """The ``values`` of dated records. Those with too many fields go to ``quarantine`` instead.
+
+    Both kinds are stored together first, so that every record is parsed once.
+    """
+    if LONG_RECORD in records.columns:
+        too_long, described = F.isnotnull(LONG_RECORD), lambda faults: faults
+    else:
+        too_long, described = F.size("fields") > F.size("header"), faulty_records
+    fault = F.when(too_long, F.struct("*")).alias("_fault")
+    parsed = materialize_measured(records.select("file_name", *values, DAY, fault))
+    store(described(parsed.where(F.isnotnull("_fault")).select("_fault.*")), quarantine)
+    return parsed.where(F.isnull("_fault")).drop("_fault")
 
 
 def check_headers(
@@ -115,7 +126,3 @@ def _fields(record: Column) -> Column:
 
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     return F.transform(raw, unquote)
-
-
-def _field_under(header: str) -> Column:
-    return null_if_empty(F.get("fields", F.array_position("header", header).cast("int") - 1))

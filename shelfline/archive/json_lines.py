@@ -7,7 +7,6 @@ Everything after that is Spark expressions.
 """
 
 import json
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,9 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import MapType, StructField, StructType
 
 from shelfline.functions.numbers import truncated_integer
-from shelfline.functions.text import is_filled
+from shelfline.functions.text import is_filled, storable
 from shelfline.operators.conform import placeholder_for
-from shelfline.operators.skew import salted_join
+from shelfline.operators.skew import lookup_join
 from shelfline.schemas import COUNT_COLUMNS, DATE, DOUBLE, LONG, PRODUCT, TEXT, schema_of
 from shelfline.sources.tables import store
 from shelfline.workspace import materialize
@@ -36,7 +35,6 @@ ACCEPTED_KINDS = {
 CALENDAR_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 KINDS_WITHOUT_TEXT = {bool: "boolean", type(None): "null", list: "array", dict: "object"}
-LONE_SURROGATE = re.compile(f"[{chr(0xD800)}-{chr(0xDFFF)}]")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def conform_lines(
-    lines: DataFrame, quarantine: str | None, schema: StructType = PRODUCT
+    lines: DataFrame, quarantine: str | None, schema: StructType = PRODUCT, per_file: bool = True
 ) -> DataFrame:
     """Each object's ``line_id`` and ``file_name``, followed by the columns of ``schema``.
 
@@ -76,6 +74,7 @@ def conform_lines(
 
     A key that a whole file lacks gets its type's placeholder, since that file's scraper did not
     know the field. A key that only some lines lack is null, as is a value of the wrong kind.
+    Unless ``per_file`` is set, all files count as one.
     """
     key_bits = sum(
         F.map_contains_key("members", name).cast("long") * 2**place
@@ -89,15 +88,17 @@ def conform_lines(
     unparsed = typed.where(is_filled("line_text"))
     store(unparsed.select("line_id", "file_name", "line_text"), quarantine)
 
-    objects = typed.where(F.isnotnull("key_bits"))
-    file_keys = objects.groupBy("file_name").agg(F.bit_or("key_bits").alias("file_bits"))
+    scope = F.col("file_name") if per_file else F.lit("")
+    objects = typed.where(F.isnotnull("key_bits")).withColumn("scope", scope)
+    file_keys = objects.groupBy("scope").agg(F.bit_or("key_bits").alias("file_bits"))
     columns = [
         F.when(F.bit_get("file_bits", F.lit(place)) == 1, F.col(column.name))
         .otherwise(placeholder_for(column.dataType))
         .alias(column.name)
         for place, column in enumerate(schema)
     ]
-    return salted_join(objects, file_keys, ["file_name"]).select("line_id", "file_name", *columns)
+    known = lookup_join(objects, materialize(file_keys), ["scope"])
+    return known.select("line_id", "file_name", *columns)
 
 
 def coerced_counts(lines: DataFrame) -> DataFrame:
@@ -155,19 +156,14 @@ def _members(decoder: json.JSONDecoder, line: str | None) -> list[tuple] | None:
         return None
     if not isinstance(value, dict):
         return None
-    return list({_storable(key): _kind_and_text(item) for key, item in value.items()}.items())
+    return list({storable(key): _kind_and_text(item) for key, item in value.items()}.items())
 
 
 def _kind_and_text(value: object) -> tuple[str, str | None]:
     if isinstance(value, str):
-        return "string", _storable(value)
+        return "string", storable(value)
     return value if isinstance(value, tuple) else (KINDS_WITHOUT_TEXT[type(value)], None)
 
 
-def _storable(text: str) -> str:
-    """JSON can spell half of a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
-
-
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")

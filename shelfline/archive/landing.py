@@ -1,53 +1,81 @@
 """Turning old flat files into dated bronze snapshots, so that the transform stage covers them.
 
-Each day that the files have rows for is replaced in bronze; other days stay. What cannot be
-read or dated is kept under ``bronze/set_aside``.
+A day that bronze already holds is refused, unless ``replace`` asks for it to be replaced. Other
+days stay. What cannot be read or dated is kept under ``bronze/set_aside``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.archive.deliveries import union_by_header
+from shelfline.archive.deliveries import data_records, sound_rows
 from shelfline.archive.json_lines import conform_lines
+from shelfline.errors import FaultyInputError
 from shelfline.schemas import DAY
-from shelfline.sources import files
-from shelfline.sources.snapshots import ALL_SOURCES, BOOKS_CSV, BOOKS_SQL, BOOKS_WEB, Snapshots
+from shelfline.sources import csv_files, files
+from shelfline.sources.snapshots import (
+    ALL_SOURCES,
+    BOOKS_CSV,
+    BOOKS_SQL,
+    BOOKS_WEB,
+    SET_ASIDE,
+    Snapshots,
+    keep_extra_columns,
+)
 from shelfline.sources.tables import by_folder, write_parquet
 
-SET_ASIDE = "set_aside"
 
-
-def land_flat_files(spark: SparkSession, root: str, bronze: str) -> None:
+def land_flat_files(spark: SparkSession, root: str, bronze: str, replace: bool = False) -> None:
     """Land a folder per source of files such as ``books_csv/books_2026-05-01.csv``."""
     if files.qualified(spark, root) == files.qualified(spark, bronze):
         raise ValueError(f"Flat files and dated snapshots cannot share {root}")
     files.require(spark, *(source.folder(root) for source in ALL_SOURCES))
+    landings = []
     for source in (BOOKS_CSV, BOOKS_SQL):
-        whole_files = spark.read.text(source.folder(root), wholetext=True)
-        deliveries = whole_files.selectExpr("_metadata.file_name", "value AS content")
-        land_deliveries(deliveries.withColumn(DAY, _day_of_file()), source, bronze)
+        layouts = csv_files.delivered_layouts(spark, source.folder(root))
+        records = csv_files.delivered_records(spark, layouts).withColumn(DAY, _day_of_file())
+        landings.append((source, _rows_of_records(records, source, bronze)))
     lines = spark.read.text(BOOKS_WEB.folder(root)).selectExpr(
         "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line_text"
     )
-    land_lines(lines, bronze)
+    _land([*landings, (BOOKS_WEB, _rows_of_lines(lines, bronze))], bronze, replace)
 
 
-def land_deliveries(deliveries: DataFrame, source: Snapshots, bronze: str) -> None:
+def land_deliveries(
+    deliveries: DataFrame, source: Snapshots, bronze: str, replace: bool = False
+) -> None:
     """Land dated CSV deliveries as snapshots of ``source``, matching columns by header name."""
-    columns = source.headers or {name: name for name in source.schema.names if name != DAY}
-    rows = union_by_header(deliveries, f"{bronze}/{SET_ASIDE}/{source.name}", columns)
-    _land_dated(rows, source, bronze)
+    _land([(source, _rows_of_records(data_records(deliveries), source, bronze))], bronze, replace)
 
 
-def land_lines(lines: DataFrame, bronze: str) -> None:
+def land_lines(lines: DataFrame, bronze: str, replace: bool = False) -> None:
     """Land product lines under the day in their file's name, or failing that under their own."""
+    _land([(BOOKS_WEB, _rows_of_lines(lines, bronze))], bronze, replace)
+
+
+def _rows_of_records(records: DataFrame, source: Snapshots, bronze: str) -> DataFrame:
+    columns = source.headers or {name: name for name in source.schema.names if name != DAY}
+    values = [*csv_files.named_columns(columns), *csv_files.extra_columns([*columns, DAY])]
+    return sound_rows(records, values, f"{bronze}/{SET_ASIDE}/{source.name}")
+
+
+def _rows_of_lines(lines: DataFrame, bronze: str) -> DataFrame:
     products = conform_lines(lines, f"{bronze}/{SET_ASIDE}/{BOOKS_WEB.name}")
-    _land_dated(products.withColumn(DAY, F.coalesce(_day_of_file(), DAY)), BOOKS_WEB, bronze)
+    return products.withColumn(DAY, F.coalesce(_day_of_file(), DAY))
 
 
-def _land_dated(rows: DataFrame, source: Snapshots, bronze: str) -> None:
-    write_parquet(rows.where(F.isnull(DAY)), f"{bronze}/{SET_ASIDE}/{source.name}_undated")
-    source.write_days(by_folder(rows.where(F.isnotnull(DAY)), DAY), bronze)
+def _land(landings: list[tuple[Snapshots, DataFrame]], bronze: str, replace: bool) -> None:
+    """Write no snapshot until all are known to be welcome."""
+    for source, rows in () if replace else landings:
+        stored = source.days(rows.sparkSession, bronze)
+        if stored and (clashes := stored & set(rows.agg(F.collect_set(DAY)).first()[0])):
+            days = ", ".join(map(str, sorted(clashes)))
+            raise FaultyInputError(f"{source.folder(bronze)} already holds {days}")
+    for source, rows in landings:
+        write_parquet(rows.where(F.isnull(DAY)), f"{bronze}/{SET_ASIDE}/{source.name}_undated")
+        dated = by_folder(rows.where(F.isnotnull(DAY)), DAY)
+        source.write_days(dated, bronze)
+        if source is BOOKS_CSV:
+            keep_extra_columns(dated, bronze)
 
 
 def _day_of_file() -> Column:

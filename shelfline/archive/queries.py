@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.archive import deliveries, json_lines, landing
 from shelfline.session import run_together
-from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_WEB, rows_per_day
+from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_WEB, read_all_columns, rows_per_day
 from shelfline.sources.tables import load_table
 from shelfline.workspace import scratch_path
 
@@ -58,6 +58,13 @@ def archive_landing(spark: SparkSession, data_dir: str, bronze: str | None = Non
     return rows_per_day({own.name: own.read(spark, bronze) for own in (BOOKS_CSV, BOOKS_WEB)})
 
 
+def land_all_columns(spark: SparkSession, data_dir: str, bronze: str | None = None) -> DataFrame:
+    """Land the CSV deliveries with every column that they carry, and read them back."""
+    bronze = bronze or scratch_path(spark, "bronze")
+    landing.land_deliveries(_deliveries(spark, data_dir), BOOKS_CSV, bronze)
+    return read_all_columns(spark, bronze)
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "archive_csv_files")
 

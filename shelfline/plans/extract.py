@@ -3,7 +3,6 @@
 Running a date again replaces that day's snapshots and leaves all other days alone.
 """
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,20 +12,18 @@ from pyspark.sql import functions as F
 from shelfline import schemas
 from shelfline.books.publishers import join_publishers
 from shelfline.errors import FaultyInputError, fail_on_faults
-from shelfline.operators.conform import conform, stack
+from shelfline.operators.conform import stack
 from shelfline.products.current import URL
+from shelfline.schemas import DAY
 from shelfline.session import run_together
-from shelfline.sources import files
-from shelfline.sources.csv_files import read_delivered_csv
+from shelfline.sources import csv_files, files
 from shelfline.sources.database import Database
-from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_SQL, BOOKS_WEB
+from shelfline.sources.snapshots import BOOKS_ALL_COLUMNS, BOOKS_CSV, BOOKS_SQL, BOOKS_WEB
 from shelfline.sources.tables import write_parquet
 from shelfline.web.fetch import PageSource
 from shelfline.web.scrape import scrape
 from shelfline.workspace import materialize_measured
 
-log = logging.getLogger(__name__)
-
 BOOKS_METADATA_TABLE = "books_metadata"
 PUBLISHER_METADATA_TABLE = "publisher_metadata"
 SCRAPE_FAULTS = "scrape_faults"
@@ -61,26 +58,28 @@ def extract(spark: SparkSession, sources: Sources, bronze: str, run_date: date)
 
 def read_export(spark: SparkSession, export: str, multi_line: bool = True) -> DataFrame:
     """The export's eight columns as strings, found by header name; absent ones are null."""
-    delivered = read_delivered_csv(spark, export, multi_line)
-    if "ISBN" not in delivered.columns:
-        raise FaultyInputError(f"{export} is not a catalog export: {delivered.columns} lacks ISBN")
-    unknown = [header for header in delivered.columns if header not in schemas.EXPORT_HEADERS]
-    if unknown:
-        log.warning("Ignoring the undeclared columns %s of %s", unknown, export)
-    named = delivered.withColumnsRenamed(schemas.EXPORT_HEADERS)
-    absent = [name for name in schemas.EXPORT.names if name not in named.columns]
-    return conform(named, schemas.EXPORT, **dict.fromkeys(absent))
+    records, _ = _export_records(spark, export, multi_line)
+    return records.select(csv_files.named_columns(schemas.EXPORT_HEADERS))
 
 
 def extract_export(
     spark: SparkSession, export: str, bronze: str, run_date: date, multi_line: bool = True
 ) -> None:
-    """Land the CSV export with its values unaltered."""
-    rows = read_export(spark, export, multi_line)
+    """Land the CSV export with its values unaltered.
+
+    An export with undeclared columns is also kept, with all of them, in ``books_all_columns``.
+    """
+    records, headers = _export_records(spark, export, multi_line)
+    declared = csv_files.named_columns(schemas.EXPORT_HEADERS)
+    rows = records.select(declared)
     if files.exists(spark, BOOKS_CSV.day_folder(bronze, run_date)):
         # Read it through once, so that a damaged export cannot cost the day its snapshot.
         rows.write.format("noop").mode("append").save()
     BOOKS_CSV.write_day(rows, bronze, run_date)
+    known = {*schemas.EXPORT_HEADERS, DAY}
+    if headers - known or run_date in BOOKS_ALL_COLUMNS.days(spark, bronze):
+        whole = records.select(*declared, *csv_files.extra_columns(known))
+        BOOKS_ALL_COLUMNS.write_day(whole, bronze, run_date)
 
 
 def extract_database(spark: SparkSession, database: Database, bronze: str, run_date: date) -> None:
@@ -103,7 +102,7 @@ def extract_web(
     With ``strict``, a fault fails the run before the snapshot is touched.
     """
     scraped = scrape(sites, web)
-    write_parquet(scraped.faults, f"{bronze}/{SCRAPE_FAULTS}/{schemas.DAY}={run_date.isoformat()}")
+    write_parquet(scraped.faults, f"{bronze}/{SCRAPE_FAULTS}/{DAY}={run_date.isoformat()}")
     if strict:
         fail_on_faults(scraped.faults, "Pages or cards could not be scraped")
     BOOKS_WEB.write_day(scraped.products, bronze, run_date)
@@ -112,17 +111,27 @@ def extract_web(
 def landed_keys(spark: SparkSession, bronze: str, run_date: date) -> DataFrame:
     """How many rows each source's snapshot of ``run_date`` holds per ISBN or product address."""
     keys = {
-        source.name: source.read(spark, bronze).select(F.col(key).alias("record_key"), schemas.DAY)
+        source.name: source.read(spark, bronze).select(F.col(key).alias("record_key"), DAY)
         for source, key in ((BOOKS_CSV, "isbn"), (BOOKS_SQL, "isbn"), (BOOKS_WEB, URL))
     }
     return (
         stack(keys, "source")
-        .where(F.col(schemas.DAY) == run_date)
+        .where(F.col(DAY) == run_date)
         .groupBy("source", "record_key")
-        .agg(F.count("*").alias("row_count"), F.lit(run_date).alias(schemas.DAY))
+        .agg(F.count("*").alias("row_count"), F.lit(run_date).alias(DAY))
     )
 
 
+def _export_records(spark: SparkSession, export: str, multi_line: bool) -> tuple[DataFrame, set]:
+    """The export's records, and all header names that its files have."""
+    layouts = csv_files.delivered_layouts(spark, export)
+    for header, _ in layouts:
+        if "ISBN" not in header:
+            raise FaultyInputError(f"{export} is not a catalog export: {header} lacks ISBN")
+    records = csv_files.refuse_long_records(csv_files.delivered_records(spark, layouts, multi_line))
+    return records, {name for layout in layouts for name in layout.header}
+
+
 def _copy_table(
     spark: SparkSession, database: Database, table: str, columns: list[str]
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The declared layout of every dataset. Nothing in the library infers a type."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -58,6 +59,8 @@ AMOUNT_COLUMNS = ["price_gbp", "price_excl_tax_gbp", "price_incl_tax_gbp", "tax_
 COUNT_COLUMNS = ["availability_count", "num_reviews"]
 
 EXPORT = text_schema(*EXPORT_HEADERS.values())
+EXTRAS = schema_of(extra_headers=ArrayType(TEXT), extra_values=ArrayType(TEXT))
+FULL_EXPORT = StructType([*EXPORT, *EXTRAS])
 BOOKS_METADATA = text_schema("isbn", "publisher")
 PUBLISHER_METADATA = text_schema("publisher", "publisher_country", "language")
 LOOKUP = text_schema("isbn", "publisher", "publisher_country", "language")

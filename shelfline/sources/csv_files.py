@@ -1,12 +1,19 @@
 """RFC 4180 CSV that keeps text as it is: quotes, backslashes, line breaks and outer spaces."""
 
+import csv
 import uuid
+from collections import defaultdict
+from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfline.functions.text import null_if_empty
 from shelfline.schemas import text_schema
 from shelfline.sources import files
 
@@ -30,6 +37,15 @@ WRITE_OPTIONS = {
 
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 RAW_RECORD = "_raw_record"
+LONG_RECORD = "long_record"
+HEADERS_READ_AT_ONCE = 32
+
+
+class Layout(NamedTuple):
+    """A file's header names, and its line ending unless compression hides it."""
+
+    header: tuple[str, ...]
+    ending: str | None
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -49,37 +65,91 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_delivered_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read someone else's CSV file, or a folder of files with one header, as strings.
-
-    Empty fields are null and short records are padded with nulls. A record with more fields
-    than the header fails the job, since its values may have slipped into the wrong columns.
+    """Read someone else's CSV file, or a folder of them, as strings under their header names.
 
-    If no value holds a line break, ``multi_line=False`` lets many tasks share one large file.
+    Empty and absent fields are null, and a record with too many fields fails the job.
     """
+    layouts = delivered_layouts(spark, path)
+    records = refuse_long_records(delivered_records(spark, layouts, multi_line))
+    return records.select(named_columns({name: name for own in layouts for name in own.header}))
+
+
+def delivered_layouts(spark: SparkSession, path: str) -> dict[Layout, list[str]]:
+    """The file at ``path``, or those in the folder, by layout. Empty files have none."""
     files.require(spark, path)
-    options = {**DIALECT, "multiLine": multi_line, "columnPruning": False}
-    layout = spark.read.options(**options).csv(path)
-    if not layout.columns:
+    paths = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(HEADERS_READ_AT_ONCE) as pool:
+        for file, layout in zip(paths, pool.map(partial(_layout, spark), paths)):
+            if layout.header:
+                layouts[layout].append(file)
+    if not layouts:
         raise ValueError(f"No CSV header found in {path}")
-    if multi_line and (ending := _line_ending(spark, unquote(min(layout.inputFiles())))):
-        options["lineSep"] = ending
-
-    reader = spark.read.schema(text_schema(*layout.columns, RAW_RECORD))
-    rows = reader.options(**options, columnNameOfCorruptRecord=RAW_RECORD).csv(path)
-    # Spark fills the raw record only where the number of fields is off, in either direction.
-    unquoted = F.regexp_replace(RAW_RECORD, rf"(?<![^,\r\n]){QUOTED_FIELD}", "")
-    too_long = F.regexp_count(unquoted, F.lit(",")) >= len(layout.columns)
-    complaint = F.concat(F.lit(f"A record in {path} has too many fields: "), RAW_RECORD)
-    return rows.where(F.when(too_long, F.raise_error(complaint)).otherwise(True)).drop(RAW_RECORD)
+    return layouts
 
 
-def _line_ending(spark: SparkSession, file: str) -> str | None:
-    """The ending of the header line, or None if it cannot be seen, as in a compressed file.
+def delivered_records(
+    spark: SparkSession, layouts: Mapping[Layout, list[str]], multi_line: bool = True
+) -> DataFrame:
+    """Each record's ``file_name``, its file's ``header`` and its ``fields``, null where empty.
 
-    Left to find the ending itself, Spark also rewrites the line breaks inside quoted values.
+    The files of a layout are one scan of Spark's CSV reader. A record with more fields than its
+    header also has its text in ``long_record``. If no value holds a line break,
+    ``multi_line=False`` lets many tasks share one large file.
     """
-    header, line_feed, _ = files.read_start(spark, file).partition(b"\n")
-    names = header.removesuffix(b"\r")
-    if not line_feed or any(byte < 0x20 for byte in names):
-        return None
-    return "\n" if names == header else "\r\n"
+    scans = (_scan(spark, layout, paths, multi_line) for layout, paths in layouts.items())
+    return reduce(lambda a, b: a.union(b), scans)
+
+
+def refuse_long_records(records: DataFrame) -> DataFrame:
+    """Fail the job on a record with too many fields, whose values may have slipped."""
+    complaint = F.format_string("%s has a record of too many fields: %s", "file_name", LONG_RECORD)
+    return records.where(F.when(F.isnull(LONG_RECORD), True).otherwise(F.raise_error(complaint)))
+
+
+def named_columns(columns: Mapping[str, str]) -> list[Column]:
+    """From ``header`` and ``fields``, the field under each header name, as the mapped column."""
+    places = {name: F.array_position("header", header) - 1 for header, name in columns.items()}
+    return [null_if_empty(F.get("fields", at.cast("int"))).alias(n) for n, at in places.items()]
+
+
+def extra_columns(known: Collection[str]) -> list[Column]:
+    """``extra_headers`` in order and their ``extra_values``: the filled fields of other headers."""
+    pairs = F.arrays_zip("header", "fields")
+    extra = F.filter(pairs, lambda pair: ~pair["header"].isin(*known) & (pair["fields"] != ""))
+    ordered = F.sort_array(extra)
+    return [ordered["header"].alias("extra_headers"), ordered["fields"].alias("extra_values")]
+
+
+def _layout(spark: SparkSession, file: str) -> Layout:
+    """Left to find the ending itself, Spark also rewrites the line breaks inside quoted values."""
+    start = files.read_start(spark, file).decode("utf-8-sig", "replace").lstrip("\r\n")
+    line, line_feed, _ = start.partition("\n")
+    names = line.removesuffix("\r")
+    if line_feed and names.count('"') % 2 == 0 and min(names, default="") >= " ":
+        return Layout(tuple(next(csv.reader([names]))), "\n" if names == line else "\r\n")
+    return Layout(tuple(spark.read.options(**DIALECT).csv(_literal(file)).columns), None)
+
+
+def _literal(file: str) -> str:
+    """A path that Spark will not take for a pattern."""
+    return "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in file)
+
+
+def _scan(spark: SparkSession, layout: Layout, paths: list[str], multi_line: bool) -> DataFrame:
+    header, ending = layout
+    options = {**DIALECT, "multiLine": multi_line, "columnPruning": False, "enforceSchema": True}
+    if multi_line and ending:
+        options["lineSep"] = ending
+    fields = [f"field_{place}" for place in range(len(header))]
+    reader = spark.read.schema(text_schema(*fields, RAW_RECORD))
+    reader = reader.options(**options, columnNameOfCorruptRecord=RAW_RECORD)
+    # Spark fills the raw record only where the number of fields is off, in either direction.
+    unquoted = F.regexp_replace(RAW_RECORD, rf"(?<![^,\r\n]){QUOTED_FIELD}", "")
+    too_long = F.regexp_count(unquoted, F.lit(",")) >= len(header)
+    return reader.csv([*map(_literal, paths)]).select(
+        "_metadata.file_name",
+        F.lit(list(header)).alias("header"),
+        F.array(*fields).alias("fields"),
+        F.when(too_long, F.col(RAW_RECORD)).alias(LONG_RECORD),
+    )

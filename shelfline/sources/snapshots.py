@@ -1,19 +1,24 @@
 """The bronze area: one folder per source, holding one raw snapshot per day."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfline import schemas
 from shelfline.operators.conform import stack
 from shelfline.schemas import DAY
 from shelfline.sources import csv_files, files
+from shelfline.sources.replacing import finish_replacement, replace
 
-READ_OPTIONS = {"csv": csv_files.READ_OPTIONS, "json": {}}
-WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "json": {"ignoreNullFields": False}}
+READ_OPTIONS = {"csv": csv_files.READ_OPTIONS, "json": {}, "parquet": {}}
+WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "json": {"ignoreNullFields": False}, "parquet": {}}
+
+# The folder of bronze that keeps what could not be read.
+SET_ASIDE = "set_aside"
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,11 @@ class Snapshots:
         """Where the snapshot of ``day`` lies."""
         return f"{self.folder(bronze)}/{DAY}={day.isoformat()}"
 
+    def days(self, spark: SparkSession, bronze: str) -> set[date]:
+        """The days that have a snapshot, even an empty one."""
+        folders = (name.partition("=") for name in files.names(spark, self.folder(bronze)))
+        return {date.fromisoformat(value) for column, _, value in folders if column == DAY}
+
     def write_day(self, rows: DataFrame, bronze: str, day: date) -> None:
         """Make ``rows`` the snapshot of ``day``, even if there are none. Other days stay."""
         undated = rows.selectExpr(*(name for name in self.schema.names if name != DAY))
@@ -47,9 +57,16 @@ class Snapshots:
         writer = self._writer(rows.selectExpr(*self.schema.names)).partitionBy(DAY)
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder(bronze))
 
+    def rewrite_days(self, rows: DataFrame, bronze: str, days: Iterable[date]) -> None:
+        """Make dated ``rows``, which may be read from these snapshots, all that ``days`` hold."""
+        writer = self._writer(rows.selectExpr(*self.schema.names)).partitionBy(DAY)
+        folders = [f"{DAY}={day.isoformat()}" for day in days]
+        replace(rows.sparkSession, self.folder(bronze), writer.save, folders)
+
     def read(self, spark: SparkSession, bronze: str) -> DataFrame:
         """All snapshots. A damaged record, or a CSV file with another header, fails the job."""
         files.require(spark, self.folder(bronze))
+        finish_replacement(spark, self.folder(bronze))
         return self._load(spark.read, bronze)
 
     def read_stream(
@@ -83,6 +100,26 @@ BOOKS_SQL = Snapshots("books_sql", "csv", schemas.dated(schemas.LOOKUP))
 BOOKS_WEB = Snapshots("books_web", "json", schemas.PRODUCT)
 ALL_SOURCES = (BOOKS_CSV, BOOKS_SQL, BOOKS_WEB)
 
+# The days of the export that had columns beyond the declared ones, once more with all of them.
+BOOKS_ALL_COLUMNS = Snapshots("books_all_columns", "parquet", schemas.dated(schemas.FULL_EXPORT))
+
+
+def keep_extra_columns(rows: DataFrame, bronze: str) -> None:
+    """Store the days of dated export rows that have extra values, or had some when last landed."""
+    days = rows.groupBy(DAY).agg(F.max(F.size("extra_headers"))).collect()
+    stored = BOOKS_ALL_COLUMNS.days(rows.sparkSession, bronze)
+    if wide := [day for day, extras in days if extras or day in stored]:
+        BOOKS_ALL_COLUMNS.write_days(rows.where(F.col(DAY).isin(wide)), bronze)
+
+
+def read_all_columns(spark: SparkSession, bronze: str) -> DataFrame:
+    """The export's snapshots with their ``extra_headers`` and ``extra_values``."""
+    wide = BOOKS_ALL_COLUMNS.days(spark, bronze)
+    none = {column.name: F.array().cast(column.dataType) for column in schemas.EXTRAS}
+    plain = BOOKS_CSV.read(spark, bronze).where(~F.col(DAY).isin(wide)).withColumns(none)
+    plain = plain.select(BOOKS_ALL_COLUMNS.schema.names)
+    return plain.union(BOOKS_ALL_COLUMNS.read(spark, bronze)) if wide else plain
+
 
 def rows_per_day(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each named ``dataset`` on each day on which it has rows."""

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfline.archive import queries
 from shelfline.archive.deliveries import ARCHIVE_HEADERS, union_by_header
+from shelfline.archive.landing import land_deliveries
 from shelfline.books.queries import archive_backfill
 from shelfline.books.sql import BACKFILLED_BOOKS
 from shelfline.errors import FaultyInputError
@@ -26,6 +27,7 @@ from shelfline.schemas import (
     dated,
     text_schema,
 )
+from shelfline.sources.snapshots import BOOKS_CSV, read_all_columns
 from tests.brute_force import archived_books, delivered_records, within_64_bits
 from tests.support import assert_matches_sql, assert_rows, frame, may, table_rows
 
@@ -120,7 +122,9 @@ def test_backfill_lets_only_newer_archive_rows_win(spark, data_dir):
     assert_matches_sql(merged, data_dir, BACKFILLED_BOOKS, archived=archived)
 
 
-def test_lines_are_conformed_file_by_file(spark, data_dir, tmp_path):
+def conformed(members: dict, known_keys: set[str]) -> list:
+    """The product fields of an object, with placeholders for those not among ``known_keys``."""
+
     def typed(value, kind):
         if kind == DATE and isinstance(value, str) and re.fullmatch(r"\d{4}-\d\d-\d\d", value):
             try:
@@ -133,18 +137,19 @@ def test_lines_are_conformed_file_by_file(spark, data_dir, tmp_path):
             return within_64_bits(value)
         return value if kind == TEXT and isinstance(value, str) else None
 
+    defaults = {TEXT: "", DOUBLE: 0.0, LONG: 0, DATE: None}
+    return [
+        typed(members.get(c.name), c.dataType) if c.name in known_keys else defaults[c.dataType]
+        for c in PRODUCT
+    ]
+
+
+def test_lines_are_conformed_file_by_file(spark, data_dir, tmp_path):
     keys = defaultdict(set)
     for line, value in objects(data_dir):
         keys[line["file_name"]] |= value.keys()
-    defaults = {TEXT: "", DOUBLE: 0.0, LONG: 0, DATE: None}
     expected = [
-        [line["line_id"]]
-        + [
-            typed(value.get(c.name), c.dataType)
-            if c.name in keys[line["file_name"]]
-            else defaults[c.dataType]
-            for c in PRODUCT
-        ]
+        [line["line_id"], *conformed(value, keys[line["file_name"]])]
         for line, value in objects(data_dir)
     ]
     quarantine = str(tmp_path / "quarantine")
@@ -181,3 +186,29 @@ def test_field_types_are_reported(spark, data_dir):
         for (name, kind), seen in files.items()
     ]
     assert_rows(queries.json_schema_drift(spark, data_dir), expected)
+
+
+def test_deliveries_are_landed_with_every_column(spark, data_dir):
+    expected, known = [], {*EXPORT_HEADERS, "ingestion_date"}
+    for file, header, records in delivered_records(data_dir):
+        for fields in (dict(zip(header, r)) for r in records if len(r) <= len(header)):
+            extra = sorted(name for name, value in fields.items() if value and name not in known)
+            declared = [fields.get(name) or None for name in EXPORT_HEADERS]
+            expected.append((*declared, extra, [*map(fields.get, extra)], file["ingestion_date"]))
+    assert_rows(queries.land_all_columns(spark, data_dir), expected)
+
+
+def test_an_archive_replaces_a_stored_day_only_when_asked(spark, tmp_path):
+    def land(content: str, **options) -> None:
+        file = {"file_name": "a.csv", "ingestion_date": may(1), "content": content}
+        land_deliveries(frame(spark, CSV_DELIVERY, [file]), BOOKS_CSV, str(tmp_path), **options)
+
+    def stored():
+        return read_all_columns(spark, str(tmp_path)).select("isbn", "extra_values")
+
+    land("ISBN,isbn\n1,x\n2,\n")
+    with pytest.raises(FaultyInputError, match="already holds 2026-05-01"):
+        land("ISBN\n3\n")
+    assert_rows(stored(), [("1", ["x"]), ("2", [])])
+    land("ISBN\n3\n", replace=True)
+    assert_rows(stored(), [("3", [])])

@@ -5,14 +5,21 @@ import re
 import pytest
 
 from shelfline.archive import queries as archive
+from shelfline.archive.deliveries import data_records, faulty_records
 from shelfline.books import queries as books
 from shelfline.curated.tables import BOOKS_TABLE, WEB_TABLE, curate_folder
+from shelfline.operators.skew import BROADCAST_BYTES_SETTING
 from shelfline.products import queries as products
 from shelfline.reports import queries as reports
 from shelfline.session import changed_settings
+from shelfline.sources.tables import load_table
 from shelfline.web import queries as web
+from shelfline.web.fetch import stored_pages
+from shelfline.web.pages import LISTING_PARTS, PRODUCT_PARTS
+from shelfline.web.scrape import scrape
 from shelfline.workspace import materialize_measured
-from tests.support import may, physical_plan
+from tests.brute_force import Web
+from tests.support import assert_rows, may, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -71,10 +78,33 @@ def test_pages_are_filtered_at_the_scan_and_parsed_once(spark, odd_dir):
 
 
 def test_csv_deliveries_need_no_python_and_only_outsize_ones_are_shuffled(spark, odd_dir):
-    plan = physical_plan(archive.union_snapshots(spark, odd_dir))
+    deliveries = load_table(spark, odd_dir, "archive_csv_files")
+    plan = physical_plan(faulty_records(data_records(deliveries)))
     _, shuffled = plan.split("Exchange")
     assert not re.search("Python|Arrow", plan)
     assert shuffled.count("FileScan") == 1
     assert "concat(record#" in plan.removesuffix(shuffled)
     assert "concat(record#" not in shuffled
     assert re.search(r"octet_length\(content#\d+\) >", shuffled)
+
+
+def test_united_deliveries_are_not_parsed_again_after_their_faults_are_set_aside(spark, odd_dir):
+    assert "content" not in physical_plan(archive.union_snapshots(spark, odd_dir))
+
+
+def test_books_with_hot_publishers_are_not_shuffled(spark, odd_dir, hot_keys):
+    plan = physical_plan(books.publisher_left_join(spark, odd_dir))
+    assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"]
+
+
+def test_stored_html_is_never_shuffled_and_is_parsed_once(spark, odd_dir):
+    pages = load_table(spark, odd_dir, "web_pages")
+    serve, urls = stored_pages(pages), pages.select("url")
+    few = physical_plan(serve(urls, LISTING_PARTS))
+    assert re.findall(r"\w*Exchange", few) == ["BroadcastExchange"]
+    with changed_settings(spark, {BROADCAST_BYTES_SETTING: -1}):
+        listings, details = serve(urls, LISTING_PARTS), serve(urls, PRODUCT_PARTS)
+        assert "html" not in physical_plan(listings) + physical_plan(details)
+        assert sorted(listings.inputFiles()) == sorted(details.inputFiles())
+        scraped = scrape(load_table(spark, odd_dir, "catalog_sites"), serve)
+        assert_rows(scraped.products, Web(odd_dir).products())

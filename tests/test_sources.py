@@ -15,7 +15,7 @@ from shelfline.sources.database import JdbcDatabase, SqliteDatabase, open_databa
 from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_SQL, BOOKS_WEB
 from shelfline.sources.tables import load_table
 from shelfline.sources.updatable import UpdatableTable
-from tests.support import assert_rows, frame, may
+from tests.support import assert_rows, frame, may, physical_plan
 
 STOCK = schema_of(key=TEXT, count=LONG, day=DATE)
 
@@ -139,16 +139,36 @@ def test_an_upsert_leaves_untouched_partitions_alone(spark, tmp_path):
     assert sorted(tmp_path.glob("stock/day=2026-05-01/*")) == first_day
 
 
-def test_an_update_that_dies_while_replacing_loses_nothing(spark, tmp_path, monkeypatch):
-    table = UpdatableTable(spark, str(tmp_path / "stock"), STOCK)
-    table.write(stock(spark, ("a", 1, may(1))))
+@pytest.mark.parametrize("fixed_partitions", [False, True])
+@pytest.mark.parametrize("moves", [0, 1])
+def test_an_update_that_dies_while_replacing_loses_nothing(
+    spark, tmp_path, power_cut, fixed_partitions, moves
+):
+    table = UpdatableTable(spark, str(tmp_path / "stock"), STOCK, "day", fixed_partitions)
+    old, new = [("a", 1, may(1)), ("b", 1, may(2))], [("c", 2, may(1)), ("d", 2, may(2))]
+    table.write(stock(spark, *old))
+    with power_cut(after_moves=moves):
+        table.upsert(stock(spark, *new), ["key"])
+    table.upsert(stock(spark, *new), ["key"])
+    assert_rows(table.read(), old + new)
 
-    def die_after_clearing(self, rows, keep_other_partitions):
-        rows.limit(0).write.mode("overwrite").parquet(self.path)
-        raise OSError("power cut")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(UpdatableTable, "_replace", die_after_clearing)
-        table.upsert(stock(spark, ("b", 2, may(1))), ["key"])
-    table.upsert(stock(spark, ("b", 2, may(1))), ["key"])
-    assert_rows(table.read(), [("a", 1, may(1)), ("b", 2, may(1))])
+def test_a_folder_may_mix_line_endings_and_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'A,B\n1,"x\r\ny"\n')
+    (tmp_path / "b [2].csv").write_bytes(b'A,B\r\n2,"x\ny"\r\n')
+    (tmp_path / "c.csv").write_bytes(b"C,A\r\nz,3")
+    (tmp_path / "d.csv").write_bytes(b"")
+    expected = [("1", "x\r\ny", None), ("2", "x\ny", None), ("3", None, "z")]
+    assert_rows(read_delivered_csv(spark, str(tmp_path)), expected)
+
+
+def test_jdbc_key_ranges_reach_the_database_and_cover_every_key(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    options = {"pushDownPredicate": "true", "createTableColumnTypes": "isbn VARCHAR(20)"}
+    database = open_database("jdbc:derby:memory:ranges;create=true", connections=6, **options)
+    isbns = ["", " 1", "0", "333333", "5", "7", "9781", "9784", "9789", "X"]
+    database.replace(spark.createDataFrame(zip(isbns), "isbn string"), "books")
+    stored = database.read(spark, "books", ["isbn"])
+    assert stored.select(F.spark_partition_id()).distinct().count() == 6
+    assert "*GreaterThanOrEqual(isbn" in physical_plan(stored)
+    assert_rows(stored, zip(isbns))
