@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
 from shelfline.archive.landing import land_flat_files
-from shelfline.errors import FaultyInputError
+from shelfline.errors import FaultyInputError, fail_on_faults
 from shelfline.plans.daily import Lake, run_daily, run_first
 from shelfline.plans.extract import Sources, extract
 from shelfline.plans.progress import RunInProgressError, RunLog
-from shelfline.plans.publish import Store, publish
+from shelfline.plans.publish import Store, audit, publish
+from shelfline.plans.retention import DEFAULT_RETENTION_DAYS, expire
 from shelfline.plans.seed import seed_database
 from shelfline.plans.transform import transform
 from shelfline.session import build_session
-from shelfline.sources.database import open_database
+from shelfline.sources.database import JDBC_CONNECTIONS, open_database
 from shelfline.sources.http import LiveServers
 from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_SQL, BOOKS_WEB
 from shelfline.sources.tables import read_parquet, write_parquet
@@ -75,12 +76,12 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn flat files, one per source and day, into bronze snapshots."""
-    land_flat_files(spark, options.files, options.bronze)
+    land_flat_files(spark, options.files, options.bronze, options.replace)
 
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild both curated tables in silver from all of bronze."""
-    transform(spark, options.bronze, options.silver, options.run_date)
+    transform(spark, options.bronze, options.silver, options.run_date, options.fill_absent)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,6 +89,18 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish(spark, options.silver, Store(options.store, options.bucket, options.prefix))
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare the store with silver row by row, and fail if they differ."""
+    days = audit(spark, options.silver, Store(options.store, options.bucket, options.prefix))
+    differing = days.where("missing_rows + stale_rows + doubled_rows > 0")
+    fail_on_faults(differing, "Dates of the store differ from silver")
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove old book and database rows from bronze that later ones supersede."""
+    expire(spark, options.bronze, options.run_date, options.keep_days)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract, transform and publish, resuming a run of that date that stopped midway."""
     store = Store(options.store, options.bucket, options.prefix)
@@ -137,7 +150,7 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
         web = stored_pages(read_parquet(spark, options.pages, schemas.WEB_PAGE))
     else:
         web = fetched_pages(LiveServers(options.connections))
-    database = open_database(options.database)
+    database = open_database(options.database, options.database_connections)
     return Sources(options.export, database, sites, web, options.strict, not options.single_line)
 
 
@@ -157,8 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_seed, _export_options)
     command(_extract, *source_options)
     command(_adopt, _files_option, _bronze_option)
-    command(_transform, _bronze_option, _silver_option, _date_option)
+    command(_transform, _bronze_option, _silver_option, _date_option, _absent_option)
+    command(_expire, _bronze_option, _date_option, _retention_option)
     command(_publish, _silver_option, _store_options)
+    command(_audit, _silver_option, _store_options)
     command(_run, *source_options, _silver_option, _store_options, _run_options)
     command(_stream, _stream_options)
     listing = (f"  {name:30}{query.__doc__}" for name, query in named_queries().items())
@@ -185,6 +200,17 @@ def _bronze_option(parser: argparse.ArgumentParser) -> None:
 
 def _files_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--files", required=True, help="holds books_csv, books_sql and books_web")
+    parser.add_argument("--replace", action="store_true", help="replace days that bronze holds")
+
+
+def _absent_option(parser: argparse.ArgumentParser) -> None:
+    summary = "give placeholders to product fields that no snapshot has"
+    parser.add_argument("--fill-absent", action="store_true", help=summary)
+
+
+def _retention_option(parser: argparse.ArgumentParser) -> None:
+    summary = "snapshots of so many days before the run date stay whole"
+    parser.add_argument("--keep-days", type=int, default=DEFAULT_RETENTION_DAYS, help=summary)
 
 
 def _silver_option(parser: argparse.ArgumentParser) -> None:
@@ -196,6 +222,7 @@ def _export_options(parser: argparse.ArgumentParser) -> None:
     add("--export", required=True, help="CSV file of books, or a folder of such files")
     add("--single-line", action="store_true", help="no value has a line break: split large files")
     add("--database", required=True, help="JDBC address, or path of a SQLite file")
+    add("--database-connections", type=int, default=JDBC_CONNECTIONS, help="key ranges over JDBC")
 
 
 def _web_options(parser: argparse.ArgumentParser) -> None:

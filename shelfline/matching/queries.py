@@ -1,10 +1,13 @@
 """The matching jobs as queries over a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.curated.tables import BOOKS_TABLE, curate_folder
 from shelfline.functions.text import person_key
-from shelfline.matching import identity, names, titles
-from shelfline.sources.tables import load_table
+from shelfline.matching import identity, names, offers, titles
+from shelfline.sources.tables import DEFAULT_RUN_DATE, load_table, store
 
 
 def publisher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +48,12 @@ def edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product with an item id that lasts across shops, addresses and item codes."""
     return identity.items(load_table(spark, data_dir, "bronze_web"))
+
+
+def unified_catalog(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, table: str | None = None
+) -> DataFrame:
+    """Write every curated book with the price, stock and description of its best shop offer."""
+    books = curate_folder(spark, data_dir, run_date)[BOOKS_TABLE]
+    scraped, export = (load_table(spark, data_dir, name) for name in ("bronze_web", "source_books"))
+    return store(offers.with_best_offers(books, scraped, export), table)

@@ -1,6 +1,8 @@
 """What the exact matching jobs return, stated in DuckDB's SQL."""
 
-from shelfline.products.sql import CURRENT_PRODUCTS
+from shelfline.curated.sql import CURATED_BOOKS
+from shelfline.matching.offers import OFFER_COLUMNS
+from shelfline.products.sql import CURRENT_PRODUCTS, IS_PRICED, LATEST_CATALOG
 from shelfline.quality.sql import VALIDATED_ISBNS
 
 
@@ -79,3 +81,17 @@ SELECT reach.url AS product_page_url, min(other) AS item_id, count(DISTINCT othe
        count(DISTINCT upc) AS upc_count, min(day) AS first_seen
 FROM reach JOIN seen ON seen.url = other GROUP BY reach.url
 """
+
+_OFFERED = ", ".join(f"if(o.isbn IS NULL, b.{name}, o.{name}) AS {name}" for name in OFFER_COLUMNS)
+
+BOOKS_WITH_BEST_OFFER = f"""
+SELECT b.* REPLACE ({_OFFERED}), coalesce(offers, 0) AS offer_count
+FROM ({CURATED_BOOKS}) b LEFT JOIN (
+    SELECT p.*, isbn, count(*) OVER (PARTITION BY isbn) AS offers
+    FROM ({LATEST_CATALOG}) p JOIN ({EXACT_TITLE_MATCHES}) USING (product_page_url)
+    WHERE still_listed AND outcome = 'matched'
+    QUALIFY row_number() OVER (
+        PARTITION BY isbn ORDER BY starts_with(availability, 'In stock') IS NOT TRUE,
+                                   if({IS_PRICED}, price_gbp, NULL), product_page_url) = 1
+) o ON b.isbn = o.isbn
+"""

@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import is_filled, match_key
 from shelfline.operators.similarity import similar_texts
 from shelfline.operators.skew import salted_join
-from shelfline.products.current import URL, current_products
+from shelfline.products.current import current_products
 from shelfline.workspace import materialize
 
 
 def exact_matches(scraped: DataFrame, export: DataFrame) -> DataFrame:
-    """Each product as ``matched``, ``ambiguous`` or ``unmatched`` by the ISBNs with its title.
+    """Each product as ``matched``, ``ambiguous`` or ``unmatched`` by the ISBNs with its title."""
+    return with_title_match(current_products(scraped, "title"), export)
+
+
+def with_title_match(products: DataFrame, export: DataFrame) -> DataFrame:
+    """Add how many ISBNs have a product's title, the ``outcome``, and the ``isbn`` if one has.
 
     Books are reduced to one row per title first, so a common title multiplies nothing.
     """
@@ -24,11 +29,10 @@ def exact_matches(scraped: DataFrame, export: DataFrame) -> DataFrame:
     )
     # A null key matches nothing, which is what an empty key should do.
     key = F.nullif(match_key("title"), F.lit(""))
-    products = materialize(current_products(scraped, "title").withColumn("key", key))
+    keyed = materialize(products.withColumn("key", key))
     candidates = F.zeroifnull("candidates")
-    return salted_join(products, titles, ["key"], "left").select(
-        URL,
-        "title",
+    return salted_join(keyed, titles, ["key"], "left").select(
+        *products.columns,
         candidates.alias("candidate_count"),
         F.when(candidates == 0, "unmatched")
         .when(candidates == 1, "matched")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.curated.tables import CURATED_TABLES, read_curated, write_curated
-from shelfline.schemas import DAY
+from shelfline.operators.conform import conform, stack
+from shelfline.schemas import AMOUNT_COLUMNS, CURATED, DAY
 from shelfline.session import run_together
 from shelfline.sources import files
 from shelfline.sources.snapshots import rows_per_day
@@ -46,7 +47,7 @@ def publish(spark: SparkSession, silver: str, store: Store) -> None:
     """Copy both curated tables to ``store`` on the executors, keeping their date folders.
 
     Each table's own folder is replaced, so rows of an earlier publication cannot linger.
-    Anything else under the prefix stays.
+    Anything else under the prefix stays, and so does a table whose new copy fails.
     """
     if files.qualified(spark, silver) == files.qualified(spark, store.root):
         raise ValueError(f"Cannot publish {silver} onto itself")
@@ -67,3 +68,36 @@ def published_partitions(spark: SparkSession, store: Store) -> DataFrame:
     day_folder = F.concat(F.lit(f"{DAY}="), F.col(DAY).cast("string"))
     folder = F.concat_ws("/", F.lit(store.folder), "table_name", day_folder)
     return counts.select("table_name", DAY, folder.alias("folder"), "row_count")
+
+
+def audit(spark: SparkSession, silver: str, store: Store) -> DataFrame:
+    """Compare ``store`` with ``silver`` row by row, per table and date, changing neither.
+
+    Rows are ``missing`` from the store, ``stale`` if silver no longer has them, or ``doubled``
+    if the store has them more often. Only a SHA-256 of each row is shuffled.
+    """
+
+    def digests(root: str) -> DataFrame:
+        tables = {
+            table: read_curated(spark, root, table)
+            if files.exists(spark, f"{root}/{table}")
+            else conform(spark.range(0), CURATED)
+            for table in CURATED_TABLES
+        }
+        # Adding zero turns -0.0 into 0.0, which it equals.
+        values = [F.col(n) + 0 if n in AMOUNT_COLUMNS else F.col(n) for n in CURATED.names]
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+        return stack(tables, "table_name").select("table_name", DAY, digest.alias("digest"))
+
+    files.require(spark, *(f"{silver}/{table}" for table in CURATED_TABLES))
+    sides = stack({"silver": digests(silver), "store": digests(store.root)}, "side")
+    rows = sides.groupBy("table_name", DAY, "digest").agg(
+        F.expr("count_if(side = 'silver') AS wanted"), F.expr("count_if(side = 'store') AS held")
+    )
+    return rows.groupBy("table_name", DAY).agg(
+        F.sum("wanted").alias("silver_rows"),
+        F.sum("held").alias("store_rows"),
+        F.expr("sum(greatest(wanted - held, 0)) AS missing_rows"),
+        F.expr("sum(if(wanted = 0, held, 0)) AS stale_rows"),
+        F.expr("sum(if(wanted > 0, greatest(held - wanted, 0), 0)) AS doubled_rows"),
+    )

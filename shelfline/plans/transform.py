@@ -2,8 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.archive.json_lines import conform_lines
 from shelfline.curated.tables import (
     BOOKS_TABLE,
     WEB_TABLE,
@@ -14,17 +16,19 @@ from shelfline.curated.tables import (
 from shelfline.schemas import DAY
 from shelfline.session import run_together
 from shelfline.sources import files
-from shelfline.sources.snapshots import ALL_SOURCES, BOOKS_CSV, BOOKS_SQL, BOOKS_WEB
+from shelfline.sources.snapshots import ALL_SOURCES, BOOKS_CSV, BOOKS_SQL, BOOKS_WEB, SET_ASIDE
 from shelfline.sources.tables import by_folder
 
 
-def transform(spark: SparkSession, bronze: str, silver: str, run_date: date) -> None:
+def transform(
+    spark: SparkSession, bronze: str, silver: str, run_date: date, fill_absent: bool = False
+) -> None:
     """Replace both curated tables. Nothing is written if a bronze folder is missing."""
     files.require(spark, *(source.folder(bronze) for source in ALL_SOURCES))
     run_together(
         spark,
         lambda: transform_books(spark, bronze, silver, run_date),
-        lambda: transform_web(spark, bronze, silver),
+        lambda: transform_web(spark, bronze, silver, fill_absent),
     )
 
 
@@ -34,6 +38,24 @@ def transform_books(spark: SparkSession, bronze: str, silver: str, run_date: dat
     write_curated(by_folder(books, DAY), silver, BOOKS_TABLE)
 
 
-def transform_web(spark: SparkSession, bronze: str, silver: str) -> None:
-    """Replace the curated web table. The snapshots are already filed by day, so nothing moves."""
-    write_curated(curate_products(BOOKS_WEB.read(spark, bronze)), silver, WEB_TABLE)
+def transform_web(spark: SparkSession, bronze: str, silver: str, fill_absent: bool = False) -> None:
+    """Replace the curated web table. The snapshots are already filed by day, so nothing moves.
+
+    ``fill_absent`` is for snapshots of other scrapers. A field that no line has then gets its
+    placeholder instead of null, and lines that are no JSON objects go to ``bronze/set_aside``.
+    """
+    products = _sparse_products(spark, bronze) if fill_absent else BOOKS_WEB.read(spark, bronze)
+    write_curated(curate_products(products), silver, WEB_TABLE)
+
+
+def _sparse_products(spark: SparkSession, bronze: str) -> DataFrame:
+    """Loosely typed product lines, dated by their folder if it has a date, or by themselves."""
+    text = spark.read.text(BOOKS_WEB.folder(bronze), lineSep="\n", recursiveFileLookup=True)
+    lines = text.selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "_metadata.file_path AS file_name",
+        "value AS line_text",
+    )
+    products = conform_lines(lines, f"{bronze}/{SET_ASIDE}/{WEB_TABLE}", per_file=False)
+    folder_day = F.regexp_extract("file_name", f"/{DAY}=([^/]*)/[^/]*$", 1).try_cast("date")
+    return products.withColumn(DAY, F.coalesce(folder_day, DAY))

@@ -33,6 +33,7 @@ STATEMENTS = {
     curated.curated_csv_export: curated_sql.CURATED_ROWS_FOR_CSV,
     web.catalog_urls: web_sql.LISTING_URLS,
     products.web_catalog_latest: products_sql.LATEST_CATALOG,
+    products.catalog_churn: products_sql.SHOP_CHURN,
     products.price_changes: products_sql.PRICE_MOVES,
     products.price_outliers: products_sql.LOST_SEPARATORS,
     products.cross_shop_offers: products_sql.COMPETING_OFFERS,
@@ -56,6 +57,7 @@ STATEMENTS = {
     matching.author_name_variants: matching_sql.AUTHOR_SPELLINGS,
     matching.publisher_from_isbn_prefix: matching_sql.SUGGESTED_PUBLISHERS,
     matching.web_book_match: matching_sql.EXACT_TITLE_MATCHES,
+    matching.unified_catalog: matching_sql.BOOKS_WITH_BEST_OFFER,
     matching.edition_clusters: matching_sql.WORKS,
     matching.product_identity: matching_sql.ITEMS,
 }

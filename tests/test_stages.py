@@ -21,11 +21,12 @@ from shelfline.plans import transform as transform_stage
 from shelfline.plans.daily import Lake, run_daily, stored_row_counts
 from shelfline.plans.extract import Sources, extract, extract_export, extract_web
 from shelfline.plans.progress import RunInProgressError, RunLog
-from shelfline.plans.publish import Store, publish, published_partitions
+from shelfline.plans.publish import Store, audit, publish, published_partitions
+from shelfline.plans.retention import expire
 from shelfline.plans.transform import transform
 from shelfline.schemas import EXPORT_HEADERS, PRODUCT
 from shelfline.sources.database import open_database
-from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_SQL, BOOKS_WEB
+from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_SQL, BOOKS_WEB, read_all_columns
 from shelfline.sources.tables import INPUT_TABLES, load_table
 from shelfline.web.fetch import stored_pages
 from tests.brute_force import Web
@@ -181,11 +182,87 @@ def test_publishing_again_drops_stale_days_and_spares_other_objects(spark, odd_d
     assert Path(lake.store.root, "notes.txt").exists()
 
 
-def test_a_half_written_silver_table_is_not_published(spark, lake):
+def test_a_failed_transform_leaves_the_previous_table(spark, lake):
     transform(spark, lake.bronze, lake.silver, TODAY)
+    before = rows_of(read_curated(spark, lake.silver, WEB_TABLE))
+    # A line that is deliberately cut off, made up for the test.
     Path(BOOKS_WEB.day_folder(lake.bronze, may(1)), "cut.json").write_text('{"title": "cut o')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         transform(spark, lake.bronze, lake.silver, TODAY)
+    assert_rows(read_curated(spark, lake.silver, WEB_TABLE), before)
+
+
+def test_a_failed_publication_leaves_the_previous_table(spark, lake):
+    transform(spark, lake.bronze, lake.silver, TODAY)
+    publish(spark, lake.silver, lake.store)
+    before = rows_of(read_curated(spark, lake.store.root, BOOKS_TABLE))
+    next(Path(lake.silver, BOOKS_TABLE).rglob("*.parquet")).write_text("made-up damage")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        publish(spark, lake.silver, lake.store)
+    assert_rows(read_curated(spark, lake.store.root, BOOKS_TABLE), before)
+
+
+def test_an_audit_counts_missing_stale_and_doubled_rows(spark, lake):
+    def totals() -> tuple:
+        found = audit(spark, lake.silver, lake.store).where(f"table_name = '{BOOKS_TABLE}'")
+        return tuple(found.groupBy().sum("missing_rows", "stale_rows", "doubled_rows").first())
+
+    transform(spark, lake.bronze, lake.silver, TODAY)
+    books = read_curated(spark, lake.silver, BOOKS_TABLE)
+    assert totals() == (books.count(), 0, 0)
+    publish(spark, lake.silver, lake.store)
+    command = ["audit", f"--silver={lake.silver}", f"--store={lake.store.address}"]
+    main(command, spark)
+    leftovers = books.limit(2).union(books.limit(3).replace("csv_sql", "older"))
+    writer = leftovers.write.mode("append").partitionBy("ingestion_date")
+    writer.parquet(f"{lake.store.root}/{BOOKS_TABLE}")
+    assert totals() == (0, 3, 2)
+    with pytest.raises(SystemExit, match="differ from silver"):
+        main(command, spark)
+
+
+def test_retention_keeps_each_books_newest_rows_even_if_it_stops_midway(spark, lake, power_cut):
+    before = [(own, own.read(spark, lake.bronze).collect()) for own in (BOOKS_CSV, BOOKS_SQL)]
+    first_kept = max(BOOKS_CSV.days(spark, lake.bronze))
+    recent = sorted(Path(BOOKS_CSV.day_folder(lake.bronze, first_kept)).iterdir())
+    with power_cut(after_moves=0):
+        expire(spark, lake.bronze, first_kept, days=0)
+    main(["expire", f"--bronze={lake.bronze}", f"--run-date={first_kept}", "--keep-days=0"], spark)
+    for source, rows in before:
+        newest = {row.isbn: row[-1] for row in sorted(rows, key=lambda row: row[-1])}
+        staying = [row for row in rows if row[-1] >= min(first_kept, newest[row.isbn])]
+        assert len(staying) < len(rows)
+        assert_rows(source.read(spark, lake.bronze), staying)
+    assert all(file.exists() for file in recent)
+
+
+def test_undeclared_export_columns_are_kept_until_a_rerun_lacks_them(spark, tmp_path):
+    def landed(content: str):
+        (tmp_path / "export.csv").write_text(content)
+        extract_export(spark, str(tmp_path / "export.csv"), str(tmp_path), TODAY)
+        return read_all_columns(spark, str(tmp_path)).select("isbn", "extra_headers", "extra_values")
+
+    wide = landed('isbn,ISBN,"Shelf, row",ingestion_date\nx,007, B2,2001-01-01\n,8\n')
+    assert_rows(wide, [("007", ["Shelf, row", "isbn"], [" B2", "x"]), ("8", [], [])])
+    assert_rows(landed("ISBN\n9\n"), [("9", [], [])])
+
+
+def test_fields_that_no_snapshot_has_get_placeholders_only_when_asked(spark, tmp_path):
+    bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
+    for day, line in {may(1): '{"title": "A"}', may(2): '{"title": "B", "upc": null}'}.items():
+        os.makedirs(BOOKS_WEB.day_folder(bronze, day))
+        Path(BOOKS_WEB.day_folder(bronze, day), "part.json").write_text(line)
+    for fill_absent, absent in {False: (None, None), True: ("", 0)}.items():
+        transform_stage.transform_web(spark, bronze, silver, fill_absent)
+        products = read_curated(spark, silver, WEB_TABLE)
+        found = products.select("title", "ingestion_date", "upc", "category", "num_reviews")
+        assert_rows(found, [("A", may(1), None, *absent), ("B", may(2), None, *absent)])
+
+
+def test_a_half_written_silver_table_is_not_published(spark, lake, power_cut):
+    transform(spark, lake.bronze, lake.silver, TODAY)
+    with power_cut(after_moves=1):
+        transform_stage.transform_web(spark, lake.bronze, lake.silver)
     with pytest.raises(FileNotFoundError, match=WEB_TABLE):
         publish(spark, lake.silver, lake.store)
     assert not os.path.exists(lake.store.address)
