@@ -99,8 +99,9 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learner: Ftrl = Ftrl()) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` mark in ``labels``.
 
-    Null ids, marks and texts teach nothing. A document marked both ways is toxic, and equal
-    texts count once. Without any example, every text scores 0.5.
+    Scores take both labels as equally likely beforehand, so they do not depend on how many of each
+    were sampled. Null ids, marks and texts teach nothing. A document marked both ways is toxic,
+    and equal texts count once. Without any example, every text scores 0.5.
     """
     marks = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     marks = materialize_measured(marks.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")))
@@ -163,6 +164,8 @@ def _shard_weights(batches: Batches, learner: Ftrl) -> pa.RecordBatch:
     for example, present in enumerate(examples):
         examples[example] = (numbered := numbers[present])[numbered >= 0]
     weights = learner.fit(examples, labels, values) * values
+    if labels.any() and not labels.all():
+        weights[slots == BIAS] += math.log((~labels).sum() + 1) - math.log(labels.sum() + 1)
     kept = weights != 0
     return pa.record_batch({"slot": slots[kept], "weight": weights[kept].astype(np.float64)})
 
