@@ -169,14 +169,16 @@ def _links_of_strays(
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     joined = lookup_join(keyed(docs), removed, ["doc"], "left")
-    split = joined.withColumn("lines", F.split("row.text", "\n"))
+    # Bound by a lambda, a text is split once, even if a later filter makes Spark inline this.
     rewritten = F.expr(
         r"""struct(
-            if(removed IS NULL, row.text, array_join(
-                transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n'
-            )) AS text,
-            bigint(if(row.text != '', size(lines), 0)) AS n_lines,
+            if(removed IS NULL, row.text, transform(
+                array(split(row.text, '\n')),
+                lines -> array_join(transform(array_except(sequence(0, size(lines) - 1), removed),
+                                              kept -> lines[kept]), '\n')
+            )[0]) AS text,
+            bigint(if(row.text != '', size(split(row.text, '\n')), 0)) AS n_lines,
             bigint(coalesce(array_size(removed), 0)) AS n_removed
         )"""
     )
-    return with_fields(split, rewritten, F.col("row"))
+    return with_fields(joined, rewritten, F.col("row"))

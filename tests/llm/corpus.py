@@ -23,7 +23,8 @@ def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     """One of the corpus tables; columns that a row leaves out at its end are null."""
     columns = CORPUS_TABLES[name]
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema))
+    named = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

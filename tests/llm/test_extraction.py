@@ -64,7 +64,7 @@ def test_copies_and_quotes_stay_but_a_notice_in_every_article_goes(spark):
         ("<header><h1>Site</h1></header><nav>n</nav><p>a<aside>s</aside><form>f</form>", ["a"]),
         ("<p class='ad'>buy<p>a<span hidden>b</span><button>c</button><div id=comments>d", ["a"]),
         ("<ul><li><a href=x>Home</a> |<li>read <a href=y>this</a></ul>", ["read this"]),
-        ("x<article><header><h1>T</h1></header><p><a>a</a><footer>f</footer></article>", ["T", "a"]),
+        ("x<article><header><h1>T</h1></header><p><a>a</a><footer>f</footer></article>", [*"Ta"]),
         ("<form><div class=has-sidebar><h1>Title</h1><p>body</div></form>end", ["Title", "body"]),
         ("<main><h1>T</h1><p>the long text<article>tip</article>", ["T", "the long text", "tip"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><h2 id=related-work>d</h2>", [*"abcd"]),

@@ -77,7 +77,7 @@ def test_blocks_hold_the_words_that_usage_counts(spark, nothing_is_small):
 
 def test_only_rows_and_seed_decide_and_unweighted_sources_give_nothing(spark):
     docs = table(spark, "documents", LABELLED)
-    weights = spark.createDataFrame([("big", 1), ("mid", 1), ("tiny", 0)], "source string, weight int")
+    weights = spark.createDataFrame([("big", 1), ("mid", 1), ("tiny", 0)], ["source", "weight"])
     first, again, other = (
         mix_sources(rows, weights, MixSettings(0.5, block_words=8, seed=seed)).usage().collect()
         for rows, seed in ((docs, 0), (docs.repartition(7), 0), (docs, 1))

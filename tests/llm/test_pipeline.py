@@ -62,4 +62,5 @@ def test_a_shortened_text_gets_its_new_length(spark, folder):
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, folder, no_docs, name):
-    assert_rows(materialize_measured(dict(corpus_pipeline.STAGES)[name](spark, no_docs, folder)), [])
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert_rows(materialize_measured(stage(spark, no_docs, folder)), [])

@@ -68,7 +68,8 @@ def test_odd_messages_all_stay(spark):
     messages = [(1, 0, "user", many_lines), (1, 1, None, None), (1, 1, None, None), (1, 1, "a", "")]
     messages += [(1, 2, "user", quoted(many_lines)), (None, 3, "a", "> x\ny"), (1, None, "a", "z")]
     expected = [(0, None, many_lines, 0, 0), (1, 0, "", 0, 0), (1, 0, "", 0, 0), (2, 0, "", 1, 1)]
-    assert_rows(parents(spark, messages), [*expected, (3, None, "y", 1, 0), (None, None, "z", 0, 0)])
+    expected += [(3, None, "y", 1, 0), (None, None, "z", 0, 0)]
+    assert_rows(parents(spark, messages), expected)
 
 
 def test_a_message_cannot_forge_a_turn(spark):

@@ -65,7 +65,8 @@ def test_union_find_joins_chains_and_stars_across_blocks(spark):
 
 
 def test_odd_rows_each_get_their_fingerprint_and_group(odd_docs):
-    found = [(i, value % 2**64, c) for i, value, c in rows_of(simhash.near_duplicate_groups(odd_docs))]
+    rows = rows_of(simhash.near_duplicate_groups(odd_docs))
+    found = [(doc_id, value % 2**64, group) for doc_id, value, group in rows]
     groups = [1, 1, 1, 4, 5, 5, 5, 5, 1, 6, 7, 8, -9]
     expected = [(d[0], plain_fingerprint(d[1]), group) for d, group in zip(ODD_DOCUMENTS, groups)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
