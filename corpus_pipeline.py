@@ -5,6 +5,8 @@ the toxicity labels and the benchmark. All but the last return the columns that
 An empty table gives an empty one, and texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shelfline.llm.mixing import cyclic_weights, mix_sources
 from shelfline.llm.simhash import drop_near_duplicates
 from shelfline.llm.tables import load_corpus
 from shelfline.llm.toxicity import drop_toxic, fit_toxicity
+from shelfline.session import build_session
 from shelfline.workspace import materialize_measured
 
 
@@ -32,7 +35,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes. Null and blank texts have none to lose and stay,
     and repeated rows stay alike; both are left to the next stage.
     """
-    deduplicated = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    given = F.struct("*").withField("text", F.lit("")).alias("given")
+    deduplicated = dedup_lines(docs.select("doc_id", "text", given))
     untouched = F.col("n_removed") == 0
     kept = deduplicated.where(untouched | F.col("text").rlike(WORD))
     n_chars = F.when(untouched, F.col("given.n_chars")).otherwise(F.length("text"))
@@ -76,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_measured(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Turn a folder of documents into a training mix."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="holds the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the passages of the mix")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
