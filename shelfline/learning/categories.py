@@ -33,7 +33,8 @@ def predict_categories(scraped: DataFrame) -> DataFrame:
     )
     train = products.where(F.col("role") == TRAIN)
     sizes = materialize(train.groupBy("category").agg(F.count("*").alias("size")))
-    total, commonest = sizes.selectExpr("sum(size)", "min(struct(-size, category)).category").first()
+    largest = "min(struct(-size, category)).category"
+    total, commonest = sizes.selectExpr("sum(size)", largest).first()
     used = products.select(URL, F.explode("words").alias("word"))
     winners = (
         lookup_join(used, _word_votes(train, sizes, total or 1), ["word"])

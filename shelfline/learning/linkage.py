@@ -164,9 +164,8 @@ def train_matcher(books: DataFrame, training_books: int = TRAINING_BOOKS) -> Tit
     index = _phrase_index(books)
     draw = F.xxhash64("book_key", "author")
     sample = books.dropna(subset="author").where(F.pmod(draw, books.count() + 1) < training_books)
-    asked = materialize(
-        sample.select(_respelled(draw).alias("key"), F.col("author").alias("meant"), draw.alias("draw"))
-    )
+    question = {"key": _respelled(draw), "meant": F.col("author"), "draw": draw}
+    asked = materialize(sample.withColumns(question).select(*question))
     # Some product texts name the author, and a few name another one.
     is_meant = F.col("author").eqNullSafe(F.col("meant"))
     named = F.pmod(F.xxhash64("draw", "author"), 1_000) < F.when(is_meant, 200).otherwise(1)

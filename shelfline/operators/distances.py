@@ -54,8 +54,9 @@ def shortest_distances(
         known = read_parquet(spark, log, FINDING)
         if not active:
             return known.groupBy("node").agg(F.min("depth").alias("depth"))
-        sides = (rows.where(F.col("block").isin(active)).groupBy("block") for rows in (known, edges))
-        found = next(sides).cogroup(next(sides)).applyInArrow(_search_block, FINDING)
+        is_active = F.col("block").isin(active)
+        seeds, links = (rows.where(is_active).groupBy("block") for rows in (known, edges))
+        found = seeds.cogroup(links).applyInArrow(_search_block, FINDING)
 
 
 def _search_block(known: pa.Table, edges: pa.Table) -> pa.Table:

@@ -26,23 +26,27 @@ def churn_by_shop(scraped: DataFrame) -> DataFrame:
     days = scraped.agg(F.sort_array(F.collect_set(DAY))).first()[0]
     calendar = F.lit(days).cast("array<date>")
     listing = F.min(F.when(F.col("source_page").contains("/"), F.col("source_page")))
-    products = (
+    scrape_number = F.array_position(calendar, F.col(DAY)).cast("int")
+    # Products with one history are followed through the calendar together.
+    histories = (
         product_rows(scraped)
         .groupBy(URL)
         .agg(
             F.regexp_extract(listing, "(?s).*/", 0).alias("shop"),
-            F.collect_set(F.array_position(calendar, F.col(DAY)).cast("int")).alias("seen"),
+            F.sort_array(F.collect_set(scrape_number)).alias("seen"),
         )
-        .selectExpr("shop", "seen", "array_min(seen) AS first", "array_max(seen) AS last")
-    )
-    # Products with one history are followed through the calendar together.
-    histories = products.groupBy("shop", F.sort_array("seen").alias("seen"), "first", "last").count()
-    steps = histories.selectExpr("*", f"explode(sequence(first, {len(days)})) AS step").selectExpr(
-        "*", "array_contains(seen, step) AS present", "array_contains(seen, step - 1) AS was_present"
+        .groupBy("shop", "seen")
+        .count()
     )
-    by_day = steps.groupBy(
-        "shop",
-        F.get(calendar, F.col("step") - 1).alias(DAY),
-        F.get(calendar, F.col("step") - 2).alias("previous_date"),
+    return (
+        histories.selectExpr("*", "array_min(seen) AS first", "array_max(seen) AS last")
+        .selectExpr("*", f"explode(sequence(first, {len(days)})) AS step")
+        .withColumn("present", F.expr("array_contains(seen, step)"))
+        .withColumn("was_present", F.expr("array_contains(seen, step - 1)"))
+        .groupBy(
+            "shop",
+            F.get(calendar, F.col("step") - 1).alias(DAY),
+            F.get(calendar, F.col("step") - 2).alias("previous_date"),
+        )
+        .agg(*(F.expr(f"sum(if({rule}, count, 0)) AS {name}") for name, rule in MOVES.items()))
     )
-    return by_day.agg(*(F.expr(f"sum(if({rule}, count, 0)) {name}") for name, rule in MOVES.items()))

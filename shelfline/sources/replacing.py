@@ -5,6 +5,7 @@ leaves the table as it was. A failure while moving is made good by :func:`finish
 which every replacement begins with. One job at a time may write a table.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -39,29 +40,31 @@ def replace(
     if not files.exists(spark, path):
         write(path)
         return
-    staging = _staging(path)
-    is_own = not files.exists(spark, staging)
-    if not is_own:
-        _overwrite_with_nothing(spark, staging)
+    home = _staging_home(path)
+    staging = f"{home}/{uuid.uuid4().hex}"
+    own = staging if files.exists(spark, home) else home
     try:
         write(f"{staging}/new")
         for folder in emptied:
             files.write_marker(spark, f"{staging}/empty/+{folder}")
     except Exception:
-        if is_own:
-            files.remove_own(spark, staging)
+        files.remove_own(spark, own)
         raise
     files.write_marker(spark, f"{staging}/_STAGED")
-    finish_replacement(spark, path)
-    if is_own:
-        files.remove_own(spark, staging)
+    _apply(spark, staging, path)
+    files.remove_own(spark, own)
 
 
 def finish_replacement(spark: SparkSession, path: str) -> None:
     """Complete a replacement of ``path`` that was fully written, if there is one."""
-    staging = _staging(path)
-    if not files.exists(spark, f"{staging}/_STAGED") or files.exists(spark, f"{staging}/_APPLIED"):
-        return
+    home = _staging_home(path)
+    for name in files.names(spark, home):
+        markers = files.names(spark, f"{home}/{name}")
+        if "_STAGED" in markers and "_APPLIED" not in markers:
+            _apply(spark, f"{home}/{name}", path)
+
+
+def _apply(spark: SparkSession, staging: str, path: str) -> None:
     new = files.names(spark, f"{staging}/new")
     if not files.exists(spark, f"{staging}/_CLEARED"):
         old = {name[1:] for name in files.names(spark, f"{staging}/empty")}
@@ -77,7 +80,7 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
     files.write_marker(spark, f"{staging}/_APPLIED")
 
 
-def _staging(path: str) -> str:
+def _staging_home(path: str) -> str:
     return f"{path.rstrip('/')}.staging"
 
 

@@ -59,8 +59,8 @@ def write_parquet(
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the table at ``path`` was written to the end, or has a stream's commit log."""
-    return any(files.exists(spark, f"{path}/{name}") for name in ("_SUCCESS", "_spark_metadata"))
+    """Whether the table at ``path`` was written to the end."""
+    return files.exists(spark, f"{path}/_SUCCESS")
 
 
 def by_folder(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -77,6 +77,7 @@ def append_curated_products(
             reader = spark.read.schema(PRODUCT).option("basePath", min(folders).rpartition("/")[0])
             days = curate_products(reader.json(sorted(current), mode="FAILFAST"))
             write_parquet(days, table, DAY, keep_other_partitions=True)
+            files.write_marker(spark, f"{table}/_SUCCESS")
         else:
             curate_products(batch).write.mode("append").partitionBy(DAY).parquet(table)
 

@@ -113,5 +113,6 @@ def test_a_live_scrape_without_any_answer_fails(spark, odd_dir):
 def test_half_a_surrogate_pair_is_replaced(spark):
     # A body that is deliberately ill-formed, made up for the test.
     response = {"url": "u", "elapsed_ms": 1, "status": 200, "body": b"a+2AA-"}
-    responses = frame(spark, HTTP_RESPONSE, [response | {"content_type": "text/html; charset=utf-7"}])
+    response["content_type"] = "text/html; charset=utf-7"
+    responses = frame(spark, HTTP_RESPONSE, [response])
     assert settle_attempts(responses).first().html == "a\N{REPLACEMENT CHARACTER}"

@@ -240,7 +240,8 @@ def test_undeclared_export_columns_are_kept_until_a_rerun_lacks_them(spark, tmp_
     def landed(content: str):
         (tmp_path / "export.csv").write_text(content)
         extract_export(spark, str(tmp_path / "export.csv"), str(tmp_path), TODAY)
-        return read_all_columns(spark, str(tmp_path)).select("isbn", "extra_headers", "extra_values")
+        stored = read_all_columns(spark, str(tmp_path))
+        return stored.select("isbn", "extra_headers", "extra_values")
 
     wide = landed('isbn,ISBN,"Shelf, row",ingestion_date\nx,007, B2,2001-01-01\n,8\n')
     assert_rows(wide, [("007", ["Shelf, row", "isbn"], [" B2", "x"]), ("8", [], [])])
