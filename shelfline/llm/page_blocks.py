@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -54,6 +54,7 @@ ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # A class such as ``has-sidebar`` or ``tag-social`` describes an element and does not name it.
 DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+SERIAL_NUMBER = re.compile(r"[-_][0-9]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,6 +63,7 @@ class _Element:
     """An element that holds the blocks ``first`` to ``stop - 1``.
 
     ``path`` hashes the tags that lead to it, and ``slot`` their class and id names as well.
+    ``prose`` counts the unlinked characters of the element itself and of its direct children.
     """
 
     tag: str
@@ -72,6 +74,7 @@ class _Element:
     silent: bool = False
     furniture: bool = False
     main: bool = False
+    prose: int = 0
     children: list[int] = field(default_factory=list)
 
 
@@ -86,8 +89,11 @@ def page_layout(html: str) -> tuple[list[str | None], list[tuple[int, int, int,
         text if first <= place < stop and wanted[place] and (declared or not linked) else None
         for place, (text, linked) in enumerate(zip(tree.blocks, tree.linked))
     ]
+    kept = filter(None, blocks)
+    # A mere wrapper around the text may hold parts of the template too.
+    certain = declared or (article is not None and 2 * article.prose > sum(map(len, kept)))
     subtrees = [
-        (digest, start, end, article is not None and start < stop and first < end)
+        (digest, start, end, certain and start < stop and first < end)
         for digest, _, start, end in tree.subtrees
     ]
     return blocks, subtrees
@@ -142,7 +148,7 @@ class _Tree:
             self._open_blocks.append(element)
 
     def _element(self, tag: str, attributes: str) -> _Element:
-        words, hidden, main = set(), False, tag == "main"
+        names, words, hidden, main = "", set(), False, tag == "main"
         if attributes:
             given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
             hidden = "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
@@ -151,6 +157,7 @@ class _Tree:
             if names := " ".join(given[name] for name in naming if name in given):
                 words = set(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names))))
                 main |= given.get("role") == "main"
+                names = SERIAL_NUMBER.sub("", names)
         in_article = self._depths["article"] or self._depths["main"] or words & ARTICLE_WORDS
         in_code = self._depths["pre"] or self._depths["code"]
         furniture = not main and (
@@ -162,7 +169,7 @@ class _Tree:
         silent = self._open[-1].silent or hidden or inline_furniture or tag in SILENT_TAGS
         parent = self._open_blocks[-1]
         path = xxh3_64_intdigest(tag.encode(), parent.path)
-        slot = xxh3_64_intdigest(" ".join([tag, *sorted(words)]).encode(), parent.slot)
+        slot = xxh3_64_intdigest(f"{tag} {names}".encode(), parent.slot)
         first = len(self.blocks)
         return _Element(tag, path, slot, first, first, silent, furniture, main)
 
@@ -193,6 +200,8 @@ class _Tree:
                 self.headlines.append(len(self.blocks))
             self.blocks.append(text)
             self.linked.append(self._only_links and not self._depths["h1"])
+            for holder in () if self.linked[-1] else self._open_blocks[-2:]:
+                holder.prose += len(text)
             self._add_subtree(text, self._open_blocks[-1], len(self.blocks) - 1)
         self._run, self._only_links = [], True
 
@@ -214,7 +223,10 @@ def _outside_furniture(tree: _Tree) -> list[bool]:
 
 
 def _article(tree: _Tree, wanted: list[bool]) -> _Element | None:
-    """The declared article, or else the smallest element with a headline and most of the prose."""
+    """The declared article, or else the smallest element with a headline and the body text.
+
+    That is most of the prose, or its largest run of paragraphs if no sibling could continue it.
+    """
     prose = zip(tree.blocks, wanted, tree.linked)
     chars = [0, *accumulate(len(text) * (kept and not linked) for text, kept, linked in prose)]
     headlines = [place for place in tree.headlines if wanted[place]]
@@ -230,8 +242,15 @@ def _article(tree: _Tree, wanted: list[bool]) -> _Element | None:
     ]
     if declared:
         return max(declared, key=lambda ranked: ranked[0])[1]
-    large = (e for e in tree.elements if e.stop - e.first > 1 and share(e) > 1 / 2)
-    return next((element for element in large if _holds_any(element, headlines)), None)
+    runs = (e for e in tree.elements if share(e))
+    body = max(runs, key=lambda element: element.prose, default=None)
+    slots = Counter(element.slot for element in tree.elements)
+    for element in tree.elements:
+        if element.stop - element.first > 1 and _holds_any(element, headlines):
+            holds_body = element.first <= body.first and body.stop <= element.stop
+            if share(element) > 1 / 2 or (holds_body and slots[element.slot] == 1):
+                return element
+    return None
 
 
 def _holds_any(element: _Element, places: list[int]) -> bool:
