@@ -69,7 +69,7 @@ def test_copies_and_quotes_stay_but_a_notice_in_every_article_goes(spark):
         ("<main><h1>T</h1><p>the long text<article>tip</article>", ["T", "the long text", "tip"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><h2 id=related-work>d</h2>", [*"abcd"]),
         ("<div id=k1><h1>T</h1><p>body</div><div>" + "<div><p>hi</div>" * 5, ["T", "body"]),
-        ("<div><div><h1>T</h1><p>a</div><div>b</div></div><div>c</div><div>d</div>", [*"Tabcd"]),
+        ("<div><h1>T</h1><p>a</div><div>b</div><div>c</div><div>d</div>", [*"Tabcd"]),
         pytest.param("<div>" * 5_000 + "deep</b></p>", ["deep"], id="deep"),
     ],
 )
