@@ -33,11 +33,14 @@ class LeakSearch:
 
     It must also be within ``radius`` bits of the item. A verbatim copy always is, and one at
     exactly 0.8 is 9.4 bits away on average, and within 17 in over 99 of 100 cases.
+
+    An item of more than ``part_words`` words is cut into equal parts, and leaks if one part does.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 17
+    part_words: int = 256
 
 
 def find_leaks(
@@ -112,8 +115,7 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    # Items with equal words are searched for as one, under a hash of those words.
-    named = benchmark.select("item_id", _words()).withColumn("item", F.xxhash64("words"))
+    named = _items(benchmark, search)
     terms, weights = _weighted_terms(named.drop("item_id").distinct(), search)
     items = terms.groupBy("item").agg(
         F.sum("n").alias("size"), F.expr("sum(n * weight) AS total"), _simhash("sum(n * {vote})")
@@ -131,10 +133,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     candidates = near.drop("fingerprint").distinct()
     matches = materialize_measured(_verified(candidates, contents, terms, search))
     found = lookup_join(places.select("doc", "at", "passage"), matches, ["passage"])
+    leaks = lookup_join(found, named.select("item", "item_id").distinct(), ["item"])
     best = F.expr("max(struct(similarity, -at AS back, distance)) AS best")
-    leaks = found.groupBy("doc", "item").agg(best)
-    leaks = leaks.selectExpr("doc", "item", "best.*", "-best.back AS first_word")
-    return lookup_join(leaks, named.select("item", "item_id").distinct(), ["item"])
+    closest = leaks.groupBy("doc", "item_id").agg(best)
+    return closest.selectExpr("doc", "item_id", "best.*", "-best.back AS first_word")
+
+
+def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The ``words`` of each part of each ``item_id``. Equal parts share the key ``item``."""
+    parts = f"greatest(ceil(size(words) / {search.part_words}), 1)"
+    start, end = (f"int({part} * size(words) div {parts})" for part in ("part", "(part + 1)"))
+    sliced = f"part -> slice(words, {start} + 1, {end} - {start})"
+    cut_up = F.expr(f"explode(transform(sequence(0L, {parts} - 1), {sliced})) AS words")
+    worded = benchmark.select("item_id", _words())
+    return worded.select("item_id", cut_up).withColumn("item", F.xxhash64("words"))
 
 
 def _words() -> Column:

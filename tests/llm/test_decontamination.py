@@ -85,6 +85,13 @@ def test_odd_rows_and_odd_items(spark, odd_docs):
     assert leaks == [(4, 1, 3), (5, 1, None), (5, 1, None), (6, 2, 5)]
 
 
+def test_a_very_long_item_leaks_by_any_of_its_parts(spark):
+    words = LONG_TEXT.split()
+    docs = documents(spark, [" ".join(words[-300:]), " ".join(words[:100]), prose(1, 50)])
+    found = find_leaks(docs, table(spark, "benchmark", [(7, LONG_TEXT)]))
+    assert_rows(found.select("doc_id", "item_id", "similarity", "distance"), [(0, 7, 1, 0)])
+
+
 def test_an_empty_benchmark_removes_nothing(spark, odd_docs):
     assert_rows(decontaminate(odd_docs, table(spark, "benchmark", [])), odd_docs)
 
