@@ -68,11 +68,15 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     layout = per_text(page_layout, LAYOUT)("html")
     parsed = pages.select("page_id", "url", _host(), layout.alias("page"))
     joined = lookup_join(parsed, materialize_measured(templates), ["host"], "left")
-    is_template = "array_contains(if(s.in_article, inside, outside), s.digest)"
-    is_deleted = "exists(deleted, s -> s.first <= i AND i < s.stop)"
+    # Bound by a lambda, the deleted subtrees are found once per page and not once per block.
+    rest = """transform(
+        array(filter(page.subtrees,
+                     s -> array_contains(if(s.in_article, inside, outside), s.digest))),
+        deleted -> filter(page.blocks,
+                          (block, i) -> NOT exists(deleted, s -> s.first <= i AND i < s.stop))
+    )[0]"""
     return (
-        joined.selectExpr("*", f"filter(page.subtrees, s -> {is_template}) AS deleted")
-        .selectExpr("*", f"filter(page.blocks, (block, i) -> NOT {is_deleted}) AS rest")
+        joined.withColumn("rest", F.expr(rest))
         .withColumn("text", F.array_join("rest", "\n"))
         .selectExpr(
             "page_id",
