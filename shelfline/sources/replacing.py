@@ -16,7 +16,7 @@ from shelfline.sources import files
 from shelfline.sources.tables import MARK_SUCCESS, write_parquet
 
 SUCCESS = "_SUCCESS"
-WHOLE_TABLE = "."
+WHOLE_TABLE = "_WHOLE_TABLE"
 FOLDERS_AT_ONCE = 16
 
 
@@ -46,7 +46,7 @@ def replace(
     try:
         write(f"{staging}/new")
         for folder in emptied:
-            files.write_marker(spark, f"{staging}/empty/+{folder}")
+            files.write_marker(spark, f"{staging}/empty/{folder}")
     except Exception:
         files.remove_own(spark, own)
         raise
@@ -67,10 +67,10 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
 def _apply(spark: SparkSession, staging: str, path: str) -> None:
     new = files.names(spark, f"{staging}/new")
     if not files.exists(spark, f"{staging}/_CLEARED"):
-        old = {name[1:] for name in files.names(spark, f"{staging}/empty")}
-        stored = set(files.names(spark, path)) - {SUCCESS}
-        folders = [WHOLE_TABLE] if WHOLE_TABLE in old else sorted(stored & old.union(new))
-        clearing = [partial(_overwrite_with_nothing, spark, f"{path}/{name}") for name in folders]
+        old = set(files.names(spark, f"{staging}/empty"))
+        replaced = old.union(new).intersection(files.names(spark, path)) - {SUCCESS}
+        folders = [path] if WHOLE_TABLE in old else [f"{path}/{name}" for name in sorted(replaced)]
+        clearing = [partial(_overwrite_with_nothing, spark, folder) for folder in folders]
         for start in range(0, len(clearing), FOLDERS_AT_ONCE):
             run_together(spark, *clearing[start : start + FOLDERS_AT_ONCE])
         files.write_marker(spark, f"{staging}/_CLEARED")

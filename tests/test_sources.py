@@ -144,7 +144,7 @@ def test_an_upsert_leaves_untouched_partitions_alone(spark, tmp_path):
 def test_an_update_that_dies_while_replacing_loses_nothing(
     spark, tmp_path, power_cut, fixed_partitions, moves
 ):
-    table = UpdatableTable(spark, str(tmp_path / "stock"), STOCK, "day", fixed_partitions)
+    table = UpdatableTable(spark, f"file:{tmp_path}/stock", STOCK, "day", fixed_partitions)
     old, new = [("a", 1, may(1)), ("b", 1, may(2))], [("c", 2, may(1)), ("d", 2, may(2))]
     table.write(stock(spark, *old))
     with power_cut(after_moves=moves):
