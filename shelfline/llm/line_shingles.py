@@ -4,9 +4,9 @@ A line shorter than a shingle is a single shingle.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 
 from shelfline.llm.documents import code_points, sorted_set
 
@@ -43,41 +43,42 @@ class LineMatching:
 
     def alike_in_pairs(self, ones: list[str], others: list[str]) -> np.ndarray:
         """Whether each of ``ones`` is a copy of the line at its place in ``others``."""
-        lines, shingles = self._shingle_sets(ones + others)
-        pairs = lines % len(ones)
-        unions = np.bincount(sorted_set(pairs << 32 | shingles) >> 32)
-        return (np.bincount(pairs) - unions) / unions >= self.threshold
+        sets = self._shingle_sets(ones + others)
+        both = [np.concatenate(pair) for pair in zip(sets, sets[len(ones) :])]
+        totals, unions = np.array([(len(pair), len(sorted_set(pair))) for pair in both]).T
+        return (totals - unions) / unions >= self.threshold
 
     def alike_across(self, probes: list[str], targets: list[str]) -> np.ndarray:
         """A matrix that says which of ``probes`` are copies of which of ``targets``."""
-        lines, shingles = self._shingle_sets(targets + probes)
-        sizes = np.bincount(lines)
+        sets = self._shingle_sets(targets + probes)
+        sizes = np.array([len(shingles) for shingles in sets])
         starts = np.cumsum(sizes) - sizes
-        searched = shingles[: starts[len(targets)]]
+        vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        searched, *probing = np.split(numbers, starts[len(targets) :])
         shared = np.empty((len(probes), len(targets)), np.int32)
-        present = np.zeros(shingles.max() + 1, np.int32)
-        for probe, own in enumerate(np.split(shingles, starts[len(targets) :])[1:]):
+        present = np.zeros(len(vocabulary), np.int32)
+        for probe, own in enumerate(probing):
             present[own] = 1
             np.add.reduceat(present[searched], starts[: len(targets)], out=shared[probe])
             present[own] = 0
         unions = sizes[len(targets) :, None] + sizes[: len(targets)] - shared
         return shared / unions >= self.threshold
 
-    def _laid_out(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The lines end to end, their lengths, and where a shingle would run past its line."""
+    def _laid_out(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The lines end to end, with room for a shingle at every character, and their lengths."""
         padded = [line.ljust(self.shingle_chars, "\n") for line in lines]
         lengths = np.fromiter(map(len, padded), np.int64, len(lines))
-        overrunning = np.cumsum(lengths)[:, None] - np.arange(1, self.shingle_chars)
-        return code_points("".join(padded) + "\n" * (self.shingle_chars - 1)), lengths, overrunning
+        return code_points("".join(padded) + "\n" * (self.shingle_chars - 1)), lengths
 
     def _signatures(self, lines: list[str]) -> np.ndarray:
         """One-permutation MinHash: each shingle is hashed once, into one bin of the signature."""
-        points, lengths, overrunning = self._laid_out(lines)
+        points, lengths = self._laid_out(lines)
         hashes = np.zeros(lengths.sum(), np.uint32)
         for skip in range(self.shingle_chars):
             hashes *= GOLDEN_32
             hashes += points[skip : skip + len(hashes)]
         hashes = _scrambled(hashes)
+        overrunning = np.cumsum(lengths)[:, None] - np.arange(1, self.shingle_chars)
         hashes[overrunning] = EMPTY
         width = self.bands * self.band_values
         bins = np.repeat(np.arange(len(lines)) * width, lengths)
@@ -86,25 +87,19 @@ class LineMatching:
         np.minimum.at(minima, bins, hashes)
         return _densified(minima, width)
 
-    def _shingle_sets(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct (line, shingle) pairs by line. Only equal shingles share a number."""
-        points, lengths, overrunning = self._laid_out(lines)
+    def _shingle_sets(self, lines: list[str]) -> list[np.ndarray]:
+        """Each line's distinct shingles as numbers. Only equal shingles share a number."""
+        points, lengths = self._laid_out(lines)
+        numbers, covered = np.cumsum(np.bincount(points) > 0)[points], 1
         # Doubling: the numbers of two overlapping shorter shingles identify a longer one.
-        numbers, covered = points.astype(np.int64), 1
         while covered < self.shingle_chars:
             if numbers.max() >= 2**31:
-                numbers = _renumbered(numbers)
+                numbers = np.unique(numbers, return_inverse=True)[1]
             step = min(covered, self.shingle_chars - covered)
             numbers = numbers[:-step] * (numbers.max() + 1) + numbers[step:]
             covered += step
-        owned = np.repeat(np.arange(len(lines)), lengths) << 32 | _renumbered(numbers)
-        distinct = sorted_set(np.delete(owned, overrunning))
-        return distinct >> 32, distinct & 0xFFFFFFFF
-
-
-def _renumbered(values: np.ndarray) -> np.ndarray:
-    """Equal values get equal numbers, counted from zero."""
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+        bounds = pairwise([0, *np.cumsum(lengths).tolist()])
+        return [sorted_set(numbers[start : end - covered + 1]) for start, end in bounds]
 
 
 def _scrambled(hashes: np.ndarray) -> np.ndarray:
