@@ -1,5 +1,7 @@
 """What the operators share: words, the identity of a document, and adding columns to one."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -60,11 +62,20 @@ def per_text(function: Callable[[str], object], result: str) -> Callable[..., Co
 
     def over_batch(texts: pa.Array) -> pa.Array:
         parts = (texts[part].fill_null("").to_pylist() for part in slices(texts, 2**20))
-        return pa.concat_arrays([pa.array(map(function, part), arrow_kind) for part in parts])
+        results = pa.concat_arrays([pa.array(map(function, part), arrow_kind) for part in parts])
+        release_memory()
+        return results
 
     return F.arrow_udf(over_batch, kind)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle Python worker otherwise keeps its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``size`` bytes, to bound working memory."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.documents import WORD, Batches, document_key, keyed, slices, with_fields
+from shelfline.llm.documents import (
+    WORD,
+    Batches,
+    document_key,
+    keyed,
+    release_memory,
+    slices,
+    with_fields,
+)
 from shelfline.llm.line_shingles import LineMatching
 from shelfline.llm.union_find import LINK, union_find, unite, with_first_of_component, with_roots
 from shelfline.operators.skew import lookup_join
@@ -48,7 +56,8 @@ def dedup_lines(
     places = materialize_measured(places)
     texts = materialize_measured(places.select("line", "text").dropna().distinct())
 
-    forest = union_find(_links_to_pivots(members, texts, matching))
+    # Stored in between, verifying and uniting need one Python worker per core instead of two.
+    forest = union_find(materialize_measured(_links_to_pivots(members, texts, matching)))
     further = materialize_measured(_links_of_strays(members, texts, forest, matching, tile_lines))
     if not further.isEmpty():
         forest = union_find(forest.union(further))
@@ -93,6 +102,7 @@ def _band_entries(matching: LineMatching, batches: Batches) -> Batches:
         met = follows | np.roll(follows, -1)
         yield pa.record_batch({"band": bands[~follows], "line": lines[~follows]})
         yield pa.record_batch({"band": bands[met] | 1, "line": lines[met]})
+    release_memory()
 
 
 def _without_loners(batches: Batches) -> Batches:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfline.llm.documents import Batches, per_text, sorted_set, with_fields
+from shelfline.llm.documents import Batches, per_text, release_memory, sorted_set, with_fields
 from shelfline.llm.sampling import sample_per_label
 from shelfline.operators.skew import lookup_join
 from shelfline.workspace import materialize_measured
@@ -113,6 +113,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learner: Ftrl = Ftrl()) ->
 
     def fit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _shard_weights(batches, learner)
+        release_memory()
 
     ordered = examples.withColumn("order", F.xxhash64("text", "toxic"))
     dealt = ordered.withColumn("shard", F.pmod("order", F.lit(shards)))
