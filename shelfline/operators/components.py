@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.skew import salted_join, with_group_totals
-from shelfline.session import fixed_partitioning
+from shelfline.session import fixed_partitioning, in_session
 from shelfline.workspace import materialize, materialize_iteration
 
 
@@ -31,10 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     links = materialize(links.where("node != parent").distinct())
     link_count = links.count()
-    with fixed_partitioning(links.sparkSession, link_count):
+    with fixed_partitioning(links, link_count) as links:
         for iteration in count(1):
             if _only_stars_are_left(links):
-                return links.withColumnRenamed("parent", "component")
+                return in_session(edges.sparkSession, links.toDF("node", "component"))
             folded = _small_star(_large_star(links, link_count), link_count)
             links = materialize_iteration(folded.distinct(), iteration)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.session import fixed_partitioning
+from shelfline.session import fixed_partitioning, in_session
 from shelfline.workspace import materialize
 
 
@@ -19,9 +19,8 @@ def page_rank(nodes: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     node_count, link_count = nodes.selectExpr("count(*)", "sum(1 + size(targets))").first()
     if not node_count:
         return nodes.select("id", F.lit(0.0).alias("score"))
-    with fixed_partitioning(nodes.sparkSession, link_count):
-        links = nodes.select("id", "targets").repartition("id").sortWithinPartitions("id")
-        links = materialize(links)
+    with fixed_partitioning(nodes.select("id", "targets"), link_count) as links:
+        links = materialize(links.repartition("id").sortWithinPartitions("id"))
         scored = links.withColumn("score", F.lit(1 / node_count))
         for _ in range(iterations):
             received = materialize(
@@ -36,4 +35,4 @@ def page_rank(nodes: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             scored = links.join(received, "id", "left").withColumn(
                 "score", F.zeroifnull("received") + remainder / node_count
             )
-        return materialize(scored.select("id", "score"))
+        return in_session(nodes.sparkSession, materialize(scored.select("id", "score")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.skew import salted_join
-from shelfline.session import fixed_partitioning
+from shelfline.session import fixed_partitioning, in_session
 from shelfline.workspace import materialize, materialize_iteration
 
 
@@ -20,14 +20,14 @@ def walk_to_end(steps: DataFrame) -> DataFrame:
     Walks of n nodes take about log n joins, and walks that merge share their work.
     """
     steps = materialize(steps)
-    size = steps.count()
-    with fixed_partitioning(steps.sparkSession, size):
+    spark, size = steps.sparkSession, steps.count()
+    with fixed_partitioning(steps, size) as steps:
         jumps, looping_count = _jump_ahead(steps, size)
         ended = jumps.where("ended").selectExpr("node", "visited", "last", "to AS beyond")
         if not looping_count:
-            return ended
+            return in_session(spark, ended)
         looping = materialize(_close_loops(steps, jumps.where("NOT ended"), size))
-    return ended.unionByName(looping, allowMissingColumns=True)
+    return in_session(spark, ended.unionByName(looping, allowMissingColumns=True))
 
 
 def _jump_ahead(steps: DataFrame, size: int) -> tuple[DataFrame, int]:

@@ -1,12 +1,14 @@
 """Starting a Spark session and sharing it between independent jobs."""
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these settings, so any existing session works too.
 DEFAULT_SETTINGS = {
@@ -53,22 +55,41 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 @contextmanager
-def fixed_partitioning(spark: SparkSession, rows: int) -> Iterator[int]:
-    """Plan the joins of a loop over about ``rows`` rows once, instead of adaptively.
+def fixed_partitioning(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Give ``rows`` to a loop over about ``size`` rows, whose joins are not planned adaptively.
 
     An iteration then is a single job, and its checkpoint remembers how it is partitioned, which
-    saves the next one a shuffle. The loop has to look after its own hot keys. Gives the number
-    of partitions.
+    saves the next one a shuffle. The loop has to look after its own hot keys. It runs in a side
+    session, so that other jobs keep their settings; :func:`in_session` brings its result back.
     """
-    worth_starting = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
-    tasks = max(worth_starting, rows // MAX_ROWS_PER_TASK, 2)
+    spark = rows.sparkSession
+    worth_starting = min(spark.sparkContext.defaultParallelism, size // MIN_ROWS_PER_TASK)
     settings = {
-        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.shuffle.partitions": max(worth_starting, size // MAX_ROWS_PER_TASK, 2),
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
-    with changed_settings(spark, settings):
-        yield tasks
+    with _changing_settings:
+        side = _side_session(spark)
+        inherited = dict(spark.conf.getAll.items() - side.conf.getAll.items())
+        with changed_settings(side, inherited | settings):
+            yield in_session(side, rows)
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` of another session of the same application, to be planned by ``spark``."""
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+@lru_cache(maxsize=1)
+def _side_session(spark: SparkSession) -> SparkSession:
+    """Kept between loops, because every new session compiles its generated code anew."""
+    return spark.newSession()
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:

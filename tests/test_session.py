@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfline.session import fixed_partitioning, run_together
+from shelfline.operators.skew import HOT_KEY_ROWS_SETTING
+from shelfline.session import fixed_partitioning, in_session, run_together
 from shelfline.workspace import SHARED_FOLDER_SETTING, scratch_path, shared_folder
 
 
@@ -21,14 +22,23 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_loop_grows_its_partitions_with_its_rows_and_restores_the_settings(spark):
+def test_a_loop_grows_its_partitions_with_its_rows_and_leaves_other_jobs_their_settings(spark):
     before = spark.conf.getAll
-    with pytest.raises(OSError), fixed_partitioning(spark, 10**10) as tasks:
-        assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions")) >= 1_000
+    with pytest.raises(OSError), fixed_partitioning(spark.range(3), 10**10) as rows:
+        assert int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= 1_000
+        assert spark.conf.getAll == before
         raise OSError
     assert spark.conf.getAll == before
 
 
+def test_a_loop_inherits_the_settings_of_its_caller_and_hands_its_rows_back(spark, hot_keys):
+    with fixed_partitioning(spark.range(3), 3) as rows:
+        assert rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING) == "2"
+        result = in_session(spark, rows.where("id > 0"))
+    assert rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None) is None
+    assert result.sparkSession is spark and result.count() == 2
+
+
 def test_a_failure_is_raised_only_after_the_other_jobs_have_ended(spark):
     ended = []
 
