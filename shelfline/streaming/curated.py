@@ -17,7 +17,7 @@ from shelfline.schemas import CLEAN_BOOK, CURATED, DAY, PRODUCT
 from shelfline.sources import files
 from shelfline.sources.tables import by_folder, read_parquet, store, write_parquet
 from shelfline.sources.updatable import UpdatableTable
-from shelfline.streaming.running import start
+from shelfline.streaming.running import start, until_files_change
 
 
 def maintain_curated_books(
@@ -35,17 +35,18 @@ def maintain_curated_books(
     replayed batches no bookkeeping.
 
     A snapshot lists nearly every book, so each batch rewrites the table and none of it is state.
-    The lookup is read anew for each batch, so a stream that runs for days sees its new snapshots.
+    The lookup is deduplicated once, and again when a batch finds that its files have changed.
     Without ``run_date``, publication years are judged by the day of arrival.
     """
     stored_books = UpdatableTable(snapshots.sparkSession, table, CURATED, DAY)
+    origins = until_files_change(read_lookup, latest_origins)
 
     def merge(batch: DataFrame, _: int) -> None:
         arriving = clean_rows(batch, run_date or datetime.now(timezone.utc).date())
 
         def revise(stored: DataFrame) -> DataFrame:
             contenders = empty_as_null(stored.select(CLEAN_BOOK.names)).unionByName(arriving)
-            books = with_origin(newest_per_key(contenders, "isbn"), latest_origins(read_lookup()))
+            books = with_origin(newest_per_key(contenders, "isbn"), origins())
             return by_folder(widen_books(books), DAY)
 
         stored_books.update(revise)

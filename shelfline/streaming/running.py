@@ -33,3 +33,24 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
 def upsert_into(table: UpdatableTable, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A sink for the changed rows of a streaming aggregation. Replaying a batch is harmless."""
     return lambda changed, _: table.upsert(materialize(changed), keys)
+
+
+def until_files_change(
+    read: Callable[[], DataFrame], prepare: Callable[[DataFrame], DataFrame]
+) -> Callable[[], DataFrame]:
+    """A function that gives each batch ``prepare(read())``, computed anew only for other files.
+
+    Spark gives every file that it writes a new name. Rows that are not read from files cannot be
+    told to be the same, and are prepared each time.
+    """
+    known, prepared = set(), None
+
+    def current() -> DataFrame:
+        nonlocal known, prepared
+        rows = read()
+        paths = set(rows.inputFiles())
+        if not paths or paths != known:
+            known, prepared = paths, materialize(prepare(rows))
+        return prepared
+
+    return current

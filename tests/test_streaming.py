@@ -14,7 +14,7 @@ from shelfline.session import changed_settings
 from shelfline.sources.snapshots import BOOKS_CSV, BOOKS_WEB
 from shelfline.sources.tables import INPUT_TABLES, load_table, read_parquet
 from shelfline.streaming import crawl, curated, products
-from shelfline.streaming.running import parquet_stream
+from shelfline.streaming.running import parquet_stream, until_files_change
 from shelfline.streaming.sql import CATEGORY_DAY_COUNTS, FETCH_HEALTH
 from tests.brute_force import Web
 from tests.support import assert_matches_sql, assert_rows, frame, may, table_rows
@@ -64,6 +64,17 @@ def test_curated_books(spark, odd_dir, drain):
     assert_matches_sql(drain(job, "bronze_books", CURATED), odd_dir, CURATED_BOOKS)
 
 
+def test_a_side_table_is_prepared_again_only_when_its_files_change(spark, tmp_path):
+    folder = str(tmp_path / "lookup")
+    spark.range(2).write.parquet(folder)
+    current = until_files_change(lambda: spark.read.parquet(folder), lambda rows: rows.distinct())
+    assert current() is current()
+    spark.range(3).write.mode("append").parquet(folder)
+    assert_rows(current(), [(0,), (1,), (2,)])
+    spark.range(1).write.mode("overwrite").parquet(folder)
+    assert_rows(current(), [(0,)])
+
+
 def test_curated_products(odd_dir, drain):
     stored = drain(curated.append_curated_products, "bronze_web", CURATED)
     assert_matches_sql(stored, odd_dir, CURATED_PRODUCTS)
