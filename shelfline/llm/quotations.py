@@ -23,6 +23,9 @@ LEVEL = r"(?md)^((?:[ \t]*+>)*+).*+(?:\n\1(?![ \t]*+>).*+)*+"
 PASSAGE_END = r"[.!?]\s|\n[ \t]*+\n"
 NOT_SPELLING = r"[^\p{L}\p{M}\p{N}]++"
 
+SPAN = ["conv_id", "span"]
+LAST_WRITER = "max(if(depth = 0, message, NULL))"
+
 TURNS_PER_WINDOW = 4096
 MESSAGES_PER_PART = 256
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -42,29 +45,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     alone. Texts are read whole, and other columns are ignored.
     """
     parsed = materialize_measured(_parsed(messages))
-    quotes = _traced(materialize_measured(_passages(parsed)))
-    origins = quotes.groupBy("message", "origin", "depth").agg(
-        F.sum("chars").alias("chars"), F.count("*").alias("n")
-    )
-    votes = origins.groupBy("message").agg(
-        F.expr("max(if(origin IS NULL, NULL, struct(-depth, chars, origin))).origin AS quoted"),
-        F.sum("n").alias("n_quoted"),
-        F.expr("sum(if(origin IS NULL, 0, n)) AS n_linked"),
-    )
-    following = parsed.selectExpr("conv_id", "try_add(turn, 1) AS turn", "message")
-    previous = following.groupBy("conv_id", "turn").agg(F.min("message").alias("previous"))
-    previous = materialize_measured(previous)
-    placed = lookup_join(parsed.drop("body"), previous, ["conv_id", "turn"], "left")
-    return placed.join(votes, "message", "left").selectExpr(
-        "conv_id",
-        "turn",
-        "role",
-        "text",
-        "message",
-        "coalesce(quoted, previous) AS parent",
-        "coalesce(n_quoted, 0) AS n_quoted",
-        "coalesce(n_linked, 0) AS n_linked",
-    )
+    said = parsed.select("message.conv_id", "message.turn", "role", "text", "message")
+    linked = said.join(_links(parsed), "message")
+    return linked.select(*said.columns, "parent", "n_quoted", "n_linked")
 
 
 def build_conversations(
@@ -77,13 +60,15 @@ def build_conversations(
     ``first_turn`` of ``conv_id``. It has the turn ``reply_to`` that its first message answers,
     its ``messages`` (``turn``, ``role``, ``text``) in reply order, ``n_quoted`` and ``n_linked``.
     """
-    replies = materialize_measured(link_replies(messages))
-    heirs = replies.dropna(subset="parent").groupBy("parent").agg(F.min("message").alias("message"))
-    chained = replies.join(_chain_positions(heirs), "message", "left").withColumns(
+    parsed = materialize_measured(_parsed(messages))
+    links = materialize_measured(_links(parsed))
+    heirs = links.dropna(subset="parent").groupBy("parent").agg(F.min("message").alias("message"))
+    placed = links.join(_chain_positions(heirs), "message", "left").withColumns(
         {"head": F.coalesce("head", "message"), "position": F.coalesce("position", F.lit(0))}
     )
+    chained = parsed.drop("levels").join(placed, "message")
     parts = chained.groupBy("head", F.expr(f"position div {messages_per_part} AS part"))
-    numbered = "struct(position, struct(turn, role, text) AS said)"
+    numbered = "struct(position, struct(message.turn AS turn, role, text) AS said)"
     built = parts.agg(
         F.min_by("parent.turn", "position").alias("reply_to"),
         F.expr(f"sort_array(collect_list({numbered})).said AS messages"),
@@ -113,55 +98,93 @@ def format_chats(messages: DataFrame) -> DataFrame:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """The distinct messages with their key, their ``body`` with quotes, and their own ``text``."""
+    """The distinct messages with their key, ``role``, own ``text`` and hashed quote ``levels``.
+
+    Quotes are hashed where they are read, so their text is never shuffled or stored.
+    """
     key = F.expr("struct(conv_id, turn, xxhash64(to_json(struct(role, text))) AS digest)")
     lines = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
-    distinct = messages.select("conv_id", "turn", "role", "text").distinct()
-    keyed = distinct.withColumns({"message": key, "body": F.regexp_replace(lines, ATTRIBUTION, "")})
-    return keyed.withColumn("text", F.btrim(F.regexp_replace("body", QUOTED_LINE, ""), F.lit("\n")))
+    body = F.regexp_replace(lines, ATTRIBUTION, "")
+    keyed = messages.select(key.alias("message"), "role", body.alias("body"))
+    own = F.btrim(F.regexp_replace("body", QUOTED_LINE, ""), F.lit("\n"))
+    levels = F.transform(F.regexp_extract_all("body", F.lit(LEVEL), 0), _hashed_level)
+    return keyed.select("message", "role", own.alias("text"), levels.alias("levels")).distinct()
+
+
+def _hashed_level(level: Column) -> Column:
+    """A level's quote ``depth``, 0 for the author's own text, and its hashed ``passages``."""
 
+    def hashed(said: Column) -> Column:
+        return F.struct(F.xxhash64(said).alias("passage"), F.length(said).alias("chars"))
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """The hashed passages of each message at each quote ``depth``; 0 is the author's own text."""
-    levels = F.explode(F.regexp_extract_all("body", F.lit(LEVEL), 0)).alias("level")
-    unmarked = parsed.select("message", levels).select(
+    depth = F.regexp_count(F.regexp_extract(level, QUOTE_MARKS, 0), F.lit(">"))
+    cut = F.split(F.lower(F.regexp_replace(level, QUOTE_MARKS, "")), PASSAGE_END)
+    spelled = F.transform(cut, lambda said: F.regexp_replace(said, NOT_SPELLING, ""))
+    passages = F.transform(F.array_remove(spelled, ""), hashed)
+    return F.struct(depth.alias("depth"), passages.alias("passages"))
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    """Each ``message`` with its ``parent``, ``n_quoted`` and ``n_linked``, and without its text."""
+    by_origin = _traced(parsed).groupBy("message", "origin", "depth")
+    origins = by_origin.agg(F.sum("chars").alias("chars"), F.count("*").alias("n"))
+    votes = origins.groupBy("message").agg(
+        F.expr("max(if(origin IS NULL, NULL, struct(-depth, chars, origin))).origin AS quoted"),
+        F.sum("n").alias("n_quoted"),
+        F.expr("sum(if(origin IS NULL, 0, n)) AS n_linked"),
+    )
+    keys = parsed.select("message.conv_id", "message.turn", "message")
+    following = keys.withColumn("turn", F.expr("try_add(turn, 1)"))
+    previous = following.groupBy("conv_id", "turn").agg(F.min("message").alias("previous"))
+    placed = lookup_join(keys, materialize_measured(previous), ["conv_id", "turn"], "left")
+    return placed.join(votes, "message", "left").selectExpr(
         "message",
-        F.regexp_count(F.regexp_extract("level", QUOTE_MARKS, 0), F.lit(">")).alias("depth"),
-        F.lower(F.regexp_replace("level", QUOTE_MARKS, "")).alias("level"),
+        "coalesce(quoted, previous) AS parent",
+        "coalesce(n_quoted, 0) AS n_quoted",
+        "coalesce(n_linked, 0) AS n_linked",
     )
-    cut = unmarked.withColumn("said", F.explode(F.split("level", PASSAGE_END)))
-    spelled = cut.withColumn("said", F.regexp_replace("said", NOT_SPELLING, "")).where("said != ''")
-    hashed = ["xxhash64(said) AS passage", "length(said) AS chars"]
-    return spelled.selectExpr("message", "depth", *hashed).distinct()
 
 
-def _traced(passages: DataFrame) -> DataFrame:
-    """The quoted passages with the ``origin`` that last wrote them, if any.
+def _traced(parsed: DataFrame) -> DataFrame:
+    """The distinct quoted passages of each message, with the ``origin`` that last wrote them.
 
-    A window sees only ``TURNS_PER_WINDOW`` turns of a passage that a whole thread may quote. The
-    last writer before those turns comes from a table with one row per window.
+    A span is ``TURNS_PER_WINDOW`` turns of a thread. Its passages stay in one task, so that a
+    message's votes are summed before the next shuffle. A span with more messages than turns is
+    dealt into lanes by passage.
     """
-    window = ["conv_id", "passage", "span"]
-    placed = passages.selectExpr(
-        "*",
-        "message.conv_id",
-        f"floor(message.turn / {TURNS_PER_WINDOW}) AS span",
-        "if(depth = 0, message, NULL) AS writer",
+    span = f"floor(message.turn / {TURNS_PER_WINDOW}) AS span"
+    placed = parsed.selectExpr("message", "levels", "message.conv_id", span)
+    lanes = F.ceil(F.count("*") / TURNS_PER_WINDOW).alias("lanes")
+    spans = materialize_measured(placed.groupBy(*SPAN).agg(lanes))
+    passages = (
+        lookup_join(placed, spans.where("lanes > 1"), SPAN, "left")
+        .selectExpr(*SPAN, "message", "lanes", "inline(levels)")
+        .selectExpr(*SPAN, "message", "lanes", "depth", "inline(passages)")
+        .withColumn("lane", F.expr("pmod(passage, coalesce(lanes, 1))"))
+        .drop("lanes")
     )
-    threaded = placed.dropna(subset=window)
-    spans = threaded.groupBy(*window).agg(F.max("writer").alias("writer"))
-    by_span = Window.partitionBy("conv_id", "passage").orderBy("span")
-    far = F.max("writer").over(by_span.rowsBetween(Window.unboundedPreceding, -1))
-    carried = materialize_measured(spans.select(*window, far.alias("carried")).dropna())
+    threaded = passages.dropna(subset=SPAN)
+    carried = materialize_measured(_writers_of_earlier_spans(threaded, spans))
+    joined = lookup_join(threaded, carried, [*SPAN, "passage"], "left")
+    dealt = joined.repartition(*SPAN, "lane").distinct()
     # Within a turn quotes sort first, so no message is the origin of a quote of its own turn.
-    by_turn = Window.partitionBy(*window).orderBy("message.turn", F.desc("depth"))
-    near = F.max("writer").over(by_turn.rowsBetween(Window.unboundedPreceding, 0))
-    joined = lookup_join(threaded, carried, window, "left")
-    traced = joined.withColumn("origin", F.coalesce(near, "carried"))
-    alone = placed.where("conv_id IS NULL OR span IS NULL")
+    by_turn = Window.partitionBy(*SPAN, "lane", "passage").orderBy("message.turn", F.desc("depth"))
+    near = F.expr(LAST_WRITER).over(by_turn.rowsBetween(Window.unboundedPreceding, 0))
+    traced = dealt.withColumn("origin", F.coalesce(near, "carried"))
+    alone = passages.where("conv_id IS NULL OR span IS NULL").distinct()
     return traced.unionByName(alone, allowMissingColumns=True).where("depth > 0")
 
 
+def _writers_of_earlier_spans(passages: DataFrame, spans: DataFrame) -> DataFrame:
+    """For threads of several spans, each passage's last writer before a span, as ``carried``."""
+    long_threads = spans.groupBy("conv_id").count().where("count > 1").select("conv_id")
+    spread = lookup_join(passages, materialize_measured(long_threads), ["conv_id"], "left_semi")
+    writers = spread.groupBy(*SPAN, "passage").agg(F.expr(LAST_WRITER).alias("writer"))
+    by_span = Window.partitionBy("conv_id", "passage").orderBy("span")
+    far = F.max("writer").over(by_span.rowsBetween(Window.unboundedPreceding, -1))
+    return writers.select(*SPAN, "passage", far.alias("carried")).dropna()
+
+
 def _chain_positions(heirs: DataFrame) -> DataFrame:
     """The ``head`` of each heir's chain and its ``position`` there, by pointer doubling.
 

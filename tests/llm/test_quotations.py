@@ -3,7 +3,12 @@
 import random
 import textwrap
 
-from shelfline.llm.quotations import build_conversations, format_chats, link_replies
+from shelfline.llm.quotations import (
+    TURNS_PER_WINDOW,
+    build_conversations,
+    format_chats,
+    link_replies,
+)
 from shelfline.llm.tables import load_corpus
 from tests.llm.corpus import LONG_TEXT, prose, table, with_clashes
 from tests.support import assert_rows, data_folder
@@ -55,6 +60,14 @@ def test_trimmed_and_rewrapped_quotes_find_their_latest_earlier_writer(spark):
     assert_rows(found, [*expected, (90_000, 2, "yes", 1, 1)])
 
 
+def test_a_crowd_of_replies_with_one_turn_number_is_traced_across_lanes(spark):
+    opening = ". ".join(prose(n, 4) for n in range(6))
+    crowd = [str(n) for n in range(2 * TURNS_PER_WINDOW)]
+    messages = [(1, 0, "user", opening), (1, 1, "user", "unrelated")]
+    messages += [(1, 2, "user", f"> {opening}\n{own}\n> {opening}") for own in crowd]
+    assert_rows(parents(spark, messages).where("turn = 2"), [(2, 0, own, 6, 6) for own in crowd])
+
+
 def test_the_supplied_conversations_come_back_whole_and_in_order(spark):
     turns = load_corpus(spark, data_folder("sf0.01"), "conversations")
     texts = {}
