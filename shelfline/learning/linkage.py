@@ -23,11 +23,11 @@ from shelfline.functions.text import (
     words,
 )
 from shelfline.operators.ranking import first_per_group
-from shelfline.operators.similarity import jaccard, similar_texts
-from shelfline.operators.skew import salted_join, with_group_totals
+from shelfline.operators.similarity import CROWDED_BUCKET, jaccard, similar_texts
+from shelfline.operators.skew import lookup_join, salted_join, with_group_totals
 from shelfline.products.current import URL, current_products
 from shelfline.session import run_together
-from shelfline.workspace import materialize
+from shelfline.workspace import materialize, materialize_measured
 
 ALWAYS_CONSIDERED_SIMILARITY = 0.8
 ACCEPTED_PROBABILITY = 0.5
@@ -37,7 +37,8 @@ HOLDOUT_ONE_IN = 5
 # The model learns from the respellings of about this many books.
 TRAINING_BOOKS = 5_000
 
-# A phrase has up to so many words, and is rare if no more titles than this have it.
+# A phrase has up to so many words, and is rare if no more titles than this have it. A title is
+# searched for by all its rare phrases, and by each word's rarest phrase, however common that is.
 PHRASE_WORDS = 3
 RARE_PHRASE_TITLES = 10
 
@@ -97,12 +98,18 @@ def link_products(scraped: DataFrame, raw_books: DataFrame) -> DataFrame:
     )
     keys = products.select("key").where(is_filled("key")).distinct()
     known = books.select(F.col("book_key").alias("key"))
+    # A key that the catalog has is always linked to its own title, so it needs no search.
+    unknown = keys.join(known, "key", "anti")
     matcher, similar = run_together(
         spark,
         lambda: train_matcher(books),
-        lambda: similar_texts(keys.join(known, "key", "anti"), known, ALWAYS_CONSIDERED_SIMILARITY),
+        lambda: similar_texts(unknown, known, ALWAYS_CONSIDERED_SIMILARITY),
+    )
+    pairs = (
+        candidate_titles(unknown, matcher.index)
+        .union(similar.select("left", "right"))
+        .union(keys.select("key", F.col("key").alias("book_key")))
     )
-    pairs = _sharing_rare_phrases(keys, matcher.index).union(similar.select("left", "right"))
     candidates = pairs.distinct().join(books, "book_key").withColumn("named", F.lit(False))
     chosen = materialize(salted_join(products, _best_books(matcher.score(candidates)), ["key"]))
     named = matcher.score(_books_by_named_authors(chosen, books))
@@ -170,7 +177,8 @@ def train_matcher(books: DataFrame, training_books: int = TRAINING_BOOKS) -> Tit
     is_meant = F.col("author").eqNullSafe(F.col("meant"))
     named = F.pmod(F.xxhash64("draw", "author"), 1_000) < F.when(is_meant, 200).otherwise(1)
     pairs = materialize(
-        _sharing_rare_phrases(asked, index)
+        candidate_titles(asked.select("key").distinct(), index)
+        .join(asked, "key")
         .join(books.dropna(subset="author"), "book_key")
         .withColumns({"label": is_meant.cast("double"), "named": named})
         .withColumn("held_out", F.pmod(F.xxhash64("meant"), HOLDOUT_ONE_IN) == 0)
@@ -182,6 +190,19 @@ def train_matcher(books: DataFrame, training_books: int = TRAINING_BOOKS) -> Tit
     return TitleMatcher(model, index, pairs.where("held_out"))
 
 
+def candidate_titles(keys: DataFrame, index: DataFrame, crowded: int = CROWDED_BUCKET) -> DataFrame:
+    """Each distinct ``key`` with every ``book_key`` of a matcher's ``index`` that it may mean.
+
+    Those are the titles that it holds whole, that share a rare phrase with it, or that have the
+    rarest phrase around any one of its words. Every word has its say, so those that a shop adds
+    cannot push aside those of the book, and no phrase is too common to be searched for.
+    """
+    placed = materialize_measured(_phrases(keys, "key"))
+    known = materialize_measured(salted_join(placed, _phrase_summary(index), ["phrase"]))
+    sharing = _sharing_phrases(_probes(known), index, crowded)
+    return sharing.union(_held_whole(known, index)).distinct()
+
+
 def _runs(terms: Column, longest: int) -> Column:
     """All runs of one to ``longest`` neighbouring terms."""
 
@@ -191,24 +212,69 @@ def _runs(terms: Column, longest: int) -> Column:
     return F.flatten(F.transform(terms, runs_from))
 
 
-def _with_phrases(rows: DataFrame, key: str) -> DataFrame:
-    """One row per distinct ``phrase`` of a key. The whole key, however long, is one of them."""
-    parts = F.transform(_runs(F.col("terms"), PHRASE_WORDS), lambda run: F.array_join(run, " "))
-    phrases = F.array_union(parts, F.array(F.concat(F.lit("="), key)))
-    split = rows.withColumn("terms", F.split(key, " "))
-    return split.select(*rows.columns, F.explode(phrases).alias("phrase"))
+def _phrases(rows: DataFrame, key: str) -> DataFrame:
+    """Every ``phrase`` of each key, with the places of its ``first`` and ``last`` word, from 1."""
+    return (
+        rows.select(key, F.split(key, " ").alias("terms"))
+        .selectExpr("*", "explode(sequence(1, size(terms))) AS first")
+        .selectExpr("*", f"explode(sequence(first, first + {PHRASE_WORDS - 1})) AS last")
+        .where("last <= size(terms)")
+        .withColumn("phrase", F.expr("array_join(slice(terms, first, last - first + 1), ' ')"))
+        .drop("terms")
+    )
 
 
 def _phrase_index(books: DataFrame) -> DataFrame:
-    """Each ``book_key`` under every rare ``phrase`` that it has."""
-    phrases = _with_phrases(books.select("book_key").distinct(), "book_key")
-    counted = with_group_totals(phrases, ["phrase"], F.count("*").alias("titles"))
-    return materialize(counted.where(F.col("titles") <= RARE_PHRASE_TITLES).drop("titles"))
+    """Each ``book_key`` under every ``phrase`` that it has, and whether the phrase ``opens`` it."""
+    phrases = _phrases(books.select("book_key").distinct(), "book_key")
+    opens = F.expr(f"any(first = 1 AND (last = {PHRASE_WORDS} OR phrase = book_key)) AS opens")
+    return materialize_measured(phrases.groupBy("book_key", "phrase").agg(opens))
+
+
+def _phrase_summary(index: DataFrame) -> DataFrame:
+    """How many ``titles`` have each phrase, and the ``lengths`` in words of those that it opens."""
+    lengths = F.collect_set(F.when(F.col("opens"), F.size(F.split("book_key", " "))))
+    return index.groupBy("phrase").agg(F.count("*").alias("titles"), lengths.alias("lengths"))
 
 
-def _sharing_rare_phrases(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Add each ``book_key`` that equals a row's ``key``, or shares a rare phrase with it."""
-    return _with_phrases(rows, "key").join(index, "phrase").drop("phrase").distinct()
+def _probes(known: DataFrame) -> DataFrame:
+    """Of a key's phrases that the catalog has, the rare ones and the rarest around each word."""
+    around = known.withColumn("word", F.explode(F.sequence("first", "last")))
+    rarest = first_per_group(around.drop("lengths"), ["key", "word"], ["titles", "phrase"])
+    rare = known.where(F.col("titles") <= RARE_PHRASE_TITLES)
+    probe = ["key", "phrase", "titles"]
+    return materialize_measured(rare.select(probe).union(rarest.select(probe)).distinct())
+
+
+def _sharing_phrases(probes: DataFrame, index: DataFrame, crowded: int) -> DataFrame:
+    """All pairs of ``key`` and ``book_key`` under a phrase, in tiles of about ``crowded`` each."""
+    shares = probes.groupBy("phrase").agg(
+        F.ceil(F.count("*") / crowded).alias("key_shares"),
+        F.ceil(F.max("titles") / crowded).alias("book_key_shares"),
+    )
+    shares = materialize_measured(shares)
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return lookup_join(rows, shares, ["phrase"]).selectExpr(
+            own,
+            "phrase",
+            f"pmod(xxhash64({own}), {own}_shares) AS {own}_share",
+            f"explode(sequence(0L, {other}_shares - 1)) AS {other}_share",
+        )
+
+    # Spark's size estimate overlooks that a row can be in many tiles, so forbid a broadcast.
+    titles = in_tiles(index, "book_key", "key").hint("merge")
+    tile = ["phrase", "key_share", "book_key_share"]
+    return in_tiles(probes, "key", "book_key").join(titles, tile).select("key", "book_key")
+
+
+def _held_whole(known: DataFrame, index: DataFrame) -> DataFrame:
+    """Each ``key`` with every ``book_key``, of any length, that is a run of its words."""
+    runs = known.withColumn("length", F.explode("lengths")).selectExpr(
+        "key", "array_join(slice(split(key, ' '), first, length), ' ') AS book_key"
+    )
+    titles = index.where("opens").select("book_key")
+    return salted_join(runs, titles, ["book_key"], "left_semi").select("key", "book_key")
 
 
 def _respelled(draw: Column) -> Column:

@@ -154,6 +154,32 @@ def test_respelled_titles_find_their_book_and_strangers_do_not(spark):
     assert not any(linked[title] for title in strangers)
 
 
+def test_a_title_that_many_others_contain_is_still_found(spark):
+    titles = ["Pride and Prejudice", *(f"Pride and Prejudice Study Guide {n}" for n in range(30))]
+    rows = [
+        {"isbn": f"p{n}", "book_title": title, "book_author": f"Oak {n}", "ingestion_date": may(1)}
+        for n, title in enumerate(titles)
+    ]
+    others = load_table(spark, data_folder("sf0.01"), "bronze_books")
+    # A made-up catalog entry and shop listing.
+    scraped = products(spark, {"title": "New: Pride and Prejudice (Paperback)"})
+    found = linkage.link_products(scraped, frame(spark, dated(EXPORT), rows).union(others))
+    assert_rows(found.select("outcome", "isbn"), [("respelled", "p0")])
+
+
+def test_crowded_phrases_give_all_their_titles_whatever_a_shop_adds(spark, hot_keys):
+    crowd = ["war and peace", *(f"war and peace part {n}" for n in range(30))]
+    decoys = ["new war", "peace signed", "new war and", "and peace signed"]
+    books = spark.createDataFrame([(title,) for title in crowd + decoys], "book_key string")
+    # Made-up misspellings, wrapped in words that are rarer than those of the book.
+    misspelled = [f"signed war and pece new x{n}" for n in range(9)]
+    wrapped = "new war and peace signed"
+    keys = spark.createDataFrame([(key,) for key in [*misspelled, wrapped]], "key string")
+    found = linkage.candidate_titles(keys, linkage._phrase_index(books), crowded=4)
+    expected = [(key, title) for key in misspelled for title in crowd + decoys]
+    assert_rows(found, expected + [(wrapped, title) for title in [crowd[0], *decoys]])
+
+
 @pytest.mark.parametrize("scorer", ["model", "similarity"])
 def test_of_two_books_with_one_title_the_named_or_else_the_commoner_wins(spark, scorer):
     shared = {"book_title": "Shared Title", "ingestion_date": may(1)}
