@@ -10,9 +10,6 @@ from shelfline.products.current import URL, current_products
 from shelfline.schemas import UNKNOWN
 from shelfline.workspace import materialize
 
-# A word says nothing about a category that has less than this share of the word's products.
-TELLING_SHARE = 0.01
-
 
 def predict_categories(scraped: DataFrame) -> DataFrame:
     """Each current product with its ``role``, its ``category`` and a ``predicted_category``.
@@ -50,8 +47,7 @@ def predict_categories(scraped: DataFrame) -> DataFrame:
 def _word_votes(train: DataFrame, sizes: DataFrame, total: int) -> DataFrame:
     counts = train.select("category", F.explode("words").alias("word")).groupBy("word", "category")
     counts = with_group_totals(counts.count(), ["word"], F.sum("count").alias("uses"))
-    telling = counts.where(F.col("count") >= TELLING_SHARE * F.col("uses"))
     by_chance = F.col("uses") * (F.col("size") / total)
     vote = F.log((F.col("count") + 1) / (by_chance + 1)).alias("vote")
-    votes = lookup_join(telling, sizes, ["category"]).select("word", "category", vote)
+    votes = lookup_join(counts, sizes, ["category"]).select("word", "category", vote)
     return materialize(votes.where("vote > 0"))

@@ -44,6 +44,13 @@ def test_categories_beat_guessing_the_commonest(spark, size, gain):
     assert accuracy >= np.mean([row.category == commonest for row in holdout]) + gain
 
 
+def test_a_small_category_keeps_the_votes_of_words_that_a_hot_one_shares(spark):
+    rows = [{"category": "Hot", "title": title, "upc": "9"} for title in ("sea", "map")] * 600
+    rows += [{"category": "Small", "title": "sea map", "upc": upc} for upc in "099999"]
+    filed = categories.predict_categories(products(spark, *rows)).where("role = 'holdout'")
+    assert_rows(filed.select("predicted_category"), [("Small",)])
+
+
 def test_every_product_gets_a_positive_expected_price(spark, data_dir):
     found = queries.price_model(spark, data_dir)
     assert_matches_sql(found.drop("expected_price_gbp"), data_dir, sql.PRICE_ROLES)
