@@ -1,7 +1,8 @@
 """The main text of web pages, by removing what their site repeats.
 
 Every subtree of every page is hashed, Spark counts the hashes per host, and subtrees that recur
-on many pages of a host are deleted. Comments and one-off adverts differ from page to page, so
+on many of the host's pages that have their place are deleted. So a section's template is found
+however large the rest of the host is. Comments and one-off adverts differ from page to page, so
 those are told by their markup. Pages are parsed where they are read, and no HTML is shuffled.
 """
 
@@ -20,15 +21,15 @@ HOST = r"^[^/?#]*//(?:[^/?#]*@)?([^/?#]+)"
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree recurs if it is on at least ``pages`` pages of a host, and on ``share`` of them."""
+    """A subtree recurs if it is on at least ``pages`` pages of a group, and ``share`` of them."""
 
     pages: int
     share: float
 
-    def reached(self) -> Column:
-        """Whether a row's ``n_pages`` out of ``host_pages`` are enough."""
+    def reached(self, out_of: str) -> Column:
+        """Whether a row's ``n_pages`` are enough, out of the pages that a column counts."""
         found = F.col("n_pages")
-        return (found >= self.pages) & (found / F.col("host_pages") >= self.share)
+        return (found >= self.pages) & (found / F.col(out_of) >= self.share)
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ class TemplateRule:
     One that only recurs ``often`` may be one of several banners, or a much quoted paragraph. It
     is deleted outside articles, and only if such subtrees make up over ``slot_share`` of all that
     the host puts in that place of its pages.
+
+    ``often`` is measured against the host's pages that have the subtree's slot, and ``everywhere``
+    against those that have its region of the layout, since a quotation may be alone in its slot.
+    What makes up most of an article is no notice but the text of its near copies, and is deleted
+    only if it recurs everywhere on the whole host.
     """
 
     everywhere: Recurrence = Recurrence(pages=5, share=0.8)
@@ -56,27 +62,31 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     has no host has no template. Copies of a page count once towards recurrence, and repeated
     rows repeat in the result. Other columns are ignored.
     """
-    # A host's lists hold at most its average page's subtrees divided by the rule's share.
     templates = (
         template_subtrees(pages, rule)
-        .groupBy("host")
-        .agg(
-            F.collect_set("digest").alias("outside"),
-            F.expr("collect_set(if(everywhere, digest, NULL)) AS inside"),
-        )
+        .groupBy("host", "digest")
+        .agg(F.max("everywhere").alias("everywhere"), F.max("host_wide").alias("host_wide"))
     )
     layout = per_text(page_layout, LAYOUT)("html")
     parsed = pages.select("page_id", "url", _host(), layout.alias("page"))
-    joined = lookup_join(parsed, materialize_measured(templates), ["host"], "left")
-    # Bound by a lambda, the deleted subtrees are found once per page and not once per block.
-    rest = """transform(
-        array(filter(page.subtrees,
-                     s -> array_contains(if(s.in_article, inside, outside), s.digest))),
-        deleted -> filter(page.blocks,
-                          (block, i) -> NOT exists(deleted, s -> s.first <= i AND i < s.stop))
-    )[0]"""
+    parsed = materialize_measured(parsed.withColumn("row", F.monotonically_increasing_id()))
+    subtrees = parsed.selectExpr("row", "host", "inline(page.subtrees)")
+    spans = (
+        lookup_join(subtrees, materialize_measured(templates), ["host", "digest"])
+        .where("everywhere OR NOT in_article")
+        .groupBy("row")
+        .agg(F.expr("collect_list(struct(first, stop, host_wide OR NOT in_article AS sure)) spans"))
+    )
+    joined = lookup_join(parsed, materialize_measured(spans), ["row"], "left")
+
+    def blocks_without(chosen: str) -> Column:
+        deleted = f"exists(spans, s -> {chosen} AND s.first <= i AND i < s.stop)"
+        return F.expr(f"filter(page.blocks, (block, i) -> spans IS NULL OR NOT {deleted})")
+
+    mostly_own = 2 * F.length(F.array_join("own", "")) >= F.length(F.array_join("whole", ""))
     return (
-        joined.withColumn("rest", F.expr(rest))
+        joined.withColumns({"own": blocks_without("true"), "whole": blocks_without("s.sure")})
+        .withColumn("rest", F.when(mostly_own, F.col("own")).otherwise(F.col("whole")))
         .withColumn("text", F.array_join("rest", "\n"))
         .selectExpr(
             "page_id",
@@ -90,23 +100,37 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
 
 
 def template_subtrees(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Each ``host``'s template: the ``digest`` of its subtrees, and which recur ``everywhere``."""
+    """Each ``host``'s template: the ``digest`` of its subtrees, and which recur ``everywhere``.
+
+    ``host_wide`` says that one does so even when measured against all pages of the host.
+    """
     found = per_text(page_subtrees, SUBTREES)("html").alias("subtrees")
     hashed = pages.select(_host(), "html").where("host != ''").select("host", found)
     distinct = materialize_measured(hashed.distinct()).where("size(subtrees) > 0")
-    hosts = materialize_measured(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
-    subtrees = lookup_join(distinct, hosts, ["host"]).selectExpr("*", "inline(subtrees)")
+    subtrees = distinct.selectExpr("host", "inline(subtrees)")
     counts = materialize_measured(
-        subtrees.groupBy("host", "host_pages", "slot", "digest")
-        .agg(F.count("*").alias("n_pages"))
-        .withColumns({"often": rule.often.reached(), "everywhere": rule.everywhere.reached()})
-    )
-    slots = counts.groupBy("host", "slot").agg(
-        F.expr("sum(if(often, n_pages, 0)) / sum(n_pages) AS recurring")
+        subtrees.groupBy("host", "slot", "region", "digest").agg(F.count("*").alias("n_pages"))
     )
-    judged = counts.where("often OR everywhere").join(slots, ["host", "slot"])
-    template = judged.where(F.col("everywhere") | (F.col("recurring") > rule.slot_share))
-    return template.select("host", "digest", "n_pages", "everywhere")
+    repeated = counts.where(F.col("n_pages") >= min(rule.often.pages, rule.everywhere.pages))
+    hosts = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
+    repeated = lookup_join(repeated, materialize_measured(hosts), ["host"])
+    for place in ("slot", "region"):
+        held = distinct.selectExpr("host", f"explode(array_distinct(subtrees.{place})) AS {place}")
+        totals = held.groupBy("host", place).agg(F.count("*").alias(f"{place}_pages"))
+        repeated = lookup_join(repeated, materialize_measured(totals), ["host", place])
+    verdicts = {
+        "often": rule.often.reached("slot_pages"),
+        "everywhere": rule.everywhere.reached("region_pages"),
+        "host_wide": rule.everywhere.reached("host_pages"),
+    }
+    recurring = materialize_measured(repeated.withColumns(verdicts).where("often OR everywhere"))
+    slot = ["host", "slot"]
+    filled = counts.groupBy(slot).agg(F.sum("n_pages").alias("filled"))
+    slots = recurring.groupBy(slot).agg(F.expr("sum(if(often, n_pages, 0)) AS filled_often"))
+    judged = lookup_join(recurring, materialize_measured(slots.join(filled, slot)), slot)
+    in_template_slot = F.col("filled_often") / F.col("filled") > rule.slot_share
+    template = judged.where(F.col("everywhere") | in_template_slot)
+    return template.select("host", "digest", "n_pages", "everywhere", "host_wide")
 
 
 def _host() -> Column:

@@ -10,7 +10,7 @@ from xxhash import xxh3_64_intdigest
 
 from shelfline.web.markup import ATTRIBUTE, MARKUP, VOID_TAGS, decoded
 
-SUBTREES = "array<struct<digest: long, slot: long>>"
+SUBTREES = "array<struct<digest: long, slot: long, region: long>>"
 LAYOUT = (
     "blocks array<string>,"
     " subtrees array<struct<digest: long, first: int, stop: int, in_article: boolean>>"
@@ -22,6 +22,11 @@ BLOCK_TAGS = set(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Unless they are named, these come from a text's writer and not from the site's layout.
+PROSE_TAGS = set(
+    """blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td
+    tfoot th thead tr ul""".split()
+)
 BREAK_TAGS = {"br", "hr"}
 FRAME_TAGS = {"html", "head", "body"}
 
@@ -63,12 +68,14 @@ class _Element:
     """An element that holds the blocks ``first`` to ``stop - 1``.
 
     ``path`` hashes the tags that lead to it, and ``slot`` their class and id names as well.
+    ``region`` is the slot of the nearest element of the site's layout, which may be this one.
     ``prose`` counts the unlinked characters of the element itself and of its direct children.
     """
 
     tag: str
     path: int
     slot: int
+    region: int
     first: int
     stop: int = 0
     silent: bool = False
@@ -94,14 +101,14 @@ def page_layout(html: str) -> tuple[list[str | None], list[tuple[int, int, int,
     certain = declared or (article is not None and 2 * article.prose > sum(map(len, kept)))
     subtrees = [
         (digest, start, end, certain and start < stop and first < end)
-        for digest, _, start, end in tree.subtrees
+        for digest, _, _, start, end in tree.subtrees
     ]
     return blocks, subtrees
 
 
-def page_subtrees(html: str) -> list[tuple[int, int]]:
-    """A page's distinct ``SUBTREES`` in ascending order: each one's hash, and that of its place."""
-    return sorted({subtree[:2] for subtree in _Tree(html).subtrees})
+def page_subtrees(html: str) -> list[tuple[int, int, int]]:
+    """A page's distinct ``SUBTREES`` in ascending order: the hashes of each and of its places."""
+    return sorted({subtree[:3] for subtree in _Tree(html).subtrees})
 
 
 class _Tree:
@@ -114,7 +121,7 @@ class _Tree:
     def __init__(self, html: str):
         self.blocks, self.linked, self.headlines = [], [], []
         self.elements, self.subtrees = [], []
-        page = _Element("", 0, 0, 0)
+        page = _Element("", 0, 0, 0, 0)
         self._open, self._open_blocks, self._depths = [page], [page], defaultdict(int)
         self._run, self._only_links = [], True
         pieces = [None, None, *MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))]
@@ -170,8 +177,9 @@ class _Tree:
         parent = self._open_blocks[-1]
         path = xxh3_64_intdigest(tag.encode(), parent.path)
         slot = xxh3_64_intdigest(f"{tag} {names}".encode(), parent.slot)
+        region = parent.region if tag in PROSE_TAGS and not names else slot
         first = len(self.blocks)
-        return _Element(tag, path, slot, first, first, silent, furniture, main)
+        return _Element(tag, path, slot, region, first, first, silent, furniture, main)
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag`` and all that is open inside it."""
@@ -207,7 +215,7 @@ class _Tree:
 
     def _add_subtree(self, content: str, root: _Element, first: int) -> None:
         digest = xxh3_64_intdigest(content.encode(), root.path) >> 1
-        self.subtrees.append((digest, root.slot >> 1, first, len(self.blocks)))
+        self.subtrees.append((digest, root.slot >> 1, root.region >> 1, first, len(self.blocks)))
         self._open_blocks[-1].children.append(digest)
 
 

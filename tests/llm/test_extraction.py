@@ -56,6 +56,25 @@ def test_copies_and_quotes_stay_but_a_notice_in_every_article_goes(spark):
     assert texts_of(spark, [("http://site.example?a", html) for html in pages]) == articles
 
 
+def test_the_banner_of_a_small_section_of_a_large_host_goes(spark, nothing_is_small):
+    articles = [prose(n, 20) for n in range(400)]
+    banner = f"<div class=x1><p>{prose('banner', 30)}</div>"
+    pages = [banner * (n < 6) + f"<div class=y><p>{text}</div>" for n, text in enumerate(articles)]
+    assert texts_of(spark, [("http://site.example/", html) for html in pages]) == articles
+
+
+def test_a_notice_in_some_articles_goes_but_quotations_and_near_copies_stay(spark):
+    articles = [prose(n, 20) for n in range(100)]
+    notice = "<div class=x1>Tell a friend</div>"
+    pages = [f"<article><p>{text}</p>" + notice * (n < 79) for n, text in enumerate(articles)]
+    for n in range(6):
+        pages[n] += "<blockquote>A proverb</blockquote>"
+        articles[n] += "\nA proverb"
+        pages.append(f"<aside>{n}</aside><article class=special><p>{prose('copied', 20)}")
+        articles.append(prose("copied", 20))
+    assert texts_of(spark, [("http://site.example/", html) for html in pages]) == articles
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
