@@ -8,9 +8,12 @@
 
 Two economies change no result. A window too light to pass step 4 for any item of its size is not
 looked up, and a passage that many documents share is searched for once.
+
+An item of fewer words than a shingle is looked up among the documents' runs of its own length.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,7 +53,7 @@ def find_leaks(
 
     Those are its ``similarity``, its ``distance`` in bits and its ``first_word``, counted from 0;
     the earliest window wins a tie. Case and all but letters and digits are ignored, and texts are
-    searched whole. An item of fewer words than a shingle matches only a text of just those words.
+    searched whole. An item of fewer words than a shingle matches wherever its words stand in a row.
     Null and wordless texts match nothing. Repeated rows count once; other columns are ignored.
     """
     leaks = _leaks(docs, benchmark, search).withColumn("doc_id", id_of("doc"))
@@ -133,12 +136,34 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     candidates = near.drop("fingerprint").distinct()
     matches = materialize_measured(_verified(candidates, contents, terms, search))
     found = lookup_join(places.select("doc", "at", "passage"), matches, ["passage"])
+    copies = _copies_of_short_items(docs, named, search)
+    found = reduce(DataFrame.unionByName, copies, found.drop("passage"))
     leaks = lookup_join(found, named.select("item", "item_id").distinct(), ["item"])
     best = F.expr("max(struct(similarity, -at AS back, distance)) AS best")
     closest = leaks.groupBy("doc", "item_id").agg(best)
     return closest.selectExpr("doc", "item_id", "best.*", "-best.back AS first_word")
 
 
+def _copies_of_short_items(
+    docs: DataFrame, named: DataFrame, search: LeakSearch
+) -> list[DataFrame]:
+    """For each length below a shingle's that some item has, the places of those items' copies.
+
+    Such an item is a single shingle, so a window holds either all of it or nothing.
+    """
+    sized = named.select("item", "words", F.size("words").alias("length"))
+    short = sized.where(F.col("length").between(1, search.shingle_words - 1))
+
+    def copies(length: int) -> DataFrame:
+        fitted = replace(search, shingle_words=length)
+        items = _shingles(short.where(F.col("length") == length), "item", fitted)
+        runs = _shingles(docs.select(document_key(), _words()), "doc", fitted)
+        met = lookup_join(runs, materialize_measured(items.drop("at").distinct()), ["shingle"])
+        return met.selectExpr("doc", "at", "item", "0 AS distance", "1D AS similarity")
+
+    return [copies(row.length) for row in short.select("length").distinct().collect()]
+
+
 def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The ``words`` of each part of each ``item_id``. Equal parts share the key ``item``."""
     parts = f"greatest(ceil(size(words) / {search.part_words}), 1)"

@@ -82,7 +82,20 @@ def test_odd_rows_and_odd_items(spark, odd_docs):
     assert len(flagged) == odd_docs.count()
     assert {row.weight for row in flagged} == {"mine"}
     leaks = sorted((row.doc_id, row.n_items, row.item_id) for row in flagged if row.contaminated)
-    assert leaks == [(4, 1, 3), (5, 1, None), (5, 1, None), (6, 2, 5)]
+    assert leaks == [(4, 1, 3), (5, 1, None), (5, 1, None), (6, 2, 5), (8, 1, 4)]
+
+
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, nothing_is_small):
+    items = [prose(("short", length), length) for length in range(1, 6)]
+    around = prose("around", 9)
+    texts, expected = [" ".join(reversed(items[3].split())), f"{around} {items[0]}s"], []
+    for item_id, item in enumerate(items):
+        copies = {item: 0, f"{item} {around} {item}": 0, f"{around} {item.upper()}!": 9}
+        for text, first_word in copies.items():
+            expected.append((len(texts), item_id, 1, 0, first_word))
+            texts.append(text)
+    found = find_leaks(documents(spark, texts), table(spark, "benchmark", enumerate(items)))
+    assert_rows(found, expected)
 
 
 def test_a_very_long_item_leaks_by_any_of_its_parts(spark):
