@@ -4,6 +4,9 @@ Nobody has labelled the products, so the catalog labels itself. Its titles are r
 shops respell them, and searched for like scraped ones; a candidate by the title's own author is
 the right book. From these pairs a model learns which differences are harmless, and how to rank
 books that share a title.
+
+A common phrase pairs many products with much of the catalog. Such pairs are judged in the task
+that forms them, and only those that may be accepted are shuffled.
 """
 
 from dataclasses import dataclass
@@ -22,8 +25,9 @@ from shelfline.functions.text import (
     trigrams,
     words,
 )
+from shelfline.operators.overlap import shared_at_most, with_folded_set
 from shelfline.operators.ranking import first_per_group
-from shelfline.operators.similarity import CROWDED_BUCKET, jaccard, similar_texts
+from shelfline.operators.similarity import CROWDED_BUCKET, TOLERANCE, jaccard, similar_texts
 from shelfline.operators.skew import lookup_join, salted_join, with_group_totals
 from shelfline.products.current import URL, current_products
 from shelfline.session import run_together
@@ -42,6 +46,13 @@ TRAINING_BOOKS = 5_000
 PHRASE_WORDS = 3
 RARE_PHRASE_TITLES = 10
 
+# The pairs of one phrase are cut into about this many tiles for each core, at most.
+TILES_PER_CORE = 4
+TILE = ["phrase", "key_share", "book_key_share"]
+
+# The machine words into which a key's trigrams and its words are folded.
+FOLDED_WIDTHS = {"grams": 4, "terms": 1}
+
 NAME_WORDS = 4
 BEST_FIRST = ["-probability", "book_key", "isbn"]
 
@@ -68,9 +79,31 @@ class TitleMatcher:
             similarity = F.coalesce(jaccard(trigrams("key"), trigrams("book_key")), F.lit(1))
             standing = F.when(F.col("named"), 1).otherwise(F.col("author_share"))
             return pairs.withColumn("probability", similarity * standing)
-        scored = self.model.transform(_with_features(pairs))
+        # Held-out pairs come with their sets.
+        bare = [key for key in ("key", "book_key") if f"{key}_grams" not in pairs.columns]
+        scored = self.model.transform(_with_features(_with_sets(pairs, *bare)))
         return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("probability"))
 
+    def plausible_titles(self, keys: DataFrame, books: DataFrame) -> DataFrame:
+        """:func:`candidate_titles` without pairs that provably score too low to be accepted."""
+        if self.model is None:
+            titles = books.select("book_key").distinct()
+            titles = titles.withColumn("needed", F.lit(ACCEPTED_PROBABILITY))
+            bounds = [_features_at_most()["grams_jaccard"]]
+        else:
+            weights = dict(zip(_features(), self.model.coefficients.toArray().tolist()))
+            titles = _needed_log_odds(books, weights["author_share"])
+            bounds = [bound + self.model.intercept for bound in _log_odds_at_most(weights)]
+        probes, held = _search(keys, self.index)
+        asking, titles = run_together(
+            keys.sparkSession, lambda: _folded(keys, "key"), lambda: _folded(titles, "book_key")
+        )
+        tiled_keys, tiled_titles = _tiles(probes, self.index, asking, titles, CROWDED_BUCKET)
+        sharing = tiled_titles.join(tiled_keys, TILE)
+        for bound in bounds:
+            sharing = sharing.where(bound >= F.col("needed") - TOLERANCE)
+        return sharing.select("key", "book_key").union(held).distinct()
+
     def holdout_quality(self) -> DataFrame:
         """One row: the number of held-out ``pairs``, and ``precision`` and ``recall`` on them."""
         accepted = F.col("probability") >= ACCEPTED_PROBABILITY
@@ -99,14 +132,14 @@ def link_products(scraped: DataFrame, raw_books: DataFrame) -> DataFrame:
     keys = products.select("key").where(is_filled("key")).distinct()
     known = books.select(F.col("book_key").alias("key"))
     # A key that the catalog has is always linked to its own title, so it needs no search.
-    unknown = keys.join(known, "key", "anti")
+    unknown = materialize_measured(keys.join(known, "key", "anti"))
     matcher, similar = run_together(
         spark,
         lambda: train_matcher(books),
-        lambda: similar_texts(unknown, known, ALWAYS_CONSIDERED_SIMILARITY),
+        lambda: materialize_measured(similar_texts(unknown, known, ALWAYS_CONSIDERED_SIMILARITY)),
     )
     pairs = (
-        candidate_titles(unknown, matcher.index)
+        matcher.plausible_titles(unknown, books)
         .union(similar.select("left", "right"))
         .union(keys.select("key", F.col("key").alias("book_key")))
     )
@@ -176,14 +209,13 @@ def train_matcher(books: DataFrame, training_books: int = TRAINING_BOOKS) -> Tit
     # Some product texts name the author, and a few name another one.
     is_meant = F.col("author").eqNullSafe(F.col("meant"))
     named = F.pmod(F.xxhash64("draw", "author"), 1_000) < F.when(is_meant, 200).otherwise(1)
-    pairs = materialize(
-        candidate_titles(asked.select("key").distinct(), index)
-        .join(asked, "key")
-        .join(books.dropna(subset="author"), "book_key")
+    pairs = (
+        _candidate_books(asked, books.dropna(subset="author"), index)
         .withColumns({"label": is_meant.cast("double"), "named": named})
         .withColumn("held_out", F.pmod(F.xxhash64("meant"), HOLDOUT_ONE_IN) == 0)
     )
-    train = materialize(_with_features(pairs.where("NOT held_out")).select("label", "features"))
+    examples = _with_features(pairs.where("NOT held_out")).select("label", "features")
+    train = materialize_measured(examples)
     lowest, highest = train.agg(F.min("label"), F.max("label")).first()
     learner = LogisticRegression(regParam=0.001, maxIter=15)
     model = None if lowest == highest else learner.fit(train)
@@ -197,10 +229,43 @@ def candidate_titles(keys: DataFrame, index: DataFrame, crowded: int = CROWDED_B
     rarest phrase around any one of its words. Every word has its say, so those that a shop adds
     cannot push aside those of the book, and no phrase is too common to be searched for.
     """
+    probes, held = _search(keys, index)
+    tiled_keys, tiled_titles = _tiles(probes, index, keys, _titles(index), crowded)
+    return tiled_titles.join(tiled_keys, TILE).select("key", "book_key").union(held).distinct()
+
+
+def _candidate_books(asked: DataFrame, books: DataFrame, index: DataFrame) -> DataFrame:
+    """Each asked row with every book of its :func:`candidate_titles`, once, and with their sets.
+
+    Common phrases give nearly all pairs. Such a pair is kept under the first of them that it
+    shares, so it takes no shuffle to drop its repeats.
+    """
+    probes, held = _search(asked.select("key").distinct(), index)
+    title, phrase = F.col("book_key"), F.col("phrase")
+    is_common = F.col("titles") > RARE_PHRASE_TITLES
+    common = probes.groupBy("key").agg(F.collect_list(F.when(is_common, phrase)).alias("common"))
+    asking = materialize_measured(_with_sets(asked.join(common, "key"), "key"))
+    tiled_keys, tiled_books = _tiles(probes.where(is_common), index, asking, books, CROWDED_BUCKET)
+    many = _with_sets(tiled_books, "book_key").join(tiled_keys, TILE)
+    many = many.where(~F.exists("common", lambda other: (other < phrase) & _holds(title, other)))
+    rare = probes.where(~is_common).join(index, "phrase").select("key", "book_key")
+    few = rare.union(held).distinct().join(books, "book_key").join(asking, "key")
+    few = _with_sets(few.where(~F.exists("common", lambda other: _holds(title, other))), "book_key")
+    return many.select(few.columns).union(few).drop("common")
+
+
+def _search(keys: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The phrases by which each key is searched for, and the titles that it holds whole."""
     placed = materialize_measured(_phrases(keys, "key"))
-    known = materialize_measured(salted_join(placed, _phrase_summary(index), ["phrase"]))
-    sharing = _sharing_phrases(_probes(known), index, crowded)
-    return sharing.union(_held_whole(known, index)).distinct()
+    wanted = materialize_measured(placed.select("phrase").distinct())
+    known = materialize_measured(salted_join(placed, _phrase_summary(index, wanted), ["phrase"]))
+    return _probes(known), _held_whole(known, index)
+
+
+def _holds(key: Column, run: Column) -> Column:
+    """Whether ``run`` is a run of whole words of ``key``."""
+    space = F.lit(" ")
+    return F.concat(space, key, space).contains(F.concat(space, run, space))
 
 
 def _runs(terms: Column, longest: int) -> Column:
@@ -231,10 +296,17 @@ def _phrase_index(books: DataFrame) -> DataFrame:
     return materialize_measured(phrases.groupBy("book_key", "phrase").agg(opens))
 
 
-def _phrase_summary(index: DataFrame) -> DataFrame:
-    """How many ``titles`` have each phrase, and the ``lengths`` in words of those that it opens."""
-    lengths = F.collect_set(F.when(F.col("opens"), F.size(F.split("book_key", " "))))
-    return index.groupBy("phrase").agg(F.count("*").alias("titles"), lengths.alias("lengths"))
+def _titles(index: DataFrame) -> DataFrame:
+    """Each ``book_key`` of the index, once."""
+    return index.where("opens").select("book_key")
+
+
+def _phrase_summary(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """How many ``titles`` have each wanted phrase, and the word ``lengths`` of those it opens."""
+    length = F.when(F.col("opens"), F.size(F.split("book_key", " "))).alias("length")
+    uses = lookup_join(index.select("phrase", length), wanted, ["phrase"], "left_semi")
+    lengths = F.collect_set("length").alias("lengths")
+    return uses.groupBy("phrase").agg(F.count("*").alias("titles"), lengths)
 
 
 def _probes(known: DataFrame) -> DataFrame:
@@ -246,26 +318,34 @@ def _probes(known: DataFrame) -> DataFrame:
     return materialize_measured(rare.select(probe).union(rarest.select(probe)).distinct())
 
 
-def _sharing_phrases(probes: DataFrame, index: DataFrame, crowded: int) -> DataFrame:
-    """All pairs of ``key`` and ``book_key`` under a phrase, in tiles of about ``crowded`` each."""
+def _tiles(
+    probes: DataFrame, index: DataFrame, keys: DataFrame, titles: DataFrame, crowded: int
+) -> tuple[DataFrame, DataFrame]:
+    """``keys`` and ``titles`` in tiles, so that a join on ``TILE`` pairs them under each probe.
+
+    A tile has about ``crowded`` rows a side. A phrase's tiles grow once there are enough of them
+    to occupy every core, so the copies that tiling makes grow only like the rows.
+    """
+    most = TILES_PER_CORE * probes.sparkSession.sparkContext.defaultParallelism
+    side = F.greatest(F.lit(crowded), F.sqrt(F.count("*") / most * F.max("titles")))
     shares = probes.groupBy("phrase").agg(
-        F.ceil(F.count("*") / crowded).alias("key_shares"),
-        F.ceil(F.max("titles") / crowded).alias("book_key_shares"),
+        F.least(F.ceil(F.count("*") / side), F.lit(most)).alias("key_shares"),
+        F.least(F.ceil(F.max("titles") / side), F.lit(most)).alias("book_key_shares"),
     )
     shares = materialize_measured(shares)
 
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup_join(rows, shares, ["phrase"]).selectExpr(
-            own,
+    def in_tiles(phrases: DataFrame, rows: DataFrame, own: str, other: str) -> DataFrame:
+        filed = lookup_join(phrases.select(own, "phrase"), shares, ["phrase"])
+        return filed.join(rows, own).selectExpr(
+            *rows.columns,
             "phrase",
             f"pmod(xxhash64({own}), {own}_shares) AS {own}_share",
             f"explode(sequence(0L, {other}_shares - 1)) AS {other}_share",
         )
 
     # Spark's size estimate overlooks that a row can be in many tiles, so forbid a broadcast.
-    titles = in_tiles(index, "book_key", "key").hint("merge")
-    tile = ["phrase", "key_share", "book_key_share"]
-    return in_tiles(probes, "key", "book_key").join(titles, tile).select("key", "book_key")
+    asking = in_tiles(probes, keys, "key", "book_key").hint("merge")
+    return asking, in_tiles(index, titles, "book_key", "key").repartition(*TILE)
 
 
 def _held_whole(known: DataFrame, index: DataFrame) -> DataFrame:
@@ -273,8 +353,7 @@ def _held_whole(known: DataFrame, index: DataFrame) -> DataFrame:
     runs = known.withColumn("length", F.explode("lengths")).selectExpr(
         "key", "array_join(slice(split(key, ' '), first, length), ' ') AS book_key"
     )
-    titles = index.where("opens").select("book_key")
-    return salted_join(runs, titles, ["book_key"], "left_semi").select("key", "book_key")
+    return salted_join(runs, _titles(index), ["book_key"], "left_semi").select("key", "book_key")
 
 
 def _respelled(draw: Column) -> Column:
@@ -313,22 +392,99 @@ def _books_by_named_authors(chosen: DataFrame, books: DataFrame) -> DataFrame:
     return mentions.join(books, ["book_key", "author"]).withColumn("named", F.lit(True))
 
 
+def _sets(key: str) -> dict[str, Column]:
+    """The distinct trigrams and words of a key, as 64-bit hashes, which compare faster."""
+    sets = {"grams": trigrams(key), "terms": F.array_distinct(F.split(key, " "))}
+    return {name: F.transform(texts, lambda text: F.xxhash64(text)) for name, texts in sets.items()}
+
+
+def _with_sets(rows: DataFrame, *keys: str) -> DataFrame:
+    sets = {f"{key}_{name}": values for key in keys for name, values in _sets(key).items()}
+    return rows.withColumns(sets)
+
+
+def _features() -> dict[str, Column]:
+    """How much two keys share, if one holds the other, and how the book's author stands."""
+    first, second = F.col("key"), F.col("book_key")
+    features = {
+        "holds": (first.contains(second) | second.contains(first)).cast("double"),
+        "typo": (F.levenshtein(first, second, TYPO_EDITS) >= 0).cast("double"),
+        "length": F.log(F.least(F.length(first), F.length(second))),
+        "author_share": F.log("author_share"),
+        "named": F.col("named").cast("double"),
+    }
+    for name in FOLDED_WIDTHS:
+        sizes = F.size(f"key_{name}"), F.size(f"book_key_{name}")
+        features |= _overlap(name, F.col(f"shared_{name}"), *sizes)
+    return features
+
+
+def _overlap(name: str, shared: Column, own: Column, other: Column) -> dict[str, Column]:
+    """The ``shared`` values as a part of both sets together, and of the smaller one."""
+    return {
+        f"{name}_jaccard": F.try_divide(shared, own + other - shared),
+        f"{name}_contained": F.try_divide(shared, F.least(own, other)),
+    }
+
+
 def _with_features(pairs: DataFrame) -> DataFrame:
-    """Add how much two keys share, if one holds the other, and how the book's author stands."""
-    sides = first, second = F.col("key"), F.col("book_key")
-    sets = {
-        "grams": F.array([trigrams(key) for key in sides]),
-        "terms": F.array([F.array_distinct(F.split(key, " ")) for key in sides]),
+    """Add the vector of ``features`` to pairs that have their sets."""
+    shared = {
+        f"shared_{name}": F.size(F.array_intersect(f"key_{name}", f"book_key_{name}"))
+        for name in FOLDED_WIDTHS
     }
-    features = [
-        (first.contains(second) | second.contains(first)).cast("double"),
-        (F.levenshtein(first, second, TYPO_EDITS) >= 0).cast("double"),
-        F.log(F.least(F.length(first), F.length(second))),
-        F.log("author_share"),
-        F.col("named").cast("double"),
-    ]
-    for own, other in ((F.col(name)[0], F.col(name)[1]) for name in sets):
-        shared = F.size(F.array_intersect(own, other))
-        features += [jaccard(own, other), F.try_divide(shared, F.least(F.size(own), F.size(other)))]
-    vector = array_to_vector(F.array([F.zeroifnull(feature) for feature in features]))
-    return pairs.withColumns(sets).select(*pairs.columns, vector.alias("features"))
+    values = F.array([F.zeroifnull(feature) for feature in _features().values()])
+    return pairs.withColumns(shared).withColumn("features", array_to_vector(values))
+
+
+def _folded(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the few numbers about ``key`` that bound the features of its pairs."""
+    folded = rows.withColumn(f"{key}_length", F.log(F.length(key)))
+    for name, values in _sets(key).items():
+        folded = with_folded_set(folded, f"{key}_{name}", values, FOLDED_WIDTHS[name])
+    return materialize_measured(folded).fillna(0)
+
+
+def _features_at_most() -> dict[str, Column]:
+    """Upper bounds on the features that compare two folded keys.
+
+    A key that is held by the other shares all its trigrams, and an edit spoils at most three.
+    """
+
+    def counts(name: str) -> tuple[Column, Column, Column]:
+        sides = f"key_{name}", f"book_key_{name}"
+        sizes = (F.col(f"{side}_size") for side in sides)
+        return shared_at_most(*sides, FOLDED_WIDTHS[name]), *sizes
+
+    shared, own, other = counts("grams")
+    overlaps = _overlap("grams", shared, own, other) | _overlap("terms", *counts("terms"))
+    return {
+        "holds": (shared >= F.least(own, other)).cast("double"),
+        "typo": (shared >= F.greatest(own, other) - 3 * TYPO_EDITS).cast("double"),
+        **{name: F.coalesce(most, F.lit(1.0)) for name, most in overlaps.items()},
+    }
+
+
+def _log_odds_at_most(weights: dict[str, float]) -> list[Column]:
+    """A quick and a close bound on what two folded keys add to the model's log odds.
+
+    A feature that counts against a pair is taken to be zero.
+    """
+    close = _features_at_most()
+    gains = {name: weights[name] for name in close if weights[name] > 0}
+    length = F.least("key_length", "book_key_length") * weights["length"]
+    # No feature is above one, and none of these three is above the last of them.
+    by_grams = sum(gains.get(name, 0) for name in ("holds", "grams_jaccard", "grams_contained"))
+    quick = length + close["grams_contained"] * by_grams + (sum(gains.values()) - by_grams)
+    return [quick, sum((close[name] * gain for name, gain in gains.items()), length)]
+
+
+def _needed_log_odds(books: DataFrame, share_weight: float) -> DataFrame:
+    """Each ``book_key`` with the log odds ``needed``, before its authors count, to be accepted.
+
+    The probabilities of a title's books are added up. A probability is concave in the odds, so
+    their sum is at most what it would be if each book had their mean odds.
+    """
+    each = ACCEPTED_PROBABILITY / F.count("*")
+    standing = F.avg(F.pow("author_share", share_weight))
+    return books.groupBy("book_key").agg(F.log(each / (1 - each) / standing).alias("needed"))

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from statistics import median
 
 import numpy as np
@@ -187,6 +188,43 @@ def test_crowded_phrases_give_all_their_titles_whatever_a_shop_adds(spark, hot_k
     assert_rows(found, expected + [(wrapped, title) for title in [crowd[0], *decoys]])
 
 
+def test_pairs_of_a_common_phrase_are_kept_only_if_they_may_be_accepted(spark):
+    # A made-up catalog whose titles all share two words, and misspellings that leave only those.
+    letters = np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz"), (150, 2, 12))
+    names = [["".join(word) for word in title] for title in letters]
+    rows = [
+        {"isbn": f"{n}-{author}", "book_title": f"The {a} of {b}", "book_author": f"{a} {author}"}
+        for n, (a, b) in enumerate(names)
+        for author in range(1 + n % 3)
+    ]
+    books = linkage.catalog_titles(frame(spark, dated(EXPORT), rows)).checkpoint()
+    asked = [(f"the {a[1 + n % 9 :]} of {b[1 + n % 7 :]}",) for n, (a, b) in enumerate(names)]
+    keys = spark.createDataFrame(asked, "key string").checkpoint()
+    trained = linkage.train_matcher(books)
+    assert trained.scorer == "model"
+    every = linkage.candidate_titles(keys, trained.index).checkpoint()
+    assert every.count() == 150 * 150
+    for matcher in (trained, replace(trained, model=None)):
+        scored = matcher.score(every.join(books, "book_key").withColumn("named", F.lit(False)))
+        titles = scored.groupBy("key", "book_key").agg(F.sum("probability").alias("together"))
+        accepted = titles.where(F.col("together") >= linkage.ACCEPTED_PROBABILITY).drop("together")
+        kept = matcher.plausible_titles(keys, books).collect()
+        assert set() < set(accepted.collect()) <= set(kept)
+        assert len(kept) <= 2 * 150
+
+
+def test_the_matcher_learns_from_every_candidate_once(spark):
+    # Made-up titles that share common phrases, rare ones, or both, with the made-up questions.
+    titles = ["war", "peace", "war and peace", *(f"war and peace part {n}" for n in range(12))]
+    books = spark.createDataFrame([(t, a) for t in titles for a in "ab"], ["book_key", "author"])
+    keys = ["peace or war", "peace or war", "war and pece part 3", "new war and peace", "3", "x"]
+    asked = spark.createDataFrame(list(enumerate(keys)), ["draw", "key"]).checkpoint()
+    index = linkage._phrase_index(books)
+    pairs = linkage.candidate_titles(asked.select("key").distinct(), index)
+    expected = pairs.join(asked, "key").join(books, "book_key")
+    assert_rows(linkage._candidate_books(asked, books, index).select(expected.columns), expected)
+
+
 @pytest.mark.parametrize("scorer", ["model", "similarity"])
 def test_of_two_books_with_one_title_the_named_or_else_the_commoner_wins(spark, scorer):
     shared = {"book_title": "Shared Title", "ingestion_date": may(1)}
