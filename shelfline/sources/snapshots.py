@@ -17,6 +17,9 @@ from shelfline.sources.replacing import finish_replacement, replace
 READ_OPTIONS = {"csv": csv_files.READ_OPTIONS, "json": {}, "parquet": {}}
 WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "json": {"ignoreNullFields": False}, "parquet": {}}
 
+# Compressed text cannot be split, so the size of a file is the least size of a task.
+COMPRESSED_FILE_ROWS = 250_000
+
 # The folder of bronze that keeps what could not be read.
 SET_ASIDE = "set_aside"
 
@@ -52,9 +55,14 @@ class Snapshots:
         undated = rows.selectExpr(*(name for name in self.schema.names if name != DAY))
         self._writer(undated).save(self.day_folder(bronze, day))
 
-    def write_days(self, rows: DataFrame, bronze: str) -> None:
-        """Load dated rows in one pass, replacing the snapshots of the days they carry."""
+    def write_days(self, rows: DataFrame, bronze: str, compression: str | None = None) -> None:
+        """Load dated rows in one pass, replacing the snapshots of the days they carry.
+
+        ``compression`` names a codec for the files. They can lie beside days that have none.
+        """
         writer = self._writer(rows.selectExpr(*self.schema.names)).partitionBy(DAY)
+        if compression:
+            writer = writer.options(compression=compression, maxRecordsPerFile=COMPRESSED_FILE_ROWS)
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder(bronze))
 
     def rewrite_days(self, rows: DataFrame, bronze: str, days: Iterable[date]) -> None:

@@ -69,6 +69,15 @@ def test_snapshots_come_back_as_landed(spark, odd_dir, tmp_path):
     assert '"title":null' in next(tmp_path.glob("books_web/*/*.json")).read_text()
 
 
+def test_compressed_snapshots_are_read_beside_plain_ones(spark, odd_dir, tmp_path):
+    books, products = (load_table(spark, odd_dir, name) for name in ("bronze_books", "bronze_web"))
+    for source, rows in ((BOOKS_CSV, empty_as_null(books)), (BOOKS_WEB, products)):
+        source.write_days(rows.where(F.col(DAY) != may(2)), str(tmp_path), "snappy")
+        source.write_days(rows.where(F.col(DAY) == may(2)), str(tmp_path))
+        assert list(tmp_path.glob(f"{source.name}/*/*.snappy"))
+        assert_rows(source.read(spark, str(tmp_path)), rows)
+
+
 def test_a_rerun_replaces_only_its_day_even_with_no_rows(spark, odd_dir, tmp_path):
     products, bronze = load_table(spark, odd_dir, "bronze_web"), str(tmp_path)
     BOOKS_WEB.write_days(products, bronze)
